@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from aeromart.functions.clock import MINUTE, elapsed
 from aeromart.plans.fact import departure_year, identified
+from aeromart.storage.scratch import materialize_measured
 
 # A frequent-items sketch that tracks k items is off by at most this many k-ths of all rows.
 _FREQUENT_ITEMS_ERROR = 3.5
 
-# Sketches are first merged in this many groups, so that no task merges one from every other.
-_MERGE_GROUPS = 64
+# Sketches are merged in this many groups, so that no task has to merge one from every other.
+_SKETCH_GROUPS = 64
 
 
 def distinct_customers(sales: DataFrame, precision: int = 13) -> DataFrame:
@@ -42,21 +43,20 @@ def lead_time_quantiles(sales: DataFrame, rank_error: float = 0.001) -> DataFram
 def frequent_customers(bookings: DataFrame, share: float = 0.002) -> DataFrame:
     """Every customer with at least ``share`` of the bookings, and none with less than half that.
 
-    Counts are off by at most a fifth of that share. It takes one pass and moves no customer ids.
+    It takes one pass, in which each group of tasks fills a frequent-items sketch. A group's count
+    of a customer is off by at most a fifth of ``share`` of the group's rows, whether the sketch
+    lists the customer or not; so the same holds for the sum over all groups.
     """
-    candidates = math.ceil(2 / share)
-    tracked = F.lit(math.ceil(5 * _FREQUENT_ITEMS_ERROR / share))
-    # The row without a customer gives the merge a sketch to start from when there are no bookings.
-    nobody = bookings.sparkSession.range(0, 1, 1, 1).select(F.lit(None).cast("bigint"))
-    ids = identified(bookings).select("customer_id").union(nobody)
-    sketches = ids.withColumn("group", F.spark_partition_id() % _MERGE_GROUPS).groupBy("group").agg(
-        F.call_function("approx_top_k_accumulate", F.col("customer_id"), tracked).alias("sketch"),
-        F.count("customer_id").alias("rows"),
+    listed = math.ceil(10 / share)
+    tracked = math.ceil(_FREQUENT_ITEMS_ERROR * listed)
+    top = F.call_function("approx_top_k", F.col("customer_id"), F.lit(listed), F.lit(tracked))
+    groups = identified(bookings).withColumn("group", F.spark_partition_id() % _SKETCH_GROUPS)
+    sketches = groups.groupBy("group").agg(top.alias("top"), F.count("*").alias("rows"))
+    sketches, total = materialize_measured(sketches, "sketches", F.sum("rows"))
+    return (
+        sketches.select(F.inline("top").alias("customer_id", "bookings"))
+        .groupBy("customer_id")
+        .agg(F.sum("bookings").alias("bookings"))
+        .withColumn("total_bookings", F.lit(total).cast("bigint"))
+        .where(F.col("bookings") >= 0.75 * share * F.col("total_bookings"))
     )
-    merged = sketches.agg(
-        F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
-        F.sum("rows").alias("total_bookings"),
-    )
-    estimates = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(candidates))
-    found = merged.select(F.inline(estimates).alias("customer_id", "bookings"), "total_bookings")
-    return identified(found).where(F.col("bookings") >= 0.75 * share * F.col("total_bookings"))

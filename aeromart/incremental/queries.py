@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from aeromart import schemas
-from aeromart.incremental import current, fact, history
+from aeromart.incremental import current, fact, history, schedule_changes
 from aeromart.incremental.bookings import BookingTable
 from aeromart.plans.mart import Mart
 from aeromart.storage.files import child
@@ -75,3 +75,9 @@ def booking_customer_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.country_at_booking(
         mart.raw("bookings"), mart.customers(), mart.raw("customer_updates")
     )
+
+
+def flight_changes_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many flights are added, cancelled, rerouted, retimed or repriced each month."""
+    mart = Mart(spark, data_dir)
+    return schedule_changes.changes_by_month(mart.raw("flights"), mart.raw("flight_updates"))

@@ -32,3 +32,9 @@ def customer_csv_ingest(spark: SparkSession, data_dir: str, output: str | None =
         Warehouse.for_job(spark, folder, "ingest"),
         quarantine=child(folder, "quarantine", "customer_lines"),
     )
+
+
+def booking_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each delivered booking file, its lines that are refused, new, resent or in conflict."""
+    lines = read_table(spark, data_dir, "booking_csv")
+    return booking_files.audit_files(lines, read_table(spark, data_dir, "bookings"))

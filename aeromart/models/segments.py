@@ -60,10 +60,14 @@ def _centres(rows: DataFrame, features: list[Column], count: int, seed: int) ->
         .persist()
     )
     try:
-        model = KMeans(k=count, weightCol="count", seed=seed, maxIter=30, tol=0.01).fit(grid)
+        if grid.count() <= count:
+            centres = [cell.features.toArray() for cell in grid.collect()]
+        else:
+            means = KMeans(k=count, weightCol="count", seed=seed, maxIter=30, tol=0.01)
+            centres = means.fit(grid).clusterCenters()
     finally:
         grid.unpersist()
-    return sorted(centre.round(6).tolist() for centre in model.clusterCenters())
+    return sorted(centre.round(6).tolist() for centre in centres)
 
 
 def _nearest(features: list[Column], centres: list[list[float]]) -> Column:

@@ -6,14 +6,19 @@ its owners into one tile in memory and emits the cells that are not zero, so its
 by the tile and not by what any owner holds.
 """
 
+import sys
 from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The task-side functions travel with the job, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _CELLS_PER_UPDATE = 1 << 22
 _ROWS_PER_BATCH = 1 << 18
 

@@ -8,6 +8,21 @@ from aeromart.storage.files import child
 from aeromart.storage.scratch import output_folder
 
 
+def clean_airports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The airport dimension: the airports that have a country, with numeric place ids."""
+    return Mart(spark, data_dir).airports()
+
+
+def clean_countries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The country dimension: each name with its two-character code."""
+    return Mart(spark, data_dir).countries()
+
+
+def clean_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid flights: two different airports, and a fare that suits the class."""
+    return Mart(spark, data_dir).flights()
+
+
 def booking_with_flight(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table: every booking made before its valid flight departs."""
     return Mart(spark, data_dir).sales()

@@ -5,7 +5,16 @@ from pyspark.sql import functions as F
 
 from aeromart.inputs.airport_export import parse_export
 from aeromart.plans.mart import Mart
-from aeromart.quality import airport_changes, fares, funnel, keys, lateness, profile, rejects
+from aeromart.quality import (
+    airport_changes,
+    fares,
+    funnel,
+    keys,
+    lateness,
+    profile,
+    purchases,
+    rejects,
+)
 from aeromart.storage.datasets import write_parquet
 from aeromart.storage.files import child
 from aeromart.storage.scratch import output_folder
@@ -95,3 +104,8 @@ def fare_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bookings that arrived more than a day behind the newest one before them."""
     return lateness.late_arrivals(Mart(spark, data_dir).raw("bookings"))
+
+
+def duplicate_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bookings that repeat a purchase of moments before under a new id."""
+    return purchases.repeated_purchases(Mart(spark, data_dir).raw("bookings"))

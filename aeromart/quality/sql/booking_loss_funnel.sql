@@ -1,7 +1,7 @@
 WITH airport AS (SELECT * FROM airports WHERE country_code IS NOT NULL),
-country AS ${country_codes},
+country AS ${clean_countries},
 s2 AS (SELECT booking_id FROM bookings JOIN flights USING (flight_id)),
-s3 AS (SELECT booking_id FROM bookings JOIN ${valid_flights} USING (flight_id)),
+s3 AS (SELECT booking_id FROM bookings JOIN ${clean_flights} USING (flight_id)),
 s4 AS ${booking_with_flight},
 s5 AS (SELECT s4.*, country_code AS dep FROM s4 JOIN airport ON airport_code = departure_airport),
 s6 AS (SELECT s5.*, country_code AS des FROM s5 JOIN airport ON airport_code = destination_airport),

@@ -1,4 +1,4 @@
-WITH fares AS ${valid_flights}, markets AS (
+WITH fares AS ${clean_flights}, markets AS (
   SELECT departure_airport, destination_airport, flight_class,
          quantile_cont(price_baht, 0.25) AS q1, quantile_cont(price_baht, 0.5) AS median_price,
          quantile_cont(price_baht, 0.75) AS q3

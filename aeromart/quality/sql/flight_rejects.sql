@@ -9,4 +9,4 @@ SELECT flight_id, flight_class, price_baht,
 FROM flights
 LEFT JOIN (VALUES ('Economy', 1000), ('Business', 10000), ('First', 30000))
   bands(flight_class, lowest) USING (flight_class)
-WHERE flight_id NOT IN (SELECT flight_id FROM ${valid_flights})
+WHERE flight_id NOT IN (SELECT flight_id FROM ${clean_flights})

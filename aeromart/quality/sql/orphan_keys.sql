@@ -9,7 +9,7 @@ WITH used(reference, kind, key_value) AS (
   SELECT 'flight', flight_id::VARCHAR FROM flights
   UNION ALL SELECT 'customer', customer_id::VARCHAR FROM airline_customers
   UNION ALL SELECT 'airport', airport_code FROM airports WHERE country_code IS NOT NULL
-  UNION ALL SELECT 'country', iso_code_2_digits FROM ${country_codes}
+  UNION ALL SELECT 'country', iso_code_2_digits FROM ${clean_countries}
 )
 SELECT reference, key_value, count(*) AS row_count
 FROM used ANTI JOIN known USING (kind, key_value)

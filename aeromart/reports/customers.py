@@ -97,6 +97,42 @@ def cohort_retention(sales: DataFrame) -> DataFrame:
     )
 
 
+def base_movements(sales: DataFrame, lapse_months: int = 12) -> DataFrame:
+    """Per month, the customers who book for the first time, again, or again after having lapsed.
+
+    A customer has ``lapsed`` in the month that follows ``lapse_months`` without a booking, unless
+    they book in it. ``customer_base`` counts those who have booked and not lapsed since. Months
+    with no movement, and those after the last sale, have no row.
+    """
+    month = F.col("month")
+    life = Window.partitionBy("customer_id").orderBy(month)
+    lapses = F.add_months(month, lapse_months + 1)
+    kind = (
+        F.when(F.lag(month).over(life).isNull(), "new")
+        .when(F.lag(lapses).over(life) < month, "won_back")
+        .otherwise("kept")
+    )
+    stays = F.coalesce(F.lead(month).over(life) <= lapses, F.lit(False))
+    booked = active_months(sales).select(month, kind.alias("kind"), stays.alias("stays"))
+    events = F.array(
+        F.struct(month, "kind"),
+        F.when(~F.col("stays"), F.struct(lapses.alias("month"), F.lit("lapsed").alias("kind"))),
+    )
+    kinds = ["new", "kept", "won_back", "lapsed"]
+    monthly = booked.select(F.inline(F.array_compact(events))).groupBy(month)
+    monthly = monthly.agg(*[F.count_if(F.col("kind") == name).alias(name) for name in kinds])
+
+    # One row per calendar month is left, so a single window over all of them is small.
+    growth = F.col("new") + F.col("won_back") - F.col("lapsed")
+    last_sale = F.max(F.when(F.col("new") + F.col("kept") + F.col("won_back") > 0, month))
+    return (
+        monthly.withColumn("customer_base", F.sum(growth).over(Window.orderBy(month)))
+        .withColumn("in_period", month <= last_sale.over(Window.partitionBy()))
+        .where("in_period")
+        .drop("in_period")
+    )
+
+
 def shared_destinations(sales: DataFrame, min_customers: int = 3) -> DataFrame:
     """Pairs of destinations that at least ``min_customers`` have both flown to, with their lift.
 

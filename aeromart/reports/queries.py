@@ -90,3 +90,8 @@ def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 def destination_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of destinations that the same customers fly to, for cross-selling."""
     return customers.shared_destinations(Mart(spark, data_dir).sales())
+
+
+def customer_base_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many customers are won, kept, won back and lost in each month."""
+    return customers.base_movements(Mart(spark, data_dir).sales())

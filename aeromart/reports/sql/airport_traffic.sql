@@ -1,6 +1,6 @@
 WITH flown AS (
   SELECT f.*, year(f.departing_timestamp)::INTEGER AS departure_year, s.seats
-  FROM ${valid_flights} f JOIN ${flight_seats_sold} s ON s.flight_id = f.flight_id
+  FROM ${clean_flights} f JOIN ${flight_seats_sold} s ON s.flight_id = f.flight_id
   WHERE f.departing_timestamp IS NOT NULL
 ), leaving AS (
   SELECT departure_airport AS airport_code, departure_year, count(*) AS departures,

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from aeromart import schemas
 from aeromart.plans.cleaning import clean_flights
 from aeromart.plans.fact import booking_with_flight
+from aeromart.plans.mart import Mart
 from aeromart.plans.wide import booking_wide
 from aeromart.storage.files import child
 from aeromart.storage.segmented import SegmentedTable
@@ -14,21 +15,15 @@ from aeromart.streaming.feeds import Progress
 
 
 def maintain_report(
-    bookings: DataFrame,
-    path: str,
-    progress: Progress,
-    *,
-    flights: DataFrame,
-    airports: DataFrame,
-    countries: DataFrame,
-    customers: DataFrame,
+    bookings: DataFrame, stored: Mart, path: str, progress: Progress
 ) -> StreamingQuery:
     """Append the report rows of each arriving booking to the Parquet table at ``path``.
 
-    The other four inputs are stored, clean tables. This is the batch report's own plan and needs
-    no state; the file sink's log makes each batch count once.
+    Flights and dimensions come from ``stored``. This is the batch report's own plan and needs no
+    state; the file sink's log makes each batch count once.
     """
-    wide = booking_wide(booking_with_flight(flights, bookings), airports, countries, customers)
+    sales = booking_with_flight(stored.flights(), bookings)
+    wide = booking_wide(sales, stored.airports(), stored.countries(), stored.customers())
     return progress.writer(wide).format("parquet").start(str(path))
 
 

@@ -5,12 +5,13 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aeromart.functions.clock import HOUR, elapsed
+from aeromart.functions.clock import HOUR, MINUTE, elapsed
 from aeromart.operators.asof import asof_join
 from aeromart.operators.intervals import count_overlaps
 from aeromart.plans.cleaning import ROUTE, with_landing
-from aeromart.plans.fact import identified
+from aeromart.plans.fact import departure_year, identified
 from aeromart.storage.scratch import materialize
+from aeromart.trips.schedule import MIN_LAYOVER
 
 
 def pair_returns(sales: DataFrame, within: timedelta = timedelta(days=30)) -> DataFrame:
@@ -42,3 +43,40 @@ def double_booked(sales: DataFrame) -> DataFrame:
     )
     counted = count_overlaps(trips, ["customer_id"], "departing_timestamp", "landing")
     return counted.where(F.col("overlap_count") > 0)
+
+
+def transfers_by_airport(
+    sales: DataFrame, shortest: timedelta = MIN_LAYOVER, longest: timedelta = timedelta(hours=12)
+) -> DataFrame:
+    """Per airport and year, the departing sales that continue a journey, and their mean layover.
+
+    A sale is a transfer if its customer's last landing there that leaves time to change planes
+    was at most ``longest`` ago, and was not from the very place to which they now fly.
+    """
+    legs = with_landing(identified(sales))
+    legs = legs.select("booking_id", "customer_id", *ROUTE, "departing_timestamp", "landing")
+    legs = materialize(legs, "legs")
+    arrivals = legs.select(
+        "booking_id",
+        "customer_id",
+        "landing",
+        F.col("departure_airport").alias("came_from"),
+        F.col("destination_airport").alias("departure_airport"),
+        (F.col("landing") + F.lit(shortest)).alias("departing_timestamp"),
+    )
+    paired = asof_join(
+        legs.drop("booking_id", "landing"),
+        arrivals,
+        keys=["customer_id", "departure_airport"],
+        time="departing_timestamp",
+        prefer=F.col("booking_id"),
+    )
+    landed, leaves = F.col("match.landing"), F.col("departing_timestamp")
+    onward = F.col("match.came_from") != F.col("destination_airport")
+    layover = F.when(onward & (leaves - landed <= F.lit(longest)), elapsed(landed, leaves, MINUTE))
+    return paired.groupBy(F.col("departure_airport").alias("airport_code"), departure_year()).agg(
+        F.count("*").alias("bookings"),
+        F.count(layover).alias("transfers"),
+        (F.count(layover) / F.count("*")).alias("transfer_share"),
+        F.avg(layover).alias("mean_layover_minutes"),
+    )

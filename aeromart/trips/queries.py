@@ -24,3 +24,8 @@ def flight_connections(spark: SparkSession, data_dir: str) -> DataFrame:
 def peak_flights_in_air(spark: SparkSession, data_dir: str) -> DataFrame:
     """The greatest number of flights in the air at once on each day."""
     return schedule.airborne_peaks(Mart(spark, data_dir).flights())
+
+
+def airport_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each airport's departing customers are only changing planes there."""
+    return itineraries.transfers_by_airport(Mart(spark, data_dir).distinct_sales())

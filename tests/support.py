@@ -2,18 +2,27 @@
 
 import math
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from aeromart.sources.tables import RAW_SCHEMAS
+from aeromart.specs import load_specs
+
+# Small data then takes the paths of large data: joins shuffle, and large groups are cut into ranges.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 
 
 def data_folder(name: str) -> Path:
@@ -25,6 +34,7 @@ def start_session(scratch: Path, **settings: str) -> SparkSession:
     """A local session, in a zone with daylight saving so that any use of the zone shows."""
     spark = (
         SparkSession.builder.master("local[8]")
+        .config("spark.driver.memory", "6g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", "8")
@@ -54,6 +64,30 @@ def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+def session_like(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
+    """Another session of the same application, with some settings changed."""
+    other = spark.newSession()
+    for key, value in settings.items():
+        other.conf.set(key, value)
+    return other
+
+
+@contextmanager
+def computed_together(
+    queries: Mapping[str, Callable[[], DataFrame]],
+) -> Iterator[dict[str, Future[pa.Table]]]:
+    """The coming results of several queries. Small jobs mostly wait, so they run side by side."""
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        yield {name: pool.submit(lambda q=query: q().toArrow()) for name, query in queries.items()}
+
+
+def selected(request: pytest.FixtureRequest, parameter: str) -> list[str]:
+    """The values of a parameter among the tests of this module that are going to run."""
+    tests = [item for item in request.session.items if item.module is request.module]
+    values = [test.callspec.params.get(parameter) for test in tests if hasattr(test, "callspec")]
+    return list(dict.fromkeys(filter(None, values)))
+
+
 def at(text: str) -> datetime:
     """A timestamp from its ISO text."""
     return datetime.fromisoformat(text)
@@ -78,13 +112,12 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
 
 
 def in_order(rows: Iterable[tuple]) -> list[tuple]:
-    """Rows sorted by their exact values, nulls first; floats only break ties."""
+    """Rows in an order that depends only on their values; floats merely break ties."""
 
-    def key(row: tuple) -> list:
-        cells = [(False, 0) if value is None else (True, value) for value in row]
-        return [cell for cell, value in zip(cells, row) if not isinstance(value, float)]
+    def key(row: tuple) -> tuple[str, str]:
+        return repr([value for value in row if not isinstance(value, float)]), repr(row)
 
-    return sorted(map(tuple, rows), key=lambda row: repr(key(row)) + repr(row))
+    return sorted(map(tuple, rows), key=key)
 
 
 def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
@@ -102,9 +135,43 @@ def run_sql(data_dir: str | Path, sql: str) -> pa.Table:
     return pa.table(connect(data_dir).sql(sql))
 
 
-def assert_same_table(result: DataFrame, expected: pa.Table) -> None:
+def expected_rows(data_dir: str | Path, spec: str) -> list[tuple]:
+    """The rows of one of the library's SQL statements."""
+    return rows_of(run_sql(data_dir, load_specs()[spec]))
+
+
+def write_files(folder: Path, files: Mapping[str, str]) -> str:
+    """Write text files below ``folder``, exactly as given."""
+    for name, text in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(text.encode())
+    return str(folder)
+
+
+def data_files(folder: str | Path) -> set[str]:
+    """The Parquet files that a reader of the folder would see."""
+    found = [path.relative_to(folder) for path in Path(folder).rglob("*.parquet")]
+    return {str(path) for path in found if not any(part[0] in "._" for part in path.parts)}
+
+
+def smallest_connected(pairs: Iterable[tuple]) -> dict:
+    """For each node of the pairs, the smallest node that it is connected to; by union-find."""
+    parent = {}
+
+    def root(node):
+        while parent.setdefault(node, node) != node:
+            node = parent[node]
+        return node
+
+    for a, b in pairs:
+        low, high = sorted([root(a), root(b)])
+        parent[high] = low
+    return {node: root(node) for node in parent}
+
+
+def assert_same_table(result: DataFrame | pa.Table, expected: pa.Table) -> None:
     """Require equal column names, types and rows, in any order of rows."""
-    actual = result.toArrow()
+    actual = result.toArrow() if isinstance(result, DataFrame) else result
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert_same_rows(rows_of(actual), rows_of(expected))
 
