@@ -12,7 +12,7 @@ from aeromart.catalog import all_queries
 from aeromart.incremental.bookings import BookingTable
 from aeromart.incremental.current import customer_table, flight_table
 from aeromart.ingest.booking_files import ingest_booking_lines
-from aeromart.ingest.customer_files import ingest_customer_lines
+from aeromart.ingest.customer_files import DEFAULT_TABLE, ingest_customer_lines
 from aeromart.inputs.prepare import Sizes, prepare_delivery
 from aeromart.inputs.synthetic import DEFAULT_SEED
 from aeromart.plans import export, refresh, staging
@@ -28,6 +28,11 @@ from aeromart.streaming.feeds import Progress, read_feed
 
 Arguments = argparse.Namespace
 
+_REPORT = "booking_wide"
+
+# Options that are passed on to a query which has a parameter of that name.
+_QUERY_OPTIONS = ("cutoff", "start", "months", "size", "seed", "flight_ids", "customer_ids")
+
 # Each streaming job, with the option that it needs besides its feed.
 _STREAMS = {
     "bookings": None,
@@ -78,27 +83,27 @@ def _refresh(args: Arguments) -> None:
     else:
         refresh.refresh_direct(delivery, warehouse)
     if args.report:
-        write_parquet(refresh.stored_report(warehouse), args.report)
+        write_parquet(refresh.stored_report(warehouse), child(args.report, _REPORT))
 
 
 def _report(args: Arguments) -> None:
     """Write the 25-column report over the warehouse tables."""
     wide = refresh.stored_report(_warehouse(build_session(), args))
-    (export.export_by_country if args.csv else write_parquet)(wide, args.output)
+    (export.export_by_country if args.csv else write_parquet)(wide, child(args.output, _REPORT))
 
 
 def _ingest_bookings(args: Arguments) -> None:
     """Stage the good lines of booking files and quarantine the rest."""
     lines = read_lines(build_session(), args.input)
-    ingest_booking_lines(lines, args.staged, args.quarantine).groupBy("status").count().show()
+    ingest_booking_lines(lines, args.output).groupBy("status").count().show()
 
 
 def _ingest_customers(args: Arguments) -> None:
     """Load the good lines of customer files into a table and quarantine the rest."""
     spark = build_session()
     lines, warehouse = read_lines(spark, args.input), _warehouse(spark, args)
-    judged = ingest_customer_lines(lines, warehouse, args.quarantine, args.table)
-    judged.groupBy("status").count().show()
+    checked = ingest_customer_lines(lines, warehouse, args.output, args.table)
+    checked.groupBy("status").count().show()
 
 
 def _append(args: Arguments) -> None:
@@ -123,7 +128,8 @@ def _stream(args: Arguments) -> None:
         case "bookings":
             job = tables.ingest_bookings(feed(), BookingTable(spark, args.table), progress)
         case "sessions":
-            job = totals.maintain_sessions(feed(), totals.session_table(spark, args.table), progress)
+            table = totals.session_table(spark, args.table)
+            job = totals.maintain_sessions(feed(), table, progress)
         case "fact":
             flights = feed(schemas.FLIGHT, args.flight_feed)
             job = facts.LiveFact(spark, args.table).start(flights, feed(), progress)
@@ -147,9 +153,9 @@ def _query(args: Arguments) -> None:
     """Run a query on a folder of raw tables; see the list command."""
     query = all_queries()[args.name]
     accepted = inspect.signature(query).parameters
-    given = {n: value for n in ("cutoff", "start", "months") if (value := getattr(args, n))}
+    given = {name: value for name in _QUERY_OPTIONS if (value := getattr(args, name)) is not None}
     if unknown := set(given) - set(accepted):
-        raise SystemExit(f"{args.name} takes no --{unknown.pop()}")
+        raise SystemExit(f"{args.name} takes no --{unknown.pop().replace('_', '-')}")
     if "output" in accepted:
         given["output"] = args.output
     result = query(build_session(), args.data, **given)
@@ -182,7 +188,9 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(name: str, run: Callable[[Arguments], None], *parents: argparse.ArgumentParser):
-        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=parents)
+        """Add a command, and return the function that adds its options."""
+        purpose = run.__doc__
+        added = commands.add_parser(name, help=purpose, description=purpose, parents=parents)
         added.set_defaults(run=run)
         return added.add_argument
 
@@ -212,19 +220,18 @@ def _parser() -> argparse.ArgumentParser:
     option = command("refresh", _refresh, delivery, database)
     option("--staging", help="stage in this folder before any table is replaced")
     option("--resume", action="store_true", help="skip the steps that an earlier run finished")
-    option("--report", help="then write the report to this folder, as Parquet")
+    option("--report", help=f"then write the report to {_REPORT} in this folder, as Parquet")
 
     option = command("report", _report, database)
-    option("--output", required=True)
+    option("--output", required=True, help=f"folder in which {_REPORT} is replaced")
     option("--csv", action="store_true", help="write CSV, one folder per departure country")
 
     option = command("ingest-bookings", _ingest_bookings, lines)
-    option("--staged", required=True, help="folder for the good rows")
-    option("--quarantine", required=True, help="folder for the refused lines")
+    option("--output", required=True, help="folder for the staged rows and the quarantine")
 
     option = command("ingest-customers", _ingest_customers, lines, database)
-    option("--table", default="delivered_customer", help="table for the good rows")
-    option("--quarantine", required=True, help="folder for the refused lines")
+    option("--table", default=DEFAULT_TABLE, help="table for the good rows")
+    option("--output", required=True, help="folder for the quarantine")
 
     command("append", _append, lines)("--table", required=True, help="folder of the bookings")
 
@@ -246,6 +253,10 @@ def _parser() -> argparse.ArgumentParser:
     option("--cutoff", type=date.fromisoformat, help="the day on which a model's training ends")
     option("--start", type=datetime.fromisoformat, help="when the traveller is at the hub")
     option("--months", type=_month, nargs="+", metavar="YYYY-MM", help="months to reload")
+    option("--size", type=int, help="rows to generate")
+    option("--seed", type=int, help="seed of the generated rows")
+    for ids in ("--flight-ids", "--customer-ids"):
+        option(ids, type=int, nargs=2, metavar=("LOW", "HIGH"), help="ids that bookings refer to")
 
     command("list", _list)
     return parser

@@ -10,6 +10,9 @@ from aeromart.storage.scratch import materialize
 
 _STRATUM = ["departure_year", "flight_class"]
 
+# Every task nominates a full sample, so the nominees of a stratum are first thinned in groups.
+_HEATS = 64
+
 
 def stratified_sample(sales: DataFrame, size: int = 200, seed: int = 42) -> DataFrame:
     """``size`` sales from each departure year and class, or all that it has; each booking once.
@@ -19,8 +22,10 @@ def stratified_sample(sales: DataFrame, size: int = 200, seed: int = 42) -> Data
     """
     columns = ["booking_id", departure_year(), "flight_class", "price_baht", "quantity"]
     population = materialize(sales.select(*columns), "population")
-    lot = Draws(seed, F.col("booking_id")).bits("sample")
-    drawn = top_per_group(population, _STRATUM, [lot, "booking_id"], size)
+    by_lot = [Draws(seed, F.col("booking_id")).bits("sample"), "booking_id"]
+    heats = population.withColumn("heat", F.spark_partition_id() % _HEATS)
+    finalists = top_per_group(heats, [*_STRATUM, "heat"], by_lot, size).drop("position")
+    drawn = top_per_group(finalists, _STRATUM, by_lot, size)
     weight = F.count("*") / F.least(F.count("*"), F.lit(size))
     weights = population.groupBy(*_STRATUM).agg(weight.alias("weight"))
     return drawn.join(weights, _STRATUM).select(*population.columns, "weight")

@@ -9,16 +9,17 @@ Each rule is written as keys that agreeing accounts have in common. No two accou
 compared directly, and nothing has to be skipped when a name or a number is very common.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aeromart import schemas
 from aeromart.functions.text import extract_pattern, first_token, fold_letters, with_one_deletion
 from aeromart.identity.linking import email_key, group_accounts, phone_key, with_sharers
+from aeromart.operators.columns import computed_once
 from aeromart.storage.scratch import materialize
 
+_CONTACT = ["kind", "contact"]
+
 # What gets typed into a name field in place of a name.
 _NO_NAME = ["", "na", "null", "none", "unknown"]
 
@@ -33,93 +34,90 @@ def match_people(customers: DataFrame, updates: DataFrame) -> DataFrame:
     account to another, and is null for an account on its own.
     """
     versions = materialize(_versions(customers, updates), "versions")
-    links = _links_by_contact(versions).unionByName(_links_by_full_name(versions))
+    contacts = F.posexplode(F.array("email", "phone")).alias("kind", "contact")
+    contacts = versions.select("customer_id", "first", "last", contacts).dropna(subset="contact")
+    # Spellings multiply rows, so they are made only for the few accounts that could match.
+    sharing = materialize(with_sharers(contacts, _CONTACT).drop("anchor"), "sharing")
+    namesakes = with_sharers(versions.dropna(subset=["first", "last"]), ["first", "last"])
+
+    keyed = _contact_keys(sharing).unionByName(_namesake_keys(namesakes))
+    links = with_sharers(materialize(keyed, "keys"), ["rule", "exact", "variant"])
+    links = _others(links).select("customer_id", "anchor", "rule").union(_surname_links(sharing))
     links = materialize(links.distinct(), "links")
 
-    evidence = links.select(F.explode(F.array("customer_id", "anchor")).alias("customer_id"), "rule")
-    evidence = evidence.groupBy("customer_id").agg(
-        F.array_join(F.array_sort(F.collect_set("rule")), ", ").alias("evidence")
-    )
+    ends = links.select(F.explode(F.array("customer_id", "anchor")).alias("customer_id"), "rule")
+    rules = F.array_join(F.array_sort(F.collect_set("rule")), ", ")
+    evidence = ends.groupBy("customer_id").agg(rules.alias("evidence"))
     people = group_accounts(versions.select("customer_id").distinct(), links)
     return people.toDF("customer_id", "person_id", "accounts").join(evidence, "customer_id", "left")
 
 
 def _versions(customers: DataFrame, updates: DataFrame) -> DataFrame:
-    def name(text: Column) -> Column:
-        return F.when(~fold_letters(text).isin(_NO_NAME), fold_letters(text))
-
     columns = schemas.CUSTOMER.names
     rows = customers.select(*columns).union(updates.select(*columns)).dropna(subset="customer_id")
-    untagged = F.regexp_replace(email_key(), r"\+[^@]*+@", "@")
-    return rows.select(
+    names = {
+        "first": fold_letters(first_token(F.col("first_name"))),
+        "last": fold_letters(F.substring_index("last_name", ",", 1)),
+    }
+    return computed_once(rows, names).select(
         "customer_id",
-        name(first_token(F.col("first_name"))).alias("first"),
-        name(F.substring_index("last_name", ",", 1)).alias("last"),
-        untagged.alias("email"),
-        F.ltrim(phone_key(), F.lit("0")).alias("phone"),
-    ).distinct()
+        *[F.when(~F.col(name).isin(_NO_NAME), F.col(name)).alias(name) for name in names],
+        F.regexp_replace(email_key(), r"\+[^@]*+@", "@").alias("email"),
+        F.regexp_replace(phone_key(), r"\A0++", "").alias("phone"),
+    )
 
 
-def _links_by_contact(versions: DataFrame) -> DataFrame:
+def _contact_keys(sharing: DataFrame) -> DataFrame:
     """The same email or phone, and a name that is nearly the same."""
-    contacts = F.posexplode(F.array("email", "phone")).alias("kind", "contact")
-    keyed = versions.select("customer_id", "first", "last", contacts).dropna(subset="contact")
-    sharing = materialize(with_sharers(keyed, ["kind", "contact"]).drop("anchor"), "sharing")
-    key = ["kind", "contact", "name"]
+    first, last = F.col("first"), F.col("last")
+    either_way = F.xxhash64(F.least(first, last), F.greatest(first, last))
+    variants = {
+        "contact and first name": _spellings(first),
+        "contact and full name": F.when(first.isNotNull() & last.isNotNull(), F.array(either_way)),
+    }
+    return _keys(sharing, F.concat_ws(" ", *_CONTACT), variants)
 
-    first_names = sharing.withColumn("name", F.explode(_spellings(F.col("first"))))
-    either_way = F.array_join(F.array_sort(F.array("first", "last")), " ")
-    full_names = sharing.dropna(subset=["first", "last"]).withColumn("name", either_way)
 
-    # A first name that is missing or in another script can neither confirm nor rule out, so such
-    # an account follows one account with its surname, and never bridges two relatives.
-    surnames = sharing.withColumn("name", F.explode(_spellings(F.col("last"))))
-    comparable = F.coalesce(F.col("first").rlike("[a-z]"), F.lit(False))
-    leaders = surnames.groupBy(*key).agg(
-        F.min(F.struct(~comparable, "customer_id"))["customer_id"].alias("anchor")
-    )
-    followers = surnames.where(~comparable).join(materialize(leaders, "surnames"), key)
-    followers = _others(followers).groupBy("customer_id").agg(F.min("anchor").alias("anchor"))
-
-    return _labelled(
-        {
-            "contact and first name": with_sharers(first_names, key),
-            "contact and full name": with_sharers(full_names, key),
-            "contact and surname": followers,
-        }
-    )
+def _namesake_keys(namesakes: DataFrame) -> DataFrame:
+    """The same full name, and a contact detail that is nearly the same."""
+    mailbox = extract_pattern(F.col("email"), r"\A([^@]++)@")
+    variants = {
+        # Namesakes often choose the same plain mailbox; one with a number in it is somebody's own.
+        "name and mailbox": F.when(mailbox.rlike("[0-9]"), F.array(F.xxhash64(mailbox))),
+        "name and similar phone": with_one_deletion(F.col("phone")),
+    }
+    return _keys(namesakes, F.concat_ws(" ", "first", "last"), variants)
 
 
-def _links_by_full_name(versions: DataFrame) -> DataFrame:
-    """The same full name, and a contact detail that is nearly the same."""
-    namesakes = with_sharers(versions.dropna(subset=["first", "last"]), ["first", "last"])
-    namesakes = materialize(namesakes.drop("anchor"), "namesakes")
-    key = ["first", "last", "contact"]
-
-    mailboxes = namesakes.withColumn("contact", extract_pattern(F.col("email"), r"\A([^@]++)@"))
-    # Namesakes often choose the same plain mailbox; one with a number in it is somebody's own.
-    mailboxes = mailboxes.where(F.col("contact").rlike("[0-9]"))
-    phones = namesakes.withColumn("contact", F.explode(with_one_deletion(F.col("phone"))))
-    return _labelled(
-        {
-            "name and mailbox": with_sharers(mailboxes, key),
-            "name and similar phone": with_sharers(phones, key),
-        }
+def _keys(rows: DataFrame, exact: Column, variants_by_rule: dict[str, Column]) -> DataFrame:
+    """One row per rule and variant. Accounts match if they agree in both, and in ``exact``."""
+    rules = F.create_map(*[part for n, v in variants_by_rule.items() for part in (F.lit(n), v)])
+    keys = rows.select("customer_id", exact.alias("exact"), F.explode(rules).alias("rule", "all"))
+    return keys.withColumn("variant", F.explode("all")).drop("all")
+
+
+def _surname_links(sharing: DataFrame) -> DataFrame:
+    """The same email or phone and nearly the same surname, where first names cannot be compared.
+
+    A first name that is missing or in another script neither confirms nor rules out, so such an
+    account follows just one account with its surname and never bridges two relatives.
+    """
+    key = [*_CONTACT, "surname"]
+    surnames = sharing.withColumn("surname", F.explode(_spellings(F.col("last"))))
+    comparable = F.coalesce(F.col("first").rlike("[a-z]"), F.lit(False))
+    leader = F.coalesce(F.min(F.when(comparable, F.col("customer_id"))), F.min("customer_id"))
+    leaders = surnames.groupBy(*key).agg(
+        leader.alias("anchor"), F.bool_or(~comparable).alias("followed")
     )
+    leaders = materialize(leaders.where("followed"), "leaders")
+    followers = _others(surnames.where(~comparable).join(leaders, key))
+    return followers.groupBy("customer_id").agg(F.min("anchor"), F.lit("contact and surname"))
 
 
 def _spellings(name: Column) -> Column:
-    exact = F.when(name.isNotNull(), F.array(F.xxhash64(name)))
-    return F.when(F.length(name) >= _SHORTEST_INEXACT_NAME, with_one_deletion(name)).otherwise(exact)
+    inexact = F.when(F.length(name) >= _SHORTEST_INEXACT_NAME, with_one_deletion(name))
+    return inexact.when(name.isNotNull(), F.array(F.xxhash64(name)))
 
 
 def _others(links: DataFrame) -> DataFrame:
     return links.where(F.col("customer_id") != F.col("anchor"))
-
-
-def _labelled(links_by_rule: dict[str, DataFrame]) -> DataFrame:
-    parts = [
-        _others(links).select("customer_id", "anchor", F.lit(rule).alias("rule"))
-        for rule, links in links_by_rule.items()
-    ]
-    return reduce(DataFrame.unionByName, parts)

@@ -31,7 +31,8 @@ def customer_versions(customers: DataFrame, updates: DataFrame) -> DataFrame:
         .with_running(earlier=total(F.lit(1)), valid_to=nearest(F.col("valid_from"), ahead=True))
     )
     number = (F.col("earlier") + 1).alias("version_no")
-    return versions.rows.select("customer_id", number, *CUSTOMER_ATTRIBUTES, "valid_from", "valid_to")
+    period = ["valid_from", "valid_to"]
+    return versions.rows.select("customer_id", number, *CUSTOMER_ATTRIBUTES, *period)
 
 
 def country_at_booking(bookings: DataFrame, customers: DataFrame, updates: DataFrame) -> DataFrame:

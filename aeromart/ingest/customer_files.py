@@ -1,14 +1,20 @@
 """Delivered customer files: six comma-separated fields to a line, quoted where needed."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aeromart import schemas
 from aeromart.functions.parsing import field_value, parse_integer, split_fields
-from aeromart.ingest.quarantine import OK, judge_lines, store_and_quarantine
+from aeromart.ingest.quarantine import OK, with_status, store_and_quarantine
+from aeromart.storage.files import child
 from aeromart.storage.scratch import materialize
 from aeromart.storage.warehouse import Warehouse
 
+# Not the warehouse's customer table: a delivery of new files holds only some of the customers.
+DEFAULT_TABLE = "delivered_customer"
+
 _COLUMNS = schemas.CUSTOMER.names
 _HEADER = ",".join(_COLUMNS)
 
@@ -36,12 +42,13 @@ def parse_customer_lines(lines: DataFrame) -> DataFrame:
         .otherwise(OK)
     )
     values = {name: F.col(name) for name in _COLUMNS} | {"customer_id": F.col("typed_id")}
-    return judge_lines(typed, status, values)
+    return with_status(typed, status, values)
 
 
 def ingest_customer_lines(
-    lines: DataFrame, warehouse: Warehouse, quarantine: str, table: str = "delivered_customer"
+    lines: DataFrame, warehouse: Warehouse, folder: str, table: str = DEFAULT_TABLE
 ) -> DataFrame:
-    """Replace ``table`` with the good rows and the ``quarantine`` with the refused lines."""
-    judged = parse_customer_lines(lines)
-    return store_and_quarantine(judged, lambda good: warehouse.replace(table, good), quarantine)
+    """Replace ``table`` with the good rows, and ``quarantine/customer_lines`` in ``folder``."""
+    quarantine = child(folder, "quarantine", "customer_lines")
+    checked = parse_customer_lines(lines)
+    return store_and_quarantine(checked, partial(warehouse.replace, table), quarantine)

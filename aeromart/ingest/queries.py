@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aeromart.ingest import booking_files, customer_files
 from aeromart.sources.tables import read_table
-from aeromart.storage.files import child
 from aeromart.storage.scratch import output_folder
 from aeromart.storage.warehouse import Warehouse
 
@@ -16,22 +15,16 @@ def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def booking_csv_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stage the good rows of the delivered booking files and quarantine the bad lines."""
-    folder = output_folder(spark, output, "ingest")
-    return booking_files.ingest_booking_lines(
-        read_table(spark, data_dir, "booking_csv"),
-        staged=child(folder, "staged", "booking"),
-        quarantine=child(folder, "quarantine", "booking_lines"),
-    )
+    lines = read_table(spark, data_dir, "booking_csv")
+    return booking_files.ingest_booking_lines(lines, output_folder(spark, output, "ingest"))
 
 
 def customer_csv_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the delivered customer files; quarantine wrong headers and malformed lines."""
+    lines = read_table(spark, data_dir, "customer_csv")
     folder = output_folder(spark, output, "ingest")
-    return customer_files.ingest_customer_lines(
-        read_table(spark, data_dir, "customer_csv"),
-        Warehouse.for_job(spark, folder, "ingest"),
-        quarantine=child(folder, "quarantine", "customer_lines"),
-    )
+    warehouse = Warehouse.for_job(spark, folder, "ingest")
+    return customer_files.ingest_customer_lines(lines, warehouse, folder)
 
 
 def booking_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:

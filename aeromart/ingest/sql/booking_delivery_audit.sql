@@ -5,7 +5,7 @@ WITH compared AS (
            AND l.flight_id IS NOT DISTINCT FROM b.flight_id
            AND l.customer_id IS NOT DISTINCT FROM b.customer_id
            AND l.quantity IS NOT DISTINCT FROM b.quantity AS same
-  FROM ${judged_booking_lines} l
+  FROM ${checked_booking_lines} l
   LEFT JOIN (SELECT DISTINCT * FROM bookings) b ON b.booking_id = l.booking_id
 )
 SELECT file_name, count(*) AS lines,

@@ -7,7 +7,7 @@ WITH trusted AS (
           FOR f IN regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^",]*),', 1)] AS v
   FROM customer_csv
   WHERE line <> ''
-), judged AS (
+), checked AS (
   SELECT file_name, line, v,
          CASE WHEN NOT has_header THEN 'bad_header'
               WHEN regexp_full_match(line || ',', '(?:(?:"(?:[^"]|"")*"|[^",]*),){6}')
@@ -20,7 +20,7 @@ WITH trusted AS (
 )
 SELECT file_name, status, NULL::VARCHAR AS bad_line, TRY_CAST(v[1] AS BIGINT) AS customer_id,
        v[2] AS first_name, v[3] AS last_name, v[4] AS email, v[5] AS phone, v[6] AS country_code
-FROM judged WHERE status = 'ok'
+FROM checked WHERE status = 'ok'
 UNION ALL
 SELECT file_name, status, line, NULL, NULL, NULL, NULL, NULL, NULL
-FROM judged WHERE status <> 'ok'
+FROM checked WHERE status <> 'ok'

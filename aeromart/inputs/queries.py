@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aeromart.inputs import airport_export, country_pages, synthetic
 from aeromart.inputs.prepare import prepare_delivery, write_input
+from aeromart.inputs.synthetic import BOOKED_IDS, DEFAULT_SEED
 from aeromart.plans.delivery import input_path
 from aeromart.sources.tables import read_table
 from aeromart.storage.files import child
@@ -43,21 +44,42 @@ def country_table_from_pages(
     return Warehouse.for_job(spark, output, "countries").replace("country", countries)
 
 
-def generate_flights(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write a random stand-in for the flights, as large as the real table."""
-    size = read_table(spark, data_dir, "flights").count()
-    flights = synthetic.generate_flights(read_table(spark, data_dir, "airports"), size)
+def generate_flights(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    size: int | None = None,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Write a file of random flights, by default as many as there are real ones."""
+    size = read_table(spark, data_dir, "flights").count() if size is None else size
+    flights = synthetic.generate_flights(read_table(spark, data_dir, "airports"), size, seed)
     return write_input(flights, output_folder(spark, output, "delivery"), "flight")
 
 
-def generate_customers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write a random stand-in for the customers, as large as the real table."""
-    size = read_table(spark, data_dir, "airline_customers").count()
-    customers = synthetic.generate_customers(read_table(spark, data_dir, "countries"), size)
+def generate_customers(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    size: int | None = None,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Write a file of random customers, by default as many as there are real ones."""
+    size = read_table(spark, data_dir, "airline_customers").count() if size is None else size
+    customers = synthetic.generate_customers(read_table(spark, data_dir, "countries"), size, seed)
     return write_input(customers, output_folder(spark, output, "delivery"), "customer")
 
 
-def generate_bookings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write a random stand-in for the bookings, as large as the real table."""
-    bookings = synthetic.generate_bookings(spark, read_table(spark, data_dir, "bookings").count())
+def generate_bookings(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    size: int | None = None,
+    seed: int = DEFAULT_SEED,
+    flight_ids: tuple[int, int] = BOOKED_IDS,
+    customer_ids: tuple[int, int] = BOOKED_IDS,
+) -> DataFrame:
+    """Write a file of random bookings, by default as many as there are real ones."""
+    size = read_table(spark, data_dir, "bookings").count() if size is None else size
+    bookings = synthetic.generate_bookings(spark, size, seed, flight_ids, customer_ids)
     return write_input(bookings, output_folder(spark, output, "delivery"), "booking")

@@ -26,7 +26,7 @@ QUANTITY = (1, 4)
 BOOKED_IDS = (0, 9_998)
 
 # Made-up words are strung together from these sounds; the domains are reserved for examples.
-_SYLLABLES = [consonant + vowel for consonant in "bdfghklmnprstvz" for vowel in "aeiou"]
+_CONSONANTS, _VOWELS = "bdfghklmnprstvz", "aeiou"
 _DOMAINS = ["example.com", "example.net", "example.org"]
 
 _ROWS_PER_TASK = 2_000_000
@@ -103,4 +103,6 @@ def _ids(spark: SparkSession, size: int, name: str) -> DataFrame:
 
 
 def _word(draw: Draws, tag: str, syllables: int) -> Column:
-    return F.concat(*[draw.choice(f"{tag} {at}", _SYLLABLES) for at in range(syllables)])
+    sounds = "".join(consonant + vowel for consonant in _CONSONANTS for vowel in _VOWELS)
+    picks = [draw.integer(f"{tag} {at}", 0, len(sounds) // 2 - 1) for at in range(syllables)]
+    return F.concat(*[F.substring(F.lit(sounds), (2 * pick + 1).cast("int"), 2) for pick in picks])

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from aeromart.functions.clock import HOUR, elapsed
 from aeromart.models.fares import fit_fares
-from aeromart.plans.cleaning import clean_flights
+from aeromart.plans.cleaning import clean_flights, is_valid_flight
 from aeromart.plans.fact import identified, once_each
 from aeromart.storage.scratch import materialize
 
@@ -33,11 +33,9 @@ def score_bookings(flights: DataFrame, bookings: DataFrame, customers: DataFrame
     """
     bookings = materialize(once_each(bookings), "bookings")
     binned = materialize(_binned(flights, bookings, customers), "bins")
-    scored = binned
-    surprises = materialize(_surprises(binned), "surprises")
-    for at, signal in enumerate(SIGNALS):
-        of_signal = surprises.where(F.col("at") == at).select("bin", "surprise")
-        scored = scored.join(of_signal.toDF(signal, f"{signal}_score"), signal)
+    scored = binned.withColumns(
+        {f"{signal}_score": scores[F.col(signal)] for signal, scores in _surprises(binned).items()}
+    )
 
     parts = [F.col(f"{signal}_score") for signal in SIGNALS]
     strongest = F.array_position(F.array(*parts), F.greatest(*parts)) - 1
@@ -53,35 +51,20 @@ def score_bookings(flights: DataFrame, bookings: DataFrame, customers: DataFrame
 
 
 def _binned(flights: DataFrame, bookings: DataFrame, customers: DataFrame) -> DataFrame:
-    valid = clean_flights(flights)
-    fares = fit_fares(valid).predict(valid)
-    fares = fares.select("flight_id", (F.col("price_baht") / F.col("predicted_price")).alias("markup"))
-    departures = flights.select("flight_id", "departing_timestamp").join(fares, "flight_id", "left")
-
     dated = bookings.withColumn("day", F.col("booking_timestamp").cast("date"))
-    usual_day = F.avg("count").over(Window.partitionBy("customer_id"))
-    days = identified(dated).dropna(subset="day").groupBy("customer_id", "day").count()
-    days = days.select("customer_id", "day", (F.col("count") / usual_day).alias("busyness"))
-    purchases = bookings.dropna(subset=["customer_id", "flight_id"])
-    purchases = purchases.groupBy("customer_id", "flight_id").agg(F.count("*").alias("purchases"))
     reachable = (F.trim("email") != "") | F.col("phone").rlike("[1-9]")
     accounts = customers.select("customer_id", F.when(reachable, 1).otherwise(0).alias("account"))
-
     rows = (
-        dated.join(materialize(departures, "departures"), "flight_id", "left")
-        .join(materialize(days.where("busyness >= 2"), "bursts"), ["customer_id", "day"], "left")
-        .join(
-            materialize(purchases.where("purchases > 1"), "repeats"),
-            ["customer_id", "flight_id"],
-            "left",
-        )
+        dated.join(_departures(flights), "flight_id", "left")
+        .join(_repeats(bookings), ["customer_id", "flight_id"], "left")
+        .join(_bursts(dated), ["customer_id", "day"], "left")
         .join(accounts, "customer_id", "left")
     )
     lead = elapsed(F.col("booking_timestamp"), F.col("departing_timestamp"), HOUR)
     bins = {
         "timing": _magnitude(lead),
         "quantity": _magnitude(F.col("quantity")),
-        "fare": F.round(F.log2("markup") * 2),
+        "fare": F.rint(F.log2("markup") * 2),
         "burst": F.floor(F.log2("busyness")),
         "repeat": _magnitude(F.col("purchases")),
         "account": F.col("account"),
@@ -94,13 +77,44 @@ def _binned(flights: DataFrame, bookings: DataFrame, customers: DataFrame) -> Da
     )
 
 
+def _departures(flights: DataFrame) -> DataFrame:
+    """Each flight's departure, and for a valid one its fare as a multiple of the usual."""
+    priced = fit_fares(clean_flights(flights)).predict(flights)
+    markup = F.when(is_valid_flight(), F.col("price_baht") / F.col("predicted_price"))
+    departures = priced.select("flight_id", "departing_timestamp", markup.alias("markup"))
+    return materialize(departures, "departures")
+
+
+def _bursts(dated: DataFrame) -> DataFrame:
+    """The days on which a customer books at least twice as much as on their average active day."""
+    days = identified(dated).dropna(subset="day").groupBy("customer_id", "day").count()
+    busyness = F.col("count") / F.avg("count").over(Window.partitionBy("customer_id"))
+    days = days.select("customer_id", "day", busyness.alias("busyness"))
+    return materialize(days.where("busyness >= 2"), "bursts")
+
+
+def _repeats(bookings: DataFrame) -> DataFrame:
+    """The flights on which a customer has several bookings."""
+    purchases = bookings.dropna(subset=["customer_id", "flight_id"])
+    purchases = purchases.groupBy("customer_id", "flight_id").agg(F.count("*").alias("purchases"))
+    return materialize(purchases.where("purchases > 1"), "repeats")
+
+
 def _magnitude(value: Column) -> Column:
     """A bin for each doubling of a number, on either side of zero."""
     return F.signum(value) * F.ceil(F.log2(F.abs(value.cast("double")) + 1))
 
 
-def _surprises(binned: DataFrame) -> DataFrame:
-    bins = binned.select(F.posexplode(F.array(*SIGNALS)).alias("at", "bin"))
-    signal = Window.partitionBy("at")
+def _surprises(binned: DataFrame) -> dict[str, Column]:
+    """For each signal, a map from bin to score. Bins double in width, so there are few of them."""
+    bins = binned.select(F.posexplode(F.array(*SIGNALS)).alias("signal", "bin"))
+    signal = Window.partitionBy("signal")
     rarity = F.sum("count").over(signal) / F.sum("count").over(signal.orderBy("count"))
-    return bins.groupBy("at", "bin").count().select("at", "bin", F.round(F.log(rarity), 4).alias("surprise"))
+    counted = bins.groupBy("signal", "bin").count()
+    scores = counted.select("signal", "bin", F.round(F.log(rarity), 4)).collect()
+
+    def scores_of(at: int) -> Column:
+        entries = [F.lit(value) for row in scores if row.signal == at for value in row[1:]]
+        return F.create_map(*entries).cast("map<int, double>")
+
+    return {name: scores_of(at) for at, name in enumerate(SIGNALS)}

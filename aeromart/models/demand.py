@@ -30,7 +30,8 @@ def forecast_seats(
         seats().alias("actual_seats"),
     )
     calendar = sales.sparkSession.range(-12 * history_years, months, 1, 1).select(
-        F.explode(F.lit(list(FARE_BANDS))).alias("flight_class"), F.col("id").cast("int").alias("step")
+        F.explode(F.lit(list(FARE_BANDS))).alias("flight_class"),
+        F.col("id").cast("int").alias("step"),
     )
     series = (
         sold.where(step.between(-12 * history_years, months - 1))

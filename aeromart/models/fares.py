@@ -36,7 +36,7 @@ class FareModel:
     effects: Sequence[DataFrame]
 
     def predict(self, flights: DataFrame) -> DataFrame:
-        """Add ``predicted_price``. A duration, month or route not seen in training has no effect."""
+        """Add ``predicted_price``. A duration, month or route that is new has no effect."""
         fitted = reduce(_add_effect, self.effects, _with_features(flights))
         return fitted.select(*flights.columns, F.exp("_fitted").alias("predicted_price"))
 

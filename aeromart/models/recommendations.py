@@ -5,7 +5,7 @@ number of peers who have flown there, plus a little for its popularity with ever
 where there are few peers.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aeromart.operators.joins import lookup
@@ -17,6 +17,8 @@ from aeromart.storage.scratch import materialize, materialize_measured
 # Stands for all customers in the place of a home airport; no valid flight has an empty code.
 _EVERYONE = ""
 
+_VISIT = ["customer_id", "destination_airport"]
+
 
 def recommend_destinations(sales: DataFrame, count: int = 5, prior: float = 30.0) -> DataFrame:
     """Each customer's ``count`` best destinations among those they have not flown to, best first.
@@ -30,7 +32,7 @@ def recommend_destinations(sales: DataFrame, count: int = 5, prior: float = 30.0
     origins = routes.groupBy("customer_id", "departure_airport").agg(F.sum("count").alias("uses"))
     home = F.min(F.struct(-F.col("uses"), "departure_airport"))["departure_airport"]
     homes = origins.groupBy("customer_id").agg(home.alias("home"))
-    visits = routes.select("customer_id", "destination_airport").distinct().join(homes, "customer_id")
+    visits = routes.select(*_VISIT).distinct().join(homes, "customer_id")
     visits, all_visits = materialize_measured(visits, "visits", F.count("*"))
 
     depth = F.count("*") + count
@@ -43,11 +45,11 @@ def recommend_destinations(sales: DataFrame, count: int = 5, prior: float = 30.0
     lists = materialize(_ranked_lists(visits, prior / max(all_visits, 1)), "destination_lists")
     candidates = (
         wanted.join(lists, ["home", "rank"])
-        .groupBy("customer_id", "destination_airport")
+        .groupBy(*_VISIT)
         .agg(F.max("score").alias("score"))
-        .join(visits, ["customer_id", "destination_airport"], "left_anti")
+        .join(visits, _VISIT, "left_anti")
     )
-    best = top_per_group(candidates, ["customer_id"], [F.desc("score"), "destination_airport"], count)
+    best = top_per_group(candidates, ["customer_id"], _best_first(), count)
     return best.select("customer_id", "position", "destination_airport")
 
 
@@ -60,6 +62,10 @@ def _ranked_lists(visits: DataFrame, weight_of_a_visit: float) -> DataFrame:
     for_homes = lookup(by_peers, popularity, "destination_airport").select(
         "home", "destination_airport", (F.col("count") + F.col("popularity")).alias("score")
     )
-    lists = for_homes.union(popularity.select(F.lit(_EVERYONE), "destination_airport", "popularity"))
-    in_order = Window.partitionBy("home").orderBy(F.desc("score"), "destination_airport")
-    return lists.withColumn("rank", F.row_number().over(in_order))
+    for_everyone = popularity.select(F.lit(_EVERYONE), "destination_airport", "popularity")
+    rank = F.row_number().over(Window.partitionBy("home").orderBy(*_best_first()))
+    return for_homes.union(for_everyone).withColumn("rank", rank)
+
+
+def _best_first() -> list[Column]:
+    return [F.desc("score"), F.asc("destination_airport")]

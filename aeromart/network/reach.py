@@ -14,13 +14,13 @@ from aeromart.trips.schedule import MIN_LAYOVER
 
 
 def cheapest_fares(flights: DataFrame) -> DataFrame:
-    """The least ``total_price`` to each airport, its ``legs``, and the ``fewest_legs`` at any price.
+    """The least ``total_price`` to each airport, its ``legs``, and the ``fewest_legs`` at all.
 
     Each leg costs the lowest fare ever asked on its route; times are ignored.
     """
     routes = route_edges(flights)
     cheapest = F.struct(F.lit(0).cast("bigint").alias("total_price"), F.lit(0).alias("legs"))
-    start = main_hub(routes).select("node", cheapest.alias("cheapest"), F.lit(0).alias("fewest_legs"))
+    start = main_hub(routes).withColumns({"cheapest": cheapest, "fewest_legs": F.lit(0)})
 
     def fly(legs: DataFrame) -> DataFrame:
         onward = F.struct(

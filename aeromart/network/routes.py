@@ -9,7 +9,7 @@ from aeromart.storage.scratch import materialize
 
 
 def route_edges(flights: DataFrame) -> DataFrame:
-    """Each route as ``source`` and ``target``, with its flights as ``weight`` and lowest ``fare``."""
+    """Each route's ``source`` and ``target``, its flights as ``weight`` and its lowest ``fare``."""
     routes = flights.groupBy(
         F.col("departure_airport").alias("source"), F.col("destination_airport").alias("target")
     )
@@ -43,7 +43,7 @@ def airport_groups(flights: DataFrame) -> DataFrame:
 
 
 def main_hub(routes: DataFrame) -> DataFrame:
-    """The ``node`` with the most departures, the first by code if several tie; none if no routes."""
+    """The ``node`` with the most departures, the first by code if several tie."""
     return _departures(routes).orderBy(F.desc("departures"), "node").limit(1).select("node")
 
 

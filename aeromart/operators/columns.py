@@ -1,8 +1,9 @@
 """Operations on a frame's columns as a whole."""
 
 from collections import Counter
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,6 +21,16 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.select(*[F.col(field.name).cast(field.dataType) for field in schema])
 
 
+def computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Like ``withColumns``, for new columns that are costly to compute.
+
+    Spark pushes a later filter towards the scan by pasting in the expression behind every column
+    it mentions, so a line could be parsed a dozen times. Filters do not pass a generator.
+    """
+    values = F.struct(*[value.alias(name) for name, value in columns.items()])
+    return rows.select("*", F.inline(F.array(values)))
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame that the optimizer knows to be empty."""
     return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema])

@@ -9,10 +9,10 @@ from aeromart.storage.scratch import materialize, materialize_measured
 def connected_components(edges: DataFrame) -> DataFrame:
     """For each ``node`` of the undirected edges ``a``-``b``: its ``component`` and its ``size``.
 
-    A component is named by its smallest node. In each pass every node merges into the neighbour,
-    itself included, that a fresh hash puts first. The graph shrinks by a constant factor each
-    time, so even a chain of n nodes takes about log n passes, each cheaper than the last. A hub
-    needs no special care: its neighbours are reduced by an aggregate and never gathered.
+    A component is named by its smallest node. In each pass every node merges into the one nearby
+    that a fresh hash puts first. The graph shrinks by a constant factor each time, so even a
+    chain of n nodes takes about log n passes, each cheaper than the last. A hub's neighbours are
+    reduced by aggregates and never gathered, and one pass merges them all.
     """
     edges, remaining = materialize_measured(edges.select("a", "b"), "edges", F.count("*"))
     merges = []
@@ -34,12 +34,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    a, b = F.col("a"), F.col("b")
-    first = F.when(F.xxhash64(F.lit(seed), a) <= F.xxhash64(F.lit(seed), b), a).otherwise(b)
-    offers = edges.select(F.explode(F.array(a, b)).alias("node"), first.alias("offer"))
-    return offers.groupBy("node").agg(
-        F.min_by("offer", F.xxhash64(F.lit(seed), "offer")).alias("target")
-    )
+    """For each node, the one within two steps of it that the hash puts first."""
+    first = F.min_by("offer", F.xxhash64(F.lit(seed), "offer")).alias("target")
+    both_ways = edges.union(edges.select("b", "a"))
+    near = both_ways.select(F.col("a").alias("node"), F.explode(F.array("a", "b")).alias("offer"))
+    one_step = near.groupBy("node").agg(first)
+    # As a new expression the key is shuffled again, which lets Spark split a hub's partition.
+    offers = one_step.select(F.coalesce("node", "target"), "target").toDF("b", "offer")
+    return both_ways.join(offers, "b").groupBy(F.col("a").alias("node")).agg(first)
 
 
 def _contract(edges: DataFrame, merges: DataFrame) -> DataFrame:

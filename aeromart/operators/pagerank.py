@@ -1,5 +1,7 @@
 """Weighted PageRank with a guaranteed error for every node."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,23 +24,30 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -
     masses = links.where("own").select(
         F.col("source").alias("node"), F.lit(1 / (1 - damping)).alias("mass")
     )
-    change = F.col("mass") - F.col("previous")
-    progress = F.struct(F.max(F.abs(change)), F.avg(change), F.sum("mass"))
+    masses = masses.withColumn("previous", F.col("mass"))
+    progress = F.struct(F.max(F.abs(F.col("mass") - F.col("previous"))), F.sum("mass"))
+    leaping, last_change = True, math.inf
     while True:
         for _ in range(_STEPS_PER_WRITE):
             masses = _step(masses, links)
-        masses, (largest, mean, whole) = materialize_measured(masses, "masses", progress)
-        if largest is None or 2 * largest / (1 - min(largest, 0.5)) <= tolerance:
+        masses, (change, whole) = materialize_measured(masses, "masses", progress)
+        if change is None or 2 * change <= tolerance * (1 - change):
             score = F.col("mass") / F.lit(whole).cast("double")
             return masses.select("node", score.alias("score"))
-        # Rescaling until the changes cancel out removes the slowest part of the error at once.
-        masses = masses.withColumn("mass", 1 + (F.col("mass") - 1) / (1 - mean))
+
+        # The slowest errors shrink by exactly the damping at each step, so they can be cancelled
+        # (Haveliwala and others, 2003). Long cycles defeat that, and plain steps then take over.
+        leaping = leaping and change < last_change * damping**_STEPS_PER_WRITE
+        last_change = change
+        if leaping:
+            leap = (F.col("mass") - damping**2 * F.col("before_previous")) / (1 - damping**2)
+            masses = masses.withColumn("mass", leap)
 
 
 def _links(edges: DataFrame, damping: float) -> DataFrame:
     """The share of its mass that each edge passes on, and an idle link from each node to itself.
 
-    The idle links keep every node in the result and hand it its previous mass.
+    The idle links keep every node in the result and hand it its earlier masses.
     """
     outflow = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
     share = damping * F.col("weight") / F.col("outflow")
@@ -50,8 +59,9 @@ def _links(edges: DataFrame, damping: float) -> DataFrame:
 
 
 def _step(masses: DataFrame, links: DataFrame) -> DataFrame:
-    sent = masses.select(F.col("node").alias("source"), "mass").join(links, "source")
-    return sent.groupBy(F.col("target").alias("node")).agg(
-        (1 + F.sum(F.col("mass") * F.col("share"))).alias("mass"),
-        F.max(F.when(F.col("own"), F.col("mass"))).alias("previous"),
+    sent = masses.withColumnRenamed("node", "source").join(links, "source")
+    return sent.groupBy(F.expr("target AS node")).agg(
+        F.expr("1 + sum(mass * share) AS mass"),
+        F.expr("max(if(own, mass, NULL)) AS previous"),
+        F.expr("max(if(own, previous, NULL)) AS before_previous"),
     )

@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aeromart.plans.delivery import INPUTS, Delivery
-from aeromart.plans.fact import booking_with_flight
+from aeromart.plans.fact import booking_with_flight, summed
 from aeromart.plans.refresh import FACT_TABLE, TABLES
 from aeromart.plans.steps import run_together
 from aeromart.storage import files
 from aeromart.storage.datasets import write_parquet
-from aeromart.storage.warehouse import Warehouse
+from aeromart.storage.warehouse import Warehouse, quoted
 
 KEYS = {
     "flight": "flight_id",
@@ -116,26 +116,33 @@ def refresh_staged(staging: Staging, warehouse: Warehouse) -> dict[str, bool]:
 
 def audit_tables(warehouse: Warehouse) -> DataFrame:
     """For each of the four tables: its rows, its distinct keys and its null cells."""
-    return _audit({name: warehouse.table(name) for name in TABLES})
+    return _audit({("table", name): warehouse.table(name) for name in TABLES}).drop("layer")
 
 
 def audit_refresh(staging: Staging, warehouse: Warehouse) -> DataFrame:
     """As :func:`audit_tables` for all ten outputs, with their ``layer``: staged or table."""
-    staged = _audit({name: staging.read(name) for name in KEYS})
-    tables = audit_tables(warehouse)
-    return staged.select(F.lit("staged").alias("layer"), "*").unionByName(
-        tables.select(F.lit("table").alias("layer"), "*")
-    )
-
-
-def _audit(datasets: dict[str, DataFrame]) -> DataFrame:
-    def figures(name: str, rows: DataFrame) -> DataFrame:
-        nulls = sum(rows[column].isNull().cast("int") for column in rows.columns)
-        return rows.select(F.col(KEYS[name]).alias("key"), nulls.alias("nulls")).agg(
-            F.lit(name).alias("dataset"),
-            F.count("*").alias("row_count"),
-            F.count_distinct("key").alias("key_count"),
-            F.coalesce(F.sum("nulls"), F.lit(0)).alias("null_cells"),
+    staged = {("staged", name): staging.read(name) for name in KEYS}
+    return _audit(staged | {("table", name): warehouse.table(name) for name in TABLES})
+
+
+def _audit(outputs: dict[tuple[str, str], DataFrame]) -> DataFrame:
+    """All outputs in one aggregate, over each row's key and its number of nulls."""
+    spark = next(iter(outputs.values())).sparkSession
+    # One row without a count for each output, so that an empty one is listed too.
+    parts = [spark.range(0, len(outputs), 1, 1).selectExpr("int(id) AS output")]
+    for number, ((_, name), rows) in enumerate(outputs.items()):
+        nulls = " + ".join(f"int({quoted(column)} IS NULL)" for column in rows.columns)
+        slot = "code" if dict(rows.dtypes)[KEYS[name]] == "string" else "id"
+        parts.append(
+            rows.selectExpr(f"{number} AS output", f"{KEYS[name]} AS {slot}", f"{nulls} AS nulls")
         )
-
-    return reduce(DataFrame.unionByName, [figures(name, rows) for name, rows in datasets.items()])
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    per_key = stacked.groupBy("output", "id", "code").agg(
+        F.count("nulls").alias("row_count"), F.sum("nulls").alias("null_cells")
+    )
+    layers, names = (F.get(F.lit(list(labels)), "output") for labels in zip(*outputs))
+    return per_key.groupBy(layers.alias("layer"), names.alias("dataset")).agg(
+        *summed("row_count"),
+        F.count_if(F.col("id").isNotNull() | F.col("code").isNotNull()).alias("key_count"),
+        *summed("null_cells"),
+    )

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aeromart.plans.cleaning import is_valid_flight
+from aeromart.plans.cleaning import ROUTE, is_valid_flight
 from aeromart.plans.fact import booked_in_time
 from aeromart.storage.scratch import materialize
 
@@ -28,8 +28,7 @@ def loss_funnel(
 
     known_flights = flights.select(
         "flight_id",
-        "departure_airport",
-        "destination_airport",
+        *ROUTE,
         "departing_timestamp",
         is_valid_flight().alias("valid"),
         F.lit(1).alias("flight"),
@@ -42,9 +41,9 @@ def loss_funnel(
         .agg(F.count("*").alias("copies"))
         .join(known_customers, "customer_id", "left")
         .join(known_flights, "flight_id", "left")
-        .join(ends.toDF("departure_airport", "dep", "dep_countries"), "departure_airport", "left")
-        .join(ends.toDF("destination_airport", "des", "des_countries"), "destination_airport", "left")
     )
+    for end, role in zip(ROUTE, ["dep", "des"]):
+        traced = traced.join(ends.toDF(end, role, f"{role}_countries"), end, "left")
 
     col = F.col
     sold = F.when(col("valid") & booked_in_time(), 1)

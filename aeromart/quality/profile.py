@@ -40,8 +40,8 @@ def _profile(table: str, rows: DataFrame) -> DataFrame:
         F.max("time").alias("max_time"),
         F.max(F.length("text")).cast("bigint").alias("max_length"),
     )
-    names = [F.lit(table).alias("table_name"), F.get(F.lit(rows.columns), "at").alias("column_name")]
-    return statistics.select(*names, "*").drop("at")
+    column_name = F.get(F.lit(rows.columns), "at").alias("column_name")
+    return statistics.select(F.lit(table).alias("table_name"), column_name, "*").drop("at")
 
 
 def _cell(at: int, field: StructField) -> Column:

@@ -12,8 +12,9 @@ def rejected_flights(flights: DataFrame, bands: FareBands = FARE_BANDS) -> DataF
     """Every flight that cleaning removes, with its ``reason``."""
     origin, target = F.col("departure_airport"), F.col("destination_airport")
     price, flight_class = F.col("price_baht"), F.col("flight_class")
+    lacks_airport = origin.isNull() | target.isNull() | (origin == "") | (target == "")
     reason = (
-        F.when(origin.isNull() | target.isNull() | (origin == "") | (target == ""), "missing_airport")
+        F.when(lacks_airport, "missing_airport")
         .when(origin == target, "same_airport")
         .when(flight_class.isNull() | ~flight_class.isin(*bands), "unknown_class")
         .when(price.isNull(), "missing_price")
@@ -36,5 +37,5 @@ def rejected_bookings(
         .when(booked_in_time().isNull(), "missing_time")
         .when(~booked_in_time(), "not_before_departure")
     )
-    judged = bookings.join(known, "flight_id", "left")
-    return judged.select(*schemas.BOOKING.names, reason.alias("reason")).dropna(subset="reason")
+    checked = bookings.join(known, "flight_id", "left")
+    return checked.select(*schemas.BOOKING.names, reason.alias("reason")).dropna(subset="reason")

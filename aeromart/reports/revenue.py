@@ -44,7 +44,8 @@ def daily_trend(sales: DataFrame) -> DataFrame:
     span = daily.agg(F.min(day).alias("first"), F.max(day).alias("last"))
     calendar = span.select(F.explode(F.sequence("first", "last")).alias("booking_date"))
     week = F.explode(F.sequence(day, F.date_add(day, 6))).alias("booking_date")
-    weekly = daily.select(week, "revenue").groupBy(day).agg(F.sum("revenue").alias("revenue_7_days"))
+    weekly = daily.select(week, "revenue").groupBy(day)
+    weekly = weekly.agg(F.sum("revenue").alias("revenue_7_days"))
     series = calendar.join(daily, "booking_date", "left").join(weekly, "booking_date", "left")
     year_so_far = Window.partitionBy(F.year(day)).orderBy(day)
     return series.fillna(0).withColumn("revenue_year_to_date", F.sum("revenue").over(year_so_far))

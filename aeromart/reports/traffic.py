@@ -13,7 +13,7 @@ from aeromart.plans.fact import departure_year, revenue, sales_totals, seats, su
 
 
 def by_airport(flights: DataFrame, sales: DataFrame) -> DataFrame:
-    """Yearly flights and seats that leave and reach each airport, and the destinations it serves."""
+    """Yearly flights and seats that leave and reach each airport, and its destinations."""
     routes = _stack(_dated(flights), sales).groupBy(departure_year(), *ROUTE)
     routes = routes.agg(*summed("flights", "seats"))
     ends = routes.select("*", F.posexplode(F.array(*ROUTE)).alias("end", "airport_code"))

@@ -2,10 +2,14 @@
 
 from pyspark.sql import SparkSession
 
-# Adaptive execution is what splits a join on a hot key, such as an agency's customer id.
 SETTINGS = {
+    # Adaptive execution is what splits a join on a hot key, such as an agency's customer id.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Spare the bookings a sort wherever the other side of a join is measured to fit in memory.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Recording the Python line behind every column expression slows the building of plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

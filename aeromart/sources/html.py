@@ -9,12 +9,17 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aeromart.functions.text import sentinel_to_null
+from aeromart.operators.columns import computed_once
+
 # The character entities that are decoded. The ampersand is last, so nothing is decoded twice.
 ENTITIES = {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&#39;": "'", "&nbsp;": " ", "&amp;": "&"}
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
 _UNSEEN = r"(?is)<(?:!--.*?-->|(script|style)\b.*?</\1\s*+>)"
 _ANY_TAG = rf"</?[A-Za-z]{_ATTRIBUTES}>"
+_SPACES = " \t\n\r\f\v"
+_NEEDS_CLEANING = r"\A(?:\s|[^<&]*+(?:[<&]|(?<=\s)))"
 
 
 def _element(name: str) -> Column:
@@ -31,7 +36,7 @@ def cell_text(markup: Column) -> Column:
     text = F.regexp_replace(markup, _ANY_TAG, "")
     for entity, character in ENTITIES.items():
         text = F.replace(text, F.lit(entity), F.lit(character))
-    return F.btrim(text, F.lit(" \t\n\r\f\v"))
+    return F.when(markup.rlike(_NEEDS_CLEANING), F.btrim(text, F.lit(_SPACES))).otherwise(markup)
 
 
 def extract_html_table(
@@ -53,29 +58,20 @@ def extract_html_table(
     tables = F.regexp_extract_all(F.regexp_replace(html, _UNSEEN, ""), _element("table"), 1)
     table_rows = F.regexp_extract_all(F.get(tables, index), _element("tr"), 1)
     header = F.transform(_cells(F.get("_rows", 0)), lambda cell: F.upper(cell_text(cell)))
-    slot = {title: f"_slot_{name}" for title, name in columns.items()}
-
-    # The header test sits inside the generator; as a filter, Spark would parse each page again.
-    usable = F.lit(True)
+    rows = computed_once(pages.select(*keep, html), {"_rows": table_rows})
+    rows = computed_once(rows, {"_header": header})
     for title in required:
-        usable &= F.col(slot[title]) >= 0
-    body = F.when(usable, F.slice("_rows", 2, F.size("_rows")))
-    slots = [
-        (F.array_position("_header", title.upper()) - 1).cast("int").alias(slot[title])
-        for title in columns
-    ]
-    cells = (
-        pages.select(*keep, table_rows.alias("_rows"))
-        .withColumn("_header", header)
-        .select(*keep, "_rows", *slots)
-        .select(*keep, *slot.values(), F.posexplode(body).alias("row_index", "_row"))
-        .withColumn("_cells", _cells(F.col("_row")))
-        .withColumns(
-            {name: cell_text(F.get("_cells", slot[title])) for title, name in columns.items()}
-        )
-    )
-    return cells.select(
+        rows = rows.where(F.array_contains("_header", title.upper()))
+
+    slots = {
+        f"_slot_{name}": (F.array_position("_header", title.upper()) - 1).cast("int")
+        for title, name in columns.items()
+    }
+    body = F.posexplode(F.slice("_rows", 2, F.size("_rows"))).alias("row_index", "_row")
+    rows = rows.withColumns(slots).select(*keep, *slots, body)
+    texts = {name: cell_text(F.get("_cells", f"_slot_{name}")) for name in columns.values()}
+    return computed_once(rows.withColumn("_cells", _cells(F.col("_row"))), texts).select(
         *keep,
         F.col("row_index").cast("bigint"),
-        *[F.nullif(F.col(name), F.lit("")).alias(name) for name in columns.values()],
+        *[sentinel_to_null(F.col(name)).alias(name) for name in texts],
     )

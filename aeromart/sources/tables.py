@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from aeromart import schemas
-from aeromart.storage.files import child
+from aeromart.storage import files
 
 RAW_SCHEMAS = {
     "flights": schemas.FLIGHT,
@@ -19,7 +19,22 @@ RAW_SCHEMAS = {
     "customer_updates": schemas.CUSTOMER_UPDATE,
 }
 
+# Text that packs into few bytes but takes long to parse.
+_COSTLY_PER_BYTE = {"country_pages", "booking_csv", "customer_csv"}
+_WORTH_SPREADING_BYTES = 256 * 1024
+_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """``<data_dir>/<name>.parquet``, a file or a folder, read with its declared schema."""
-    return spark.read.schema(RAW_SCHEMAS[name]).parquet(child(data_dir, f"{name}.parquet"))
+
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """``<data_dir>/<name>.parquet``, a file or a folder, read with its declared schema.
+
+    A table of text, or any table if ``spread``, is dealt out to all cores when it is too small
+    for its scan to keep them busy. A large one is never shuffled here.
+    """
+    path = files.child(data_dir, f"{name}.parquet")
+    rows = spark.read.schema(RAW_SCHEMAS[name]).parquet(path)
+    if spread or name in _COSTLY_PER_BYTE:
+        cores = spark.sparkContext.defaultParallelism
+        if _WORTH_SPREADING_BYTES < files.size(spark, path) < cores * _SMALLEST_SPLIT_BYTES:
+            return rows.repartition(cores)
+    return rows

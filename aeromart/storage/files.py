@@ -19,6 +19,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(target)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in the file or below the folder at ``path``; 0 if there is none."""
+    system, target = _resolve(spark, path)
+    return system.getContentSummary(target).getLength() if system.exists(target) else 0
+
+
 def write_note(spark: SparkSession, path: str, note: Any) -> None:
     """Store a small JSON value that records a job's progress."""
     system, target = _resolve(spark, path)
@@ -56,12 +62,6 @@ def fingerprint(spark: SparkSession, path: str) -> str | None:
     return f"{files}:{mixed}"
 
 
-def _resolve(spark: SparkSession, path: str):
-    context = spark.sparkContext
-    target = context._jvm.org.apache.hadoop.fs.Path(str(path))
-    return target.getFileSystem(context._jsc.hadoopConfiguration()), target
-
-
 class OwnFolder:
     """A new, uniquely named folder. It is the only kind of path the library ever deletes."""
 
@@ -82,3 +82,10 @@ class OwnFolder:
 def unique_name(label: str) -> str:
     """``label`` with a suffix that no other run will use."""
     return f"{label}_{uuid.uuid4().hex}"
+
+
+def _resolve(spark: SparkSession, path: str):
+    """Hadoop's file system and path objects, for which PySpark has no interface of its own."""
+    context = spark.sparkContext
+    target = getattr(context._jvm, "org.apache.hadoop.fs.Path")(str(path))
+    return target.getFileSystem(context._jsc.hadoopConfiguration()), target

@@ -30,7 +30,7 @@ class Warehouse:
         self.spark = spark
         self.database = database
         self.file_format = file_format
-        create = f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}"
+        create = f"CREATE DATABASE IF NOT EXISTS {quoted(database)}"
         if location:
             spark.sql(f"{create} LOCATION :location", {"location": str(location)})
         else:
@@ -73,10 +73,8 @@ class Warehouse:
         return self._describe(name).get("table_properties", {}).get(_SOURCE_PROPERTY) or None
 
     def _set_source(self, name: str, source: str | None) -> None:
-        self.spark.sql(
-            f"ALTER TABLE {self._qualified(name)} SET TBLPROPERTIES ('{_SOURCE_PROPERTY}' = :label)",
-            {"label": source or ""},
-        )
+        change = f"SET TBLPROPERTIES ('{_SOURCE_PROPERTY}' = :label)"
+        self.spark.sql(f"ALTER TABLE {self._qualified(name)} {change}", {"label": source or ""})
 
     def _describe(self, name: str) -> dict:
         table = self._qualified(name)
@@ -85,11 +83,12 @@ class Warehouse:
         return json.loads(self.spark.sql(f"DESCRIBE TABLE EXTENDED {table} AS JSON").first()[0])
 
     def _describe_database(self) -> dict[str, str]:
-        return dict(self.spark.sql(f"DESCRIBE DATABASE {_quoted(self.database)}").collect())
+        return dict(self.spark.sql(f"DESCRIBE DATABASE {quoted(self.database)}").collect())
 
     def _qualified(self, name: str) -> str:
-        return f"{_quoted(self.database)}.{_quoted(name)}"
+        return f"{quoted(self.database)}.{quoted(name)}"
 
 
-def _quoted(identifier: str) -> str:
+def quoted(identifier: str) -> str:
+    """A name as it must be written in SQL."""
     return "`" + identifier.replace("`", "``") + "`"

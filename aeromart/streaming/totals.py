@@ -66,7 +66,8 @@ def add_sales(table: PartitionedTable, sales: DataFrame, batch: str) -> None:
 
     def plan(stored: DataFrame) -> Change:
         added = sales.groupBy(hour, "flight_class").agg(*sales_totals())
-        both = stored.unionByName(added.withColumn("touched", F.lit(True)), allowMissingColumns=True)
+        added = added.withColumn("touched", F.lit(True))
+        both = stored.unionByName(added, allowMissingColumns=True)
         totals = both.groupBy(*keys).agg(
             *summed("bookings", "seats", "revenue"), F.bool_or("touched").alias("touched")
         )
@@ -86,10 +87,12 @@ def add_to_sessions(
     start, end = F.col("session_start"), F.col("session_end")
 
     def plan(stored: DataFrame) -> Change:
-        earliest = visits.agg(F.min(start) - F.lit(gap)).scalar()
-        latest = visits.agg(F.max(end) + F.lit(gap)).scalar()
-        nearby = stored.where((end >= earliest) & (start <= latest))
-        nearby = nearby.join(visits.select("customer_id").distinct(), "customer_id", "left_semi")
+        earliest, latest = F.min(start) - F.lit(gap), F.max(end) + F.lit(gap)
+        # The span of the whole batch lets the scan skip old files; each customer's own is tighter.
+        in_span = (end >= visits.agg(earliest).scalar()) & (start <= visits.agg(latest).scalar())
+        spans = visits.groupBy("customer_id").agg(earliest, latest).toDF("visitor", "from", "to")
+        in_reach = (F.col("customer_id") == F.col("visitor")) & (end >= F.col("from"))
+        nearby = stored.where(in_span).join(spans, in_reach & (start <= F.col("to")), "left_semi")
         merged = merge_close(
             nearby.unionByName(visits),
             ["customer_id"],

@@ -15,7 +15,7 @@ from aeromart.trips.schedule import MIN_LAYOVER
 
 
 def pair_returns(sales: DataFrame, within: timedelta = timedelta(days=30)) -> DataFrame:
-    """Each sale with the customer's next flight back, if that departs later and ``within`` reach."""
+    """Each sale with the customer's next flight back, if that departs ``within`` reach after it."""
     legs = identified(sales).select("booking_id", "customer_id", *ROUTE, "departing_timestamp")
     legs = materialize(legs, "legs")
     paired = asof_join(

@@ -72,7 +72,8 @@ class _Maker:
         flights[3] = (0, "HUB", "AAA", ANCHORS[1], 3, 5000, "Economy")
         bookings = self.bookings(flights)
         airports = [self.airport(code) for code in CODES[4:] + ["AAA", "BBB"]]
-        airports += [(code, "Port", "City", "Land", "TH", None, "1", "2", "1, 2") for code in CODES[5:9]]
+        sound = ("Port", "City", "Land", "TH", None, "1", "2", "1, 2")
+        airports += [(code, *sound) for code in CODES[5:9]]
         iso_codes = ["TH / THA", "TH", "NA / NAM", "01", "1d/x", "th", " ZZ", "ÉZ", "?", "", None]
         return {
             "flights": flights,
@@ -98,7 +99,10 @@ class _Maker:
 
     def instant(self) -> datetime:
         half_hours = timedelta(minutes=30 * self.random.randrange(40))
-        return self.pick(ANCHORS) + half_hours + timedelta(microseconds=self.pick([0] * 6 + [-1, 1]))
+        return self.pick(ANCHORS) + half_hours + self.jitter()
+
+    def jitter(self) -> timedelta:
+        return timedelta(microseconds=self.pick([0] * 6 + [-1, 1]))
 
     def flight(self) -> tuple:
         flight_class = self.pick(["Economy", "Economy", *FARES])
@@ -115,8 +119,7 @@ class _Maker:
         rows = []
         for number in [SMALLEST, *range(-20, 6000, 4), LARGEST]:
             flight = self.pick([flights[3], *self.random.sample(flights, 4)])
-            made = (flight[3] or self.instant()) - self.pick(LEADS)
-            made += timedelta(microseconds=self.pick([0] * 6 + [-1, 1]))
+            made = (flight[3] or self.instant()) - self.pick(LEADS) + self.jitter()
             flight_id = self.pick([flight[0]] * 20 + [1, None])
             customer = self.pick([7, *self.random.sample([*self.customer_ids, 99, None], 2)])
             quantity = self.pick([1, 1, 2, 4, 0, -1, 40, None])
@@ -187,7 +190,8 @@ class _Maker:
         header = ",".join(schemas.BOOKING.names)
 
         def line(dirt: float) -> str:
-            booking = self.pick([self.pick(bookings), (self.random.randrange(7000, 7060), *bookings[0][1:])])
+            stored = self.pick(bookings)
+            booking = self.pick([stored, (self.random.randrange(7000, 7060), *bookings[0][1:])])
             fields = ["" if value is None else str(value) for value in booking]
             if self.random.random() < dirt:
                 at = self.random.randrange(5)
@@ -198,7 +202,8 @@ class _Maker:
         sizes = {"b.csv": (400, 0.5), "a.csv": (20, 0), "Z.csv": (4, 0.5), "é.csv": (3, 1)}
         files = {name: [line(dirt) for _ in range(size)] for name, (size, dirt) in sizes.items()}
         files["b.csv"].insert(0, header)
-        files |= {"header.csv": [header], "blank.csv": [",,,,"], "wide.csv": ["1,2,1.5,x,", "2,3,4,5,"]}
+        files |= {"header.csv": [header], "blank.csv": [",,,,"]}
+        files["drifted.csv"] = ["1,2,1.5,x,", "2,3,4,5,"]
         return _numbered(files)
 
     def customer_lines(self) -> list[tuple]:

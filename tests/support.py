@@ -15,10 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from aeromart.session import SETTINGS
 from aeromart.sources.tables import RAW_SCHEMAS
 from aeromart.specs import load_specs
 
-# Small data then takes the paths of large data: joins shuffle, and large groups are cut into ranges.
+# Tests run thousands of tiny jobs, for which the optimising compiler only costs time.
+_QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
+# Small data then takes the paths of large data: joins shuffle, and groups are cut into ranges.
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
@@ -35,7 +39,8 @@ def start_session(scratch: Path, **settings: str) -> SparkSession:
     spark = (
         SparkSession.builder.master("local[8]")
         .config("spark.driver.memory", "6g")
-        .config("spark.ui.enabled", "false")
+        .config("spark.driver.extraJavaOptions", _QUICK_START)
+        .config(map=SETTINGS)
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")

@@ -30,7 +30,7 @@ def test_prepare_refresh_and_report(spark, sample, tmp_path, capsys):
     run("refresh", **target, report=tmp_path / "report")
     # Three fifths of the fares suit their class, and half of the bookings precede the departure.
     assert spark.table(f"{database}.booking_with_flight").count() == pytest.approx(6000, rel=0.06)
-    report = rows_of(spark.read.parquet(str(tmp_path / "report")))
+    report = rows_of(spark.read.parquet(str(tmp_path / "report/booking_wide")))
     assert len(report) > 4000
 
     run("stage flight", input=delivery, staging=tmp_path / "staged")
@@ -38,7 +38,7 @@ def test_prepare_refresh_and_report(spark, sample, tmp_path, capsys):
     assert "stage flight: reused\nstage booking: done" in capsys.readouterr().out
     run("load customer", **target)
     run("report", database=database, output=tmp_path / "again")
-    assert rows_of(spark.read.parquet(str(tmp_path / "again"))) == report
+    assert rows_of(spark.read.parquet(str(tmp_path / "again/booking_wide"))) == report
 
 
 @pytest.mark.parametrize(
@@ -52,9 +52,9 @@ def test_missing_arguments_are_refused(command):
 
 def test_ingest_and_append_booking_files(spark, tmp_path):
     folder = write_files(tmp_path / "in", {"a.csv": BOOKINGS + "2,soon,5,6,1\n", "b.csv": BOOKINGS})
-    run("ingest-bookings", input=folder, staged=tmp_path / "good", quarantine=tmp_path / "bad")
-    assert spark.read.parquet(str(tmp_path / "good")).count() == 2
-    refused = rows_of(spark.read.parquet(str(tmp_path / "bad")))
+    run("ingest-bookings", input=folder, output=tmp_path)
+    assert spark.read.parquet(str(tmp_path / "staged/booking")).count() == 2
+    refused = rows_of(spark.read.parquet(str(tmp_path / "quarantine/booking_lines")))
     assert refused == [("a.csv", 3, "bad_value", "2,soon,5,6,1")]
 
     for _ in range(2):
@@ -67,10 +67,11 @@ def test_ingest_customer_files(spark, tmp_path):
     line = "1,Ann,Lee,,007,NA\n"
     files = {"a.csv": ",".join(schemas.CUSTOMER.names) + "\n" + line, "b.csv": line}
     folder, database = write_files(tmp_path / "in", files), unique_name("test")
-    run("ingest-customers", input=folder, database=database, quarantine=tmp_path / "bad")
+    run("ingest-customers", input=folder, database=database, output=tmp_path)
     stored = spark.table(f"{database}.delivered_customer")
     assert rows_of(stored) == [("a.csv", 2, 1, "Ann", "Lee", None, "007", "NA")]
-    assert rows_of(spark.read.parquet(str(tmp_path / "bad")))[0][:3] == ("b.csv", 1, "bad_header")
+    refused = spark.read.parquet(str(tmp_path / "quarantine/customer_lines"))
+    assert rows_of(refused) == [("b.csv", 1, "bad_header", line.strip())]
 
 
 def test_stream_from_csv_files(spark, tmp_path):
@@ -90,5 +91,9 @@ def test_query_and_list(spark, awkward, tmp_path, capsys):
     with pytest.raises(SystemExit, match="--cutoff"):
         run("query booking_wide --cutoff 2020-01-01", data=awkward)
 
+    run("query generate_bookings --size 3 --flight-ids 8 8", data=awkward, output=tmp_path)
+    generated = spark.read.csv(str(tmp_path / "booking.csv"), header=True)
+    assert rows_of(generated.select("flight_id")) == [("8",)] * 3
+
     run("list")
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(all_queries())

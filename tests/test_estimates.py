@@ -81,7 +81,8 @@ def test_sample(spark, data_dir, sales):
     for sale in sales:
         strata[sale[3].year, sale[6]][sale[7]] = sale
     drawn = defaultdict(list)
-    for number, year, flight_class, *values in rows_of(queries.booking_sample_by_class(spark, data_dir)):
+    rows = rows_of(queries.booking_sample_by_class(spark, data_dir))
+    for number, year, flight_class, *values in rows:
         stratum = strata[year, flight_class]
         weight = pytest.approx(len(stratum) / min(len(stratum), 200))
         assert values == [stratum[number][5], stratum[number][10], weight]

@@ -52,7 +52,8 @@ def test_parse_integer(spark):
 def test_parse_timestamp(spark):
     real = ["2021-03-14 02:30:00", "2024-02-29 23:59:59.000001", "0001-01-01 00:00:00.500"]
     junk = ["2023-02-29 00:00:00", "2021-01-01 24:00:00", "2021-01-01", "2021-01-01 00:00:00Z"]
-    check(spark, parsing.parse_timestamp, {value: at(value) for value in real} | dict.fromkeys(junk))
+    cases = {value: at(value) for value in real} | dict.fromkeys(junk)
+    check(spark, parsing.parse_timestamp, cases)
 
 
 def fields_of(line):
@@ -92,7 +93,7 @@ def test_text_helpers(spark):
 
 def test_one_edit_leaves_a_deletion_in_common(spark):
     def near_maria(name):
-        return F.arrays_overlap(text.with_one_deletion(name), text.with_one_deletion(F.lit("maria")))
+        return F.arrays_overlap(*map(text.with_one_deletion, [name, F.lit("maria")]))
 
     near = dict.fromkeys(["maria", "mara", "mariah", "marya", "maira"], True)
     check(spark, near_maria, near | {"mar": False, "morio": False})

@@ -76,7 +76,8 @@ def test_fuzzy_matching_tells_people_from_relatives_and_namesakes(spark):
         frame(spark, customers, schemas.CUSTOMER), frame(spark, updates, schemas.CUSTOMER_UPDATE)
     )
     owners = [account[0] for account in accounts]
-    assert [(n, first, size, why is not None) for n, first, size, why in rows_of(matched)] == in_order(
+    found = [(*ids, evidence is not None) for *ids, evidence in rows_of(matched)]
+    assert found == in_order(
         (number, owners.index(owner), owners.count(owner), owners.count(owner) > 1)
         for number, owner in enumerate(owners)
     )

@@ -32,11 +32,16 @@ def pandas_of(rows):
     return rows.toArrow().to_pandas()
 
 
+def by_customer(rows):
+    return pandas_of(rows).set_index("customer_id").sort_index()
+
+
 def test_fares_beat_the_class_mean(spark, data_dir):
     flights = run_sql(data_dir, load_specs()["clean_flights"]).to_pandas()
     means = flights[flights.departing_timestamp < Y2023].groupby("flight_class").price_baht.mean()
     predicted = pandas_of(queries.fare_model(spark, data_dir))
-    assert sorted(predicted.flight_id) == sorted(flights.flight_id[flights.departing_timestamp >= Y2023])
+    later = flights[flights.departing_timestamp >= Y2023]
+    assert sorted(predicted.flight_id) == sorted(later.flight_id)
     error = (predicted.predicted_price - predicted.price_baht).abs().mean()
     assert error <= 0.5 * (predicted.flight_class.map(means) - predicted.price_baht).abs().mean()
 
@@ -72,7 +77,7 @@ def test_forecast_does_not_use_later_departures(spark, sample):
 
 
 def test_segments_are_compact(spark, data_dir, sales):
-    result = pandas_of(queries.customer_segments(spark, data_dir)).set_index("customer_id").sort_index()
+    result = by_customer(queries.customer_segments(spark, data_dir))
     grouped = sales.groupby("customer_id")
     last_day = grouped.booking_timestamp.max().dt.normalize()
     assert list(result.bookings) == list(grouped.size())
@@ -108,7 +113,8 @@ def test_recommendations_beat_the_most_popular(spark, data_dir, sales):
     suggested = defaultdict(set)
     for customer, _, code in rows_of(queries.destination_recommendations(spark, data_dir)):
         suggested[customer].add(code)
-    assert {c: len(codes - visited[c]) for c, codes in suggested.items()} == dict.fromkeys(visited, 5)
+    novelties = {customer: len(codes - visited[customer]) for customer, codes in suggested.items()}
+    assert novelties == dict.fromkeys(visited, 5)
 
     def most_popular(own):
         return set([code for code in popular[: len(own) + 5] if code not in own][:5])
@@ -139,7 +145,7 @@ def test_recommendations_equal_scoring_every_destination(large, awkward):
 
 
 def test_repeat_probabilities_rank_those_who_return(spark, data_dir, sales):
-    result = pandas_of(queries.repeat_booking_model(spark, data_dir)).set_index("customer_id").sort_index()
+    result = by_customer(queries.repeat_booking_model(spark, data_dir))
     past = sales[sales.booking_timestamp < Y2024].groupby("customer_id").size()
     returned = past.index.isin(sales.customer_id[sales.booking_timestamp.dt.year == 2024])
     assert (list(result.past_bookings), list(result.booked_again)) == (list(past), list(returned))

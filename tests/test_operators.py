@@ -1,8 +1,8 @@
 """The general operators against brute force, with groups that span many partitions."""
 
-import itertools
 import random
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -117,7 +117,8 @@ def true_pagerank(edges, damping=0.85):
 
 def test_pagerank_with_cycles_dead_ends_and_islands(spark):
     edges = [(n, (n + 1) % 7, 1) for n in range(7)] + [(n, 0, 2) for n in range(10, 60)]
-    edges += [(n, n + 1, 1) for n in range(100, 130)] + [(200, 201, 9), (201, 200, 1), (200, 202, 1)]
+    edges += [(n, n + 1, 1) for n in range(100, 130)]
+    edges += [(200, 201, 9), (201, 200, 1), (200, 202, 1)]
     edges += [(300, 301, 1), (301, 300, 1), (300, 302, 5), (302, 300, 1)]
     scores = dict(rows_of(pagerank(frame(spark, edges, "source long, target long, weight long"))))
     assert scores == pytest.approx(true_pagerank(edges), rel=1e-3)
@@ -139,6 +140,6 @@ def test_common_owners(large, tile):
     chance = random.Random(5)
     baskets = [range(30)] + [chance.sample(range(30), chance.randrange(6)) for _ in range(200)]
     holdings = [(owner, item) for owner, basket in enumerate(baskets) for item in basket]
-    pairs = Counter(pair for basket in baskets for pair in itertools.combinations(sorted(basket), 2))
+    pairs = Counter(pair for items in baskets for pair in combinations(sorted(items), 2))
     counted = count_common_owners(frame(large, holdings, "owner long, item long"), 30, tile)
     assert rows_of(counted) == in_order((*pair, owners) for pair, owners in pairs.items())

@@ -13,6 +13,16 @@ from tests.support import AS_IF_LARGE, session_like
 QUERIES = all_queries()
 
 
+@pytest.fixture(scope="module")
+def in_many_files(spark, awkward, tmp_path_factory):
+    """The awkward tables with the bookings in several files, for Spark splits along those."""
+    folder = tmp_path_factory.mktemp("split")
+    for table in ("flights", "bookings", "airline_customers", "airports", "countries"):
+        rows = Mart(spark, awkward).raw(table).repartition(3 if table == "bookings" else 1)
+        rows.write.parquet(str(folder / f"{table}.parquet"))
+    return str(folder)
+
+
 def plan_of(rows, mode="simple"):
     with redirect_stdout(StringIO()) as printed:
         rows.explain(mode)
@@ -51,16 +61,15 @@ def test_nothing_is_broadcast_unless_it_is_small(large, sample):
         ("flight_seats_sold", "flight_id"),
     ],
 )
-def test_a_hot_key_is_split_even_when_it_is_then_grouped_by(spark, awkward, tmp_path, name, key):
-    for table in ("flights", "bookings", "airline_customers", "airports", "countries"):
-        rows = Mart(spark, awkward).raw(table).repartition(8)
-        rows.write.parquet(str(tmp_path / f"{table}.parquet"))
+def test_a_hot_key_is_split_even_when_it_is_then_grouped_by(spark, in_many_files, name, key):
     tiny_limits = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1",
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1",
+        "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "0",
+        "spark.sql.shuffle.partitions": "4",
     }
-    result = QUERIES[name](session_like(spark, AS_IF_LARGE | tiny_limits), str(tmp_path))
+    result = QUERIES[name](session_like(spark, AS_IF_LARGE | tiny_limits), in_many_files)
     result.collect()
     assert f"SortMergeJoin(skew=true) [{key}" in plan_of(result)
 

@@ -145,7 +145,8 @@ def test_nothing_starts_without_all_inputs(spark, warehouse, tmp_path):
 def test_a_failed_load_is_reported_and_keeps_the_old_rows(delivery, warehouse, tmp_path):
     refresh.refresh_direct(delivery, warehouse)
     before = contents(warehouse)
-    write_files(tmp_path / "in", {"customer.csv/2.csv": DELIVERY["customer.csv/2.csv"] + "x,,,,,\n"})
+    damaged = DELIVERY["customer.csv/2.csv"] + "x,,,,,\n"
+    write_files(tmp_path / "in", {"customer.csv/2.csv": damaged})
     with pytest.raises(StepsFailed) as failure:
         refresh.refresh_direct(delivery, warehouse)
     assert list(failure.value.errors) == ["customer"]
@@ -196,7 +197,7 @@ def test_resuming_redoes_only_what_is_stale_or_half_written(delivery, warehouse,
     assert rerun() == ["stage country", "load country"]
 
 
-def test_export_has_a_folder_per_country_and_replaces_the_last(spark, delivery, warehouse, tmp_path):
+def test_export_by_country_replaces_the_last_one(spark, delivery, warehouse, tmp_path):
     report, folder = refresh.refresh_direct(delivery, warehouse), tmp_path / "export"
 
     def folders():

@@ -24,7 +24,8 @@ def test_csv_round_trip_loses_nothing_but_empty_text(spark, tmp_path):
 
 
 def test_the_index_leads_under_a_blank_header(spark, tmp_path):
-    write_csv_indexed(frame(spark, [("x", 0)], "name string, n long").coalesce(1), str(tmp_path), "n")
+    rows = frame(spark, [("x", 0)], "name string, n long").coalesce(1)
+    write_csv_indexed(rows, str(tmp_path), "n")
     assert [part.read_text() for part in tmp_path.glob("part-*")] == [",name\n0,x\n"]
 
 
@@ -38,7 +39,10 @@ def test_a_declared_schema_is_enforced_in_every_file(spark, tmp_path, text):
 
 
 def test_types_are_inferred_except_where_overruled(spark, tmp_path):
-    text = "id;phone;seen;code\n5000000000;0012;2021-03-14 02:30:00.000001;NA\n2;;2020-01-01 00:00:00;\n"
+    text = """id;phone;seen;code
+5000000000;0012;2021-03-14 02:30:00.000001;NA
+2;;2020-01-01 00:00:00;
+"""
     folder = write_files(tmp_path, {"a.csv": text})
     rows = read_csv_by_header(
         spark, folder, separator=";", infer_types=True, types={"phone": schemas.TEXT}
@@ -62,8 +66,8 @@ def test_files_read_by_header_must_agree(spark, tmp_path):
 
 
 def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
-    files = {"long.csv": [f"line {n}" if n % 7 else "" for n in range(2000)], "short.csv": ["é", "b"]}
-    folder = write_files(tmp_path, {name: "\r\n".join(lines) + "\n" for name, lines in files.items()})
+    files = {"a.csv": [f"line {n}" if n % 7 else "" for n in range(2000)], "b.csv": ["é", "b"]}
+    folder = write_files(tmp_path, {name: "\r\n".join(files[name]) + "\n" for name in files})
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
         lines = rows_of(read_lines(spark, folder))
     expected = [(name, n, line) for name in files for n, line in enumerate(files[name], 1)]

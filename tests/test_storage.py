@@ -51,7 +51,7 @@ def test_a_replayed_change_counts_once(table):
 
 @pytest.mark.parametrize("next_change, value", [("stopped", 11), ("another", 12)])
 def test_a_change_that_stops_midway_is_finished_by_the_next(table, monkeypatch, next_change, value):
-    def lose_the_partition_and_stop(rows, overwrite_mode):
+    def lose_the_partition_and_stop(rows):
         rows.limit(0).drop("folder").write.mode("overwrite").parquet(f"{table.path}/folder=a")
         raise Stopped
 
@@ -74,6 +74,14 @@ def test_a_half_created_table_does_not_count(spark, table):
     assert rows_of(table.read()) == START[:1]
 
 
+def test_a_folder_of_other_data_is_never_made_a_table(spark, tmp_path):
+    (tmp_path / "precious.txt").write_text("keep")
+    table = PartitionedTable(spark, str(tmp_path), ROW, Partitioning("folder", F.col("part")))
+    with pytest.raises(FileExistsError):
+        table.create_if_missing()
+    assert [path.name for path in tmp_path.iterdir()] == ["precious.txt"]
+
+
 def test_a_note_that_was_cut_short_reads_as_missing(spark, tmp_path):
     (tmp_path / "torn.json").write_text('{"id": ')
     assert files.read_note(spark, str(tmp_path / "torn.json")) is None

@@ -31,7 +31,8 @@ def run(spark, tmp_path):
                 rows = random.Random(1).sample(TABLES[name], len(TABLES[name]))
                 (tmp_path / name).mkdir(exist_ok=True)
                 for file in ([0], [1, 2])[part]:
-                    pq.write_table(arrow_table(rows[file::3], schema), tmp_path / name / f"{file}.pq")
+                    third = arrow_table(rows[file::3], schema)
+                    pq.write_table(third, tmp_path / name / f"{file}.parquet")
                 streams.append(read_feed(spark, tmp_path / name, schema, files_per_batch=1))
             job = start(*streams, Progress(str(checkpoint)))
             job.awaitTermination()
@@ -46,7 +47,10 @@ def run(spark, tmp_path):
 
 def test_each_booking_is_stored_once(spark, run, tmp_path):
     table = BookingTable(spark, str(tmp_path / "table"))
-    run(lambda feed, progress: tables.ingest_bookings(feed, table, progress), bookings=schemas.BOOKING)
+    run(
+        lambda feed, progress: tables.ingest_bookings(feed, table, progress),
+        bookings=schemas.BOOKING,
+    )
     assert rows_of(table.read().drop("source_file")) == in_order(set(TABLES["bookings"]))
 
 
@@ -80,7 +84,8 @@ def test_bookings_wait_for_their_flights(spark, awkward, run, tmp_path):
 
 
 def test_hourly_sales(spark, awkward, run, tmp_path):
-    flights, table = Mart(spark, awkward).flights(), totals.hourly_table(spark, str(tmp_path / "table"))
+    flights = Mart(spark, awkward).flights()
+    table = totals.hourly_table(spark, str(tmp_path / "table"))
     run(
         lambda feed, progress: totals.maintain_hourly_sales(feed, flights, table, progress),
         bookings=schemas.BOOKING,
@@ -94,11 +99,14 @@ def test_hourly_sales(spark, awkward, run, tmp_path):
 
 def test_sessions(spark, run, tmp_path):
     table = totals.session_table(spark, str(tmp_path / "table"))
-    run(lambda feed, progress: totals.maintain_sessions(feed, table, progress), bookings=schemas.BOOKING)
-    visits = [(row[3], row[1], row[4] or 0) for row in TABLES["bookings"] if None not in (row[1], row[3])]
-    sessions = []
-    for customer, time, seats in sorted(visits):
-        if not sessions or sessions[-1][0] != customer or time - sessions[-1][2] > totals.SESSION_GAP:
+    run(
+        lambda feed, progress: totals.maintain_sessions(feed, table, progress),
+        bookings=schemas.BOOKING,
+    )
+    visits = [(who, time, seats or 0) for _, time, _, who, seats in TABLES["bookings"]]
+    sessions, pause = [], timedelta(minutes=30)
+    for customer, time, seats in sorted(visit for visit in visits if None not in visit):
+        if not sessions or sessions[-1][0] != customer or time - sessions[-1][2] > pause:
             sessions.append([customer, time, time, 0, 0])
         sessions[-1][2:] = time, sessions[-1][3] + 1, sessions[-1][4] + seats
     assert rows_of(table.read()) == in_order(sessions)
@@ -112,4 +120,5 @@ def test_a_late_booking_joins_two_sessions_across_months(spark, tmp_path):
     for batch, times in enumerate([[midnight - gap, midnight + gap, apart], [midnight]]):
         bookings = frame(spark, [(0, time, 1, 7, 2) for time in times], schemas.BOOKING)
         totals.add_to_sessions(table, bookings, f"batch {batch}")
-    assert rows_of(table.read()) == [(7, midnight - gap, midnight + gap, 3, 6), (7, apart, apart, 1, 2)]
+    joined = (7, midnight - gap, midnight + gap, 3, 6)
+    assert rows_of(table.read()) == [joined, (7, apart, apart, 1, 2)]

@@ -45,7 +45,8 @@ def test_flights(airports):
 
 def test_customers(spark):
     countries = frame(spark, [("NA / NAM",), ("?",), (" X",), ("NA",), (None,)], "iso_codes string")
-    ids, first, last, emails, phones, codes = zip(*rows_of(synthetic.generate_customers(countries, SIZE)))
+    customers = rows_of(synthetic.generate_customers(countries, SIZE))
+    ids, first, last, emails, phones, codes = zip(*customers)
     assert sorted(ids) == list(range(SIZE))
     assert all(re.fullmatch("[A-Z][a-z]+", name) for name in first + last)
     assert all(re.fullmatch(r"\w+@example\.(com|net|org)", email) for email in emails)
