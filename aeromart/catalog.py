@@ -1,7 +1,7 @@
 """Every query of the library by name.
 
 A query is a function of a session and a folder of raw tables. Those that store something also take
-an ``output`` folder; without one they make a new folder under ``spark.checkpoint.dir``.
+an ``output`` folder; without one, what they store lasts only as long as the application.
 """
 
 import inspect

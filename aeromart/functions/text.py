@@ -47,15 +47,3 @@ def fold_letters(text: Column) -> Column:
     plain = {k: v for k, v in bases.items() if k.islower() and v.isascii()} | _PLAIN_LETTERS
     unaccented = F.translate(F.lower(text), "".join(plain), "".join(plain.values()))
     return F.regexp_replace(unaccented, r"\P{L}+", "")
-
-
-def with_one_deletion(text: Column) -> Column:
-    """Hashes of the text and of every way to leave out one character.
-
-    Two texts share one of these if a character was added, dropped, changed or moved.
-    """
-
-    def without(position: Column) -> Column:
-        return F.xxhash64(F.overlay(text, F.lit(""), position, 1))
-
-    return F.array_distinct(F.transform(F.sequence(F.lit(1), F.length(text) + 1), without))

@@ -9,16 +9,19 @@ Each rule is written as keys that agreeing accounts have in common. No two accou
 compared directly, and nothing has to be skipped when a name or a number is very common.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aeromart import schemas
-from aeromart.functions.text import extract_pattern, first_token, fold_letters, with_one_deletion
+from aeromart.functions.text import extract_pattern, first_token, fold_letters
 from aeromart.identity.linking import email_key, group_accounts, phone_key, with_sharers
 from aeromart.operators.columns import computed_once
 from aeromart.storage.scratch import materialize
 
 _CONTACT = ["kind", "contact"]
+_KEY = ["rule", "exact", "variant"]
 
 # What gets typed into a name field in place of a name.
 _NO_NAME = ["", "na", "null", "none", "unknown"]
@@ -41,9 +44,8 @@ def match_people(customers: DataFrame, updates: DataFrame) -> DataFrame:
     namesakes = with_sharers(versions.dropna(subset=["first", "last"]), ["first", "last"])
 
     keyed = _contact_keys(sharing).unionByName(_namesake_keys(namesakes))
-    links = with_sharers(materialize(keyed, "keys"), ["rule", "exact", "variant"])
-    links = _others(links).select("customer_id", "anchor", "rule").union(_surname_links(sharing))
-    links = materialize(links.distinct(), "links")
+    links = _others(with_sharers(materialize(keyed, "keys"), _KEY)).drop("exact", "variant")
+    links = materialize(links.unionByName(_surname_links(sharing)).distinct(), "links")
 
     ends = links.select(F.explode(F.array("customer_id", "anchor")).alias("customer_id"), "rule")
     rules = F.array_join(F.array_sort(F.collect_set("rule")), ", ")
@@ -70,30 +72,24 @@ def _versions(customers: DataFrame, updates: DataFrame) -> DataFrame:
 def _contact_keys(sharing: DataFrame) -> DataFrame:
     """The same email or phone, and a name that is nearly the same."""
     first, last = F.col("first"), F.col("last")
-    either_way = F.xxhash64(F.least(first, last), F.greatest(first, last))
-    variants = {
-        "contact and first name": _spellings(first),
-        "contact and full name": F.when(first.isNotNull() & last.isNotNull(), F.array(either_way)),
-    }
-    return _keys(sharing, F.concat_ws(" ", *_CONTACT), variants)
+    either_way = F.when(first < last, F.concat(first, F.lit(" "), last))
+    either_way = either_way.otherwise(F.concat(last, F.lit(" "), first))
+    rules = [
+        _rule("contact and first name", first, _is_long(first)),
+        _rule("contact and full name", either_way, F.lit(False)),
+    ]
+    return _keys(sharing, _CONTACT, rules)
 
 
 def _namesake_keys(namesakes: DataFrame) -> DataFrame:
     """The same full name, and a contact detail that is nearly the same."""
     mailbox = extract_pattern(F.col("email"), r"\A([^@]++)@")
-    variants = {
+    rules = [
         # Namesakes often choose the same plain mailbox; one with a number in it is somebody's own.
-        "name and mailbox": F.when(mailbox.rlike("[0-9]"), F.array(F.xxhash64(mailbox))),
-        "name and similar phone": with_one_deletion(F.col("phone")),
-    }
-    return _keys(namesakes, F.concat_ws(" ", "first", "last"), variants)
-
-
-def _keys(rows: DataFrame, exact: Column, variants_by_rule: dict[str, Column]) -> DataFrame:
-    """One row per rule and variant. Accounts match if they agree in both, and in ``exact``."""
-    rules = F.create_map(*[part for n, v in variants_by_rule.items() for part in (F.lit(n), v)])
-    keys = rows.select("customer_id", exact.alias("exact"), F.explode(rules).alias("rule", "all"))
-    return keys.withColumn("variant", F.explode("all")).drop("all")
+        _rule("name and mailbox", F.when(mailbox.rlike("[0-9]"), mailbox), F.lit(False)),
+        _rule("name and similar phone", F.col("phone"), F.lit(True)),
+    ]
+    return _keys(namesakes, ["first", "last"], rules)
 
 
 def _surname_links(sharing: DataFrame) -> DataFrame:
@@ -102,21 +98,42 @@ def _surname_links(sharing: DataFrame) -> DataFrame:
     A first name that is missing or in another script neither confirms nor rules out, so such an
     account follows just one account with its surname and never bridges two relatives.
     """
-    key = [*_CONTACT, "surname"]
-    surnames = sharing.withColumn("surname", F.explode(_spellings(F.col("last"))))
     comparable = F.coalesce(F.col("first").rlike("[a-z]"), F.lit(False))
-    leader = F.coalesce(F.min(F.when(comparable, F.col("customer_id"))), F.min("customer_id"))
-    leaders = surnames.groupBy(*key).agg(
-        leader.alias("anchor"), F.bool_or(~comparable).alias("followed")
-    )
-    leaders = materialize(leaders.where("followed"), "leaders")
-    followers = _others(surnames.where(~comparable).join(leaders, key))
-    return followers.groupBy("customer_id").agg(F.min("anchor"), F.lit("contact and surname"))
+    rule = _rule("contact and surname", F.col("last"), _is_long(F.col("last")))
+    surnames = _keys(sharing.withColumn("named", comparable), _CONTACT, [rule], keep=["named"])
+
+    account = F.col("customer_id")
+    leader = F.coalesce(F.min(F.when(F.col("named"), account)), F.min(account))
+    leaders = surnames.groupBy(*_KEY).agg(leader.alias("anchor"), F.bool_and("named").alias("all"))
+    followed = materialize(leaders.where(~F.col("all")), "leaders")
+    followers = _others(surnames.where(~F.col("named")).join(followed, _KEY))
+    return followers.groupBy("customer_id", "rule").agg(F.min("anchor").alias("anchor"))
 
 
-def _spellings(name: Column) -> Column:
-    inexact = F.when(F.length(name) >= _SHORTEST_INEXACT_NAME, with_one_deletion(name))
-    return inexact.when(name.isNotNull(), F.array(F.xxhash64(name)))
+def _rule(name: str, text: Column, tolerant: Column) -> Column:
+    """Accounts must agree in ``text``: exactly, or but for one character where ``tolerant``."""
+    return F.struct(F.lit(name).alias("rule"), text.alias("text"), tolerant.alias("tolerant"))
+
+
+def _is_long(name: Column) -> Column:
+    return F.length(name) >= _SHORTEST_INEXACT_NAME
+
+
+def _keys(
+    rows: DataFrame, exact: list[str], rules: list[Column], keep: Sequence[str] = ()
+) -> DataFrame:
+    """The keys that two accounts share if they agree in the ``exact`` columns and by some rule.
+
+    A tolerant text has a variant for each way to leave out one character, and one for leaving out
+    none. Two texts have a variant in common if a character was added, dropped, changed or moved.
+    """
+    account = ["customer_id", *keep]
+    texts = rows.select(*account, F.xxhash64(*exact).alias("exact"), F.inline(F.array(*rules)))
+    past_the_end = F.length("text") + 1
+    gaps = F.sequence(F.when(F.col("tolerant"), 1).otherwise(past_the_end), past_the_end)
+    variant = F.xxhash64(F.overlay("text", F.lit(""), F.col("gap"), 1))
+    variants = texts.withColumn("gap", F.explode(gaps)).withColumn("variant", variant)
+    return variants.select(*account, *_KEY)
 
 
 def _others(links: DataFrame) -> DataFrame:

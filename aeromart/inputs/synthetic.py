@@ -83,11 +83,12 @@ def generate_bookings(
 
 
 def pick_from_table(rows: DataFrame, draw: Draws, pool: DataFrame, names: list[str]) -> DataFrame:
-    """Add the named columns, each drawn uniformly from the non-null rows of a one-column pool.
+    """Add the named columns, each drawn uniformly from the rows of a pool of one text column.
 
-    The pool is numbered in the order of its values, so the order of its files does not matter.
+    Null and empty values are left out, as a CSV file could hold neither. The pool is numbered in
+    the order of its values, so the order of its files does not matter.
     """
-    values = number_rows(pool.toDF("value").dropna(), ["value"], "ticket")
+    values = number_rows(pool.toDF("value").where("value <> ''"), ["value"], "ticket")
     values, choices = materialize_measured(values, "pool", F.count("*"))
     if not choices and not rows.isEmpty():
         raise ValueError(f"there are no values to draw {' and '.join(names)} from")

@@ -10,6 +10,7 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from aeromart.plans.delivery import INPUTS, Delivery
 from aeromart.plans.fact import booking_with_flight, summed
@@ -45,6 +46,7 @@ class Staging:
         self.delivery = delivery
         self.folder = str(folder)
         self.resume = resume
+        self._written: dict[str, StructType] = {}
 
     def path(self, name: str) -> str:
         """The folder of one staged dataset."""
@@ -52,7 +54,10 @@ class Staging:
 
     def read(self, name: str) -> DataFrame:
         """The rows of one staged dataset."""
-        return self.spark.read.parquet(self.path(name))
+        reader = self.spark.read
+        if name in self._written:
+            reader = reader.schema(self._written[name])
+        return reader.parquet(self.path(name))
 
     def stage_input(self, name: str) -> bool:
         """Clean one delivered input and replace its staged dataset."""
@@ -91,7 +96,7 @@ class Staging:
 
         if self.resume and files.read_note(self.spark, self._receipt_path(name)) == receipt():
             return False
-        write_parquet(build(), self.path(name))
+        self._written[name] = write_parquet(build(), self.path(name)).schema
         files.write_note(self.spark, self._receipt_path(name), receipt())
         return True
 

@@ -1,7 +1,6 @@
 """Tables in stored web pages, extracted with regular expressions inside the JVM.
 
-This covers flat tables whose cells are closed. Nested tables and cells that span rows or columns
-are not understood.
+This covers flat tables. Nested tables and cells that span rows or columns are not understood.
 """
 
 from collections.abc import Mapping, Sequence
@@ -23,8 +22,9 @@ _NEEDS_CLEANING = r"\A(?:\s|[^<&]*+(?:[<&]|(?<=\s)))"
 
 
 def _element(name: str) -> Column:
-    content = rf"(?:[^<]++|<(?!/{name}\s*+>))*+"
-    return F.lit(rf"(?i)<{name}(?=[\s/>]){_ATTRIBUTES}>({content})</{name}\s*+>")
+    """A pattern for an element's content, which ends at its closing tag or at the next such one."""
+    content = rf"(?:[^<]++|<(?!/?{name}[\s/>]))*+"
+    return F.lit(rf"(?i)<{name}(?=[\s/>]){_ATTRIBUTES}>({content})")
 
 
 def _cells(row: Column) -> Column:

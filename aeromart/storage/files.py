@@ -5,7 +5,6 @@ import uuid
 from typing import Any
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 
 def child(folder: str, *names: str) -> str:
@@ -57,16 +56,16 @@ def fingerprint(spark: SparkSession, path: str) -> str | None:
     if not exists(spark, path):
         return None
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
-    files, mixed = listing.agg(F.count("*"), digest).first()
-    return f"{files}:{mixed}"
+    digest = "concat_ws(':', count(*), bit_xor(xxhash64(path, length, modificationTime)))"
+    return listing.selectExpr(digest).collect()[0][0]
 
 
 class OwnFolder:
     """A new, uniquely named folder. It is the only kind of path the library ever deletes."""
 
     def __init__(self, spark: SparkSession, parent: str, label: str):
-        self.path = child(parent, unique_name(label))
+        self.name = unique_name(label)
+        self.path = child(parent, self.name)
         self._system, self._target = _resolve(spark, self.path)
         self._system.mkdirs(self._target)
 

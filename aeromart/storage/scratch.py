@@ -9,10 +9,10 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from aeromart.storage.datasets import write_parquet
-from aeromart.storage.files import OwnFolder, child, unique_name
+from aeromart.storage.files import OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -29,23 +29,27 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new folder within the shared one, which is removed when the application ends."""
+    folder = OwnFolder(spark, shared_folder(spark), label)
+    folder.remove_at_exit()
+    return folder.path
+
+
 def output_folder(spark: SparkSession, requested: str | None, job: str) -> str:
-    """Where a job keeps its outputs: the requested folder, or else a new shared one."""
-    return str(requested) if requested else child(shared_folder(spark), unique_name(job))
+    """Where a job keeps its outputs: the requested folder, or else a scratch folder."""
+    return str(requested) if requested else scratch_folder(spark, job)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute ``rows`` once and read them back. They are removed when the application ends."""
-    folder = OwnFolder(rows.sparkSession, shared_folder(rows.sparkSession), label)
-    folder.remove_at_exit()
-    return write_parquet(rows, folder.path)
+    """Compute ``rows`` once, into a scratch folder, and read them back."""
+    return write_parquet(rows, scratch_folder(rows.sparkSession, label))
 
 
 def materialize_measured(rows: DataFrame, label: str, measure: Column) -> tuple[DataFrame, Any]:
-    """As :func:`materialize`, with the value of one aggregate taken during the same pass."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, measure.alias("value")), label)
-    return stored, observation.get["value"]
+    """As :func:`materialize`, with the value of one aggregate over the stored rows."""
+    stored = materialize(rows, label)
+    return stored, stored.agg(measure).collect()[0][0]
 
 
 @contextmanager

@@ -1,10 +1,11 @@
 """Catalog tables that are replaced as a whole."""
 
+import hashlib
 import json
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aeromart.storage.files import child, unique_name
+from aeromart.storage.files import child
 from aeromart.storage.scratch import output_folder
 
 _SOURCE_PROPERTY = "aeromart.source"
@@ -39,8 +40,9 @@ class Warehouse:
 
     @classmethod
     def for_job(cls, spark: SparkSession, folder: str | None, job: str) -> "Warehouse":
-        """A new database of the job's own, with its files in the job's output folder."""
-        return cls(spark, unique_name(job), child(output_folder(spark, folder, job), "tables"))
+        """A database of the job's own, which belongs to the job's output folder and lies in it."""
+        location = child(output_folder(spark, folder, job), "tables")
+        return cls(spark, f"{job}_{hashlib.sha256(location.encode()).hexdigest()[:16]}", location)
 
     def table(self, name: str) -> DataFrame:
         """The current rows of a table."""

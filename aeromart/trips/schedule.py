@@ -24,8 +24,8 @@ def onward_connections(
 
     A flight back to where the passenger came from is no connection. Pairing arrivals with
     departures would be quadratic at a hub. Instead each airport has a departure board, and a
-    smaller one per destination; an arrival reads their running counts as its window opens and
-    closes, and subtracts the board that leads back from the whole.
+    smaller one per destination; an arrival counts the flights still to come as its window opens
+    and as it closes, and subtracts the board that leads back from the whole.
     """
     origin, target = F.col("departure_airport"), F.col("destination_airport")
 
@@ -51,18 +51,21 @@ def onward_connections(
     departs, whole_board = F.col("kind") == _DEPARTS, F.col("towards").isNull()
     departure = F.when(departs & whole_board, F.struct("time", "flight_id", "other"))
     goes_elsewhere = F.col("upcoming.other") != F.col("other")
+    # The boards are read backwards in time, so the row before is the next thing to happen.
+    latest_first = [F.desc("time"), F.desc("kind"), F.desc("flight_id")]
     read = (
-        order_within(boards, ["airport", "towards"], ["time", "kind", "flight_id"])
-        .with_running(gone=total(departs.cast("int")), upcoming=nearest(departure, ahead=True))
+        order_within(boards, ["airport", "towards"], latest_first)
+        .with_running(to_come=total(departs.cast("int")), upcoming=nearest(departure))
         # The first departure that breaks a run of flights to the same place.
-        .with_running(turn=nearest(F.when(departs & goes_elsewhere, F.col("upcoming")), ahead=True))
+        .with_running(turn=nearest(F.when(departs & goes_elsewhere, F.col("upcoming"))))
         .rows.where(~departs)
     )
 
     first = F.when(goes_elsewhere, F.col("upcoming")).otherwise(F.col("turn"))
     first = F.when((F.col("kind") == _OPENS) & whole_board, first)
     wait = elapsed(F.col("time") - F.lit(shortest), first["time"], MINUTE)
-    connections = F.sum(F.col("gone") * F.col("kind") * F.when(whole_board, 1).otherwise(-1))
+    sign = F.when((F.col("kind") == _OPENS) == whole_board, 1).otherwise(-1)
+    connections = F.sum(sign * F.col("to_come"))
     return read.groupBy("flight_id").agg(
         connections.alias("connections"),
         F.when(connections > 0, F.max(first["flight_id"])).alias("next_flight_id"),

@@ -91,14 +91,6 @@ def test_text_helpers(spark):
     check(spark, text.fold_letters, {"Zoë O'Løs-Ångström": "zoeolosangstrom", "Иван 2": "иван"})
 
 
-def test_one_edit_leaves_a_deletion_in_common(spark):
-    def near_maria(name):
-        return F.arrays_overlap(*map(text.with_one_deletion, [name, F.lit("maria")]))
-
-    near = dict.fromkeys(["maria", "mara", "mariah", "marya", "maira"], True)
-    check(spark, near_maria, near | {"mar": False, "morio": False})
-
-
 def test_the_clock_ignores_daylight_saving(spark):
     in_the_gap = at("2021-03-14 02:30:00.000001")
     moments = "timestamp_ntz"

@@ -83,6 +83,20 @@ def test_fuzzy_matching_tells_people_from_relatives_and_namesakes(spark):
     )
 
 
+@pytest.mark.parametrize("name", ["Maria", "Al"])
+def test_only_longer_names_may_differ_by_one_character(spark, name):
+    others = [name + "h", name[:-1], name[:-1] + "x", name[1] + name[0] + name[2:], name + "nne"]
+    customers = [
+        (2 * pair + side, (name, other)[side], None, f"{pair}@mail.example", None, None)
+        for pair, other in enumerate(others)
+        for side in (0, 1)
+    ]
+    no_updates = frame(spark, [], schemas.CUSTOMER_UPDATE)
+    matched = match_people(frame(spark, customers, schemas.CUSTOMER), no_updates)
+    joined = [person // 2 for number, person, *_ in rows_of(matched) if number != person]
+    assert joined == ([0, 1, 2, 3] if name == "Maria" else [])
+
+
 def test_fuzzy_matching_finds_most_accounts_that_share_a_contact(spark, sample):
     customers = rows_of(run_sql(sample, "FROM airline_customers"))
     pairs = [(a, b) for a, b in contact_links(customers) if a < b]

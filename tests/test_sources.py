@@ -90,6 +90,12 @@ def test_html_tables(spark):
     assert extract(index=1, required=["B"]) == []
 
 
+def test_closing_tags_may_be_left_out(spark):
+    pages = frame(spark, [("<table><tr><th>A<th>B<tr><td>1<td>2<tr><td>3</tbody>",)], "html string")
+    rows = rows_of(extract_html_table(pages, {"A": "a", "B": "b"}))
+    assert rows == [(0, "1", "2"), (1, "3", None)]
+
+
 def test_a_page_with_a_very_long_table(spark):
     body = "".join(f"<tr><td><b>{n}</b></td></tr>" for n in range(30_000))
     pages = frame(spark, [(f"<table><tr><th>N</th></tr>{body}</table>",)], "html string")

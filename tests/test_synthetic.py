@@ -26,7 +26,7 @@ def assert_drawn_from(values, weights):
 
 @pytest.fixture
 def airports(spark):
-    return frame(spark, [("AAA",), ("AAA",), ("NA",), (None,), ("BBB",)], "airport_code string")
+    return frame(spark, zip(["AAA", "AAA", "NA", None, "", "BBB"]), "airport_code string")
 
 
 def test_flights(airports):
