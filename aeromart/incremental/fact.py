@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from aeromart import schemas
 from aeromart.functions.clock import moment, month_start, next_month
 from aeromart.incremental.current import without_deleted
+from aeromart.operators.joins import with_keys_in
 from aeromart.plans.cleaning import clean_flights
 from aeromart.plans.fact import booking_with_flight, once_each, revenue, seats
 from aeromart.storage.partitioned import Change, PartitionedTable, by_month
@@ -73,7 +74,7 @@ def merge_flight_changes(
     report = materialize(_differences(old, new), "fact_changes")
 
     def differing(sales: DataFrame) -> DataFrame:
-        return sales.join(report, "flight_id", "left_semi")
+        return with_keys_in(sales, report, ["flight_id"])
 
     table.update(["flight_id"], lambda _: Change(put=differing(new), drop=differing(old)))
     return report

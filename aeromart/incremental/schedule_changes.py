@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from aeromart import schemas
 from aeromart.functions.clock import month_start
 from aeromart.incremental.current import VERSION, usable_updates
+from aeromart.operators.joins import with_keys_in
 from aeromart.operators.ordered import nearest, order_within
 from aeromart.plans.cleaning import ROUTE
 
@@ -17,9 +18,10 @@ def changes_by_month(flights: DataFrame, updates: DataFrame) -> DataFrame:
     ``cancelled``, ``added``, ``rerouted``, ``retimed``, ``repriced`` (fare or class) or
     ``no_effect``, which includes deleting a flight that is not there.
     """
-    updates = usable_updates(updates, "flight_id").dropDuplicates(["update_id"])
-    updated = flights.join(updates, "flight_id", "left_semi")
-    versions = updates.unionByName(updated, allowMissingColumns=True)
+    updates = usable_updates(updates, "flight_id")
+    originals = with_keys_in(flights, updates, ["flight_id"])
+    updates = updates.dropDuplicates(["update_id"])
+    versions = updates.unionByName(originals, allowMissingColumns=True)
 
     live = ~F.col("is_deleted").eqNullSafe(True)
     state = F.struct(live.alias("live"), *schemas.FLIGHT.names)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aeromart.operators.joins import forget_partitioning
 from aeromart.storage.scratch import materialize, materialize_measured
 
 
@@ -38,9 +39,7 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     first = F.min_by("offer", F.xxhash64(F.lit(seed), "offer")).alias("target")
     both_ways = edges.union(edges.select("b", "a"))
     near = both_ways.select(F.col("a").alias("node"), F.explode(F.array("a", "b")).alias("offer"))
-    one_step = near.groupBy("node").agg(first)
-    # As a new expression the key is shuffled again, which lets Spark split a hub's partition.
-    offers = one_step.select(F.coalesce("node", "target"), "target").toDF("b", "offer")
+    offers = forget_partitioning(near.groupBy("node").agg(first).toDF("b", "offer"), ["b"])
     return both_ways.join(offers, "b").groupBy(F.col("a").alias("node")).agg(first)
 
 

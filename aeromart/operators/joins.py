@@ -1,17 +1,36 @@
-"""Equi-joins in which one key may hold a large share of the rows."""
+"""Equi-joins in which one key may hold a large share of the rows.
+
+None has a broadcast hint. Spark broadcasts a side whose size it has found to be small; otherwise
+it shuffles both and splits the partition of a hot key among several tasks. But it forgoes that
+split if it can spare a shuffle instead, because a side is already partitioned by the key or a
+later aggregate will want it so. The joins here deny it that choice.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def forget_partitioning(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The same rows, with the keys as new expressions by which nothing is known to be arranged."""
+    return rows.withColumns({key: F.coalesce(key, key) for key in keys})
+
+
 def lookup(rows: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
-    """Inner join on ``key``: unmatched and null keys drop out, repeated keys multiply rows.
-
-    There is no broadcast hint. Spark broadcasts a side whose size it has found to be small, and
-    otherwise shuffles both and splits the partitions of hot keys among several tasks. It forgoes
-    that split when a later aggregate could reuse the join's partitioning, so the key is returned
-    as a new expression, by which nothing is known to be partitioned.
-    """
-    matches = dimension.withColumnRenamed(key, "_matched")
-    joined = rows.join(matches, F.col(key) == F.col("_matched"))
-    return joined.withColumn(key, F.coalesce(key, "_matched")).drop("_matched")
+    """Inner join on ``key``: unmatched and null keys drop out, repeated keys multiply rows."""
+    return forget_partitioning(rows.join(dimension, key), [key])
+
+
+def with_keys_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys occur in ``others``. Both sides may have hot keys."""
+    return forget_partitioning(rows.join(_listed(others, keys), list(keys), "left_semi"), keys)
+
+
+def without_keys_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys do not occur in ``others``. Both sides may have hot keys."""
+    return forget_partitioning(rows.join(_listed(others, keys), list(keys), "left_anti"), keys)
+
+
+def _listed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return forget_partitioning(rows.select(*keys).distinct(), keys)

@@ -12,10 +12,11 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from aeromart.storage.scratch import materialize_measured
+from aeromart.storage.scratch import materialize, materialize_measured
 
 _RANGE = "_range"
 _OFFSET = "_offset"
+_WHOLE = "_whole"
 
 # The low bits of monotonically_increasing_id count the rows of a partition from 0.
 _OFFSET_MASK = 2**33 - 1
@@ -79,7 +80,7 @@ class Ordered:
     @property
     def rows(self) -> DataFrame:
         """The rows, with every column that has been added."""
-        return self._rows.drop(_RANGE, _OFFSET)
+        return self._rows.drop(_RANGE, _OFFSET, _WHOLE)
 
     def where(self, condition: Column) -> "Ordered":
         """Keep some of the rows; later steps see only those."""
@@ -107,10 +108,8 @@ class Ordered:
 
     def _carried(self, columns: dict[str, Running]) -> DataFrame:
         """For each part of a group that was cut, the aggregates over its other parts."""
-        rows = self._rows
-        if self._keys:
-            cut = F.broadcast(_prefixed(self._cut_groups, "_cut"))
-            rows = rows.join(cut, _same(self._keys, "_cut"), "left_semi")
+        cut = F.broadcast(_prefixed(self._cut_groups, "_cut"))
+        rows = self._rows.join(cut, _same(self._keys, "_cut"), "left_semi")
         subtotals = rows.groupBy(_RANGE, *self._keys).agg(
             *[
                 how.over_range(how.value, how.along(_OFFSET)).alias(name)
@@ -132,34 +131,35 @@ def order_within(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     else. The sorted rows are written to the shared folder, so the ranges stay the same for every
     later step, whichever executors are lost.
     """
-    ranged, ranges = _sorted_ranges(rows, [*keys, *order])
+    ranged = _sorted_ranges(rows, [*keys, *order])
+    ranged, last_range = materialize_measured(ranged, "ordered", F.max(_RANGE))
+    keys = list(keys) or [_WHOLE]
     # A group that continues from one range into the next is the first group of that next range.
     cut_groups = ranged.where(F.col(_OFFSET) == 0).select(*keys)
-    return Ordered(ranged, list(keys), ranges, cut_groups)
+    return Ordered(ranged, keys, (last_range or 0) + 1, cut_groups)
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Add the column ``name``, which counts the rows of the whole table from 0 in ``order``."""
-    ranged, _ = _sorted_ranges(rows, order)
-    rows_before = F.coalesce(F.sum("count").over(_before([], F.col(_RANGE))), F.lit(0))
-    one_per_range = ranged.groupBy(_RANGE).count().select(_RANGE, rows_before.alias(name))
+    ranged = materialize(_sorted_ranges(rows, order), "ordered")
+    rows_before = F.coalesce(F.sum("count").over(_before([_WHOLE], F.col(_RANGE))), F.lit(0))
+    one_per_range = ranged.groupBy(_WHOLE, _RANGE).count().select(_RANGE, rows_before.alias(name))
     numbered = ranged.join(F.broadcast(one_per_range), _RANGE)
-    return numbered.withColumn(name, F.col(name) + F.col(_OFFSET)).drop(_RANGE, _OFFSET)
+    return numbered.select(*rows.columns, (F.col(name) + F.col(_OFFSET)).alias(name))
 
 
-def _sorted_ranges(rows: DataFrame, order: Sequence[Column | str]) -> tuple[DataFrame, int]:
-    ranged = (
+def _sorted_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    return (
         rows.withColumn("_origin", F.spark_partition_id())
         .repartitionByRange(*order, "_origin")
         .sortWithinPartitions(*order)
         .select(
             *rows.columns,
+            F.lit(True).alias(_WHOLE),
             F.spark_partition_id().alias(_RANGE),
             F.monotonically_increasing_id().bitwiseAND(_OFFSET_MASK).alias(_OFFSET),
         )
     )
-    ranged, last_range = materialize_measured(ranged, "ordered", F.max(_RANGE))
-    return ranged, (last_range or 0) + 1
 
 
 def _before(keys: Sequence[str], position: Column) -> WindowSpec:

@@ -3,7 +3,7 @@
 Sales are always aggregated per customer first, so an agency is one row like anyone else.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aeromart.functions.clock import month_number, month_start
@@ -97,39 +97,36 @@ def cohort_retention(sales: DataFrame) -> DataFrame:
     )
 
 
-def base_movements(sales: DataFrame, lapse_months: int = 12) -> DataFrame:
+def base_movements(sales: DataFrame, term: int = 13) -> DataFrame:
     """Per month, the customers who book for the first time, again, or again after having lapsed.
 
-    A customer has ``lapsed`` in the month that follows ``lapse_months`` without a booking, unless
-    they book in it. ``customer_base`` counts those who have booked and not lapsed since. Months
-    with no movement, and those after the last sale, have no row.
+    A booking keeps its customer in the ``customer_base`` for ``term`` months, its own included.
+    Whoever has not booked again by the end of the next month has ``lapsed`` in it. There is a row
+    for each month up to the last sale in which the base has, or loses, any customer.
     """
-    month = F.col("month")
-    life = Window.partitionBy("customer_id").orderBy(month)
-    lapses = F.add_months(month, lapse_months + 1)
-    kind = (
-        F.when(F.lag(month).over(life).isNull(), "new")
-        .when(F.lag(lapses).over(life) < month, "won_back")
-        .otherwise("kept")
+    month, life = F.col("month"), Window.partitionBy("customer_id").orderBy("month")
+    since = month_number(month) - month_number(F.lag(month).over(life))
+    until = month_number(F.lead(month).over(life)) - month_number(month)
+    kind = F.when(since.isNull(), "new").when(since > term, "won_back").otherwise("kept")
+    spells = active_months(sales).select(
+        month, kind.alias("kind"), F.least(until, F.lit(term + 1)).alias("length")
     )
-    stays = F.coalesce(F.lead(month).over(life) <= lapses, F.lit(False))
-    booked = active_months(sales).select(month, kind.alias("kind"), stays.alias("stays"))
-    events = F.array(
-        F.struct(month, "kind"),
-        F.when(~F.col("stays"), F.struct(lapses.alias("month"), F.lit("lapsed").alias("kind"))),
-    )
-    kinds = ["new", "kept", "won_back", "lapsed"]
-    monthly = booked.select(F.inline(F.array_compact(events))).groupBy(month)
-    monthly = monthly.agg(*[F.count_if(F.col("kind") == name).alias(name) for name in kinds])
+    spells = materialize(spells.groupBy(month, "kind", "length").count(), "spells")
+
+    def customers_if(condition: Column, name: str) -> Column:
+        return F.sum(F.when(condition, F.col("count")).otherwise(0)).alias(name)
 
-    # One row per calendar month is left, so a single window over all of them is small.
-    growth = F.col("new") + F.col("won_back") - F.col("lapsed")
-    last_sale = F.max(F.when(F.col("new") + F.col("kept") + F.col("won_back") > 0, month))
+    age = F.col("age")
+    figures = [
+        *[customers_if((age == 0) & (F.col("kind") == n), n) for n in ("new", "kept", "won_back")],
+        customers_if(age == term, "lapsed"),
+        customers_if(age < term, "customer_base"),
+    ]
     return (
-        monthly.withColumn("customer_base", F.sum(growth).over(Window.orderBy(month)))
-        .withColumn("in_period", month <= last_sale.over(Window.partitionBy()))
-        .where("in_period")
-        .drop("in_period")
+        spells.withColumn("age", F.explode(F.sequence(F.lit(0), F.col("length") - 1)))
+        .groupBy(F.add_months(month, age).alias("month"))
+        .agg(*figures)
+        .where(month <= spells.agg(F.max(month)).scalar())
     )
 
 

@@ -2,12 +2,12 @@ WITH active AS (
   SELECT DISTINCT customer_id, date_trunc('month', booking_timestamp)::DATE AS month
   FROM ${booking_with_flight} WHERE customer_id IS NOT NULL
 ), calendar AS (
-  SELECT month FROM active UNION SELECT (month + INTERVAL 13 MONTHS)::DATE FROM active
+  SELECT unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH))::DATE AS month
+  FROM active
 ), standings AS (
   SELECT c.month, bool_or(a.month = c.month) AS books,
          min(nullif(date_diff('month', a.month, c.month), 0)) AS months_since
   FROM calendar c JOIN active a ON a.month <= c.month
-  WHERE c.month <= (SELECT max(month) FROM active)
   GROUP BY c.month, a.customer_id
 )
 SELECT month,
@@ -18,4 +18,4 @@ SELECT month,
        count(*) FILTER (books OR months_since <= 12) AS customer_base
 FROM standings
 GROUP BY month
-HAVING new + kept + won_back + lapsed > 0
+HAVING customer_base + lapsed > 0

@@ -7,7 +7,11 @@ from io import StringIO
 import pytest
 
 from aeromart.catalog import all_queries
+from aeromart.operators.joins import with_keys_in, without_keys_in
 from aeromart.plans.mart import Mart
+from aeromart.sources.tables import RAW_SCHEMAS
+from aeromart.streaming.facts import maintain_report
+from aeromart.streaming.feeds import Progress, read_feed
 from tests.support import AS_IF_LARGE, session_like
 
 QUERIES = all_queries()
@@ -51,6 +55,19 @@ def test_nothing_is_broadcast_unless_it_is_small(large, sample):
     assert "Broadcast" not in plan_of(Mart(large, sample).wide())
 
 
+@pytest.fixture(scope="module")
+def splitting(spark):
+    """A session in which any partition above the median counts as skewed."""
+    tiny_limits = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1",
+        "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "0",
+        "spark.sql.shuffle.partitions": "4",
+    }
+    return session_like(spark, AS_IF_LARGE | tiny_limits)
+
+
 @pytest.mark.parametrize(
     "name, key",
     [
@@ -61,19 +78,30 @@ def test_nothing_is_broadcast_unless_it_is_small(large, sample):
         ("flight_seats_sold", "flight_id"),
     ],
 )
-def test_a_hot_key_is_split_even_when_it_is_then_grouped_by(spark, in_many_files, name, key):
-    tiny_limits = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1",
-        "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "0",
-        "spark.sql.shuffle.partitions": "4",
-    }
-    result = QUERIES[name](session_like(spark, AS_IF_LARGE | tiny_limits), in_many_files)
+def test_a_hot_key_is_split_even_when_it_is_then_grouped_by(splitting, in_many_files, name, key):
+    result = QUERIES[name](splitting, in_many_files)
     result.collect()
     assert f"SortMergeJoin(skew=true) [{key}" in plan_of(result)
 
 
+@pytest.mark.parametrize("keep", [with_keys_in, without_keys_in])
+def test_a_hot_key_is_split_when_it_is_on_both_sides(splitting, in_many_files, keep):
+    bookings = Mart(splitting, in_many_files).raw("bookings")
+    result = keep(bookings, bookings.where("quantity = 1"), ["flight_id"])
+    counted = result.groupBy("flight_id").count()
+    counted.collect()
+    assert "SortMergeJoin(skew=true)" in plan_of(counted)
+
+
+def test_a_hot_key_is_split_in_a_stream(splitting, in_many_files, tmp_path, capsys):
+    feed = read_feed(splitting, f"{in_many_files}/bookings.parquet", RAW_SCHEMAS["bookings"])
+    progress = Progress(str(tmp_path / "checkpoint"))
+    job = maintain_report(feed, Mart(splitting, in_many_files), tmp_path / "report", progress)
+    job.awaitTermination()
+    job.explain()
+    assert "SortMergeJoin(skew=true) [flight_id" in capsys.readouterr().out
+
+
 @pytest.mark.parametrize("name", ["top_routes_per_year", "top_customers_per_country"])
 def test_top_lists_are_cut_before_the_shuffle(spark, sample, name):
     assert re.search("WindowGroupLimit.*Partial", plan_of(QUERIES[name](spark, sample)))
