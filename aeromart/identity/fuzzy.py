@@ -21,6 +21,7 @@ from aeromart.operators.columns import computed_once
 from aeromart.storage.scratch import materialize
 
 _CONTACT = ["kind", "contact"]
+_NAMESAKE = ["first", "last", "country"]
 _KEY = ["rule", "exact", "variant"]
 
 # What gets typed into a name field in place of a name.
@@ -41,7 +42,7 @@ def match_people(customers: DataFrame, updates: DataFrame) -> DataFrame:
     contacts = versions.select("customer_id", "first", "last", contacts).dropna(subset="contact")
     # Spellings multiply rows, so they are made only for the few accounts that could match.
     sharing = materialize(with_sharers(contacts, _CONTACT).drop("anchor"), "sharing")
-    namesakes = with_sharers(versions.dropna(subset=["first", "last"]), ["first", "last"])
+    namesakes = with_sharers(versions.dropna(subset=_NAMESAKE), _NAMESAKE)
 
     keyed = _contact_keys(sharing).unionByName(_namesake_keys(namesakes))
     links = _others(with_sharers(materialize(keyed, "keys"), _KEY)).drop("exact", "variant")
@@ -66,6 +67,7 @@ def _versions(customers: DataFrame, updates: DataFrame) -> DataFrame:
         *[F.when(~F.col(name).isin(_NO_NAME), F.col(name)).alias(name) for name in names],
         F.regexp_replace(email_key(), r"\+[^@]*+@", "@").alias("email"),
         F.regexp_replace(phone_key(), r"\A0++", "").alias("phone"),
+        F.upper("country_code").alias("country"),
     )
 
 
@@ -82,14 +84,14 @@ def _contact_keys(sharing: DataFrame) -> DataFrame:
 
 
 def _namesake_keys(namesakes: DataFrame) -> DataFrame:
-    """The same full name, and a contact detail that is nearly the same."""
+    """The same full name and country, and a contact detail that is nearly the same."""
     mailbox = extract_pattern(F.col("email"), r"\A([^@]++)@")
     rules = [
         # Namesakes often choose the same plain mailbox; one with a number in it is somebody's own.
         _rule("name and mailbox", F.when(mailbox.rlike("[0-9]"), mailbox), F.lit(False)),
         _rule("name and similar phone", F.col("phone"), F.lit(True)),
     ]
-    return _keys(namesakes, ["first", "last"], rules)
+    return _keys(namesakes, _NAMESAKE, rules)
 
 
 def _surname_links(sharing: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
 _UNSEEN = r"(?is)<(?:!--.*?-->|(script|style)\b.*?</\1\s*+>)"
 _ANY_TAG = rf"</?[A-Za-z]{_ATTRIBUTES}>"
 _SPACES = " \t\n\r\f\v"
+# Most cells have no tag, entity or outer space, and are taken as they are.
 _NEEDS_CLEANING = r"\A(?:\s|[^<&]*+(?:[<&]|(?<=\s)))"
 
 

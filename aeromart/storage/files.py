@@ -1,5 +1,6 @@
 """Small operations on any file system that Spark can reach: local, HDFS or an object store."""
 
+import hashlib
 import json
 import uuid
 from typing import Any
@@ -83,6 +84,11 @@ def unique_name(label: str) -> str:
     return f"{label}_{uuid.uuid4().hex}"
 
 
+def name_for(label: str, path: str) -> str:
+    """``label`` with a suffix that stands for ``path``, the same in every run."""
+    return f"{label}_{hashlib.sha256(str(path).encode()).hexdigest()[:16]}"
+
+
 def _resolve(spark: SparkSession, path: str):
     """Hadoop's file system and path objects, for which PySpark has no interface of its own."""
     context = spark.sparkContext

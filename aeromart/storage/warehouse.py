@@ -1,11 +1,10 @@
 """Catalog tables that are replaced as a whole."""
 
-import hashlib
 import json
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aeromart.storage.files import child
+from aeromart.storage.files import child, name_for
 from aeromart.storage.scratch import output_folder
 
 _SOURCE_PROPERTY = "aeromart.source"
@@ -42,7 +41,7 @@ class Warehouse:
     def for_job(cls, spark: SparkSession, folder: str | None, job: str) -> "Warehouse":
         """A database of the job's own, which belongs to the job's output folder and lies in it."""
         location = child(output_folder(spark, folder, job), "tables")
-        return cls(spark, f"{job}_{hashlib.sha256(location.encode()).hexdigest()[:16]}", location)
+        return cls(spark, name_for(job, location), location)
 
     def table(self, name: str) -> DataFrame:
         """The current rows of a table."""

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from aeromart.sources.csv_files import DIALECT, STRICT
+from aeromart.storage.files import name_for
 
 
 def read_feed(
@@ -45,9 +46,6 @@ class Progress:
 
     def start(self, stream: DataFrame, handle: Callable[[DataFrame, str], None]) -> StreamingQuery:
         """Call ``handle`` with each micro-batch and a name for it that only its replay shares."""
-
-        def each_batch(batch: DataFrame, number: int) -> None:
-            job = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            handle(batch, f"{job}-{number}")
-
-        return self.writer(stream).foreachBatch(each_batch).start()
+        job = name_for("batch", self.checkpoint)
+        writer = self.writer(stream).foreachBatch(lambda rows, at: handle(rows, f"{job}_{at}"))
+        return writer.start()
