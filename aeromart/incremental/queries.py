@@ -29,7 +29,10 @@ def flight_table_merge(spark: SparkSession, data_dir: str, output: str | None =
 def fact_incremental_merge(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Carry flight changes into the stored fact; tell which bookings enter, leave or change."""
+    """Carry flight changes into the stored fact; tell which bookings enter, leave or change.
+
+    ``flight_updates`` must hold the newest update of every flight that it mentions.
+    """
     mart = Mart(spark, data_dir)
     table = fact.fact_table(spark, child(output_folder(spark, output, "merge"), "fact"))
     table.create_if_missing(mart.sales())

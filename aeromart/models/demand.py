@@ -2,61 +2,56 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from aeromart.functions.clock import month_number
 from aeromart.plans.cleaning import FARE_BANDS
 from aeromart.plans.fact import seats, summed
+from aeromart.storage.scratch import materialize_measured
 
 # A month's season is pulled towards 1 as if this many seats had been exactly on trend.
-_SEASON_PRIOR_SEATS = 50
+_SEASON_PRIOR_SEATS = 25
+
+# A slope fitted to fewer months than this would mistake the seasons for growth.
+_MONTHS_FOR_A_SLOPE = 24
 
 
 def forecast_seats(
-    sales: DataFrame, start: date, months: int = 12, history_years: int = 10
+    sales: DataFrame, start: date, months: int = 12, half_life_years: float = 4
 ) -> DataFrame:
     """``forecast_seats`` beside ``actual_seats`` for each class and month from ``start`` on.
 
     The forecast is a straight trend for each class, times a factor for the calendar month that
-    the classes share. Both are learned from departures in the ``history_years`` before ``start``.
-    After the first aggregate there is one row per class and month.
+    the classes share. Both are learned from all departures before ``start``, a year counting half
+    for every ``half_life_years`` that it lies back.
     """
     first_month = F.lit(start.replace(day=1))
-    step = F.col("step")
-    sold = sales.select(
-        "flight_class",
-        (month_number(F.col("departing_timestamp")) - month_number(first_month)).alias("step"),
-        seats().alias("actual_seats"),
-    )
-    calendar = sales.sparkSession.range(-12 * history_years, months, 1, 1).select(
-        F.explode(F.lit(list(FARE_BANDS))).alias("flight_class"),
-        F.col("id").cast("int").alias("step"),
-    )
-    series = (
-        sold.where(step.between(-12 * history_years, months - 1))
-        .unionByName(calendar, allowMissingColumns=True)
-        .groupBy("flight_class", "step")
-        .agg(*summed("actual_seats"))
-    )
+    step, known = F.col("step"), F.col("known")
+    series = _monthly_series(sales, first_month, months)
 
     # Months before a class first sold say nothing about its trend.
     by_class = Window.partitionBy("flight_class")
     opened = F.min(F.when(F.col("actual_seats") != 0, step)).over(by_class)
+    weight = F.pow(0.5, F.floor((-1 - step) / 12) / half_life_years)
     series = series.withColumn("known", F.when(step.between(opened, -1), F.col("actual_seats")))
+    series = series.withColumn("weight", F.when(known.isNotNull(), weight))
+
+    def mean(value: Column) -> Column:
+        return F.try_divide(_weighted_sum(value, by_class), _weighted_sum(F.lit(1), by_class))
 
-    # A slope fitted to under two years would mistake the seasons for growth.
-    seasoned = F.count("known").over(by_class) >= 24
-    line = F.regr_intercept("known", step).over(by_class)
-    line += F.regr_slope("known", step).over(by_class) * step
-    level = F.when(seasoned, line).otherwise(F.avg("known").over(by_class))
-    series = series.withColumn("trend", F.greatest(level, F.lit(0.0)))
+    spread = mean(step * step.cast("double")) - mean(step) ** 2
+    slope = F.try_divide(mean(step * known) - mean(step) * mean(known), spread)
+    slope = F.when(F.count(known).over(by_class) >= _MONTHS_FOR_A_SLOPE, slope).otherwise(0)
+    series = series.withColumn("trend", _not_negative(mean(known) + slope * (step - mean(step))))
 
     same_month = Window.partitionBy(F.pmod(step, F.lit(12)))
-    observed = F.sum("known").over(same_month) + _SEASON_PRIOR_SEATS
-    expected = F.sum(F.when(F.col("known").isNotNull(), F.col("trend"))).over(same_month)
-    season = F.coalesce(observed / (expected + _SEASON_PRIOR_SEATS), F.lit(1.0))
-    forecast = F.round(F.greatest(F.col("trend") * season, F.lit(0.0)), 2)
+    observed, expected = (
+        F.coalesce(_weighted_sum(value, same_month), F.lit(0.0)) + _SEASON_PRIOR_SEATS
+        for value in (known, F.col("trend"))
+    )
+    # The last digits depend on the order of summing, and are dropped.
+    forecast = F.round(_not_negative(F.col("trend") * observed / expected), 2)
     return (
         series.withColumn("forecast_seats", forecast)
         .where(step >= 0)
@@ -67,3 +62,25 @@ def forecast_seats(
             "forecast_seats",
         )
     )
+
+
+def _monthly_series(sales: DataFrame, first_month: Column, months: int) -> DataFrame:
+    """One row per class and month, without gaps; ``step`` counts months from ``first_month``."""
+    step = month_number(F.col("departing_timestamp")) - month_number(first_month)
+    sold = sales.where(step < months).groupBy("flight_class", step.alias("step"))
+    sold = sold.agg(F.sum(seats()).alias("actual_seats"))
+    sold, earliest = materialize_measured(sold, "monthly_seats", F.min("step"))
+    calendar = sales.sparkSession.range(min(earliest or 0, 0), months, 1, 1).select(
+        F.explode(F.lit(list(FARE_BANDS))).alias("flight_class"),
+        F.col("id").cast("int").alias("step"),
+    )
+    both = sold.unionByName(calendar, allowMissingColumns=True)
+    return both.groupBy("flight_class", "step").agg(*summed("actual_seats"))
+
+
+def _weighted_sum(value: Column, months: WindowSpec) -> Column:
+    return F.sum(F.col("weight") * value).over(months)
+
+
+def _not_negative(value: Column) -> Column:
+    return F.greatest(value, F.lit(0.0))

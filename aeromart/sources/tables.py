@@ -21,8 +21,6 @@ RAW_SCHEMAS = {
 
 # Text that packs into few bytes but takes long to parse.
 _COSTLY_PER_BYTE = {"country_pages", "booking_csv", "customer_csv"}
-_WORTH_SPREADING_BYTES = 256 * 1024
-_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
@@ -33,8 +31,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
     """
     path = files.child(data_dir, f"{name}.parquet")
     rows = spark.read.schema(RAW_SCHEMAS[name]).parquet(path)
-    if spread or name in _COSTLY_PER_BYTE:
-        cores = spark.sparkContext.defaultParallelism
-        if _WORTH_SPREADING_BYTES < files.size(spark, path) < cores * _SMALLEST_SPLIT_BYTES:
-            return rows.repartition(cores)
+    if (spread or name in _COSTLY_PER_BYTE) and files.is_small(spark, path):
+        return rows.repartition(spark.sparkContext.defaultParallelism)
     return rows

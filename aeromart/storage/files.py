@@ -7,6 +7,8 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+
 
 def child(folder: str, *names: str) -> str:
     """A path below ``folder``, which may be a URI."""
@@ -25,6 +27,11 @@ def size(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(target).getLength() if system.exists(target) else 0
 
 
+def is_small(spark: SparkSession, path: str) -> bool:
+    """Whether a scan of ``path`` would have fewer tasks than there are cores."""
+    return size(spark, path) < spark.sparkContext.defaultParallelism * _SMALLEST_SPLIT_BYTES
+
+
 def write_note(spark: SparkSession, path: str, note: Any) -> None:
     """Store a small JSON value that records a job's progress."""
     system, target = _resolve(spark, path)

@@ -76,6 +76,22 @@ def test_forecast_does_not_use_later_departures(spark, sample):
     assert forecasts[0] == forecasts[1]
 
 
+def test_forecast_continues_growth_and_season_despite_an_ancient_sale(spark):
+    def sold(year, month):
+        return round((1000 + 5 * (12 * (year - 2016) + month)) * (1.4 if month == 7 else 1))
+
+    months = [(year, month) for year in range(2016, 2024) for month in range(1, 13)]
+    history = [(datetime(*month, 15), "First", sold(*month)) for month in months]
+    history += [(datetime(1, 1, 1), "Economy", 3), (datetime(2030, 1, 1), "Economy", 3)]
+    columns = "departing_timestamp timestamp_ntz, flight_class string, quantity long"
+    forecast = demand.forecast_seats(frame(spark, history, columns), Y2024.date())
+    assert {(name, day.month): seats for name, day, _, seats in rows_of(forecast)} == {
+        (name, month): pytest.approx(sold(2024, month) * (name == "First"), rel=0.02, abs=0.01)
+        for name in ("Economy", "Business", "First")
+        for month in range(1, 13)
+    }
+
+
 def test_segments_are_compact(spark, data_dir, sales):
     result = by_customer(queries.customer_segments(spark, data_dir))
     grouped = sales.groupby("customer_id")
