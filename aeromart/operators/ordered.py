@@ -108,6 +108,7 @@ class Ordered:
 
     def _carried(self, columns: dict[str, Running]) -> DataFrame:
         """For each part of a group that was cut, the aggregates over its other parts."""
+        # There is one cut group per range, which bounds the broadcast.
         cut = F.broadcast(_prefixed(self._cut_groups, "_cut"))
         rows = self._rows.join(cut, _same(self._keys, "_cut"), "left_semi")
         subtotals = rows.groupBy(_RANGE, *self._keys).agg(
@@ -127,9 +128,9 @@ class Ordered:
 def order_within(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> Ordered:
     """Sort each group of ``keys`` by ``order``; without keys, the whole table is one group.
 
-    Rows that tie get an arbitrary order, and a flood of ties is spread over ranges like anything
-    else. The sorted rows are written to the shared folder, so the ranges stay the same for every
-    later step, whichever executors are lost.
+    Rows that tie get an arbitrary order. A flood of ties is cut too, between the input partitions
+    that it came from. The sorted rows are written to the shared folder, so the ranges stay the
+    same for every later step, whichever executors are lost.
     """
     ranged = _sorted_ranges(rows, [*keys, *order])
     ranged, last_range = materialize_measured(ranged, "ordered", F.max(_RANGE))

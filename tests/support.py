@@ -9,6 +9,7 @@ from datetime import datetime
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
@@ -45,7 +46,6 @@ def start_session(scratch: Path, **settings: str) -> SparkSession:
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.sql.warehouse.dir", str(scratch / "warehouse"))
-        .config("spark.checkpoint.dir", str(scratch / "shared"))
         .config(map=settings)
         .getOrCreate()
     )
@@ -174,6 +174,19 @@ def smallest_connected(pairs: Iterable[tuple]) -> dict:
     return {node: root(node) for node in parent}
 
 
+def true_pagerank(edges: list[tuple], damping: float = 0.85) -> dict:
+    """The PageRank of each node of weighted edges, by solving its equations."""
+    nodes = sorted({node for edge in edges for node in edge[:2]})
+    index = {node: number for number, node in enumerate(nodes)}
+    moves = np.zeros((len(nodes), len(nodes)))
+    for source, target, weight in edges:
+        moves[index[source], index[target]] += weight
+    moves[moves.sum(axis=1) == 0] = 1
+    moves /= moves.sum(axis=1, keepdims=True)
+    restart = np.full(len(nodes), (1 - damping) / len(nodes))
+    return dict(zip(nodes, np.linalg.solve(np.eye(len(nodes)) - damping * moves.T, restart)))
+
+
 def assert_same_table(result: DataFrame | pa.Table, expected: pa.Table) -> None:
     """Require equal column names, types and rows, in any order of rows."""
     actual = result.toArrow() if isinstance(result, DataFrame) else result

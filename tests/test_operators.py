@@ -4,7 +4,6 @@ import random
 from collections import Counter
 from itertools import combinations
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,7 +14,7 @@ from aeromart.operators.intervals import daily_peaks
 from aeromart.operators.ordered import greatest, nearest, number_rows, order_within, total
 from aeromart.operators.pagerank import pagerank
 from aeromart.operators.paths import relax
-from tests.support import at, frame, in_order, rows_of, smallest_connected
+from tests.support import at, frame, in_order, rows_of, smallest_connected, true_pagerank
 
 
 @pytest.mark.parametrize("keys", [["key"], []])
@@ -103,18 +102,6 @@ def test_components_of_a_long_chain_a_star_and_loose_pairs(spark):
     assert rows_of(components) == in_order((n, root, sizes[root]) for n, root in roots.items())
 
 
-def true_pagerank(edges, damping=0.85):
-    nodes = sorted({node for edge in edges for node in edge[:2]})
-    index = {node: at for at, node in enumerate(nodes)}
-    moves = np.zeros((len(nodes), len(nodes)))
-    for source, target, weight in edges:
-        moves[index[source], index[target]] += weight
-    moves[moves.sum(axis=1) == 0] = 1
-    moves /= moves.sum(axis=1, keepdims=True)
-    restart = np.full(len(nodes), (1 - damping) / len(nodes))
-    return dict(zip(nodes, np.linalg.solve(np.eye(len(nodes)) - damping * moves.T, restart)))
-
-
 def test_pagerank_with_cycles_dead_ends_and_islands(spark):
     edges = [(n, (n + 1) % 7, 1) for n in range(7)] + [(n, 0, 2) for n in range(10, 60)]
     edges += [(n, n + 1, 1) for n in range(100, 130)]

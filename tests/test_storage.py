@@ -103,11 +103,14 @@ def test_replacing_a_catalog_table(spark, tmp_path, file_format):
 def test_scratch_tables_are_in_the_shared_folder(spark):
     with scratch.materialized(spark.range(3), "test") as stored:
         folder = Path(urlparse(stored.inputFiles()[0]).path).parent
-        assert (stored.count(), str(folder.parent)) == (3, spark.conf.get("spark.checkpoint.dir"))
+        assert stored.count() == 3
+        assert folder.parent == Path(urlparse(scratch.shared_folder(spark)).path)
     assert not folder.exists()
 
 
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared"})
+    assert scratch.shared_folder(named) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
