@@ -15,6 +15,7 @@ from aeromart.storage.datasets import write_parquet
 from aeromart.storage.files import OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -55,8 +56,56 @@ def materialize_measured(rows: DataFrame, label: str, measure: Column) -> tuple[
 @contextmanager
 def materialized(rows: DataFrame, label: str) -> Iterator[DataFrame]:
     """As :func:`materialize`, but removed when the block ends; for jobs that run for months."""
-    folder = OwnFolder(rows.sparkSession, shared_folder(rows.sparkSession), label)
+    with Workspace(rows.sparkSession) as workspace:
+        yield workspace.store(rows, label)
+
+
+class Workspace:
+    """The working tables of a job of several steps. They are removed when the block ends.
+
+    What the job returns must therefore be stored elsewhere, such as with :func:`materialize`.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._held: list[tuple[DataFrame, OwnFolder]] = []
+
+    def __enter__(self) -> "Workspace":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.release(*[table for table, _ in self._held])
+
+    def store(self, rows: DataFrame, label: str) -> DataFrame:
+        """Compute ``rows`` once and read them back."""
+        folder = OwnFolder(self._spark, shared_folder(self._spark), label)
+        try:
+            table = write_parquet(rows, folder.path)
+        except BaseException:
+            folder.remove()
+            raise
+        self._held.append((table, folder))
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables that :meth:`store` returned and that no later step reads."""
+        held, self._held = self._held, []
+        for table, folder in held:
+            if any(table is released for released in tables):
+                folder.remove()
+            else:
+                self._held.append((table, folder))
+
+
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Within the block, each action deletes its shuffle files as soon as it ends.
+
+    They otherwise stay until a garbage collection, and a job needs disk for all its steps at once.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
     try:
-        yield write_parquet(rows, folder.path)
+        yield
     finally:
-        folder.remove()
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
