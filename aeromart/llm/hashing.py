@@ -10,6 +10,7 @@ from aeromart.llm.batches import offsets_of, sizes_of
 
 WHITE_SPACE = b" \t\n\v\f\r"
 PUNCTUATION = bytes(code for code in range(128) if not chr(code).isalnum())
+CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
 
 # Constants of the SplitMix64 generator (Steele, Lea and Flood, 2014).
 STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -20,9 +21,13 @@ _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
 class Spans(NamedTuple):
-    """Stretches of the bytes ``data``. Those of text i are ``offsets[i]`` to ``offsets[i + 1]``."""
+    """Stretches of the bytes ``data``, in which the texts begin at ``bounds``.
+
+    Those of text i are numbered from ``offsets[i]`` up to ``offsets[i + 1]``.
+    """
 
     data: bytes
+    bounds: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
     offsets: np.ndarray
@@ -48,6 +53,13 @@ class Spans(NamedTuple):
         """The number of the text that each span lies in."""
         return owners_of(self.offsets)
 
+    def code_points(self, places: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+        """The ``starts`` or ``ends`` of the ``chosen`` spans, in code points within their texts."""
+        continuing = np.flatnonzero(byte_flags(self.data, CONTINUATION_BYTES))
+        pair = np.stack([self.bounds[self.owners()[chosen]], places[chosen]])
+        text_start, place = pair - np.searchsorted(continuing, pair)
+        return place - text_start
+
 
 def utf8_of(texts: pa.Array) -> tuple[bytes, np.ndarray]:
     """All texts as one run of bytes, and the offsets at which they begin."""
@@ -72,7 +84,7 @@ def split(texts: pa.Array, separators: bytes) -> Spans:
     joined[bounds] = False
     starts = np.flatnonzero(inside & ~joined[:-1])
     ends = np.flatnonzero(inside & ~joined[1:]) + 1
-    return Spans(data, starts, ends, np.searchsorted(starts, bounds))
+    return Spans(data, bounds, starts, ends, np.searchsorted(starts, bounds))
 
 
 def mix(values: np.ndarray) -> np.ndarray:

@@ -5,16 +5,25 @@ The tables are ``documents`` (``doc_id``, ``text``, ``lang``, ``source``, ``n_ch
 ``toxic``).
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aeromart.llm import archive, warc
+from aeromart.llm import archive, token_store, warc
+from aeromart.llm.chunks import tokenizer_file
 from aeromart.llm.decontamination import find_contamination
 from aeromart.llm.extraction import extract_main_text
+from aeromart.llm.jaccard_join import jaccard_join
+from aeromart.llm.line_dedup import dedup_lines
+from aeromart.llm.pieces import encode_pieces
 from aeromart.llm.repetition import judge_repetition
+from aeromart.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from aeromart.storage.files import child
 from aeromart.storage.scratch import output_folder
 
+PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_LEVEL_TOKENIZER = "byte_bpe_50k.json"
+END_OF_DOCUMENT = 2
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """``<data_dir>/<name>.parquet``, a file or a folder."""
@@ -60,3 +69,54 @@ def page_archive(spark: SparkSession, data_dir: str, output: str | None = None)
         warc.field("WARC-Type").alias("record_type"),
         warc.field(archive.REFERS_TO_PAGE_FIELD).cast("long").alias("refers_to"),
     )
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near duplicates, and how many documents it is similar to."""
+    return jaccard_join(read_corpus_table(spark, data_dir, "documents"))
+
+
+def fuzzy_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that nearly repeat an earlier one, and which those were."""
+    docs = dedup_lines(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return docs.withColumn("n_removed", F.size("removed_lines").cast("long"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, and its toxic passages. A fifth is never learnt from."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    scored = score_toxicity(docs, toxicity_model(docs, data_dir))
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", "predicted", "passages")
+
+
+def toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
+    """A model of ``docs``, from the labels that are not held out for measuring it."""
+    labels = read_corpus_table(docs.sparkSession, data_dir, "labels")
+    return fit_toxicity(docs, labels.where(~_held_out()))
+
+
+def piece_encoding(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """The SentencePiece ids of each document, and whether they decode to its text."""
+    return piece_ids(read_corpus_table(spark, data_dir, "documents"), tokenizers)
+
+
+def piece_ids(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
+    """``doc_id``, ``n_tokens``, ``ids`` and ``round_trip`` of each row of ``docs``."""
+    encoded = encode_pieces(docs, tokenizer_file(PIECE_MODEL, tokenizers))
+    n_tokens = F.size("ids").cast("long").alias("n_tokens")
+    return encoded.select("doc_id", n_tokens, "ids", "round_trip")
+
+
+def token_files(
+    spark: SparkSession, data_dir: str, output: str | None = None, tokenizers: str | None = None
+) -> DataFrame:
+    """Store the documents' token ids as ORC, and read back each one's place and checksum."""
+    path = output_folder(spark, output, "tokens")
+    docs = read_corpus_table(spark, data_dir, "documents")
+    tokenizer = tokenizer_file(BYTE_LEVEL_TOKENIZER, tokenizers)
+    token_store.write_tokens(docs, path, tokenizer, END_OF_DOCUMENT)
+    return token_store.with_checksums(token_store.read_tokens(spark, path)).drop("ids")
+
+
+def _held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0

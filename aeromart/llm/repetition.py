@@ -19,7 +19,6 @@ BASE_WINDOW = 5
 NGRAM_LIMITS = {5: 0.15, 6: 0.14, 7: 0.13, 8: 0.12, 9: 0.11, 10: 0.10}
 
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-_CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
 
 
 @dataclass(frozen=True)
@@ -75,7 +74,7 @@ def _share_name(length: int) -> str:
 
 def _measure(texts: pa.Array, lengths: list[int]) -> dict[str, np.ndarray]:
     words, lines = hashing.split(texts, hashing.WHITE_SPACE), hashing.split(texts, b"\n")
-    chars = words.ends - words.starts - _count_in_words(words, _CONTINUATION_BYTES)
+    chars = words.ends - words.starts - _count_in_words(words, hashing.CONTINUATION_BYTES)
     chars_before = offsets_of(chars)
     word_chars = np.diff(chars_before[words.offsets])
 
