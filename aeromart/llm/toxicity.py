@@ -26,11 +26,13 @@ MAX_TERMS = 100_000
 
 # A word also counts as its first few bytes, so that unseen forms of a known stem are recognised.
 _STEM_BYTES = (4, 6)
-# The weight of the Dirichlet prior, in documents that are divided between the classes as all are.
-_PRIOR_DOCUMENTS = 2.0
+# A document uses a term once for each different word that has it, up to this many times.
+_MAX_USES = 3
+# The weight of the Dirichlet prior, in uses that are divided between the classes as all are.
+_PRIOR_USES = 2.0
 # A term scores only if its log-odds, and the log-likelihood ratio that backs them, reach these.
 _MIN_LOG_ODDS = 2.0
-_MIN_SUPPORT = 6.0
+_MIN_SUPPORT = 8.0
 _ORDINARY_SCORE = -0.1
 _FAMILY_SHINGLE = 5
 
@@ -77,7 +79,7 @@ def fit_toxicity(
 
         # Frequent terms divide as documents do and rare ones as words do; a term must beat both.
         share = max(toxic / (toxic + clean), exposure[1] / sum(exposure))
-        likeliest = counts.where(F.col("toxic") > 1).orderBy(
+        likeliest = counts.where(F.col("toxic_docs") > 1).orderBy(
             ((F.col("clean") + 1) / F.col("toxic")).asc(), "term"
         )
         table = likeliest.limit(max_terms).toArrow()
@@ -131,34 +133,52 @@ def _terms(words: hashing.Spans) -> list[np.ndarray]:
 
 
 def _term_counts(examples: DataFrame) -> DataFrame:
-    """For each ``term``, the numbers of ``clean`` and ``toxic`` examples that hold it."""
+    """For each ``term``, its ``clean`` and ``toxic`` uses, and the documents that they are in."""
 
     def count(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in parts:
-            for start, stop in batches.slice_bounds(batches.sizes_of(batch["text"]), 1 << 22):
-                words = _words(batch["text"][start:stop])
-                terms = np.stack(_terms(words), axis=1).view(np.int64)
-                held = [np.sort(terms[a:b], axis=None) for a, b in pairwise(words.offsets)]
-                held = [found[hashing.run_offsets(found)[:-1]] for found in held]
-                labels = np.repeat(batch["toxic"][start:stop].to_numpy(), list(map(len, held)))
-                table = pa.table({"term": np.concatenate(held), "toxic": labels})
-                sums = table.group_by("term", use_threads=False).aggregate(
-                    [("toxic", "sum"), ("toxic", "count")]
-                )
-                yield from sums.select(["term", "toxic_sum", "toxic_count"]).to_batches()
-
-    partial = examples.mapInArrow(count, "term long, toxic_sum long, toxic_count long")
-    toxic = F.sum("toxic_sum")
-    return partial.groupBy("term").agg(
-        (F.sum("toxic_count") - toxic).alias("clean"), toxic.alias("toxic")
+            for start, stop in batches.slice_bounds(batches.sizes_of(batch["text"]), 1 << 21):
+                yield from _uses(batch[start:stop]).to_batches()
+
+    partial = examples.mapInArrow(count, "term long, label int, uses long, docs long")
+    totals = [
+        F.sum(F.when(F.col("label") == label, F.col(column)).otherwise(0)).alias(name + suffix)
+        for label, name in enumerate(("clean", "toxic"))
+        for column, suffix in (("uses", ""), ("docs", "_docs"))
+    ]
+    return partial.groupBy("term").agg(*totals)
+
+
+def _uses(examples: pa.RecordBatch) -> pa.Table:
+    words = _words(examples["text"])
+    owners, terms = words.owners(), _terms(words)
+    _, distinct = np.unique(terms[0] + hashing.mix(owners.view(np.uint64)), return_index=True)
+    lengths = (words.ends - words.starts)[distinct]
+    # A word no longer than a stem is that stem, and counts once.
+    holders = [distinct[lengths > length] for length in (0, *_STEM_BYTES)]
+    term = np.concatenate([hashes[held] for hashes, held in zip(terms, holders)]).view(np.int64)
+    found = pa.table({"term": term, "owner": owners[np.concatenate(holders)]})
+    found = found.group_by(["term", "owner"], use_threads=False).aggregate([([], "count_all")])
+    uses = pa.table(
+        {
+            "term": found["term"],
+            "label": examples["toxic"].take(found["owner"].combine_chunks()),
+            "uses": np.minimum(found["count_all"].to_numpy(), _MAX_USES),
+        }
     )
+    sums = uses.group_by(["term", "label"], use_threads=False)
+    sums = sums.aggregate([("uses", "sum"), ("uses", "count")])
+    return sums.rename_columns({"uses_sum": "uses", "uses_count": "docs"})
 
 
 def _model(counts: pa.Table, share: float, without: int | None = None) -> ToxicityModel:
-    """The terms that score, or that would without one example of the label ``without``."""
-    clean = np.maximum(counts["clean"].to_numpy() - (without == 0), 0)
-    toxic = counts["toxic"].to_numpy() - (without == 1)
-    posterior = (toxic + _PRIOR_DOCUMENTS * share) / (clean + _PRIOR_DOCUMENTS * (1 - share))
+    """The terms that score, or that would without one typical example of the label ``without``."""
+    clean, toxic = (
+        counts[name].to_numpy()
+        * (1 - (label == without) / np.maximum(counts[f"{name}_docs"].to_numpy(), 1))
+        for label, name in enumerate(("clean", "toxic"))
+    )
+    posterior = (toxic + _PRIOR_USES * share) / (clean + _PRIOR_USES * (1 - share))
     log_odds = np.log(posterior * (1 - share) / share)
     support = sum(
         count * np.log(np.maximum(count, 1) / ((clean + toxic) * expected))
@@ -230,8 +250,10 @@ def _calibrated(model: ToxicityModel, scanned: DataFrame) -> ToxicityModel:
     return replace(model, intercept=intercept, slope=slope)
 
 
-def _logistic_fit(values: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> tuple[float, float]:
-    """Newton's method. A ridge keeps the slope finite if the classes separate; it stays positive."""
+def _logistic_fit(
+    values: np.ndarray, labels: np.ndarray, counts: np.ndarray
+) -> tuple[float, float]:
+    """Intercept and slope by Newton's method. A ridge keeps them finite if the classes separate."""
     design = np.stack([np.ones_like(values), values], axis=1)
     ridge, weights = np.diag([1e-3, 1.0]), np.zeros(2)
     for _ in range(100):
