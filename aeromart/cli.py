@@ -16,7 +16,7 @@ from aeromart.ingest.customer_files import DEFAULT_TABLE, ingest_customer_lines
 from aeromart.inputs.prepare import Sizes, prepare_delivery
 from aeromart.inputs.synthetic import DEFAULT_SEED
 from aeromart.plans import export, refresh, staging
-from aeromart.plans.delivery import INPUTS, Delivery
+from aeromart.plans.delivery import INPUTS, MAY_BE_MULTILINE, Delivery
 from aeromart.plans.mart import Mart
 from aeromart.session import build_session
 from aeromart.sources.lines import read_lines
@@ -196,7 +196,13 @@ def _parser() -> argparse.ArgumentParser:
 
     delivery = argparse.ArgumentParser(add_help=False)
     delivery.add_argument("--input", required=True, help="folder with the delivered CSV inputs")
-    delivery.add_argument("--multiline", action="store_true", help="values may have line breaks")
+    delivery.add_argument(
+        "--multiline",
+        action="append",
+        default=[],
+        choices=MAY_BE_MULTILINE,
+        help="a large input whose values may have line breaks; may be repeated",
+    )
     database = argparse.ArgumentParser(add_help=False)
     database.add_argument("--database", required=True, help="created if it is missing")
     database.add_argument("--location", help="folder for the files of a new database")

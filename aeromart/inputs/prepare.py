@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from aeromart.inputs import synthetic
 from aeromart.inputs.airport_export import convert_export
 from aeromart.inputs.country_pages import country_list, write_country_file
-from aeromart.plans.delivery import input_path
+from aeromart.plans.delivery import MAY_BE_MULTILINE, input_path
 from aeromart.plans.steps import run_together
 from aeromart.sources.csv_files import read_csv
 from aeromart.storage.datasets import write_csv
@@ -30,7 +30,7 @@ def write_input(rows: DataFrame, location: str, name: str) -> DataFrame:
     """Replace one generated input of the delivery at ``location`` and return it as read back."""
     path = input_path(location, name)
     write_csv(rows, path)
-    return read_csv(rows.sparkSession, path, rows.schema, multiline=True)
+    return read_csv(rows.sparkSession, path, rows.schema, multiline=name in MAY_BE_MULTILINE)
 
 
 def prepare_delivery(

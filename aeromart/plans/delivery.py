@@ -1,5 +1,7 @@
 """A delivery: the five CSV inputs of a refresh, in one folder."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
 from aeromart import schemas
@@ -9,6 +11,9 @@ from aeromart.storage import files
 
 INPUTS = ("airport", "country", "customer", "flight", "booking")
 
+# The large inputs that have text. Bookings have none, so their files can always be split.
+MAY_BE_MULTILINE = ("customer", "flight")
+
 _DECLARED = {"customer": schemas.CUSTOMER, "flight": schemas.FLIGHT, "booking": schemas.BOOKING}
 
 
@@ -22,7 +27,10 @@ class Delivery:
 
     The three large inputs have declared schemas, which spares a pass to infer them. The airport
     and country lists come from outside and may gain columns, so they are read by their headers.
-    Set ``multiline`` if values contain line breaks.
+
+    Those two small lists may always have line breaks inside values. A customer or flight file may
+    if its input is named in ``multiline``, at the price of one task for each of its files;
+    otherwise such a value fails the load.
     """
 
     def __init__(
@@ -30,14 +38,16 @@ class Delivery:
         spark: SparkSession,
         location: str,
         *,
-        multiline: bool = False,
+        multiline: Collection[str] = (),
         bands: cleaning.FareBands = cleaning.FARE_BANDS,
     ):
         if not location:
             raise ValueError("the location of the delivered files is required")
+        if set(multiline) - set(MAY_BE_MULTILINE):
+            raise ValueError(f"multiline may name only {' and '.join(MAY_BE_MULTILINE)}")
         self.spark = spark
         self.location = str(location)
-        self.multiline = multiline
+        self.multiline = frozenset(multiline)
         self.bands = bands
 
     def path(self, name: str) -> str:
@@ -53,9 +63,10 @@ class Delivery:
     def raw(self, name: str) -> DataFrame:
         """One input as it was delivered."""
         self.require(name)
-        if name in _DECLARED:
-            return read_csv(self.spark, self.path(name), _DECLARED[name], multiline=self.multiline)
-        return read_csv_by_header(self.spark, self.path(name), multiline=self.multiline)
+        if name not in _DECLARED:
+            return read_csv_by_header(self.spark, self.path(name), multiline=True)
+        multiline = name in self.multiline
+        return read_csv(self.spark, self.path(name), _DECLARED[name], multiline=multiline)
 
     def clean(self, name: str) -> DataFrame:
         """One input after its cleaning rules."""

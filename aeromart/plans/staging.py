@@ -62,7 +62,7 @@ class Staging:
     def stage_input(self, name: str) -> bool:
         """Clean one delivered input and replace its staged dataset."""
         delivery = self.delivery
-        origin = [files.fingerprint(self.spark, delivery.path(name)), delivery.multiline]
+        origin = [files.fingerprint(self.spark, delivery.path(name)), name in delivery.multiline]
         if name == "flight":
             origin.append(dict(delivery.bands))
         return self._stage(name, origin, partial(delivery.clean, name))

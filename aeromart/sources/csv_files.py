@@ -8,6 +8,7 @@ default because Spark must then read each file in a single task.
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType, TimestampType
 
 from aeromart import schemas
@@ -15,7 +16,13 @@ from aeromart import schemas
 DIALECT = {"header": True, "escape": '"'}
 
 # Check every file's header against the schema, and stop at the first line that does not fit it.
-STRICT = {"enforceSchema": False, "mode": "FAILFAST", "unescapedQuoteHandling": "RAISE_ERROR"}
+# A parser that skips unwanted columns no longer counts a line's fields, so it must parse them all.
+STRICT = {
+    "enforceSchema": False,
+    "mode": "FAILFAST",
+    "unescapedQuoteHandling": "RAISE_ERROR",
+    "columnPruning": False,
+}
 
 
 def read_csv(
@@ -26,8 +33,14 @@ def read_csv(
     separator: str = ",",
     multiline: bool = False,
 ) -> DataFrame:
-    """Read against a declared schema. A wrong header or a line that does not fit fails the job."""
-    return _reader(spark, separator, multiline).options(**STRICT).schema(schema).csv(path)
+    """Read against a declared schema. A wrong header or a line that does not fit fails the job.
+
+    That holds whichever columns and rows the job goes on to use.
+    """
+    rows = _reader(spark, separator, multiline).options(**STRICT).schema(schema).csv(path)
+    # The parser drops a line that fails a pushed filter without reporting its faults. No filter
+    # is pushed past this one, which is always true but not deterministic.
+    return rows.where(F.spark_partition_id() >= 0)
 
 
 def read_csv_by_header(

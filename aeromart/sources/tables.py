@@ -23,14 +23,14 @@ RAW_SCHEMAS = {
 _COSTLY_PER_BYTE = {"country_pages", "booking_csv", "customer_csv"}
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """``<data_dir>/<name>.parquet``, a file or a folder, read with its declared schema.
 
-    A table of text, or any table if ``spread``, is dealt out to all cores when it is too small
-    for its scan to keep them busy. A large one is never shuffled here.
+    A table of text is dealt out to all cores when it is too small for its scan to keep them busy.
+    A large one is never shuffled here.
     """
     path = files.child(data_dir, f"{name}.parquet")
     rows = spark.read.schema(RAW_SCHEMAS[name]).parquet(path)
-    if (spread or name in _COSTLY_PER_BYTE) and files.is_small(spark, path):
+    if name in _COSTLY_PER_BYTE and files.is_small(spark, path):
         return rows.repartition(spark.sparkContext.defaultParallelism)
     return rows

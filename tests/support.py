@@ -32,6 +32,8 @@ AS_IF_LARGE = {
 
 def data_folder(name: str) -> Path:
     """One of the folders of sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 2)
     return Path(os.environ["TEST_DATA_DIR"]) / name
 
 

@@ -4,12 +4,14 @@ import os
 
 import pytest
 
+from aeromart import schemas
+from aeromart.inputs.prepare import Sizes, prepare_delivery
 from aeromart.plans import export, refresh, staging
 from aeromart.plans.cleaning import clean_airports
 from aeromart.plans.delivery import INPUTS, Delivery
 from aeromart.plans.steps import StepsFailed
 from aeromart.storage.warehouse import Warehouse
-from tests.support import at, data_files, rows_of, write_files
+from tests.support import at, configured, data_files, frame, rows_of, write_files
 
 DELIVERY = {
     "country.csv": """,COUNTRY,ISO CODES
@@ -153,6 +155,54 @@ def test_a_failed_load_is_reported_and_keeps_the_old_rows(delivery, warehouse, t
     assert contents(warehouse) == before
 
 
+@pytest.mark.parametrize(
+    "name, table, line",
+    [
+        ("country", "country", "4,Korea, South,KR / KOR"),
+        ("country", "country", "4,Cut"),
+        ("airport", "airport", 'AAA,Alpha, Intl,Acity,Aland,AL,1,101,201,"0, 0"'),
+        ("airport", "airport", "AAA,Alpha,Acity,Aland,AL"),
+        ("airport", "airport", "AAA,Alpha"),
+        ("booking", refresh.FACT_TABLE, "15,2020-01-01 00:00:00"),
+        ("flight", refresh.FACT_TABLE, "18,BKK,NRT,2020-06-01 10:00:00,6"),
+    ],
+)
+def test_a_short_or_long_line_fails_the_load(delivery, warehouse, tmp_path, name, table, line):
+    before = rows_of(refresh.load_table(delivery, warehouse, table))
+    write_files(tmp_path / "in", {f"{name}.csv": f"{DELIVERY[f'{name}.csv']}{line}\n"})
+    with pytest.raises(Exception, match=f"{name}.csv"):
+        refresh.load_table(delivery, warehouse, table)
+    assert rows_of(warehouse.table(table)) == before
+
+
+def test_a_prepared_line_break_survives_the_default_refresh(spark, warehouse, tmp_path):
+    export_lines = [(1, ";".join(schemas.AIRPORT_HEADERS)), (2, "AAA;A;B;C;NL;UTC;1;2;0, 0")]
+    page = "<table><tr><th>COUNTRY<th>ISO CODES<tr><td>New\nLand<td>NL / NLD</table>"
+    prepare_delivery(
+        frame(spark, export_lines, schemas.EXPORT_LINE),
+        frame(spark, [(1, at("2020-01-01"), "url", page)], schemas.STORED_PAGE),
+        str(tmp_path / "in"),
+        Sizes(5, 5, 5),
+    )
+    refresh.refresh_direct(Delivery(spark, str(tmp_path / "in")), warehouse)
+    assert rows_of(warehouse.table("country")) == [("New\nLand", "NL")]
+
+
+def test_line_breaks_in_one_input_leave_the_others_splittable(spark, delivery, tmp_path):
+    broken = DELIVERY["customer.csv/2.csv"] + '4,"Two\nLines",Roe,,,TH\n'
+    many = DELIVERY["booking.csv"] + "15,2020-01-01 00:00:00,2,3,1\n" * 1000
+    write_files(tmp_path / "in", {"customer.csv/2.csv": broken, "booking.csv": many})
+    with pytest.raises(Exception, match="2.csv"):
+        rows_of(delivery.clean("customer"))
+
+    told = Delivery(spark, delivery.location, multiline=["customer"])
+    assert "Two\nLines" in column(told.clean("customer"), "first_name")
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
+        assert told.clean("booking").rdd.getNumPartitions() > 3
+    with pytest.raises(ValueError, match="multiline"):
+        Delivery(spark, delivery.location, multiline=["booking"])
+
+
 def test_staged_refresh_equals_direct(spark, delivery, warehouse, tmp_path):
     area = staged(delivery, tmp_path)
     assert all(staging.refresh_staged(area, warehouse).values())
