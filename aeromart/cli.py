@@ -128,7 +128,7 @@ def _stream(args: Arguments) -> None:
         case "bookings":
             job = tables.ingest_bookings(feed(), BookingTable(spark, args.table), progress)
         case "sessions":
-            table = totals.session_table(spark, args.table)
+            table = totals.SessionTable(spark, args.table)
             job = totals.maintain_sessions(feed(), table, progress)
         case "fact":
             flights = feed(schemas.FLIGHT, args.flight_feed)

@@ -12,8 +12,11 @@ from aeromart.incremental.current import without_deleted
 from aeromart.operators.joins import with_keys_in
 from aeromart.plans.cleaning import clean_flights
 from aeromart.plans.fact import booking_with_flight, once_each, revenue, seats
-from aeromart.storage.partitioned import Change, PartitionedTable, by_month
-from aeromart.storage.scratch import materialize
+from aeromart.storage.files import child
+from aeromart.storage.partitioned import Change, PartitionedTable, by_id_block, by_month
+from aeromart.storage.scratch import Workspace, materialize
+
+_DEPARTURE = schemas.record(flight_id=schemas.INTEGER, departing_timestamp=schemas.MOMENT)
 
 
 def fact_table(spark: SparkSession, path: str) -> PartitionedTable:
@@ -64,20 +67,36 @@ def merge_flight_changes(
 
     ``changed`` has the newest version of each of those flights, deleted ones included. A change
     can make a booking a sale that was none, so the sales are rebuilt from ``bookings`` and not
-    from the stored rows. Months in which nothing differs are left alone.
+    from the stored rows. Only the months in which these flights have sales are read, and those in
+    which nothing differs are left alone.
     """
-    table.recover()
-    changed = materialize(changed, "changed_flights")
-    old = materialize(table.read().join(changed, "flight_id", "left_semi"), "old_sales")
-    new = booking_with_flight(clean_flights(without_deleted(changed)), bookings)
-    new = materialize(new, "new_sales")
-    report = materialize(_differences(old, new), "fact_changes")
+    departures = _departures(table)
+    with Workspace(table.spark) as workspace:
+        changed = workspace.store(changed, "changed_flights")
+
+        def of_changed(rows: DataFrame) -> DataFrame:
+            return rows.join(changed, "flight_id", "left_semi")
+
+        months = table.partitions_of(of_changed(departures.read(departures.partitions_of(changed))))
+        old = workspace.store(of_changed(table.read(months)), "old_sales")
+        new = booking_with_flight(clean_flights(without_deleted(changed)), bookings)
+        new = workspace.store(new, "new_sales")
+        report = materialize(_differences(old, new), "fact_changes")
+
+        put, drop = (with_keys_in(sales, report, ["flight_id"]) for sales in (new, old))
+        table.update(["flight_id"], Change(put, drop))
+        moved = Change(*[sales.select(*_DEPARTURE.names).distinct() for sales in (put, drop)])
+        departures.update(["flight_id"], moved, change_id=str(table.version()))
+    return report
 
-    def differing(sales: DataFrame) -> DataFrame:
-        return with_keys_in(sales, report, ["flight_id"])
 
-    table.update(["flight_id"], lambda _: Change(put=differing(new), drop=differing(old)))
-    return report
+def _departures(table: PartitionedTable) -> PartitionedTable:
+    """When each flight in the fact departs. It is rebuilt if the fact has changed without it."""
+    path, version = child(table.path, "departures"), str(table.version())
+    index = PartitionedTable(table.spark, path, _DEPARTURE, by_id_block("flight_id"))
+    if index.last_change() != version:
+        index.create(table.read().select(*_DEPARTURE.names).distinct(), change_id=version)
+    return index
 
 
 def _differences(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -32,6 +32,12 @@ def is_small(spark: SparkSession, path: str) -> bool:
     return size(spark, path) < spark.sparkContext.defaultParallelism * _SMALLEST_SPLIT_BYTES
 
 
+def matching(spark: SparkSession, pattern: str) -> set[str]:
+    """The paths that match a glob."""
+    system, target = _resolve(spark, pattern)
+    return {status.getPath().toString() for status in system.globStatus(target) or ()}
+
+
 def write_note(spark: SparkSession, path: str, note: Any) -> None:
     """Store a small JSON value that records a job's progress."""
     system, target = _resolve(spark, path)

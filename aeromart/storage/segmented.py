@@ -1,7 +1,6 @@
 """A Parquet table that grows by whole segments."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from aeromart import schemas
@@ -11,7 +10,7 @@ from aeromart.storage.datasets import write_parquet
 
 
 class SegmentedTable:
-    """Rows in folders ``segment=<name>``, one for each load or micro-batch.
+    """Rows in folders ``segment=<name>``, one for each micro-batch.
 
     A plain append is not safe to repeat: the next job to commit in a folder also publishes the
     finished tasks of one that crashed there. A segment is written by one job and replaced whole.
@@ -22,19 +21,12 @@ class SegmentedTable:
         self.path = str(path)
         self.schema = schema
 
-    def is_new(self) -> bool:
-        """Whether no job has begun to write a segment yet."""
-        return not files.exists(self.spark, self.path)
-
-    def read(self, without: str | None = None) -> DataFrame:
-        """All rows, or all but those of one segment."""
-        if self.is_new():
+    def read(self) -> DataFrame:
+        """All rows."""
+        if not files.exists(self.spark, self.path):
             return no_rows(self.spark, self.schema)
         layout = schemas.record(self.schema, segment=schemas.TEXT)
-        rows = self.spark.read.schema(layout).parquet(self.path)
-        if without is not None:
-            rows = rows.where(F.col("segment") != without)
-        return rows.drop("segment")
+        return self.spark.read.schema(layout).parquet(self.path).drop("segment")
 
     def write(self, segment: str, rows: DataFrame) -> DataFrame:
         """Add or replace one segment and return it as stored."""

@@ -10,6 +10,7 @@ from aeromart.plans.fact import booking_with_flight
 from aeromart.plans.mart import Mart
 from aeromart.plans.wide import booking_wide
 from aeromart.storage.files import child
+from aeromart.storage.partitioned import Change, PartitionedTable, by_id_block
 from aeromart.storage.segmented import SegmentedTable
 from aeromart.streaming.feeds import Progress
 
@@ -32,15 +33,20 @@ class LiveFact:
 
     A booking may come any time before its flight. A join of two streams would therefore keep
     every booking forever; but a flight comes only once, so only those bookings need to wait whose
-    flight has not been seen. Each batch writes one segment of each of the three tables and reads
-    only other segments, so a replay writes the same again.
+    flight has not been seen, and only until it comes. Flights and waiting bookings lie in blocks of
+    flight ids, and a batch reads only the blocks that occur in it.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._flights = SegmentedTable(spark, child(folder, "flights"), schemas.FLIGHT)
-        self._waiting = SegmentedTable(spark, child(folder, "waiting"), schemas.BOOKING)
+        blocks = by_id_block("flight_id")
+        self._flights = PartitionedTable(spark, child(folder, "flights"), schemas.FLIGHT, blocks)
+        self._waiting = PartitionedTable(spark, child(folder, "waiting"), schemas.BOOKING, blocks)
         self._sales = SegmentedTable(spark, child(folder, "sales"), schemas.FACT)
 
+    def waiting(self) -> DataFrame:
+        """The bookings whose flight has not come yet."""
+        return self._waiting.read()
+
     def read(self) -> DataFrame:
         """The sales so far."""
         return self._sales.read()
@@ -57,13 +63,22 @@ class LiveFact:
         return progress.start(both, handle)
 
     def add(self, flights: DataFrame, bookings: DataFrame, batch: str) -> None:
-        """Take in one batch of raw flights and bookings."""
+        """Take in one batch of raw flights and bookings.
+
+        The waiting bookings change last. Until they have, a replay writes the same again; once
+        they have, it is skipped.
+        """
+        if self._waiting.last_change() == batch:
+            return
+        self._flights.create_if_missing()
+        self._waiting.create_if_missing()
         # Invalid flights are kept too: they tell their bookings not to wait.
-        new_flights = self._flights.write(batch, flights)
-        known = self._flights.read()
-        bookings = bookings.dropna(subset=["flight_id", "booking_timestamp"])
+        self._flights.update(["flight_id"], Change(put=flights), batch)
 
-        at_once = booking_with_flight(clean_flights(known), bookings)
-        at_last = booking_with_flight(clean_flights(new_flights), self._waiting.read(without=batch))
-        self._sales.write(batch, at_once.unionByName(at_last))
-        self._waiting.write(batch, bookings.join(known, "flight_id", "left_anti"))
+        bookings = bookings.dropna(subset=["flight_id", "booking_timestamp"])
+        ids = flights.select("flight_id").union(bookings.select("flight_id"))
+        if blocks := self._flights.partitions_of(ids):
+            known = self._flights.read(blocks)
+            unmatched = self._waiting.read(blocks).union(bookings.select(*schemas.BOOKING.names))
+            self._sales.write(batch, booking_with_flight(clean_flights(known), unmatched))
+            self._waiting.overwrite(unmatched.join(known, "flight_id", "left_anti"), blocks, batch)

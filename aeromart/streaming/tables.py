@@ -18,4 +18,4 @@ def ingest_bookings(bookings: DataFrame, table: BookingTable, progress: Progress
 
 def apply_updates(updates: DataFrame, table: CurrentTable, progress: Progress) -> StreamingQuery:
     """Keep a table of customers or flights current from changes that may come late or twice."""
-    return progress.start(updates, lambda batch, _: table.merge(batch))
+    return progress.start(updates, table.defer)

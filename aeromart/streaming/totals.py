@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from aeromart import schemas
-from aeromart.functions.clock import hour_start
+from aeromart.functions.clock import hour_start, month_start
 from aeromart.operators.intervals import merge_close
 from aeromart.plans.fact import booking_with_flight, sales_totals, seats, summed
-from aeromart.storage.partitioned import Change, PartitionedTable, by_month, by_year
-from aeromart.storage.scratch import materialized
+from aeromart.storage.partitioned import BufferedTable, by_month, by_year
 from aeromart.streaming.feeds import Progress
 
 HOURLY_SALES = schemas.record(
@@ -31,77 +30,63 @@ SESSION = schemas.record(
 SESSION_GAP = timedelta(minutes=30)
 
 
-def hourly_table(spark: SparkSession, path: str) -> PartitionedTable:
+def hourly_table(spark: SparkSession, path: str) -> BufferedTable:
     """The table of hourly sales at ``path``."""
-    return PartitionedTable(spark, path, HOURLY_SALES, by_year("booking_year", "hour_start"))
 
+    def add_up(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("hour_start", "flight_class").agg(*summed("bookings", "seats", "revenue"))
 
-def session_table(spark: SparkSession, path: str) -> PartitionedTable:
-    """The table of shopping sessions at ``path``."""
-    return PartitionedTable(spark, path, SESSION, by_month("session_month", "session_start"))
+    return BufferedTable(spark, path, HOURLY_SALES, by_year("booking_year", "hour_start"), add_up)
 
 
 def maintain_hourly_sales(
-    bookings: DataFrame, flights: DataFrame, table: PartitionedTable, progress: Progress
+    bookings: DataFrame, flights: DataFrame, table: BufferedTable, progress: Progress
 ) -> StreamingQuery:
     """Keep one current row per booking hour and class, given the stored valid ``flights``."""
-    table.create_if_missing()
-    return progress.start(
-        bookings, lambda batch, name: add_sales(table, booking_with_flight(flights, batch), name)
-    )
+    hour = hour_start(F.col("booking_timestamp")).alias("hour_start")
 
+    def add(batch: DataFrame, name: str) -> None:
+        sales = booking_with_flight(flights, batch)
+        table.add(sales.groupBy(hour, "flight_class").agg(*sales_totals()), name)
 
-def maintain_sessions(
-    bookings: DataFrame, table: PartitionedTable, progress: Progress, gap: timedelta = SESSION_GAP
-) -> StreamingQuery:
-    """Keep one row per run of a customer's bookings with no pause longer than ``gap``."""
-    table.create_if_missing()
-    return progress.start(bookings, lambda batch, name: add_to_sessions(table, batch, name, gap))
+    return progress.start(bookings, add)
 
 
-def add_sales(table: PartitionedTable, sales: DataFrame, batch: str) -> None:
-    """Add one batch of sales to the totals of their hours."""
-    keys = ["hour_start", "flight_class"]
-    hour = hour_start(F.col("booking_timestamp")).alias("hour_start")
+class SessionTable:
+    """One row per run of a customer's bookings with no pause longer than ``gap``.
 
-    def plan(stored: DataFrame) -> Change:
-        added = sales.groupBy(hour, "flight_class").agg(*sales_totals())
-        added = added.withColumn("touched", F.lit(True))
-        both = stored.unionByName(added, allowMissingColumns=True)
-        totals = both.groupBy(*keys).agg(
-            *summed("bookings", "seats", "revenue"), F.bool_or("touched").alias("touched")
-        )
-        return Change(put=totals.where("touched"))
-
-    table.update(keys, plan, change_id=batch)
-
-
-def add_to_sessions(
-    table: PartitionedTable, bookings: DataFrame, batch: str, gap: timedelta = SESSION_GAP
-) -> None:
-    """Merge one batch of bookings into the stored sessions, of which it may join several."""
-    time = F.col("booking_timestamp")
-    visits = bookings.dropna(subset=["customer_id", "booking_timestamp"]).select(
-        "customer_id", time, time, F.lit(1).cast("bigint"), seats()
-    )
-    start, end = F.col("session_start"), F.col("session_end")
-
-    def plan(stored: DataFrame) -> Change:
-        earliest, latest = F.min(start) - F.lit(gap), F.max(end) + F.lit(gap)
-        # The span of the whole batch lets the scan skip old files; each customer's own is tighter.
-        in_span = (end >= visits.agg(earliest).scalar()) & (start <= visits.agg(latest).scalar())
-        spans = visits.groupBy("customer_id").agg(earliest, latest).toDF("visitor", "from", "to")
-        in_reach = (F.col("customer_id") == F.col("visitor")) & (end >= F.col("from"))
-        nearby = stored.where(in_span).join(spans, in_reach & (start <= F.col("to")), "left_semi")
-        merged = merge_close(
-            nearby.unionByName(visits),
-            ["customer_id"],
-            "session_start",
-            "session_end",
-            gap,
-            sums=["bookings", "seats"],
+    Sessions are stored cut at the turns of the months, so that a booking, however late, concerns
+    its own month only. Reading joins the few pieces that lie near such a turn.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, gap: timedelta = SESSION_GAP):
+        self._gap = gap
+        months = by_month("session_month", "session_start")
+        self.pieces = BufferedTable(spark, path, SESSION, months, self._within_months)
+
+    def add(self, bookings: DataFrame, batch: str) -> None:
+        """Take in one batch of bookings, each of which may join stored sessions together."""
+        time = F.col("booking_timestamp")
+        visits = bookings.dropna(subset=["customer_id", "booking_timestamp"]).select(
+            "customer_id", time, time, F.lit(1).cast("bigint"), seats()
         )
-        return Change(put=merged, drop=nearby)
+        self.pieces.add(visits.toDF(*SESSION.names), batch)
+
+    def read(self) -> DataFrame:
+        """The sessions so far."""
+        pieces, gap = self.pieces.read(), F.lit(self._gap)
+        inside = month_start(F.col("session_start") - gap) == month_start(F.col("session_end") + gap)
+        return pieces.where(inside).unionByName(self._merged(pieces.where(~inside)))
+
+    def _within_months(self, pieces: DataFrame) -> DataFrame:
+        dated = pieces.withColumn("month", month_start(F.col("session_start")))
+        return self._merged(dated, "month").drop("month")
+
+    def _merged(self, pieces: DataFrame, *keys: str) -> DataFrame:
+        ends = ("session_start", "session_end")
+        return merge_close(pieces, ["customer_id", *keys], *ends, self._gap, ["bookings", "seats"])
+
 
-    with materialized(visits.toDF(*SESSION.names), "visits") as visits:
-        table.update(["customer_id", "session_start"], plan, change_id=batch)
+def maintain_sessions(bookings: DataFrame, table: SessionTable, progress: Progress) -> StreamingQuery:
+    """Keep the shopping sessions current."""
+    return progress.start(bookings, table.add)

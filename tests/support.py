@@ -7,12 +7,14 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -161,6 +163,27 @@ def data_files(folder: str | Path) -> set[str]:
     return {str(path) for path in found if not any(part[0] in "._" for part in path.parts)}
 
 
+@contextmanager
+def files_read(monkeypatch: pytest.MonkeyPatch, folder: str | Path) -> Iterator[set[str]]:
+    """Collects the Parquet files below ``folder`` that are opened for reading within the block."""
+    seen, read = set(), DataFrameReader.parquet
+
+    def watched(reader: DataFrameReader, *paths: str) -> DataFrame:
+        rows = read(reader, *paths)
+        names = [unquote(urlparse(name).path) for name in rows.inputFiles()]
+        seen.update(name for name in names if name.startswith(str(folder)))
+        return rows
+
+    with monkeypatch.context() as patch:
+        patch.setattr(DataFrameReader, "parquet", watched)
+        yield seen
+
+
+def rows_in(paths: Iterable[str]) -> int:
+    """The number of rows in those of the Parquet files that still exist."""
+    return sum(pq.read_metadata(path).num_rows for path in paths if os.path.exists(path))
+
+
 def smallest_connected(pairs: Iterable[tuple]) -> dict:
     """For each node of the pairs, the smallest node that it is connected to; by union-find."""
     parent = {}

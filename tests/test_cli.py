@@ -6,6 +6,8 @@ from aeromart import schemas
 from aeromart.catalog import all_queries
 from aeromart.cli import main
 from aeromart.storage.files import unique_name
+from aeromart.incremental.bookings import BookingTable
+from aeromart.streaming.totals import SessionTable
 from tests.support import rows_of, run_sql, write_files
 
 BOOKINGS = ",".join(schemas.BOOKING.names) + "\n1,2020-01-01 00:00:00,5,6,1\n"
@@ -59,7 +61,7 @@ def test_ingest_and_append_booking_files(spark, tmp_path):
 
     for _ in range(2):
         run("append", input=folder, table=tmp_path / "table")
-    stored = spark.read.parquet(str(tmp_path / "table")).select("booking_id", "source_file")
+    stored = BookingTable(spark, tmp_path / "table").read().select("booking_id", "source_file")
     assert rows_of(stored) == [(1, "a.csv")]
 
 
@@ -78,7 +80,7 @@ def test_stream_from_csv_files(spark, tmp_path):
     feed = write_files(tmp_path / "in", {"a.csv": BOOKINGS, "b.csv": BOOKINGS})
     folders = {"feed": feed, "table": tmp_path / "table", "checkpoint": tmp_path / "checkpoint"}
     run("stream sessions --format csv", **folders)
-    assert rows_of(spark.read.parquet(str(tmp_path / "table")).select("bookings")) == [(2,)]
+    assert rows_of(SessionTable(spark, tmp_path / "table").read().select("bookings")) == [(2,)]
     with pytest.raises(SystemExit, match="--data"):
         run("stream report", **folders)
 

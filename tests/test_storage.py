@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from aeromart import schemas
 from aeromart.storage import files, scratch
-from aeromart.storage.partitioned import Change, PartitionedTable, Partitioning
+from aeromart.storage.partitioned import BufferedTable, Change, PartitionedTable, Partitioning
 from aeromart.storage.warehouse import Warehouse
-from tests.support import data_files, frame, rows_of
+from tests.support import data_files, files_read, frame, rows_of
 
 ROW = schemas.record(key=schemas.INTEGER, part=schemas.TEXT, value=schemas.INTEGER)
 START = [(1, "a", 10), (2, "a", 20), (3, "b", 30), (4, "c", 40)]
@@ -28,52 +28,88 @@ def table(spark, tmp_path):
     return table
 
 
-def increment(stored):
-    return Change(put=stored.where("key = 1").withColumn("value", F.col("value") + 1))
+def increment(table, change_id):
+    more = table.read().where("key = 1").withColumn("value", F.col("value") + 1)
+    table.update(["key"], Change(put=more), change_id)
 
 
-def test_an_update_rewrites_only_its_partitions(table):
-    def move(stored):
-        moved = stored.where("key = 3")
-        return Change(put=moved.withColumn("part", F.lit("a")), drop=moved)
-
-    before = data_files(table.path)
-    table.update(["key"], move)
+def test_an_update_reads_and_writes_only_its_partitions(spark, table, monkeypatch):
+    before, moved = data_files(table.path), frame(spark, START[2:3], ROW)
+    with files_read(monkeypatch, table.path) as read:
+        table.update(["key"], Change(put=moved.withColumn("part", F.lit("a")), drop=moved))
     assert rows_of(table.read()) == [(1, "a", 10), (2, "a", 20), (3, "a", 30), (4, "c", 40)]
-    assert {Path(name).parent.name for name in before & data_files(table.path)} == {"folder=c"}
+    assert {Path(name).parent.name for name in read} == {"folder=a", "folder=b"}
+    assert [Path(name).parent.name for name in data_files(table.path) - before] == ["folder=a"]
 
 
 def test_a_replayed_change_counts_once(table):
     for change_id in ("first", "first", "second"):
-        table.update(["key"], increment, change_id)
+        increment(table, change_id)
     assert rows_of(table.read())[0] == (1, "a", 12)
 
 
-@pytest.mark.parametrize("next_change, value", [("stopped", 11), ("another", 12)])
-def test_a_change_that_stops_midway_is_finished_by_the_next(table, monkeypatch, next_change, value):
-    def lose_the_partition_and_stop(rows):
-        rows.limit(0).drop("folder").write.mode("overwrite").parquet(f"{table.path}/folder=a")
+def test_an_emptied_partition_does_not_revive_its_idle_slot(spark, table):
+    increment(table, None)
+    table.overwrite(frame(spark, [], ROW), ["a"])
+    assert rows_of(table.read()) == START[2:]
+    table.overwrite(frame(spark, [(5, "a", 50), (6, "z", 60)], ROW), ["a"])
+    assert rows_of(table.read()) == [*START[2:], (5, "a", 50)]
+
+
+@pytest.mark.parametrize("step", ["_write", "_save"])
+def test_a_change_that_stops_midway_leaves_the_table_as_it_was(table, monkeypatch, step):
+    write = table._write
+
+    def write_a_part_and_stop(rows):
+        write(rows.where("key = 2"))
+        raise Stopped
+
+    def tear_the_note_and_stop(state):
+        note = Path(table._note_path(state["version"]))
+        note.write_text('{"version": ')
+        note.with_name(f".{note.name}.crc").unlink(missing_ok=True)
         raise Stopped
 
+    stop = write_a_part_and_stop if step == "_write" else tear_the_note_and_stop
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(table, "_write", lose_the_partition_and_stop)
-        table.update(["key"], increment, "stopped")
-    assert rows_of(table.read()) == START[2:]
+        patch.setattr(table, step, stop)
+        increment(table, "stopped")
+    assert rows_of(table.read()) == START
 
-    table.update(["key"], increment, next_change)
-    assert rows_of(table.read()) == [(1, "a", value), *START[1:]]
+    for _ in range(2):
+        increment(table, "stopped")
+    assert rows_of(table.read()) == [(1, "a", 11), *START[1:]]
 
 
-def test_a_half_created_table_does_not_count(spark, table):
+def test_a_half_created_table_does_not_count(spark, tmp_path):
+    table = PartitionedTable(spark, str(tmp_path), ROW, Partitioning("folder", F.col("part")))
     failing = frame(spark, START, ROW).withColumn("value", F.raise_error("stop").cast("bigint"))
     with pytest.raises(Exception, match="stop"):
         table.create(failing)
     assert not table.exists()
     table.create_if_missing(frame(spark, START[:1], ROW))
     table.create_if_missing(frame(spark, START, ROW))
+    with pytest.raises(Exception, match="stop"):
+        table.create(failing)
     assert rows_of(table.read()) == START[:1]
 
 
+def test_batches_are_stored_without_reading_and_folded_in_later(spark, tmp_path, monkeypatch):
+    def add_up(rows):
+        return rows.groupBy("key", "part").agg(F.sum("value").alias("value"))
+
+    table = BufferedTable(spark, tmp_path, ROW, Partitioning("folder", F.col("part")), add_up, 3)
+    table.create(frame(spark, START, ROW))
+    batch, reads = frame(spark, [(1, "a", 1), (5, None, 1)], ROW), []
+    for number, name in [(1, "x"), (1, "x"), (2, "y"), (3, "z"), (3, "z"), (4, "w")]:
+        with files_read(monkeypatch, tmp_path) as read:
+            table.add(batch, name)
+        reads.append({Path(name).parent.name for name in read if "pending" not in name})
+        assert rows_of(table.read()) == [(1, "a", 10 + number), *START[1:], (5, None, number)]
+    assert reads == [set(), set(), set(), {"folder=a"}, set(), set()]
+    assert rows_of(table.read(["b", "none"])) == [START[2], (5, None, 4)]
+
+
 def test_a_folder_of_other_data_is_never_made_a_table(spark, tmp_path):
     (tmp_path / "precious.txt").write_text("keep")
     table = PartitionedTable(spark, str(tmp_path), ROW, Partitioning("folder", F.col("part")))

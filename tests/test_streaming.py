@@ -14,7 +14,16 @@ from aeromart.plans.mart import Mart
 from aeromart.streaming import facts, tables, totals
 from aeromart.streaming.feeds import Progress, read_feed
 from tests.awkward import awkward_tables
-from tests.support import arrow_table, at, expected_rows, frame, in_order, rows_of
+from tests.support import (
+    arrow_table,
+    at,
+    expected_rows,
+    files_read,
+    frame,
+    in_order,
+    rows_in,
+    rows_of,
+)
 
 TABLES = awkward_tables()
 
@@ -81,6 +90,37 @@ def test_bookings_wait_for_their_flights(spark, awkward, run, tmp_path):
     fact = facts.LiveFact(spark, str(tmp_path / "table"))
     run(fact.start, flights=schemas.FLIGHT, bookings=schemas.BOOKING)
     assert rows_of(fact.read()) == expected_rows(awkward, "booking_with_flight")
+    flown = {flight[0] for flight in TABLES["flights"]}
+    orphans = [row for row in TABLES["bookings"] if None not in row[:3] and row[2] not in flown]
+    assert rows_of(fact.waiting()) == in_order(orphans)
+
+
+def test_ingest_reads_no_more_as_the_table_grows(spark, tmp_path, monkeypatch):
+    table, reads = BookingTable(spark, str(tmp_path), rows_per_block=50), []
+    for batch in range(8):
+        resent_and_new = [0, *range(100 * batch, 100 * batch + 100)]
+        rows = [(number * 1_000_003, None, 1, 1, 1) for number in resent_and_new]
+        with files_read(monkeypatch, tmp_path) as read:
+            table.add_rows(frame(spark, rows, schemas.BOOKING))
+        reads.append(rows_in(read))
+    assert table.read().count() == 800
+    assert max(reads) <= 200
+
+
+def test_the_live_fact_reads_no_more_as_it_grows(spark, tmp_path, monkeypatch):
+    fact, reads = facts.LiveFact(spark, str(tmp_path)), []
+    route = ("AAA", "BBB", at("2024-01-01"), 1, 5000, "Economy")
+    for batch in range(6):
+        ids = [batch << 16 | number for number in range(100)]
+        booked = [0, ids[1], ids[1] + (1 << 16)]
+        flights = frame(spark, [(number, *route) for number in ids], schemas.FLIGHT)
+        bookings = frame(spark, [(batch, at("2023-01-01"), n, 1, 1) for n in booked], schemas.BOOKING)
+        for _ in range(2):
+            with files_read(monkeypatch, tmp_path) as read:
+                fact.add(flights, bookings, f"batch{batch}")
+            reads.append(rows_in(read))
+    assert (fact.read().count(), fact.waiting().count()) == (17, 1)
+    assert max(reads) <= 210
 
 
 def test_hourly_sales(spark, awkward, run, tmp_path):
@@ -98,7 +138,7 @@ def test_hourly_sales(spark, awkward, run, tmp_path):
 
 
 def test_sessions(spark, run, tmp_path):
-    table = totals.session_table(spark, str(tmp_path / "table"))
+    table = totals.SessionTable(spark, str(tmp_path / "table"))
     run(
         lambda feed, progress: totals.maintain_sessions(feed, table, progress),
         bookings=schemas.BOOKING,
@@ -112,13 +152,14 @@ def test_sessions(spark, run, tmp_path):
     assert rows_of(table.read()) == in_order(sessions)
 
 
-def test_a_late_booking_joins_two_sessions_across_months(spark, tmp_path):
-    table = totals.session_table(spark, str(tmp_path))
-    table.create_if_missing()
+@pytest.mark.parametrize("max_pending", [1, 16])
+def test_a_late_booking_joins_two_sessions_across_months(spark, tmp_path, max_pending):
+    table = totals.SessionTable(spark, str(tmp_path))
+    table.pieces.max_pending = max_pending
     midnight, gap = at("2022-01-01"), totals.SESSION_GAP
     apart = midnight + 2 * gap + timedelta(microseconds=1)
     for batch, times in enumerate([[midnight - gap, midnight + gap, apart], [midnight]]):
         bookings = frame(spark, [(0, time, 1, 7, 2) for time in times], schemas.BOOKING)
-        totals.add_to_sessions(table, bookings, f"batch {batch}")
+        table.add(bookings, f"batch {batch}")
     joined = (7, midnight - gap, midnight + gap, 3, 6)
     assert rows_of(table.read()) == [joined, (7, apart, apart, 1, 2)]
