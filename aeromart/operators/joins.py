@@ -3,7 +3,7 @@
 None has a broadcast hint. Spark broadcasts a side whose size it has found to be small; otherwise
 it shuffles both and splits the partition of a hot key among several tasks. But it forgoes that
 split if it can spare a shuffle instead, because a side is already partitioned by the key or a
-later aggregate will want it so. The joins here deny it that choice.
+later aggregate will want it so. :func:`forget_partitioning` denies it that choice.
 """
 
 from collections.abc import Sequence
@@ -13,13 +13,17 @@ from pyspark.sql import functions as F
 
 
 def forget_partitioning(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The same rows, with the keys as new expressions by which nothing is known to be arranged."""
+    """The same rows, with the keys as new expressions by which nothing is known to be arranged.
+
+    Put it between a join and an aggregate on the same key, and nowhere else: a filter on such a
+    key no longer reaches the scans below.
+    """
     return rows.withColumns({key: F.coalesce(key, key) for key in keys})
 
 
 def lookup(rows: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
     """Inner join on ``key``: unmatched and null keys drop out, repeated keys multiply rows."""
-    return forget_partitioning(rows.join(dimension, key), [key])
+    return rows.join(dimension, key)
 
 
 def with_keys_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from aeromart.functions.clock import month_number, month_start
 from aeromart.functions.geo import great_circle_km, parse_place
+from aeromart.operators.joins import forget_partitioning
 from aeromart.operators.ranking import top_per_group
 from aeromart.plans.cleaning import FARE_BANDS, ROUTE
 from aeromart.plans.fact import departure_year, revenue, sales_totals, seats, summed
@@ -53,6 +54,7 @@ def daily_trend(sales: DataFrame) -> DataFrame:
 
 def geography_rollup(wide: DataFrame) -> DataFrame:
     """Sales of every departure airport, city and country and in total, told apart by ``level``."""
+    wide = forget_partitioning(wide, ["customer_id"])
     per_customer = wide.groupBy(*_GEOGRAPHY, "customer_id").agg(*sales_totals())
     level = (
         F.when(F.grouping("dep_country_code") == 1, "total")
@@ -86,6 +88,7 @@ def class_mix_by_country(wide: DataFrame) -> DataFrame:
     def seats_where(condition: Column, name: str) -> Column:
         return F.sum(F.when(condition, seats()).otherwise(0)).alias(name)
 
+    wide = forget_partitioning(wide, ["customer_id"])
     return wide.groupBy("cus_country_code").agg(
         F.count_distinct("customer_id").alias("customers"),
         *[seats_where(F.col("flight_class") == n, f"{n.lower()}_seats") for n in FARE_BANDS],

@@ -44,6 +44,16 @@ def test_fare_bands_and_columns_reach_the_scan(spark, sample):
     assert "duration_hours" not in plan and "quantity" not in plan
 
 
+@pytest.mark.parametrize(
+    "key, value, scans",
+    [("customer_id", 12345, 2), ("flight_id", 7, 2), ("departure_airport", "BKK", 1)],
+)
+def test_a_filter_on_a_join_key_of_the_report_reaches_the_scans(spark, sample, key, value, scans):
+    wide = Mart(spark, sample).wide()
+    plan = plan_of(wide.where(wide[key] == value), "formatted")
+    assert len(re.findall(rf"PushedFilters: .*EqualTo\({key},{value}\)", plan)) == scans
+
+
 def test_only_growing_tables_are_shuffled_for_the_report(spark, sample):
     airports_fit = session_like(spark, {"spark.sql.autoBroadcastJoinThreshold": "80k"})
     plan = plan_of(Mart(airports_fit, sample).wide())
