@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aeromart.operators.joins import forget_partitioning
-from aeromart.storage.scratch import materialize, materialize_measured
+from aeromart.storage.scratch import Workspace, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -15,19 +15,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     chain of n nodes takes about log n passes, each cheaper than the last. A hub's neighbours are
     reduced by aggregates and never gathered, and one pass merges them all.
     """
-    edges, remaining = materialize_measured(edges.select("a", "b"), "edges", F.count("*"))
-    merges = []
-    while remaining or not merges:
-        merges.append(materialize(_merge_targets(edges, seed=len(merges)), "merges"))
-        edges, remaining = materialize_measured(_contract(edges, merges[-1]), "edges", F.count("*"))
-
-    labels = merges.pop()
-    for earlier in reversed(merges):
-        later = labels.select(F.col("node").alias("target"), F.col("target").alias("final"))
-        labels = earlier.join(later, "target", "left").select(
-            "node", F.coalesce("final", "target").alias("target")
-        )
-    labels = materialize(labels, "labels")
+    with Workspace(edges.sparkSession) as workspace:
+        edges = workspace.store(edges.select("a", "b"), "edges")
+        merges = []
+        while not merges or edges.count():
+            merges.append(workspace.store(_merge_targets(edges, seed=len(merges)), "merges"))
+            edges = workspace.supersede(edges, _contract(edges, merges[-1]), "edges")
+
+        labels = merges.pop()
+        for earlier in reversed(merges):
+            later = labels.select(F.col("node").alias("target"), F.col("target").alias("final"))
+            labels = earlier.join(later, "target", "left").select(
+                "node", F.coalesce("final", "target").alias("target")
+            )
+        labels = materialize(labels, "labels")
     names = labels.groupBy("target").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
     )

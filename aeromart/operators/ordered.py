@@ -12,7 +12,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from aeromart.storage.scratch import materialize, materialize_measured
+from aeromart.storage.scratch import materialize, materialize_partitions
 
 _RANGE = "_range"
 _OFFSET = "_offset"
@@ -73,9 +73,7 @@ class Ordered:
 
     _rows: DataFrame
     _keys: Sequence[str]
-    _ranges: int
     _cut_groups: DataFrame
-    _gathered: bool = False
 
     @property
     def rows(self) -> DataFrame:
@@ -87,10 +85,9 @@ class Ordered:
         return replace(self, _rows=self._rows.where(condition))
 
     def with_running(self, **columns: Running) -> "Ordered":
-        """Add running aggregates over each row's group. Further calls need no further shuffle."""
+        """Add running aggregates over each row's group. The rows are not shuffled again."""
         part = [_RANGE, *self._keys]
-        rows = self._rows if self._gathered else self._rows.repartitionById(self._ranges, _RANGE)
-        rows = rows.withColumns(
+        rows = self._rows.withColumns(
             {
                 name: how.over_window(how.value).over(_before(part, how.along(_OFFSET)))
                 for name, how in columns.items()
@@ -104,7 +101,7 @@ class Ordered:
                 for name, how in columns.items()
             }
         )
-        return replace(self, _rows=rows.drop(*carried.columns), _gathered=True)
+        return replace(self, _rows=rows.drop(*carried.columns))
 
     def _carried(self, columns: dict[str, Running]) -> DataFrame:
         """For each part of a group that was cut, the aggregates over its other parts."""
@@ -129,15 +126,14 @@ def order_within(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     """Sort each group of ``keys`` by ``order``; without keys, the whole table is one group.
 
     Rows that tie get an arbitrary order. A flood of ties is cut too, between the input partitions
-    that it came from. The sorted rows are written to the shared folder, so the ranges stay the
-    same for every later step, whichever executors are lost.
+    that it came from. The sort is the only shuffle of the rows. They are then written to the shared
+    folder, so the ranges stay the same for every later step, whichever executors are lost.
     """
-    ranged = _sorted_ranges(rows, [*keys, *order])
-    ranged, last_range = materialize_measured(ranged, "ordered", F.max(_RANGE))
+    ranged = materialize_partitions(_sorted_ranges(rows, [*keys, *order]), "ordered", _RANGE)
     keys = list(keys) or [_WHOLE]
     # A group that continues from one range into the next is the first group of that next range.
     cut_groups = ranged.where(F.col(_OFFSET) == 0).select(*keys)
-    return Ordered(ranged, keys, (last_range or 0) + 1, cut_groups)
+    return Ordered(ranged, keys, cut_groups)
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aeromart.storage.scratch import materialize, materialize_measured
+from aeromart.storage.scratch import Workspace
 
 _STEPS_PER_WRITE = 8
 
@@ -20,20 +20,26 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
-    links = materialize(_links(edges, damping), "links")
+    with Workspace(edges.sparkSession) as workspace:
+        links = workspace.store(_links(edges, damping), "links")
+        return _iterate(links, damping, tolerance, workspace)
+
+
+def _iterate(links: DataFrame, damping: float, tolerance: float, workspace: Workspace) -> DataFrame:
     masses = links.where("own").select(
         F.col("source").alias("node"), F.lit(1 / (1 - damping)).alias("mass")
     )
     masses = masses.withColumn("previous", F.col("mass"))
     progress = F.struct(F.max(F.abs(F.col("mass") - F.col("previous"))), F.sum("mass"))
-    leaping, last_change = True, math.inf
+    leaping, last_change, stored = True, math.inf, masses
     while True:
         for _ in range(_STEPS_PER_WRITE):
             masses = _step(masses, links)
-        masses, (change, whole) = materialize_measured(masses, "masses", progress)
+        masses = stored = workspace.supersede(stored, masses, "masses")
+        change, whole = stored.agg(progress).collect()[0][0]
         if change is None or 2 * change <= tolerance * (1 - change):
             score = F.col("mass") / F.lit(whole).cast("double")
-            return masses.select("node", score.alias("score"))
+            return workspace.keep(stored).select("node", score.alias("score"))
 
         # The slowest errors shrink by exactly the damping at each step, so they can be cancelled
         # (Haveliwala and others, 2003). Long cycles defeat that, and plain steps then take over.

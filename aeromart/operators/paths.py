@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aeromart.storage.scratch import materialize, materialize_measured
+from aeromart.storage.scratch import Workspace
 
 
 def relax(
@@ -25,24 +25,24 @@ def relax(
     after passes 2, 4, 8 and so on, so that rewriting the edges never dominates.
     """
     costs = [name for name in start.columns if name != "node"]
-    best, improved = materialize_measured(
-        start.withColumn("improved", F.lit(True)), "costs", F.count("*")
-    )
-    passes, next_pruning = 0, 2
-    while improved:
-        if prune and passes == next_pruning:
-            edges = materialize(prune(edges, best), "edges")
-            next_pruning *= 2
-        frontier = best.where("improved").withColumnRenamed("node", "source")
-        offers = extend(edges.join(frontier, "source"))
-        contenders = best.unionByName(offers, allowMissingColumns=True)
-        # Only rows that were already known have the flag, whatever its value.
-        known = F.col("improved").isNotNull()
-        least = F.struct(*[F.min(name) for name in costs])
-        before = F.struct(*[F.min(F.when(known, F.col(name))) for name in costs])
-        updated = contenders.groupBy("node").agg(
-            *[F.min(name).alias(name) for name in costs], (least != before).alias("improved")
-        )
-        best, improved = materialize_measured(updated, "costs", F.count_if("improved"))
-        passes += 1
-    return best.drop("improved")
+    # Only rows that were already known have the flag, whatever its value.
+    known = F.col("improved").isNotNull()
+    least = F.struct(*[F.min(name) for name in costs])
+    before = F.struct(*[F.min(F.when(known, F.col(name))) for name in costs])
+
+    with Workspace(start.sparkSession) as workspace:
+        best = workspace.store(start.withColumn("improved", F.lit(True)), "costs")
+        passes, next_pruning = 0, 2
+        while best.where("improved").count():
+            if prune and passes == next_pruning:
+                edges = workspace.supersede(edges, prune(edges, best), "edges")
+                next_pruning *= 2
+            frontier = best.where("improved").withColumnRenamed("node", "source")
+            offers = extend(edges.join(frontier, "source"))
+            contenders = best.unionByName(offers, allowMissingColumns=True)
+            updated = contenders.groupBy("node").agg(
+                *[F.min(name).alias(name) for name in costs], (least != before).alias("improved")
+            )
+            best = workspace.supersede(best, updated, "costs")
+            passes += 1
+        return workspace.keep(best).drop("improved")

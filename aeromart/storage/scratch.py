@@ -10,9 +10,10 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aeromart.storage.datasets import write_parquet
-from aeromart.storage.files import OwnFolder
+from aeromart.storage.files import OwnFolder, unique_name
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -53,6 +54,27 @@ def materialize_measured(rows: DataFrame, label: str, measure: Column) -> tuple[
     return stored, stored.agg(measure).collect()[0][0]
 
 
+def materialize_partitions(rows: DataFrame, label: str, marker: str) -> DataFrame:
+    """As :func:`materialize`, with a column ``marker`` that rises from partition to partition.
+
+    The rows come back in the same partitions, and Spark knows it, so a window or an aggregate by
+    the marker needs no shuffle. They must come from a shuffle of the session's usual width.
+    """
+    spark, name = rows.sparkSession, unique_name(label)
+    width = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # For each bucket, a number that falls into it. Among this many, none is without.
+    numbers = spark.range(0, 64 * width, 1, 1).groupBy(F.pmod(F.hash("id"), F.lit(width)))
+    markers = sorted(numbers.agg(F.min("id").alias("id")).toArrow()["id"].to_pylist())
+    own = F.get(F.from_json(F.lit(str(markers)), "array<long>"), F.spark_partition_id())
+    writer = rows.withColumn(marker, own).write.bucketBy(width, marker)
+    # Only the catalog can say that files are bucketed. The plan keeps that after the entry is gone.
+    writer.saveAsTable(name, "parquet", path=scratch_folder(spark, label))
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 @contextmanager
 def materialized(rows: DataFrame, label: str) -> Iterator[DataFrame]:
     """As :func:`materialize`, but removed when the block ends; for jobs that run for months."""
@@ -63,7 +85,7 @@ def materialized(rows: DataFrame, label: str) -> Iterator[DataFrame]:
 class Workspace:
     """The working tables of a job of several steps. They are removed when the block ends.
 
-    What the job returns must therefore be stored elsewhere, such as with :func:`materialize`.
+    What the job returns may read only those that it has asked to :meth:`keep`.
     """
 
     def __init__(self, spark: SparkSession):
@@ -87,6 +109,20 @@ class Workspace:
         self._held.append((table, folder))
         return table
 
+    def supersede(self, old: DataFrame, rows: DataFrame, label: str) -> DataFrame:
+        """Store the next pass of a loop, and release the one that it was made from."""
+        table = self.store(rows, label)
+        self.release(old)
+        return table
+
+    def keep(self, table: DataFrame) -> DataFrame:
+        """Let a stored table outlive the block, until the application ends."""
+        for held, folder in self._held:
+            if held is table:
+                folder.remove_at_exit()
+        self._held = [(held, folder) for held, folder in self._held if held is not table]
+        return table
+
     def release(self, *tables: DataFrame) -> None:
         """Remove tables that :meth:`store` returned and that no later step reads."""
         held, self._held = self._held, []

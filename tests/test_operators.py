@@ -3,6 +3,8 @@
 import random
 from collections import Counter
 from itertools import combinations
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,6 +16,7 @@ from aeromart.operators.intervals import daily_peaks
 from aeromart.operators.ordered import greatest, nearest, number_rows, order_within, total
 from aeromart.operators.pagerank import pagerank
 from aeromart.operators.paths import relax
+from aeromart.storage.scratch import shared_folder
 from tests.support import at, frame, in_order, rows_of, smallest_connected, true_pagerank
 
 
@@ -47,6 +50,32 @@ def test_one_key_of_identical_rows_is_shared_among_tasks(large):
     assert max(Counter(task for _, task in tasks).values()) <= 2000
 
 
+def test_sorted_rows_are_not_shuffled_again(large):
+    rows = large.range(1000).select((F.col("id") % 7).alias("key"), F.col("id").alias("time"))
+    counted = order_within(rows, ["key"], ["time"]).with_running(n=total(F.lit(1))).rows
+    plan = counted._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[: plan.index("BroadcastExchange")]
+    assert not [table for table in large.catalog.listTables() if table.name.startswith("ordered")]
+
+
+def test_iterations_leave_only_what_their_results_read(spark):
+    shared = Path(urlparse(shared_folder(spark)).path)
+    chain = frame(spark, [(n, n + 1, 1) for n in range(6)], "source long, target long, weight long")
+    start = frame(spark, [(0, 0)], "node long, cost long")
+
+    def extend(reached):
+        return reached.selectExpr("target AS node", "cost + weight AS cost")
+
+    for run in (
+        lambda: relax(start, chain, extend, prune=lambda edges, _: edges),
+        lambda: connected_components(chain.toDF("a", "b", "weight")),
+        lambda: pagerank(chain),
+    ):
+        before = set(shared.iterdir())
+        read = {Path(urlparse(name).path).parent for name in run().inputFiles()}
+        assert set(shared.iterdir()) - before == read
+
+
 def test_number_rows(large):
     numbered = number_rows(large.range(500), [F.desc("id")], "n")
     assert rows_of(numbered) == in_order((499 - n, n) for n in range(500))
