@@ -1,5 +1,6 @@
 """The direct refresh: from a delivery to the four warehouse tables, with nothing in between."""
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -14,11 +15,17 @@ FACT_TABLE = "booking_with_flight"
 TABLES = ("airport", "country", "customer", FACT_TABLE)
 
 
-def load_table(delivery: Delivery, warehouse: Warehouse, table: str) -> DataFrame:
+def load_table(
+    delivery: Delivery,
+    warehouse: Warehouse,
+    table: str,
+    file_format: str | None = None,
+    options: Mapping[str, str] | None = None,
+) -> DataFrame:
     """Replace one of the four tables from the delivered files and return it as stored.
 
     A file with a wrong header or a line that does not fit fails the load and leaves the table
-    as it was.
+    as it was. The format and the options are those of :meth:`Warehouse.replace`.
     """
     if table not in TABLES:
         raise ValueError(f"{table} is none of the warehouse's tables: {', '.join(TABLES)}")
@@ -26,7 +33,7 @@ def load_table(delivery: Delivery, warehouse: Warehouse, table: str) -> DataFram
         rows = booking_with_flight(delivery.clean("flight"), delivery.clean("booking"))
     else:
         rows = delivery.clean(table)
-    return warehouse.replace(table, rows)
+    return warehouse.replace(table, rows, file_format=file_format, options=options)
 
 
 def refresh_direct(delivery: Delivery, warehouse: Warehouse) -> DataFrame:

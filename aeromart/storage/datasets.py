@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from aeromart.sources.csv_files import DIALECT
 
 # Left to itself, Spark's writer trims text and cuts timestamps to milliseconds.
-_LOSSLESS = {
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
+LOSSLESS_CSV = {
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     "emptyValue": "",
 }
@@ -24,7 +24,7 @@ def write_parquet(rows: DataFrame, path: str) -> DataFrame:
 
 def write_csv(rows: DataFrame, path: str, folder_by: Sequence[str] = ()) -> None:
     """Replace the comma-separated dataset at ``path``. Every file has a header."""
-    writer = rows.write.mode("overwrite").options(**DIALECT, **_LOSSLESS)
+    writer = rows.write.mode("overwrite").options(**DIALECT, **LOSSLESS_CSV)
     writer.option("partitionOverwriteMode", "static").partitionBy(*folder_by).csv(path)
 
 

@@ -1,9 +1,12 @@
 """Catalog tables that are replaced as a whole."""
 
+import atexit
 import json
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from aeromart.storage.datasets import LOSSLESS_CSV
 from aeromart.storage.files import child, name_for
 from aeromart.storage.scratch import output_folder
 
@@ -39,32 +42,55 @@ class Warehouse:
 
     @classmethod
     def for_job(cls, spark: SparkSession, folder: str | None, job: str) -> "Warehouse":
-        """A database of the job's own, which belongs to the job's output folder and lies in it."""
+        """A database of the job's own, which belongs to the job's output folder and lies in it.
+
+        Without a folder it lies in a scratch folder, and goes with that when the application ends.
+        """
         location = child(output_folder(spark, folder, job), "tables")
-        return cls(spark, name_for(job, location), location)
+        warehouse = cls(spark, name_for(job, location), location)
+        if not folder:
+            atexit.register(warehouse._forget)
+        return warehouse
+
+    def has(self, name: str) -> bool:
+        """Whether there is such a table."""
+        return self.spark.catalog.tableExists(self._qualified(name))
 
     def table(self, name: str) -> DataFrame:
         """The current rows of a table."""
         return self.spark.table(self._qualified(name))
 
-    def replace(self, name: str, rows: DataFrame, source: str | None = None) -> DataFrame:
+    def replace(
+        self,
+        name: str,
+        rows: DataFrame,
+        source: str | None = None,
+        file_format: str | None = None,
+        options: Mapping[str, str] | None = None,
+    ) -> DataFrame:
         """Create the table or replace its rows, and return it as stored.
 
         ``source`` is any label for where the rows came from; :meth:`source_of` gives it back.
+        ``options``, such as a compression or a CSV dialect, go to the writer and into the table's
+        definition, so that its name is enough to read it. They hold for this load alone.
         """
-        table = self._qualified(name)
+        table, file_format = self._qualified(name), file_format or self.file_format
+        options = {**(LOSSLESS_CSV if file_format == "csv" else {}), **(options or {})}
+        if "path" in map(str.lower, options):
+            raise ValueError("the warehouse chooses where a table's files lie")
         current = self._describe(name)
         in_first = current.get("location", "").rstrip("/").endswith(".a")
         idle = child(self.location, f"{name}.{'b' if in_first else 'a'}")
-        rows.write.mode("overwrite").format(self.file_format).save(idle)
+        rows.write.mode("overwrite").format(file_format).options(**options).save(idle)
 
-        reusable = current.get("type") == "EXTERNAL" and current["provider"] == self.file_format
-        if reusable and self.table(name).dtypes == rows.dtypes:
+        reusable = current.get("type") == "EXTERNAL" and current["provider"] == file_format
+        had_options = current.get("storage_properties", {}).keys() - {"path", "serialization.format"}
+        if reusable and not (options or had_options) and self.table(name).dtypes == rows.dtypes:
             self._set_source(name, None)
             self.spark.sql(f"ALTER TABLE {table} SET LOCATION :idle", {"idle": idle})
         else:
             self.spark.sql(f"DROP TABLE IF EXISTS {table}")
-            self.spark.catalog.createTable(table, idle, self.file_format, rows.schema)
+            self.spark.catalog.createTable(table, idle, file_format, rows.schema, **options)
         if source:
             self._set_source(name, source)
         return self.table(name)
@@ -78,10 +104,16 @@ class Warehouse:
         self.spark.sql(f"ALTER TABLE {self._qualified(name)} {change}", {"label": source or ""})
 
     def _describe(self, name: str) -> dict:
-        table = self._qualified(name)
-        if not self.spark.catalog.tableExists(table):
+        if not self.has(name):
             return {}
-        return json.loads(self.spark.sql(f"DESCRIBE TABLE EXTENDED {table} AS JSON").first()[0])
+        describe = f"DESCRIBE TABLE EXTENDED {self._qualified(name)} AS JSON"
+        return json.loads(self.spark.sql(describe).first()[0])
+
+    def _forget(self) -> None:
+        """Drop a scratch database from a catalog that would outlive its folder."""
+        running = self.spark.sparkContext._jsc is not None
+        if running and self.spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
+            self.spark.sql(f"DROP DATABASE IF EXISTS {quoted(self.database)} CASCADE")
 
     def _describe_database(self) -> dict[str, str]:
         return dict(self.spark.sql(f"DESCRIBE DATABASE {quoted(self.database)}").collect())

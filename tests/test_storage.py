@@ -1,5 +1,6 @@
 """Tables that survive failed and repeated jobs."""
 
+import gzip
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -136,6 +137,27 @@ def test_replacing_a_catalog_table(spark, tmp_path, file_format):
     assert rows_of(warehouse.replace("t", frame(spark, START, ROW))) == START
 
 
+def test_writer_options_reach_the_files_and_the_table_and_then_go(spark, tmp_path):
+    warehouse = Warehouse(spark, files.unique_name("test"), str(tmp_path))
+    rows = frame(spark, [(1, ' a;"b"\nc ', None)], ROW).coalesce(1)
+    dialect = {"compression": "gzip", "header": "true", "sep": ";", "multiLine": "true"}
+
+    def stored_file(name):
+        assert rows_of(warehouse.table(name)) == rows_of(rows)
+        (path,) = warehouse.table(name).inputFiles()
+        return urlparse(path).path
+
+    warehouse.replace("t", rows, file_format="csv", options=dialect | {"escape": '"'})
+    with gzip.open(stored_file("t"), "rt") as text:
+        assert text.read() == 'key;part;value\n1;" a;""b""\nc ";\n'
+    warehouse.replace("t", rows, options={"compression": "zstd"})
+    assert stored_file("t").endswith(".zstd.parquet")
+    for name in ("other", "t"):
+        warehouse.replace(name, rows)
+        rows.write.insertInto(f"{warehouse.database}.{name}", overwrite=True)
+        assert stored_file(name).endswith(".snappy.parquet")
+
+
 def test_scratch_tables_are_in_the_shared_folder(spark):
     with scratch.materialized(spark.range(3), "test") as stored:
         folder = Path(urlparse(stored.inputFiles()[0]).path).parent
