@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 from aeromart import schemas
 from aeromart.catalog import all_queries
+from aeromart.incremental import compaction
 from aeromart.incremental.bookings import BookingTable
 from aeromart.incremental.current import customer_table, flight_table
 from aeromart.ingest.booking_files import ingest_booking_lines
@@ -62,7 +63,8 @@ def _prepare(args: Arguments) -> None:
 def _load(args: Arguments) -> None:
     """Replace one warehouse table from a delivery."""
     spark = build_session()
-    refresh.load_table(_delivery(spark, args), _warehouse(spark, args), args.table)
+    delivery, warehouse = _delivery(spark, args), _warehouse(spark, args)
+    refresh.load_table(delivery, warehouse, args.table, args.format, dict(args.option))
 
 
 def _stage(args: Arguments) -> None:
@@ -112,6 +114,12 @@ def _append(args: Arguments) -> None:
     BookingTable(spark, args.table).add_lines(read_lines(spark, args.input))
 
 
+def _compact(args: Arguments) -> None:
+    """Merge the small files of a booking table that is partitioned by month."""
+    table = compaction.monthly_bookings(build_session(), args.table)
+    compaction.compact(table, args.rows_per_file).orderBy(table.partition).show(1000)
+
+
 def _stream(args: Arguments) -> None:
     """Keep a table current from a folder in which files keep arriving."""
     needed = _STREAMS[args.job]
@@ -217,7 +225,17 @@ def _parser() -> argparse.ArgumentParser:
         option(f"--{size}", type=int, default=getattr(Sizes, size), help="rows to generate")
     option("--seed", type=int, default=DEFAULT_SEED)
 
-    command("load", _load, delivery, database)("table", choices=refresh.TABLES)
+    option = command("load", _load, delivery, database)
+    option("table", choices=refresh.TABLES)
+    option("--format", help="file format of the table; Parquet by default")
+    option(
+        "--option",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("NAME", "VALUE"),
+        help="a writer option, such as: compression zstd",
+    )
 
     option = command("stage", _stage, delivery)
     option("name", choices=INPUTS)
@@ -241,6 +259,10 @@ def _parser() -> argparse.ArgumentParser:
 
     command("append", _append, lines)("--table", required=True, help="folder of the bookings")
 
+    option = command("compact", _compact)
+    option("--table", required=True, help="folder with one booking_month folder for each month")
+    option("--rows-per-file", type=int, default=compaction.ROWS_PER_FILE)
+
     option = command("stream", _stream)
     option("job", choices=_STREAMS)
     option("--feed", required=True, help="folder in which bookings or updates arrive")
@@ -256,7 +278,7 @@ def _parser() -> argparse.ArgumentParser:
     option("name", choices=all_queries(), metavar="NAME")
     option("--data", required=True, help="folder of raw Parquet tables")
     option("--output", help="folder for the result and for whatever the query stores")
-    option("--cutoff", type=date.fromisoformat, help="the day on which a model's training ends")
+    option("--cutoff", type=date.fromisoformat, help="when training, or activity, ends")
     option("--start", type=datetime.fromisoformat, help="when the traveller is at the hub")
     option("--months", type=_month, nargs="+", metavar="YYYY-MM", help="months to reload")
     option("--size", type=int, help="rows to generate")

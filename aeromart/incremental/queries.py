@@ -4,12 +4,12 @@ Given the ``output`` folder of an earlier run, a job carries on with the tables
 """
 
 from collections.abc import Collection
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from aeromart import schemas
-from aeromart.incremental import current, fact, history, schedule_changes
+from aeromart.incremental import current, erasure, fact, history, schedule_changes
 from aeromart.incremental.bookings import BookingTable
 from aeromart.plans.mart import Mart
 from aeromart.storage.files import child
@@ -84,3 +84,17 @@ def flight_changes_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many flights are added, cancelled, rerouted, retimed or repriced each month."""
     mart = Mart(spark, data_dir)
     return schedule_changes.changes_by_month(mart.raw("flights"), mart.raw("flight_updates"))
+
+
+def inactive_customer_erasure(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    cutoff: date | datetime = erasure.CUTOFF,
+) -> DataFrame:
+    """Erase the personal details of inactive customers from their table and its change log."""
+    mart = Mart(spark, data_dir)
+    records = erasure.CustomerRecords(spark, output_folder(spark, output, "erasure"))
+    records.customers.create_if_missing(mart.customers())
+    records.updates.create_if_missing(mart.raw("customer_updates"))
+    return records.erase_inactive(mart.raw("bookings"), cutoff)

@@ -1,11 +1,19 @@
 """The core dataflow, run on a folder of raw tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from aeromart.plans import export
+from aeromart.plans import export, star
 from aeromart.plans.mart import Mart
 from aeromart.storage.files import child
-from aeromart.storage.scratch import output_folder
+from aeromart.storage.scratch import materialize, output_folder
+from aeromart.storage.warehouse import Warehouse
+
+# Two ways to store a table: compact for Spark, and readable for a spreadsheet.
+_STORAGE_OPTIONS = {
+    "parquet": {"compression": "zstd"},
+    "csv": {"compression": "gzip", "header": "true", "sep": ";", "escape": '"', "multiLine": "true"},
+}
 
 
 def clean_airports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,3 +46,29 @@ def booking_wide_export(spark: SparkSession, data_dir: str, output: str | None =
     path = child(output_folder(spark, output, "export"), "booking_wide")
     export.export_by_country(Mart(spark, data_dir).wide(), path)
     return export.export_totals(export.read_export(spark, path))
+
+
+def star_schema_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Load a star schema with lasting surrogate keys, and show each sale through its dimensions."""
+    mart, warehouse = Mart(spark, data_dir), Warehouse.for_job(spark, output, "star")
+    star.load_star(warehouse, mart.sales(), mart.airports(), mart.countries(), mart.customers())
+    return star.star_report(warehouse)
+
+
+def table_load_with_options(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Store the customers as zstd Parquet and then as gzipped CSV; read each back by name alone."""
+    warehouse = Warehouse.for_job(spark, output, "options")
+    customers = Mart(spark, data_dir).customers()
+    codec = F.regexp_extract(F.input_file_name(), r"\.(\w+)(\.parquet)?$", 1)
+    readings = []
+    for file_format, options in _STORAGE_OPTIONS.items():
+        warehouse.replace("customer", customers, file_format=file_format, options=options)
+        reading = warehouse.table("customer").select(
+            F.lit(file_format).alias("stored_as"),
+            F.regexp_replace(codec, "^gz$", "gzip").alias("compression"),
+            "*",
+        )
+        readings.append(materialize(reading, "reading"))
+    return readings[0].union(readings[1])

@@ -60,6 +60,12 @@ def flight_seats_sold(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.by_flight(mart.flights(), mart.sales())
 
 
+def flight_load_factor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of seats sold on each flight and its route, and whether the flight is oversold."""
+    mart = Mart(spark, data_dir)
+    return traffic.load_factors(mart.flights(), mart.distinct_sales(), mart.raw("flight_capacity"))
+
+
 def booking_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far ahead each class sells: seats by days before departure."""
     return traffic.sales_curve(Mart(spark, data_dir).sales())

@@ -8,8 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aeromart.functions.clock import DAY, elapsed
+from aeromart.operators.joins import forget_partitioning
 from aeromart.plans.cleaning import ROUTE
 from aeromart.plans.fact import departure_year, revenue, sales_totals, seats, summed
+from aeromart.storage.scratch import materialize
 
 
 def by_airport(flights: DataFrame, sales: DataFrame) -> DataFrame:
@@ -61,6 +63,28 @@ def by_flight(flights: DataFrame, sales: DataFrame) -> DataFrame:
     )
 
 
+def load_factors(flights: DataFrame, sales: DataFrame, capacities: DataFrame) -> DataFrame:
+    """The share of its seats that each valid flight has sold, and that its whole route has.
+
+    A capacity that is missing or not positive gives no share and counts for nothing on its route.
+    """
+    capacity, sold = F.col("seat_capacity"), F.col("seats_sold")
+    per_flight = _stack(flights, sales).groupBy("flight_id", *ROUTE).agg(*summed("seats"))
+    loads = per_flight.join(capacities.where(capacity > 0), "flight_id", "left")
+    loads = materialize(loads.withColumnRenamed("seats", "seats_sold"), "loads")
+    whole_route = (F.sum(sold) / F.sum(capacity.cast("double"))).alias("route_load_factor")
+    routes = loads.where(capacity.isNotNull()).groupBy(*ROUTE).agg(whole_route)
+    return loads.join(forget_partitioning(routes, ROUTE), list(ROUTE), "left").select(
+        "flight_id",
+        *ROUTE,
+        capacity,
+        sold,
+        (sold / capacity).alias("load_factor"),
+        (sold > capacity).alias("oversold"),
+        "route_load_factor",
+    )
+
+
 def sales_curve(sales: DataFrame) -> DataFrame:
     """Seats per class and whole day before departure, and the share of all seats sold by then."""
     lead = elapsed(F.col("booking_timestamp"), F.col("departing_timestamp"), DAY)

@@ -68,6 +68,8 @@ RAW_COUNTRY = record(
     row_index=INTEGER, country=TEXT, dial_prefix=TEXT, iso_codes=TEXT, population=TEXT
 )
 
+FLIGHT_CAPACITY = record(flight_id=INTEGER, seat_capacity=INTEGER)
+
 EXPORT_LINE = record(line_no=INTEGER, line=TEXT)
 FILE_LINE = record(file_name=TEXT, line_no=INTEGER, line=TEXT)
 STORED_PAGE = record(page_id=INTEGER, fetched_at=MOMENT, url=TEXT, html=TEXT)

@@ -17,6 +17,7 @@ RAW_SCHEMAS = {
     "customer_csv": schemas.FILE_LINE,
     "flight_updates": schemas.FLIGHT_UPDATE,
     "customer_updates": schemas.CUSTOMER_UPDATE,
+    "flight_capacity": schemas.FLIGHT_CAPACITY,
 }
 
 # Text that packs into few bytes but takes long to parse.

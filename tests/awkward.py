@@ -92,6 +92,10 @@ class _Maker:
             "customer_csv": self.customer_lines(),
             "flight_updates": self.updates(self.flight_update),
             "customer_updates": self.updates(self.customer_update),
+            "flight_capacity": [
+                (number, self.pick([None, -1, 0, 1, 2, 4, 30, LARGEST]))
+                for number in [1, *self.flight_ids[:300]]
+            ],
         }
 
     def maybe(self, value, share: float = 0.05):
