@@ -86,9 +86,8 @@ def _store(heads: DataFrame, holders: DataFrame, path: str) -> None:
     copies = holders.groupBy(_address().alias("address"))
     extremes = copies.agg(F.min("payload").alias("payload"), F.max("payload").alias("greatest"))
     payload = F.when(F.col("payload") == F.col("greatest"), F.col("payload"))
-    payloads = extremes.select(
-        "address", payload.otherwise(_error("different payloads share the digest ")).alias("payload")
-    )
+    payload = payload.otherwise(_error("different payloads share the digest "))
+    payloads = extremes.select("address", payload.alias("payload"))
     with shuffles_released(heads.sparkSession):
         payloads.write.parquet(child(path, "payloads"), compression="zstd")
         heads.write.parquet(child(path, "heads"), compression="zstd")

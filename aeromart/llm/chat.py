@@ -41,7 +41,7 @@ class ChatFormat:
         rests = "".join(control[1:] for control in self.controls)
         for control in self.controls:
             if len(control) < 2 or "\\" in control or control[0] in rests:
-                raise ValueError(f"{control!r} is too short, or could overlap another or its escape")
+                raise ValueError(f"{control!r} is too short, or could overlap another")
 
     def escape(self, text: str) -> str:
         """``text`` without any control string."""
@@ -62,7 +62,8 @@ class ChatFormat:
         return self.unescape(role).replace("%0A", "\n").replace("%25", "%")
 
     def _after_first(self, taken: str) -> str:
-        return "|".join(rf"{re.escape(c[0])}{taken}(?=\\*{re.escape(c[1:])})" for c in self.controls)
+        halves = [(re.escape(control[0]), re.escape(control[1:])) for control in self.controls]
+        return "|".join(rf"{first}{taken}(?=\\*{rest})" for first, rest in halves)
 
 
 CHATML = ChatFormat(
@@ -108,7 +109,9 @@ def format_conversations(
             "loss_spans": [rendering.spans for rendering in renderings],
         }
 
-    turns = turns.select("conv_id", "turn", *[text_of(name).alias(name) for name in ("role", "text")])
+    turns = turns.select(
+        "conv_id", "turn", text_of("role").alias("role"), text_of("text").alias("text")
+    )
     ordered = order_within(turns, ["conv_id"], [F.asc_nulls_last("turn"), "role", "text"])
     numbered = ordered.with_running(index=total(F.lit(1)), later=nearest(F.lit(True), ahead=True))
     turn = F.struct("index", "role", "text", F.col("later").isNull().alias("ends"))

@@ -75,7 +75,9 @@ def jaccard_join(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
     with Workspace(docs.sparkSession) as workspace, shuffles_released(docs.sparkSession):
         rows, texts, buckets, verifier = _candidates(docs, forest, workspace)
         groups = workspace.store(verifier.groups_with_links(texts, buckets), "groups")
-        copies = rows.groupBy("key").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
+        copies = rows.groupBy("key").agg(
+            F.min("doc_id").alias("first"), F.count("*").alias("copies")
+        )
         keys = workspace.store(_with_roots(copies, groups), "keys")
         classes = keys.groupBy("root").agg(
             F.min("first").alias("class_id"), F.sum("copies").alias("class_size")
@@ -114,7 +116,8 @@ def _candidates(
         least = hashing.min_hashes(*shingler(texts), digits)
         return {"labels": [row.tobytes() for row in hashing.mix(least.astype("<u8")).astype("<u2")]}
 
-    texts = docs.select("doc_id", text_of("text").alias("text")).withColumn("key", F.xxhash64("text"))
+    texts = docs.select("doc_id", text_of("text").alias("text"))
+    texts = texts.withColumn("key", F.xxhash64("text"))
     signed = with_computed(texts, F.col("text"), sign, "labels binary").drop("text")
     signed = workspace.store(signed, "signatures")
     distinct = signed.groupBy("key").agg(F.first("labels").alias("labels"))
@@ -140,7 +143,7 @@ def _nodes(signed: DataFrame, forest: Forest) -> DataFrame:
         below = F.sum("texts").over(subtree)
         node = F.when(below <= forest.crowd, prefix).otherwise(node)
         size = F.when(below <= forest.crowd, below).otherwise(size)
-    nodes = leaves.select("tree", "label", F.xxhash64("tree", node).alias("bucket"), size.alias("size"))
+    nodes = leaves.withColumns({"bucket": F.xxhash64("tree", node), "size": size})
     shared = forget_partitioning(nodes.where(F.col("size") > 1), ["tree", "label"])
     return entries.join(shared, ["tree", "label"]).select("bucket", "key")
 

@@ -60,7 +60,8 @@ def dedup_lines(docs: DataFrame, banding: Banding = Banding()) -> DataFrame:
     """
     row, numbers, lines = map(batches.spare_name, ("row", "numbers", "lines"))
     with Workspace(docs.sparkSession) as workspace, shuffles_released(docs.sparkSession):
-        removed = materialize(_removed_lines(docs, banding, workspace).toDF(row, numbers), "removed")
+        removed = _removed_lines(docs, banding, workspace).toDF(row, numbers)
+        removed = materialize(removed, "removed")
 
     marked = docs.withColumn(row, _row()).join(removed, row, "left")
     marked = marked.withColumn(lines, F.when(F.col(numbers).isNotNull(), F.split("text", "\n")))

@@ -1,4 +1,4 @@
-"""A forgiving reading of HTML as a tree of elements with pieces of text, in linear time."""
+"""A forgiving reading of HTML as a tree of elements with pieces of text."""
 
 import html
 import re

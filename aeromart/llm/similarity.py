@@ -49,14 +49,14 @@ class Verifier:
         routes = self._across(_as_group(anchors, "key"), _as_group(followers, "anchor"))
         to_anchors = self._verified(members, routes)
 
-        matched = to_anchors.where(F.col("side") == GUEST).select("key", F.lit(True).alias("matched"))
-        settled = F.col("matched").isNotNull() | (F.col("key") == F.col("anchor"))
+        matched = to_anchors.where(F.col("side") == GUEST).select("key", "side")
+        settled = F.col("side").isNotNull() | (F.col("key") == F.col("anchor"))
         flagged = members.drop("text").join(matched, "key", "left").withColumn("settled", settled)
         others = self._among_parties(members, flagged, buckets)
         return connected_sets(to_anchors.union(others), self.workspace)
 
     def groups_with_links(self, texts: DataFrame, buckets: DataFrame) -> DataFrame:
-        """As :meth:`groups`, with ``links``: how many rows of ``texts`` with other keys are similar.
+        """As :meth:`groups`, with ``links``: the similar rows of ``texts`` with other keys.
 
         An exact count needs every pair of a party decided, so its cost grows with the square of
         the number of different near copies, in evenly spread tiles.
@@ -74,16 +74,21 @@ class Verifier:
             .groupBy("key")
             .agg(F.min("least").alias("anchor"))
         )
-        distinct = texts.groupBy("key").agg(F.first("text").alias("text"), F.count("*").alias("copies"))
+        distinct = texts.groupBy("key").agg(
+            F.first("text").alias("text"), F.count("*").alias("copies")
+        )
         places = F.floor(F.octet_length("text") / _BYTES_PER_PLACE) + 1
         members = distinct.join(anchors, "key").withColumn(
             "places", F.least(places, F.lit(self.texts_per_side))
         )
         return self.workspace.store(members, "members")
 
-    def _among_parties(self, members: DataFrame, flagged: DataFrame, buckets: DataFrame) -> DataFrame:
+    def _among_parties(
+        self, members: DataFrame, flagged: DataFrame, buckets: DataFrame
+    ) -> DataFrame:
         """Verify all pairs that share a bucket, but for those settled with the same anchor."""
-        parties = flagged.select("key", "places", "settled", F.xxhash64("anchor", "settled").alias("party"))
+        party = F.xxhash64("anchor", "settled").alias("party")
+        parties = flagged.select("key", "places", "settled", party)
         loads = parties.groupBy("party").agg(F.sum("places").alias("load"))
         parties = parties.join(forget_partitioning(loads, ["party"]), "party")
         parties = self.workspace.store(parties, "parties")
@@ -99,7 +104,8 @@ class Verifier:
         )
         meetings = self.workspace.store(meetings.distinct(), "meetings")
         hosts = parties.join(_listed(meetings, "host", "party"), "party")
-        routes = self._across(_as_group(hosts, "party"), _as_group(parties.join(meetings, "party"), "host"))
+        guests = parties.join(meetings, "party")
+        routes = self._across(_as_group(hosts, "party"), _as_group(guests, "host"))
         unsettled = parties.where(~F.col("settled") & (F.col("load") > F.col("places")))
         return self._verified(members, routes.union(self._within(unsettled)))
 
@@ -125,7 +131,8 @@ class Verifier:
         own, other, shards = F.col("own"), F.col("other"), self._shards(F.col("load"))
         tile = F.xxhash64(F.lit("within"), "party", F.least(own, other), F.greatest(own, other))
         side = F.when(own < other, HOST).when(own > other, GUEST).otherwise(PEER)
-        return _sharded(parties, shards, shards).select("key", tile.alias("tile"), side.alias("side"))
+        routed = _sharded(parties, shards, shards)
+        return routed.select("key", tile.alias("tile"), side.alias("side"))
 
     def _shards(self, places: Column) -> Column:
         return F.ceil(places / self.texts_per_side)

@@ -193,8 +193,9 @@ def _expression(node: ast.expr, names: Mapping):
             return call(lambda *values: values, *items)
         case ast.UnaryOp(op=op, operand=operand) if type(op) in _OPERATORS:
             return call(_OPERATORS[type(op)], operand)
-        case ast.BinOp(left, op, right) | ast.Compare(left, [op], [right]) if type(op) in _OPERATORS:
-            return call(_OPERATORS[type(op)], left, right)
+        case ast.BinOp(left, op, right) | ast.Compare(left, [op], [right]):
+            if type(op) in _OPERATORS:
+                return call(_OPERATORS[type(op)], left, right)
         case ast.Call(ast.Name(id=name), [argument], []) if name in _FUNCTIONS:
             return call(_FUNCTIONS[name], argument)
         case ast.IfExp(test, then, otherwise):

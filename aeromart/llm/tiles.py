@@ -53,7 +53,11 @@ def _whole_tiles(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _similar_pairs(
-    shingles: np.ndarray, offsets: np.ndarray, bounds: np.ndarray, sides: np.ndarray, threshold: float
+    shingles: np.ndarray,
+    offsets: np.ndarray,
+    bounds: np.ndarray,
+    sides: np.ndarray,
+    threshold: float,
 ) -> tuple[np.ndarray, np.ndarray]:
     rows, columns, sizes = _incidence(shingles, offsets, bounds, sides)
     column_starts = run_offsets(columns)

@@ -49,7 +49,8 @@ def test_records_survive_files_and_a_second_archive_exactly(spark, tmp_path):
     records = archive.read_archive(spark, first)
     warc.write_warc(records, files, records_per_file=3)
     archive.archive_records(warc.read_warc(spark, files), second)
-    assert rows_of(archive.read_archive(spark, second).drop("content")) == rows_of(records.drop("content"))
+    again = archive.read_archive(spark, second)
+    assert rows_of(again.drop("content")) == rows_of(records.drop("content"))
 
     names = ("WARC-Type", "WARC-Record-ID", "WARC-Refers-To", "WARC-Target-URI")
     kinds, ids, originals, uris = zip(*rows_of(records.select(*map(warc.field, names))))
@@ -59,7 +60,8 @@ def test_records_survive_files_and_a_second_archive_exactly(spark, tmp_path):
 
 
 def test_foreign_records_and_damaged_files():
-    head, block = b"WARC/1.0\r\nWARC-Type: resource\r\ncontent-length: 6\r\n\r\n", b"\xff\r\n\r\n\x00"
+    head = b"WARC/1.0\r\nWARC-Type: resource\r\ncontent-length: 6\r\n\r\n"
+    block = b"\xff\r\n\r\n\x00"
     record = head + block + b"\r\n\r\n"
     for content in (record * 2, gzip.compress(record) * 2):
         assert list(warc.split_records(content)) == [(head, block)] * 2

@@ -33,7 +33,8 @@ def test_the_query_matches_its_sql(spark, sample, tmp_path):
     frame(spark, odd, DOCS).write.parquet(str(tmp_path / "documents.parquet"))
     frame(spark, BENCHMARK, ITEMS).write.parquet(str(tmp_path / "benchmark.parquet"))
     for data_dir in (sample, str(tmp_path)):
-        tables = {n: queries.read_corpus_table(spark, data_dir, n) for n in ("documents", "benchmark")}
+        names = ("documents", "benchmark")
+        tables = {name: queries.read_corpus_table(spark, data_dir, name) for name in names}
         expected = stated("benchmark_contamination", **tables)
         assert any(expected["contaminated"].to_pylist())
         assert_same_table(queries.benchmark_contamination(spark, data_dir), expected)

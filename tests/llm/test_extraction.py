@@ -14,6 +14,7 @@ from tests.support import in_order, rows_of
 
 ONE, TWO, THREE = (f"{prose(seed, 20)}, and more, {prose(seed + 9, 20)}." for seed in range(3))
 LINKS = "".join(f'<li><a href="/{n}">Section number {n}</a>' for n in range(8))
+FRAGMENTS = '<p> </p> <div> </div> <li> <a </a> <b> </b> > = " x <!-- &'.split()
 AROUND = [
     f"<nav><ul>{LINKS}</ul></nav>",
     f"<div><ul>{LINKS}</ul></div>",
@@ -41,7 +42,10 @@ def test_the_article_without_what_surrounds_it(around, container):
     "page, expected",
     [
         ("<p>a <b>b</b>c\n\t&amp;lt; &#233;&nbsp;d<br>e</p><P>f < g", "a bc &lt; é d e\nf < g"),
-        ("<div>a<ul><li>b<li>c<ol><li>d</ol></ul>e<table><tr><td>f<td>g</div>", "a\nb\nc\nd\ne\nf\ng"),
+        (
+            "<div>a<ul><li>b<li>c<ol><li>d</ol></ul>e<table><tr><td>f<td>g</div>",
+            "a\nb\nc\nd\ne\nf\ng",
+        ),
         ('<p title="a > b">a</span></div>b<p>c<a href="never closed', "ab\nc"),
         (f"<article><h1>T</h1><section><p>{ONE}<p>{TWO}</section><p>End", f"T\n{ONE}\n{TWO}\nEnd"),
         (f"<article><header><h1>T</h1></header><p><a href=x>Link</a><p>{ONE}", f"T\nLink\n{ONE}"),
@@ -58,7 +62,7 @@ def test_blocks_and_broken_markup(page, expected):
     assert main_text(page) == expected
 
 
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <li> <a </a> <b> </b> > = \" x <!-- &".split())))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_any_markup_gives_trimmed_lines(parts):
     text = main_text(" ".join(parts))
     assert not text or all(line and line == " ".join(line.split()) for line in text.split("\n"))

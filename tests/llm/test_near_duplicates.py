@@ -18,7 +18,10 @@ SMALL_FOREST = Forest(crowd=4, texts_per_side=5)
 
 
 def similar_pairs(sequences, length):
-    sets = [{tuple(s[at : at + length]) for at in range(max(len(s) - length + 1, 1))} for s in sequences]
+    sets = [
+        {tuple(units[at : at + length]) for at in range(max(len(units) - length + 1, 1))}
+        for units in sequences
+    ]
     return [
         (a, b)
         for (a, first), (b, second) in combinations(enumerate(sets), 2)
@@ -88,7 +91,9 @@ def test_one_document_of_each_class_stays(spark):
 def deduplicated(rows):
     distinct = by_id(dict.fromkeys(rows))
     split = [(text or "").split("\n") for _, text in distinct]
-    places = [(d, n) for d, lines in enumerate(split) for n, line in enumerate(lines) if line.strip()]
+    places = [
+        (d, n) for d, lines in enumerate(split) for n, line in enumerate(lines) if line.strip()
+    ]
     first = smallest_connected(similar_pairs([split[d][n].lower() for d, n in places], 8))
     gone = {place for number, place in enumerate(places) if first.get(number, number) != number}
     for row in rows:
@@ -109,7 +114,8 @@ def test_the_first_of_each_set_of_similar_lines_stays(spark):
 def test_the_query_cuts_the_lines_of_the_sample(spark):
     data_dir = str(data_folder("sf0.001"))
     expected = deduplicated(sample_rows(data_dir, "documents", "doc_id", "text"))
-    assert rows_of(queries.fuzzy_line_dedup(spark, data_dir).drop("n_removed")) == in_order(expected)
+    result = queries.fuzzy_line_dedup(spark, data_dir)
+    assert rows_of(result.drop("n_removed")) == in_order(expected)
 
 
 def test_no_documents(spark):

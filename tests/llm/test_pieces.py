@@ -22,7 +22,9 @@ PARTS = [*"aetnioé1.=-*\n\r▁中𠂋\x00", " ", " ", "     ", "tion", "the", "
 
 # Made-up vocabularies, with ties and with pieces that outrank their own parts.
 PIECES = ["".join(letters) for size in (2, 3, 4) for letters in product("ab", repeat=size)]
-SCORES = st.dictionaries(st.sampled_from(PIECES), st.integers(-6, -1)).map({"a": -3, "b": -4}.__or__)
+SCORES = st.dictionaries(st.sampled_from(PIECES), st.integers(-6, -1)).map(
+    lambda scores: {"a": -3, "b": -4, **scores}
+)
 WORDS = st.sets(st.text("ab", min_size=1, max_size=9), max_size=12).map(sorted)
 
 
@@ -59,7 +61,8 @@ def test_the_constrained_path_is_what_merging_gives(scores, words):
 
 
 def test_the_query_encodes_the_sample_as_the_library_does(spark, sample):
-    encoded = [(n, LIBRARY.encode(text)) for n, text in sample_rows(sample, "documents", "doc_id", "text")]
+    docs = sample_rows(sample, "documents", "doc_id", "text")
+    encoded = [(doc_id, LIBRARY.encode(text)) for doc_id, text in docs]
     expected = in_order((doc_id, len(ids), ids, True) for doc_id, ids in encoded)
     assert rows_of(queries.piece_encoding(spark, sample)) == expected
 
@@ -67,9 +70,9 @@ def test_the_query_encodes_the_sample_as_the_library_does(spark, sample):
 @pytest.mark.parametrize("rows", [ODD_ROWS, []], ids=["odd", "empty"])
 def test_odd_rows_make_the_round_trip(spark, rows):
     encoded = encode_pieces(documents(spark, rows), FILE)
-    decoded = decode_pieces(encoded.drop("text"), FILE).select("doc_id", "text", "ids", "round_trip")
+    decoded = decode_pieces(encoded.drop("text"), FILE)
     expected = [(doc_id, text or "", LIBRARY.encode(text or ""), True) for doc_id, text in rows]
-    assert rows_of(decoded) == in_order(expected)
+    assert rows_of(decoded.select("doc_id", "text", "ids", "round_trip")) == in_order(expected)
     assert not rows or keeps_extras(encoded, replaced=("ids",))
 
 

@@ -26,9 +26,10 @@ ROWS = [(*row, None, "web", None) for row in ODD_ROWS + LABELLED + list(PLANTED.
 @pytest.fixture(scope="module")
 def data_dir(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("corpus")
+    labels = [(n, int(n % 5 == 0)) for n, _ in LABELLED]
     tables = {
         "documents": documents(spark, ROWS, SCHEMA),
-        "labels": frame(spark, [(n, int(n % 5 == 0)) for n, _ in LABELLED], "doc_id long, toxic int"),
+        "labels": frame(spark, labels, "doc_id long, toxic int"),
         "benchmark": frame(spark, [(1, ITEM)], "item_id long, text string"),
     }
     for name, rows in tables.items():

@@ -13,7 +13,8 @@ from tests.support import assert_same_table, rows_of
 def test_the_query_matches_its_sql(spark, sample):
     docs = queries.read_corpus_table(spark, sample, "documents")
     result = queries.repetition_quality(spark, sample)
-    assert_same_table(result.drop("kept", *shares(result)), stated("repetition_counts", documents=docs))
+    expected = stated("repetition_counts", documents=docs)
+    assert_same_table(result.drop("kept", *shares(result)), expected)
     assert result.where("base_failed and kept").isEmpty()
     assert result.where("n_words >= 10 and n_repeat_words = 0 and not kept").count() <= 1
 
@@ -44,10 +45,12 @@ def test_shares_against_brute_force(spark):
         words, lines = texts[number].split(), [x for x in texts[number].split("\n") if x.split()]
         chars = max(len("".join(words)), 1)
         copies = [line for at, line in enumerate(lines) if line in lines[:at]]
-        expected = [len(copies) / max(len(lines), 1), len("".join(" ".join(copies).split())) / chars]
+        copied_chars = len("".join(" ".join(copies).split()))
+        expected = [len(copies) / max(len(lines), 1), copied_chars / chars]
         for n in NGRAM_LIMITS:
             grams = [words[at : at + n] for at in range(len(words) - n + 1)]
-            covered = {at + i for at, gram in enumerate(grams) if gram in grams[:at] for i in range(n)}
+            later = [at for at, gram in enumerate(grams) if gram in grams[:at]]
+            covered = {at + step for at in later for step in range(n)}
             expected.append(sum(len(words[at]) for at in covered) / chars)
         assert measured == pytest.approx(expected)
 

@@ -37,7 +37,8 @@ def test_a_tokenizer_of_another_kind_gets_whole_texts_and_may_forget(monkeypatch
     monkeypatch.setattr(chunks, "_MEMORY_BYTES", 0)
     definition = json.loads(LIBRARY.to_str())
     definition["pre_tokenizer"]["add_prefix_space"] = True
-    encoder, other = (f(json.dumps(definition)) for f in (token_store.text_encoder, Tokenizer.from_str))
+    encoder = token_store.text_encoder(json.dumps(definition))
+    other = Tokenizer.from_str(json.dumps(definition))
     for texts in (["a, b.", "c"], ["c", "d\ne"], ["a, b."]):
         assert encoder(pa.array(texts)).to_pylist() == [ids_of(text, other) for text in texts]
 

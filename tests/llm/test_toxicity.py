@@ -18,9 +18,11 @@ INSULTS = ["grumpkin", "snarkface", "blorter"]
 
 @given(st.lists(st.sampled_from([-1, -1, -1, 1, 2, 5]), max_size=25))
 def test_maximal_segments_against_brute_force(scores):
+    def total(span):
+        return sum(scores[span[0] : span[1] + 1])
+
     def expected(low, high):
         spans = [(a, b) for a in range(low, high) for b in range(a, high)]
-        total = lambda span: sum(scores[span[0] : span[1] + 1])
         best = max(spans, key=lambda span: (total(span), span[0] - span[1]), default=None)
         if best is None or total(best) <= 0:
             return []
@@ -45,7 +47,8 @@ def test_held_out_accuracy(spark):
 @pytest.fixture(scope="module")
 def model(spark):
     pick = random.Random(1).choice
-    rows = [(n, f"{prose(n, 30)} {pick(INSULTS) * (n % 8 == 0)} {prose(-n, 9)}") for n in range(800)]
+    insults = [pick(INSULTS) if n % 8 == 0 else "" for n in range(800)]
+    rows = [(n, f"{prose(n, 30)} {insult} {prose(-n, 9)}") for n, insult in enumerate(insults)]
     # However often one toxic text is copied, its harmless words are not learnt.
     rows += [(n, f"{prose(5000, 30)} grumpkin") for n in range(800, 900)]
     labels = [(n, int(n % 8 == 0 or n >= 800)) for n in range(900)] + [(None, 1), (1, None), (8, 0)]
