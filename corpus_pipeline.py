@@ -78,7 +78,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the ``documents`` table. A stage's output goes once the next is stored."""
+    """Apply the stages to ``documents``. A stage's output is removed once the next is stored."""
     *filters, (last_name, last_stage) = STAGES
     docs = read_corpus_table(spark, sf_dir, "documents")
     with Workspace(spark) as workspace, shuffles_released(spark):
