@@ -36,7 +36,8 @@ def compact(table: PlainTable, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
 
     if months := [month for (month,) in before.where("untidy").select(_MONTH).collect()]:
         # Numbering cuts a month into whole files exactly, each of which any task can write.
-        ordered = order_within(table.read().where(F.col(_MONTH).isin(months)), [_MONTH], ["booking_id"])
+        rows = table.read().where(F.col(_MONTH).isin(months))
+        ordered = order_within(rows, [_MONTH], ["booking_id"])
         numbered = ordered.with_running(number=total(F.lit(1))).rows
         rows = numbered.withColumn("file", F.floor(F.col("number") / rows_per_file))
         table.replace(rows, together=["file"], rows_per_file=rows_per_file)

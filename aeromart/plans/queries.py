@@ -12,7 +12,13 @@ from aeromart.storage.warehouse import Warehouse
 # Two ways to store a table: compact for Spark, and readable for a spreadsheet.
 _STORAGE_OPTIONS = {
     "parquet": {"compression": "zstd"},
-    "csv": {"compression": "gzip", "header": "true", "sep": ";", "escape": '"', "multiLine": "true"},
+    "csv": {
+        "compression": "gzip",
+        "header": "true",
+        "sep": ";",
+        "escape": '"',
+        "multiLine": "true",
+    },
 }
 
 

@@ -57,7 +57,9 @@ class PlainTable:
             return no_rows(self.spark, self._layout)
         return self.spark.read.schema(self._layout).parquet(self.path)
 
-    def replace(self, rows: DataFrame, together: Sequence[str] = (), rows_per_file: int = 0) -> None:
+    def replace(
+        self, rows: DataFrame, together: Sequence[str] = (), rows_per_file: int = 0
+    ) -> None:
         """Make labelled ``rows`` all that the partitions which they fall in hold.
 
         If ``together`` names more columns, rows that agree in those are written by one task. No

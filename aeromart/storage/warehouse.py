@@ -12,6 +12,9 @@ from aeromart.storage.scratch import output_folder
 
 _SOURCE_PROPERTY = "aeromart.source"
 
+# What catalogs record about a table's storage of their own accord.
+_NOT_OPTIONS = {"path", "serialization.format"}
+
 
 class Warehouse:
     """One database of the session's catalog, created if it is missing.
@@ -84,7 +87,7 @@ class Warehouse:
         rows.write.mode("overwrite").format(file_format).options(**options).save(idle)
 
         reusable = current.get("type") == "EXTERNAL" and current["provider"] == file_format
-        had_options = current.get("storage_properties", {}).keys() - {"path", "serialization.format"}
+        had_options = current.get("storage_properties", {}).keys() - _NOT_OPTIONS
         if reusable and not (options or had_options) and self.table(name).dtypes == rows.dtypes:
             self._set_source(name, None)
             self.spark.sql(f"ALTER TABLE {table} SET LOCATION :idle", {"idle": idle})

@@ -2,6 +2,6 @@
 
 Bookings arrive up to months late and all of them count, so no watermark can ever close a window.
 Spark's stateful operators would keep their state for good, and give all rows of a busy key to one
-task. These jobs keep their state in the tables they maintain instead, where a micro-batch reads only
-the partitions concerned, or none, and is safe to replay.
+task. These jobs keep their state in the tables they maintain instead, where a micro-batch reads
+only the partitions concerned, or none, and is safe to replay.
 """

@@ -34,7 +34,8 @@ def hourly_table(spark: SparkSession, path: str) -> BufferedTable:
     """The table of hourly sales at ``path``."""
 
     def add_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("hour_start", "flight_class").agg(*summed("bookings", "seats", "revenue"))
+        hours = rows.groupBy("hour_start", "flight_class")
+        return hours.agg(*summed("bookings", "seats", "revenue"))
 
     return BufferedTable(spark, path, HOURLY_SALES, by_year("booking_year", "hour_start"), add_up)
 
@@ -75,7 +76,8 @@ class SessionTable:
     def read(self) -> DataFrame:
         """The sessions so far."""
         pieces, gap = self.pieces.read(), F.lit(self._gap)
-        inside = month_start(F.col("session_start") - gap) == month_start(F.col("session_end") + gap)
+        earliest, latest = F.col("session_start") - gap, F.col("session_end") + gap
+        inside = month_start(earliest) == month_start(latest)
         return pieces.where(inside).unionByName(self._merged(pieces.where(~inside)))
 
     def _within_months(self, pieces: DataFrame) -> DataFrame:
@@ -87,6 +89,8 @@ class SessionTable:
         return merge_close(pieces, ["customer_id", *keys], *ends, self._gap, ["bookings", "seats"])
 
 
-def maintain_sessions(bookings: DataFrame, table: SessionTable, progress: Progress) -> StreamingQuery:
+def maintain_sessions(
+    bookings: DataFrame, table: SessionTable, progress: Progress
+) -> StreamingQuery:
     """Keep the shopping sessions current."""
     return progress.start(bookings, table.add)

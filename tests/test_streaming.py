@@ -112,9 +112,9 @@ def test_the_live_fact_reads_no_more_as_it_grows(spark, tmp_path, monkeypatch):
     route = ("AAA", "BBB", at("2024-01-01"), 1, 5000, "Economy")
     for batch in range(6):
         ids = [batch << 16 | number for number in range(100)]
-        booked = [0, ids[1], ids[1] + (1 << 16)]
+        booked = [(batch, at("2023-01-01"), n, 1, 1) for n in (0, ids[1], ids[1] + (1 << 16))]
         flights = frame(spark, [(number, *route) for number in ids], schemas.FLIGHT)
-        bookings = frame(spark, [(batch, at("2023-01-01"), n, 1, 1) for n in booked], schemas.BOOKING)
+        bookings = frame(spark, booked, schemas.BOOKING)
         for _ in range(2):
             with files_read(monkeypatch, tmp_path) as read:
                 fact.add(flights, bookings, f"batch{batch}")
