@@ -88,7 +88,7 @@ def class_mix_by_country(wide: DataFrame) -> DataFrame:
     def seats_where(condition: Column, name: str) -> Column:
         return F.sum(F.when(condition, seats()).otherwise(0)).alias(name)
 
-    wide = forget_partitioning(wide, ["customer_id"])
+    wide = forget_partitioning(wide, ["customer_id", "cus_country_code"])
     return wide.groupBy("cus_country_code").agg(
         F.count_distinct("customer_id").alias("customers"),
         *[seats_where(F.col("flight_class") == n, f"{n.lower()}_seats") for n in FARE_BANDS],
@@ -99,6 +99,7 @@ def class_mix_by_country(wide: DataFrame) -> DataFrame:
 
 def top_routes(sales: DataFrame, limit: int = 10) -> DataFrame:
     """The ``limit`` routes with the most revenue in each departure year."""
+    sales = forget_partitioning(sales, ["flight_id"])
     routes = sales.groupBy(departure_year(), *ROUTE).agg(
         F.count_distinct("flight_id").alias("flights"), *sales_totals()
     )

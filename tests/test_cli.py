@@ -89,7 +89,8 @@ def test_query_and_list(spark, awkward, tmp_path, capsys):
     run("query fact_month_backfill --months 2021-03 2021-11", data=awkward, output=tmp_path)
     result = spark.read.parquet(str(tmp_path / "results/fact_month_backfill"))
     assert result.where("reloaded").count() == 2
-    assert (tmp_path / "fact/departure_month=2021-03-01").is_dir()
+    reloaded = {path.name for path in (tmp_path / "fact/slot=b").iterdir() if path.is_dir()}
+    assert reloaded == {"departure_month=2021-03-01", "departure_month=2021-11-01"}
     with pytest.raises(SystemExit, match="--cutoff"):
         run("query booking_wide --cutoff 2020-01-01", data=awkward)
 
