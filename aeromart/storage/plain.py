@@ -45,10 +45,9 @@ class PlainTable:
             self._set_note("created", True)
 
     def append(self, rows: DataFrame) -> None:
-        """Add ``rows`` in files of their own."""
+        """Add ``rows`` without a shuffle: each task leaves a file in each partition that it has."""
         self.recover()
-        labelled = self._labelled(rows).hint("rebalance", self.partition)
-        labelled.write.mode("append").partitionBy(self.partition).parquet(self.path)
+        self._labelled(rows).write.mode("append").partitionBy(self.partition).parquet(self.path)
 
     def read(self) -> DataFrame:
         """All rows, each with the label of its partition."""

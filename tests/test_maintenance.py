@@ -43,7 +43,7 @@ def test_compaction(spark, tmp_path, monkeypatch, stopped):
     too_large = [(n, at("2024-03-01"), 1, 1, 1) for n in range(17)]
     loads = [small_files + tidy, small_files + tidy[:1], small_files + too_large]
     for rows in loads:
-        table.append(frame(spark, rows, schemas.BOOKING))
+        table.append(frame(spark, rows, schemas.BOOKING).coalesce(1))
     february = {name for name in data_files(tmp_path) if "2024-02" in name}
 
     if stopped:
