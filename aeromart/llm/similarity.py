@@ -44,27 +44,25 @@ class Verifier:
         and need not meet each other, so a flood of near copies costs one comparison each.
         """
         members = self._members(texts, buckets)
-        followers = members.where(F.col("key") != F.col("anchor"))
-        anchors = members.join(_listed(followers, "anchor", "key"), "key")
-        routes = self._across(_as_group(anchors, "key"), _as_group(followers, "anchor"))
-        to_anchors = self._verified(members, routes)
-
-        matched = to_anchors.where(F.col("side") == GUEST).select("key", "side")
-        settled = F.col("side").isNotNull() | (F.col("key") == F.col("anchor"))
-        flagged = members.drop("text").join(matched, "key", "left").withColumn("settled", settled)
-        others = self._among_parties(members, flagged, buckets)
+        to_anchors = self._to_anchors(members, self.threshold)
+        others = self._among_parties(members, self._parties(members, to_anchors), buckets)
         return connected_sets(to_anchors.union(others), self.workspace)
 
     def groups_with_links(self, texts: DataFrame, buckets: DataFrame) -> DataFrame:
         """As :meth:`groups`, with ``links``: the similar rows of ``texts`` with other keys.
 
-        An exact count needs every pair of a party decided, so its cost grows with the square of
-        the number of different near copies, in evenly spread tiles.
+        Jaccard distance obeys the triangle inequality. So texts within half the allowed distance
+        of one anchor are all linked to each other, and are counted without meeting. Only the
+        looser members of a party are compared with all others, in evenly spread tiles.
         """
         members = self._members(texts, buckets)
-        linked = self._among_parties(members, members.withColumn("settled", F.lit(False)), buckets)
-        counts = linked.groupBy("key").agg(F.sum("links").alias("links"))
-        return connected_sets(linked, self.workspace).join(counts, "key")
+        to_anchors = self._to_anchors(members, (1 + self.threshold) / 2)
+        parties = self._parties(members, to_anchors)
+        others = self._among_parties(members, parties, buckets)
+        certain = parties.where("settled").select("key", F.col("fellows").alias("links"))
+        links = certain.union(others.select("key", "links"))
+        counts = links.groupBy("key").agg(F.sum("links").alias("links"))
+        return connected_sets(to_anchors.union(others), self.workspace).join(counts, "key")
 
     def _members(self, texts: DataFrame, buckets: DataFrame) -> DataFrame:
         """Each text in a bucket, once, with its ``copies``, ``anchor`` and ``places`` in a tile."""
@@ -83,16 +81,34 @@ class Verifier:
         )
         return self.workspace.store(members, "members")
 
+    def _to_anchors(self, members: DataFrame, threshold: float) -> DataFrame:
+        """The anchors, and as guests those of their followers that reach ``threshold``."""
+        followers = members.where(F.col("key") != F.col("anchor"))
+        anchors = members.join(_listed(followers, "anchor", "key"), "key")
+        routes = self._across(_as_group(anchors, "key"), _as_group(followers, "anchor"))
+        return self._verified(members, routes, threshold)
+
+    def _parties(self, members: DataFrame, to_anchors: DataFrame) -> DataFrame:
+        """Each member's ``party``: those with its anchor that are, like it, ``settled`` or not.
+
+        ``load`` is the places of the whole party, and ``fellows`` the copies of its other members.
+        """
+        matched = to_anchors.where(F.col("side") == GUEST).select("key", "side")
+        settled = F.col("side").isNotNull() | (F.col("key") == F.col("anchor"))
+        flagged = members.join(matched, "key", "left").withColumn("settled", settled)
+        party = F.xxhash64("anchor", "settled").alias("party")
+        parties = flagged.select("key", "copies", "places", "settled", party)
+        totals = parties.groupBy("party").agg(
+            F.sum("places").alias("load"), F.sum("copies").alias("fellows")
+        )
+        parties = parties.join(forget_partitioning(totals, ["party"]), "party")
+        parties = parties.withColumn("fellows", F.col("fellows") - F.col("copies"))
+        return self.workspace.store(parties.drop("copies"), "parties")
+
     def _among_parties(
-        self, members: DataFrame, flagged: DataFrame, buckets: DataFrame
+        self, members: DataFrame, parties: DataFrame, buckets: DataFrame
     ) -> DataFrame:
         """Verify all pairs that share a bucket, but for those settled with the same anchor."""
-        party = F.xxhash64("anchor", "settled").alias("party")
-        parties = flagged.select("key", "places", "settled", party)
-        loads = parties.groupBy("party").agg(F.sum("places").alias("load"))
-        parties = parties.join(forget_partitioning(loads, ["party"]), "party")
-        parties = self.workspace.store(parties, "parties")
-
         # The larger party is the host, so that it travels once for all its guests.
         rank = F.struct("load", "party").alias("rank")
         present = buckets.join(parties, "key").select("bucket", rank).distinct()
@@ -107,7 +123,7 @@ class Verifier:
         guests = parties.join(meetings, "party")
         routes = self._across(_as_group(hosts, "party"), _as_group(guests, "host"))
         unsettled = parties.where(~F.col("settled") & (F.col("load") > F.col("places")))
-        return self._verified(members, routes.union(self._within(unsettled)))
+        return self._verified(members, routes.union(self._within(unsettled)), self.threshold)
 
     def _across(self, hosts: DataFrame, guests: DataFrame) -> DataFrame:
         """Routes to tiles in which each host of a ``group`` meets each of its guests once."""
@@ -137,8 +153,8 @@ class Verifier:
     def _shards(self, places: Column) -> Column:
         return F.ceil(places / self.texts_per_side)
 
-    def _verified(self, members: DataFrame, routes: DataFrame) -> DataFrame:
-        shingler, threshold = self.shingler, self.threshold
+    def _verified(self, members: DataFrame, routes: DataFrame, threshold: float) -> DataFrame:
+        shingler = self.shingler
         tiles = members.select("key", "copies", "text").join(routes, "key").repartition("tile")
         linked = tiles.sortWithinPartitions("tile", "side").mapInArrow(
             lambda rows: verify_tiles(rows, shingler, threshold), LINKED

@@ -5,10 +5,12 @@ from collections import Counter
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
-from aeromart.llm import queries
+from aeromart.llm import hashing, queries
 from aeromart.llm.jaccard_join import Forest, jaccard_join, without_near_duplicates
 from aeromart.llm.line_dedup import Banding, dedup_lines
+from aeromart.llm.similarity import Verifier
 from aeromart.llm.union_find import connected_sets
 from aeromart.storage.scratch import Workspace
 from tests.llm.corpus import ODD_ROWS, documents, edited, keeps_extras, prose, sample_rows
@@ -58,6 +60,8 @@ def families(words, edits):
 ROWS = ODD_ROWS + list(enumerate(families(120, 5), 100))
 # Exactly at the threshold, four shingles of five, and just below it.
 ROWS += [(20, prose(6, 8)), (21, prose(6, 9)), (22, prose(7, 7)), (23, prose(7, 8))]
+# Ever longer cuts of one text: some are close to an anchor, some only to each other.
+ROWS += [(30 + n, prose(9, 100 + 2 * (n % 20))) for n in range(25)]
 
 
 def test_prefixes_are_shortened_until_the_recall_is_reached():
@@ -74,6 +78,24 @@ def test_the_join_finds_every_link(large):
     assert rows_of(jaccard_join(documents(large, ROWS), SMALL_FOREST)) == joined(ROWS)
 
 
+def test_a_flood_of_close_copies_is_counted_without_comparing_its_pairs(spark):
+    flood, copies = 300, 2
+    rows = [(f"{prose(8, 100)} number{n}",) for n in range(flood)] * copies
+    texts = frame(spark, rows, "text string").withColumn("key", F.xxhash64("text"))
+    buckets = texts.select(F.lit(0).alias("bucket"), "key").distinct()
+    shingled = spark.sparkContext.accumulator(0)
+
+    def shingler(batch):
+        shingled.add(len(batch))
+        return hashing.word_shingles(batch, 5)
+
+    with Workspace(spark) as workspace:
+        groups = Verifier(workspace, shingler, 0.8, 10).groups_with_links(texts, buckets)
+        sizes = groups.groupBy("root", "links").count().drop("root")
+        assert rows_of(sizes) == [((flood - 1) * copies, flood)]
+    assert flood <= shingled.value < 2 * flood
+
+
 def test_the_query_finds_every_link_of_the_sample(spark, sample):
     expected = joined(sample_rows(sample, "documents", "doc_id", "text"))
     assert rows_of(queries.similar_documents(spark, sample)) == expected
