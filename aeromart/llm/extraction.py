@@ -19,11 +19,18 @@ _FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog menu menubar navigation "
     "search".split()
 )
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment "
-    "comments consent cookie cookies footer gdpr masthead menu modal nav navbar navigation "
-    "newsletter notice pager pagination popup promo related replies reply share sharing sidebar "
-    "social sponsor sponsored subscribe toolbar widget".split()
+_ADVERT_WORDS = frozenset("ad ads advert advertisement advertising adverts sponsored".split())
+_FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
+    "banner breadcrumb breadcrumbs comment commentlist comments consent cookie cookies footer gdpr "
+    "login masthead menu modal nav navbar navigation newsletter notice pager pagination paywall "
+    "popup promo related replies reply share sharing sidebar signup social sponsor subscribe "
+    "toolbar topbar widget".split()
+)
+# The heading over readers' comments, in English, German, French or Spanish.
+_COMMENTS_HEADING = re.compile(
+    r"(?:\d+ )?(?:(?:reader |user )?comments?|kommentare?|commentaires?|comentarios?)"
+    r"(?: \(\d+\))?:?|\d+ (?:responses?|replies|reply)|leave a (?:reply|comment)",
+    re.IGNORECASE,
 )
 _CONTENT_WORDS = frozenset("article body content entry main post story text".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -85,13 +92,17 @@ def _furniture(elements: list[Element], pieces: list[Piece]) -> list[bool]:
     in_article = _at_or_below(
         elements, {n for n, e in enumerate(elements) if e.tag in ("article", "main")}
     )
+    articles = _totals(
+        elements, ((n, titles[n]) for n, e in enumerate(elements) if e.tag in ("article", "main"))
+    )
+    discussions = {n for n in _comment_sections(elements, pieces) if not titles[n]}
     marked = set()
     for number, element in enumerate(elements):
         words = _name_words(element)
         is_header = element.tag == "header" or "header" in words
-        suspect = element.tag == "form" or words & _FURNITURE_WORDS
-        # A form or a layout class such as "has-sidebar" may wrap the whole page.
-        wraps_page = titles[number] and 2 * chars[number] > chars[0]
+        suspect = element.tag == "form" or words & _FURNITURE_WORDS or number in discussions
+        # A form or a layout class such as "has-sidebar" may wrap the article or the whole page.
+        wraps_page = articles[number] or (titles[number] and 2 * chars[number] > chars[0])
         if (
             element.tag in _FURNITURE_TAGS
             or element.attributes.get("role") in _FURNITURE_ROLES
@@ -103,13 +114,27 @@ def _furniture(elements: list[Element], pieces: list[Piece]) -> list[bool]:
     return _at_or_below(elements, marked)
 
 
+def _comment_sections(elements: list[Element], pieces: list[Piece]) -> Iterable[int]:
+    """The containers, after some other text, that open with a heading such as "3 comments"."""
+    if not any(element.tag in HEADINGS and element.tag != "h1" for element in elements):
+        return
+    previous = 0
+    for block, text in _lines(elements, pieces):
+        if previous and elements[block].tag in HEADINGS and _COMMENTS_HEADING.fullmatch(text):
+            if (container := _above(elements, block)) > previous:
+                yield container
+        previous = max(block, previous)
+
+
 def _name_words(element: Element) -> set[str]:
-    if not element.attributes or element.tag not in BLOCKS or element.tag in ("html", "body"):
+    if not element.attributes or element.tag in ("html", "body"):
         return set()
     # The id of a heading is made from its words and says nothing about its purpose.
     named = "" if element.tag in HEADINGS else element.attributes.get("id", "")
-    names = f"{element.attributes.get('class', '')} {named}"
-    return {word.lower() for word in _NAME_WORD.findall(names)}
+    names = " ".join([element.attributes.get(name, "") for name in ("class", "itemprop")] + [named])
+    words = {word.lower() for word in _NAME_WORD.findall(names)}
+    # Within a line only adverts are set aside: a span named "comment" is a part of a code sample.
+    return words if element.tag in BLOCKS else words & _ADVERT_WORDS
 
 
 def _is_hidden(element: Element) -> bool:

@@ -62,6 +62,28 @@ def test_blocks_and_broken_markup(page, expected):
     assert main_text(page) == expected
 
 
+@pytest.mark.parametrize("heading", ["Comments", "12 Kommentare", "Comments (3)", "Leave a Reply"])
+def test_unnamed_comments_are_known_by_their_heading(heading):
+    comments = f"<div><h3>{heading}</h3>{f'<p>{THREE}' * 9}</div>"
+    assert main_text(f"<div><h1>T</h1><p>{ONE}</div>{comments}") == f"T\n{ONE}"
+
+
+def test_an_article_may_have_a_section_on_comments():
+    page = f"<div><p>{ONE}<h2>Comments</h2><p>{TWO}</div>"
+    assert main_text(page) == f"{ONE}\nComments\n{TWO}"
+
+
+def test_a_layout_class_does_not_hide_an_article_with_long_comments():
+    article = f'<article class="tag-social"><h1>T</h1><p>{ONE}</article>'
+    comments = f'<div itemprop="comment"><p>{THREE}</div>' * 9
+    assert main_text(f'<div class="with-sidebar">{article}</div>{comments}') == f"T\n{ONE}"
+
+
+def test_adverts_within_a_line_go_and_other_named_spans_stay():
+    page = f'<p>{ONE} <span class="ad">Buy!</span> <span class="comment">kept</span>'
+    assert main_text(page) == f"{ONE} kept"
+
+
 @given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_any_markup_gives_trimmed_lines(parts):
     text = main_text(" ".join(parts))
