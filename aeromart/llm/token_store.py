@@ -31,7 +31,8 @@ _SHARDS = "shard int, shard_start long"
 _ALPHANUMERIC = (string.ascii_letters + string.digits).encode()
 _VISIBLE = _ALPHANUMERIC + string.punctuation.encode()
 _CLAUSE_ENDS = b",.;:!?"
-_CHUNKS_PER_CALL = 10_000
+# The library builds a large object for each chunk; a few hundred of them stay in the CPU cache.
+_CHUNKS_PER_CALL = 256
 
 
 def write_tokens(
