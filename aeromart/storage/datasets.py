@@ -16,9 +16,9 @@ LOSSLESS_CSV = {
 }
 
 
-def write_parquet(rows: DataFrame, path: str) -> DataFrame:
+def write_parquet(rows: DataFrame, path: str, **options: str) -> DataFrame:
     """Replace the Parquet dataset at ``path`` and return it as stored."""
-    rows.write.mode("overwrite").parquet(path)
+    rows.write.mode("overwrite").options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

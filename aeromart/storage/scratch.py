@@ -17,6 +17,10 @@ from aeromart.storage.files import OwnFolder, unique_name
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WIDTH_SETTINGS = (
+    "spark.sql.shuffle.partitions",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum",
+)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -54,19 +58,25 @@ def materialize_measured(rows: DataFrame, label: str, measure: Column) -> tuple[
     return stored, stored.agg(measure).collect()[0][0]
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """The most partitions that a shuffle has if it does not ask for a number of its own."""
+    return max(int(spark.conf.get(setting) or 0) for setting in _WIDTH_SETTINGS)
+
+
 def materialize_partitions(rows: DataFrame, label: str, marker: str) -> DataFrame:
     """As :func:`materialize`, with a column ``marker`` that rises from partition to partition.
 
     The rows come back in the same partitions, and Spark knows it, so a window or an aggregate by
-    the marker needs no shuffle. They must come from a shuffle of the session's usual width.
+    the marker needs no shuffle. Rows in more partitions than :func:`shuffle_width` fail the job.
     """
     spark, name = rows.sparkSession, unique_name(label)
-    width = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    width = shuffle_width(spark)
     # For each bucket, a number that falls into it. Among this many, none is without.
     numbers = spark.range(0, 64 * width, 1, 1).groupBy(F.pmod(F.hash("id"), F.lit(width)))
     markers = sorted(numbers.agg(F.min("id").alias("id")).toArrow()["id"].to_pylist())
     own = F.get(F.from_json(F.lit(str(markers)), "array<long>"), F.spark_partition_id())
-    writer = rows.withColumn(marker, own).write.bucketBy(width, marker)
+    too_wide = F.raise_error(f"the rows lie in more than {width} partitions")
+    writer = rows.withColumn(marker, F.coalesce(own, too_wide)).write.bucketBy(width, marker)
     # Only the catalog can say that files are bucketed. The plan keeps that after the entry is gone.
     writer.saveAsTable(name, "parquet", path=scratch_folder(spark, label))
     try:
@@ -98,11 +108,11 @@ class Workspace:
     def __exit__(self, *_) -> None:
         self.release(*[table for table, _ in self._held])
 
-    def store(self, rows: DataFrame, label: str) -> DataFrame:
-        """Compute ``rows`` once and read them back."""
+    def store(self, rows: DataFrame, label: str, **options: str) -> DataFrame:
+        """Compute ``rows`` once and read them back. ``options`` go to the Parquet writer."""
         folder = OwnFolder(self._spark, shared_folder(self._spark), label)
         try:
-            table = write_parquet(rows, folder.path)
+            table = write_parquet(rows, folder.path, **options)
         except BaseException:
             folder.remove()
             raise

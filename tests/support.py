@@ -25,10 +25,14 @@ from aeromart.specs import load_specs
 # Tests run thousands of tiny jobs, for which the optimising compiler only costs time.
 _QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
-# Small data then takes the paths of large data: joins shuffle, and groups are cut into ranges.
+# Small data then takes the paths of large data: joins shuffle, groups are cut into ranges, and
+# shuffles start wider than the usual number of partitions and stay so.
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "3",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "8",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1",
 }
 
 

@@ -16,10 +16,20 @@ from aeromart.operators.intervals import daily_peaks
 from aeromart.operators.ordered import greatest, nearest, number_rows, order_within, total
 from aeromart.operators.pagerank import pagerank
 from aeromart.operators.paths import relax
-from aeromart.storage.scratch import shared_folder
+from aeromart.storage.scratch import materialize_partitions, shared_folder, shuffle_width
 from tests.support import at, frame, in_order, rows_of, smallest_connected, true_pagerank
 
 
+def test_every_partition_of_a_wide_shuffle_has_its_own_marker(large):
+    width = shuffle_width(large)
+    assert width > int(large.conf.get("spark.sql.shuffle.partitions"))
+    marked = materialize_partitions(large.range(1000).repartitionByRange("id"), "ranges", "marker")
+    markers = [marker for _, marker in sorted(rows_of(marked))]
+    assert markers == sorted(markers) and len(set(markers)) == width
+    with pytest.raises(Exception, match=f"more than {width} partitions"):
+        materialize_partitions(large.range(0, 1000, 1, width + 1), "ranges", "marker")
+
+
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_running_aggregates(large, keys):
     pick = random.Random(1).choice
