@@ -1,5 +1,6 @@
 """The bridge between Spark columns and functions of Arrow arrays, in slices of bounded size."""
 
+import itertools
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from typing import Any, TypeVar
@@ -7,6 +8,7 @@ from typing import Any, TypeVar
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -17,6 +19,14 @@ Built = TypeVar("Built")
 # Working arrays are some tens of times the size of their text; this keeps them near the CPU cache.
 SLICE_SIZE = 1 << 18
 
+# Parquet options for rows of megabytes, of which it would otherwise hold a hundred at a time.
+LARGE_ROWS = {
+    "parquet.block.size": str(16 << 20),
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "100",
+    "parquet.enable.dictionary": "false",
+}
+
 
 def text_of(column: str) -> Column:
     """A text column as the operators read it: null is empty, and broken UTF-8 is replaced."""
@@ -76,6 +86,16 @@ def slice_bounds(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
         start = stop
 
 
+def numbered_slices(
+    parts: Iterator[pa.RecordBatch], column: str, limit: int
+) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """A task's rows in slices by the size of ``column``, with numbers that no other task uses."""
+    numbers = itertools.count(TaskContext.get().partitionId() << 32)
+    for batch in parts:
+        for start, stop in slice_bounds(sizes_of(batch[column]), limit):
+            yield next(numbers), batch[start:stop]
+
+
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """Where each of consecutive runs begins, and where the last one ends."""
     offsets = np.zeros(len(sizes) + 1, np.int64)
@@ -88,6 +108,18 @@ def lists_of(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def binaries_of(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The bytes of ``values``, cut into one binary value for each run that ``offsets`` mark."""
+    bounds = pa.array(offsets * values.itemsize, pa.int32()).buffers()[1]
+    buffers = [None, bounds, pa.py_buffer(values.tobytes())]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
+def fixed_width(data: bytes, width: int) -> pa.Array:
+    """``data`` cut into values of ``width`` bytes."""
+    return pa.Array.from_buffers(pa.binary(width), len(data) // width, [None, pa.py_buffer(data)])
+
+
 def regroup(lists: pa.ListArray, offsets: np.ndarray) -> pa.ListArray:
     """Concatenate the runs of lists that begin at ``offsets``."""
     return lists_of(lists.flatten(), offsets_of(sizes_of(lists))[offsets])

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from aeromart.llm.batches import offsets_of, sizes_of
+from aeromart.llm.batches import binaries_of, offsets_of, sizes_of
 
 WHITE_SPACE = b" \t\n\v\f\r"
 PUNCTUATION = bytes(code for code in range(128) if not chr(code).isalnum())
@@ -49,6 +49,12 @@ class Spans(NamedTuple):
             totals[long] += np.add.reduceat(mix(chunks), first[:-1])
         return totals + lengths.view(np.uint64) * STEP
 
+    def values(self) -> pa.Array:
+        """The bytes of each span."""
+        edges = np.append(np.stack([self.starts, self.ends], axis=1), len(self.data))
+        with_gaps = binaries_of(np.frombuffer(self.data, np.uint8), edges)
+        return with_gaps.take(np.arange(0, len(with_gaps), 2))
+
     def owners(self) -> np.ndarray:
         """The number of the text that each span lies in."""
         return owners_of(self.offsets)

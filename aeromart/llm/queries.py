@@ -8,12 +8,13 @@ The tables are ``documents`` (``doc_id``, ``text``, ``lang``, ``source``, ``n_ch
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aeromart.llm import archive, token_store, warc
+from aeromart.llm import archive, secrets, token_store, warc
 from aeromart.llm.chunks import tokenizer_file
 from aeromart.llm.decontamination import find_contamination
 from aeromart.llm.extraction import extract_main_text
 from aeromart.llm.jaccard_join import jaccard_join
 from aeromart.llm.line_dedup import dedup_lines
+from aeromart.llm.phrases import mine_phrases
 from aeromart.llm.pieces import encode_pieces
 from aeromart.llm.repetition import judge_repetition
 from aeromart.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
@@ -118,5 +119,30 @@ def token_files(
     return token_store.with_checksums(token_store.read_tokens(spark, path)).drop("ids")
 
 
+def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The secrets in each document; and for the three base kinds, their counts and a digest."""
+    docs = secrets.find_secrets(read_corpus_table(spark, data_dir, "documents"))
+    kinds = [rule.kind for rule in secrets.BASE_RULES]
+
+    def among(*wanted: str) -> Column:
+        return F.filter("secrets", lambda secret: secret["kind"].isin(*wanted))
+
+    def listed(found: Column) -> Column:
+        spelt = F.transform(found, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(spelt, ",")
+
+    return docs.select(
+        "doc_id",
+        *[F.size(among(kind)).cast("long").alias(f"n_{kind}") for kind in kinds],
+        F.sha2(listed(among(*kinds)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose parts belong together most closely."""
+    return mine_phrases(read_corpus_table(spark, data_dir, "documents"))
+
+
 def _held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
