@@ -177,7 +177,7 @@ class _Level:
         starts = _pair_starts(sequence)
         needed = np.zeros(len(sequence), bool)
         needed[starts] = needed[starts + 1] = needed[starts + 2] = True
-        names = ids[frequent].astype(">i8").tobytes()
+        names = ids[frequent].astype("<i8").tobytes()
         row = _block_row(block["block"], names, sequence[needed], len(starts))
         return pa.Table.from_pylist([row])
 
@@ -212,18 +212,21 @@ def _words(frequent: DataFrame) -> DataFrame:
 
 def _phrases(frequent: DataFrame, shorter: DataFrame) -> DataFrame:
     """As :func:`_words`, for keys that are the ids of two overlapping ``shorter`` phrases."""
-    head, tail = (
-        F.conv(F.hex(F.substring("key", start, _ID_BYTES)), 16, 10).cast("long")
-        for start in (1, 1 + _ID_BYTES)
-    )
     heads = shorter.select(F.col("id").alias("head"), "lang", "words")
     tails = shorter.select(F.col("id").alias("tail"), F.slice("words", -1, 1).alias("last"))
-    pairs = frequent.withColumns({"head": head, "tail": tail}).join(heads, "head")
-    return pairs.join(tails, "tail").select(
+    pairs = frequent.withColumns({"head": _id_in_key(0), "tail": _id_in_key(1)})
+    return pairs.join(heads, "head").join(tails, "tail").select(
         "id", "lang", F.concat("words", "last").alias("words"), F.col("total").alias("a")
     )
 
 
+def _id_in_key(number: int) -> Column:
+    """Ids are little-endian, because Arrow's hash tables degenerate on leading zero bytes."""
+    places = range((number + 1) * _ID_BYTES, number * _ID_BYTES, -1)
+    digits = F.hex(F.concat(*[F.substring("key", place, 1) for place in places]))
+    return F.conv(digits, 16, 10).cast("long")
+
+
 def _scored(frequent: DataFrame, phrasing: Phrasing) -> DataFrame:
     """The candidates that no longer one accounts for, each with its weakest cut."""
     size = F.size("words")
