@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from aeromart.llm import hashing
 from aeromart.llm.batches import spare_name, text_of, with_computed
-from aeromart.llm.similarity import TEXTS_PER_SIDE, Verifier
+from aeromart.llm.similarity import CROWD, TEXTS_PER_SIDE, Verifier
 from aeromart.operators.joins import forget_partitioning
 from aeromart.storage.scratch import Workspace, materialize, shuffles_released
 
@@ -30,6 +30,7 @@ class Forest:
     A pair at exactly ``threshold`` becomes a candidate with probability ``recall``; more similar
     pairs do better. A prefix stops short of that only where one digit less would gather over
     ``crowd`` texts, as boilerplate does, and even there the probability is ``crowded_recall``.
+    The texts of a node that is crowded all the same are joined by their rarest shingles.
     """
 
     shingle_words: int = 5
@@ -37,7 +38,7 @@ class Forest:
     trees: int = 24
     recall: float = 0.99999
     crowded_recall: float = 0.999
-    crowd: int = 32
+    crowd: int = CROWD
     texts_per_side: int = TEXTS_PER_SIDE
 
     def __post_init__(self):
@@ -122,7 +123,7 @@ def _candidates(
     signed = workspace.store(signed, "signatures")
     distinct = signed.groupBy("key").agg(F.first("labels").alias("labels"))
     buckets = workspace.store(_nodes(distinct, forest), "nodes")
-    verifier = Verifier(workspace, shingler, forest.threshold, forest.texts_per_side)
+    verifier = Verifier(workspace, shingler, forest.threshold, forest.texts_per_side, forest.crowd)
     return signed.select("doc_id", "key"), texts.select("key", "text"), buckets, verifier
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aeromart.llm import batches, hashing
-from aeromart.llm.similarity import TEXTS_PER_SIDE, Verifier
+from aeromart.llm.similarity import CROWD, TEXTS_PER_SIDE, Verifier
 from aeromart.operators.joins import forget_partitioning
 from aeromart.storage.scratch import Workspace, materialize, shuffles_released
 
@@ -26,13 +26,15 @@ class Banding:
     """What counts as a similar line, and how surely it is found.
 
     There are as many bands of ``rows`` MinHashes as it takes for a pair at exactly ``threshold``
-    to share one with probability ``recall``. More similar pairs do better.
+    to share one with probability ``recall``. More similar pairs do better. The lines of a bucket
+    with over ``crowd`` different ones, as a template gives, are joined by their rarest shingles.
     """
 
     shingle_chars: int = 8
     threshold: float = 0.8
     rows: int = 5
     recall: float = 0.998
+    crowd: int = CROWD
     texts_per_side: int = TEXTS_PER_SIDE
 
     def __post_init__(self):
@@ -53,14 +55,20 @@ def dedup_lines(docs: DataFrame, banding: Banding = Banding()) -> DataFrame:
     Of each connected set of lines the first stays, by ``doc_id`` and then by number, also within
     one document. Blank lines always stay, and what stays is unchanged.
 
+    Two more columns say how much went, counting each line with its end. ``removed_share`` is the
+    part of the text that was cut. ``copied_share`` is the most that was cut in favour of any one
+    other document, as a part of the longer of the two texts: near 1 for a copy, and small for
+    documents that only share a notice or quote each other.
+
     Every row is returned. A null text stays null, and one that loses all its lines is empty. Texts
     and lines of any length are compared whole. A null id counts as the largest, and equal ids are
     ordered by a hash of the text. Rows equal in both are one document and get the same result.
-    Other columns are kept, but for ``removed_lines``, which is replaced. No rows give no rows.
+    Other columns are kept, but those named like a result are replaced. No rows give no rows.
     """
-    row, numbers, lines = map(batches.spare_name, ("row", "numbers", "lines"))
+    names = ("row", "numbers", "share", "copied", "lines")
+    row, numbers, share, copied, lines = map(batches.spare_name, names)
     with Workspace(docs.sparkSession) as workspace, shuffles_released(docs.sparkSession):
-        removed = _removed_lines(docs, banding, workspace).toDF(row, numbers)
+        removed = _removed_lines(docs, banding, workspace).toDF(row, numbers, share, copied)
         removed = materialize(removed, "removed")
 
     marked = docs.withColumn(row, _row()).join(removed, row, "left")
@@ -70,8 +78,10 @@ def dedup_lines(docs: DataFrame, banding: Banding = Banding()) -> DataFrame:
     results = {
         "text": F.coalesce(rebuilt, "text"),
         "removed_lines": F.coalesce(numbers, F.array().cast("array<int>")),
+        "removed_share": F.coalesce(share, F.lit(0.0)),
+        "copied_share": F.coalesce(copied, F.lit(0.0)),
     }
-    return marked.withColumns(results).drop(row, numbers, lines)
+    return marked.withColumns(results).drop(row, numbers, share, copied, lines)
 
 
 def _row() -> Column:
@@ -79,29 +89,54 @@ def _row() -> Column:
 
 
 def _removed_lines(docs: DataFrame, banding: Banding, workspace: Workspace) -> DataFrame:
-    """The ``row`` of each document that loses lines, and their ascending numbers."""
+    """The ``row`` of each document that loses lines, their ascending numbers, and both shares."""
+    whole = batches.text_of("text")
+    document = F.struct(
+        F.col("doc_id").isNull().alias("last"),
+        "doc_id",
+        _row().alias("row"),
+        (F.length(whole) + 1).alias("length"),
+    )
     lines = (
-        docs.select("doc_id", _row().alias("row"), batches.text_of("text").alias("whole"))
-        .select("doc_id", "row", F.posexplode(F.split("whole", "\n")).alias("number", "text"))
+        docs.select(document.alias("document"), F.split(whole, "\n").alias("lines"))
+        .select("document", F.posexplode("lines").alias("number", "text"))
         .where(F.btrim("text", F.lit(hashing.WHITE_SPACE.decode())) != "")
-        .withColumn("key", F.xxhash64("text"))
+        .withColumns({"key": F.xxhash64("text"), "length": F.length("text") + 1})
     )
     places = workspace.store(lines.drop("text"), "places")
     texts = lines.select("key", "text")
     shingler = partial(hashing.character_shingles, length=banding.shingle_chars)
     buckets = workspace.store(_shared_buckets(texts, places.count(), banding), "buckets")
-    groups = Verifier(workspace, shingler, banding.threshold, banding.texts_per_side).groups(
-        texts, buckets
+    verifier = Verifier(
+        workspace, shingler, banding.threshold, banding.texts_per_side, banding.crowd
     )
 
-    place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row", "number")
-    places = places.join(groups, "key", "left").select(
-        F.coalesce("root", "key").alias("root"), place.alias("place")
+    place = F.struct("document.*", "number").alias("place")
+    places = places.join(verifier.groups(texts, buckets), "key", "left").select(
+        F.coalesce("root", "key").alias("root"), place, "length"
     )
     firsts = places.groupBy("root").agg(F.min("place").alias("first"), F.count("*").alias("lines"))
     firsts = forget_partitioning(firsts.where(F.col("lines") > 1), ["root"])
-    later = places.join(firsts, "root").where(F.col("place") != F.col("first"))
-    return later.groupBy("place.row").agg(F.sort_array(F.collect_set("place.number")))
+    return _losses(places.join(firsts, "root").where(F.col("place") != F.col("first")))
+
+
+def _losses(later: DataFrame) -> DataFrame:
+    """Sum up the lines at each ``place`` that yield to a ``first`` one, by their two documents."""
+    names = ["row", "number", "own", "source", "other", "length"]
+    lost = later.select(
+        "place.row", "place.number", "place.length", "first.row", "first.length", "length"
+    )
+    # Rows that are equal in id and text are one document, whose lines count once.
+    by_source = lost.toDF(*names).distinct().groupBy("row", "own", "source", "other")
+    by_source = by_source.agg(
+        F.collect_list("number").alias("numbers"), F.sum("length").alias("lost")
+    )
+    copied = F.when(F.col("source") != F.col("row"), F.col("lost") / F.greatest("own", "other"))
+    return by_source.groupBy("row").agg(
+        F.sort_array(F.flatten(F.collect_list("numbers"))),
+        F.sum("lost") / F.max("own"),
+        F.max(copied),
+    )
 
 
 def _shared_buckets(texts: DataFrame, count: int, banding: Banding) -> DataFrame:

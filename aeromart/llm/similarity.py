@@ -1,9 +1,14 @@
 """From buckets of candidates to verified groups of similar texts, without listing pairs.
 
-Every two texts that share a bucket get an exact answer, however large the bucket is. Each text
-joins the party of its anchor, the least key in any of its buckets. Parties are compared within
-themselves, and with each other where they share a bucket. That work is cut into ``tiles`` of
-bounded size, so a bucket with a third of all texts is spread over the cluster like any other.
+Every two texts that share a bucket get an exact answer, however large the bucket is, in four steps:
+
+1. Each text is compared with its anchor, the most central text of its buckets. Those that match
+   form the anchor's party and need not meet each other. That settles a flood of near copies.
+2. A bucket that is still crowded with others is replaced by the exact index of ``prefixes``. That
+   dissolves a flood of texts which only share a template.
+3. Buckets with the same leading text are merged into a circle, so a text travels a few times and
+   not once for each bucket.
+4. Circles are cut into ``tiles`` of bounded size, which any task can verify.
 
 Texts are known by a 64-bit hash, and so are their shingles.
 """
@@ -13,169 +18,189 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aeromart.llm.prefixes import prefix_postings
 from aeromart.llm.tiles import GUEST, HOST, LINKED, PEER, Shingler, verify_tiles
 from aeromart.llm.union_find import connected_sets
 from aeromart.operators.joins import forget_partitioning
 from aeromart.storage.scratch import Workspace
 
 TEXTS_PER_SIDE = 500
+CROWD = 32
 
 # A text takes one place in a tile for each so many bytes.
 _BYTES_PER_PLACE = 2000
 
+# The roles in a circle, and the roles that each has to meet. Two guests never do, nor two texts
+# of the leading party.
+_HOST, _GUEST, _LEADING_HOST, _LEADING_GUEST = _ROLES = range(4)
+_MEETS = [list(_ROLES), [_HOST, _LEADING_HOST], [_HOST, _GUEST], [_HOST]]
+
 
 @dataclass(frozen=True)
 class Verifier:
     """Links texts whose sets of shingles have a Jaccard similarity of ``threshold`` or more.
 
     Both methods take ``texts`` (``key``, ``text``), in which keys may repeat, and ``buckets``
-    (``bucket``, ``key``). They return the linked keys only, read from tables of ``workspace``.
+    (``bucket``, ``key``). They return the linked keys only, read from tables of ``workspace``. A
+    bucket is crowded if it has over ``crowd`` texts outside its leading party.
     """
 
     workspace: Workspace
     shingler: Shingler
     threshold: float
     texts_per_side: int = TEXTS_PER_SIDE
+    crowd: int = CROWD
 
     def groups(self, texts: DataFrame, buckets: DataFrame) -> DataFrame:
-        """Each ``key`` with a ``root`` that all keys connected to it share.
-
-        Texts are first compared with their anchor alone. Those that match are connected already
-        and need not meet each other, so a flood of near copies costs one comparison each.
-        """
+        """Each ``key`` with a ``root`` that all keys connected to it share."""
         members = self._members(texts, buckets)
         to_anchors = self._to_anchors(members, self.threshold)
-        others = self._among_parties(members, self._parties(members, to_anchors), buckets)
+        seats = self._seats(members, self._parties(members, to_anchors), buckets)
+        others = self._verified(members, _without_history(seats), self.threshold)
         return connected_sets(to_anchors.union(others), self.workspace)
 
     def groups_with_links(self, texts: DataFrame, buckets: DataFrame) -> DataFrame:
         """As :meth:`groups`, with ``links``: the similar rows of ``texts`` with other keys.
 
-        Jaccard distance obeys the triangle inequality. So texts within half the allowed distance
-        of one anchor are all linked to each other, and are counted without meeting. Only the
-        looser members of a party are compared with all others, in evenly spread tiles.
+        Jaccard distance obeys the triangle inequality. So a party of texts within half the allowed
+        distance of its anchor is linked throughout, and is counted without meeting. Any other pair
+        is counted in the first circle in which it meets.
         """
         members = self._members(texts, buckets)
         to_anchors = self._to_anchors(members, (1 + self.threshold) / 2)
         parties = self._parties(members, to_anchors)
-        others = self._among_parties(members, parties, buckets)
-        certain = parties.where("settled").select("key", F.col("fellows").alias("links"))
-        links = certain.union(others.select("key", "links"))
+        seats = self._seats(members, parties, buckets)
+        others = self._verified(members, _with_history(seats), self.threshold)
+        links = others.select("key", "links").union(parties.select("key", "fellows"))
         counts = links.groupBy("key").agg(F.sum("links").alias("links"))
         return connected_sets(to_anchors.union(others), self.workspace).join(counts, "key")
 
     def _members(self, texts: DataFrame, buckets: DataFrame) -> DataFrame:
-        """Each text in a bucket, once, with its ``copies``, ``anchor`` and ``places`` in a tile."""
-        least = buckets.groupBy("bucket").agg(F.min("key").alias("least"))
-        anchors = (
-            buckets.join(forget_partitioning(least, ["bucket"]), "bucket")
-            .groupBy("key")
-            .agg(F.min("least").alias("anchor"))
-        )
+        """Each text in a bucket, once, with its ``copies``, ``anchor`` and ``places`` in a tile.
+
+        Its ``weight`` is the sum of its buckets' sizes, which is greatest amid many near copies.
+        """
+        sized = _with_totals(buckets, "bucket", size=F.count("*"))
+        weights = sized.groupBy("key").agg(F.sum("size").alias("weight"))
+        weighed = self.workspace.store(buckets.join(weights, "key"), "weights")
+        centres = _with_totals(weighed, "bucket", centre=F.max(F.struct("weight", "key")))
+        anchors = centres.groupBy("key", "weight").agg(F.max("centre")["key"].alias("anchor"))
         distinct = texts.groupBy("key").agg(
             F.first("text").alias("text"), F.count("*").alias("copies")
         )
-        places = F.floor(F.octet_length("text") / _BYTES_PER_PLACE) + 1
-        members = distinct.join(anchors, "key").withColumn(
-            "places", F.least(places, F.lit(self.texts_per_side))
-        )
-        return self.workspace.store(members, "members")
+        size = F.octet_length("text")
+        places = F.least(F.floor(size / _BYTES_PER_PLACE) + 1, F.lit(self.texts_per_side))
+        members = distinct.join(anchors, "key").withColumns({"bytes": size + 1, "places": places})
+        return self.workspace.supersede(weighed, members, "members")
 
     def _to_anchors(self, members: DataFrame, threshold: float) -> DataFrame:
         """The anchors, and as guests those of their followers that reach ``threshold``."""
         followers = members.where(F.col("key") != F.col("anchor"))
-        anchors = members.join(_listed(followers, "anchor", "key"), "key")
-        routes = self._across(_as_group(anchors, "key"), _as_group(followers, "anchor"))
-        return self._verified(members, routes, threshold)
+        followed = forget_partitioning(followers.select("anchor").distinct().toDF("key"), ["key"])
+        guests = followers.select("anchor", "key", "places", F.lit(_GUEST))
+        hosts = members.join(followed, "key").select("key", "key", "places", F.lit(_LEADING_HOST))
+        seats = guests.union(hosts).toDF("circle", "key", "places", "role")
+        seats = _without_history(seats.withColumn("party", F.col("key")))
+        return self._verified(members, seats, threshold)
 
     def _parties(self, members: DataFrame, to_anchors: DataFrame) -> DataFrame:
-        """Each member's ``party``: those with its anchor that are, like it, ``settled`` or not.
+        """Each member's ``party``: that of its anchor if it matched, or else one of its own.
 
-        ``load`` is the places of the whole party, and ``fellows`` the copies of its other members.
+        ``strength`` counts the party's texts, and ``fellows`` the copies of its other members.
         """
         matched = to_anchors.where(F.col("side") == GUEST).select("key", "side")
         settled = F.col("side").isNotNull() | (F.col("key") == F.col("anchor"))
-        flagged = members.join(matched, "key", "left").withColumn("settled", settled)
-        party = F.xxhash64("anchor", "settled").alias("party")
-        parties = flagged.select("key", "copies", "places", "settled", party)
-        totals = parties.groupBy("party").agg(
-            F.sum("places").alias("load"), F.sum("copies").alias("fellows")
-        )
-        parties = parties.join(forget_partitioning(totals, ["party"]), "party")
+        party = F.when(settled, F.col("anchor")).otherwise(F.xxhash64("key")).alias("party")
+        parties = members.join(matched, "key", "left")
+        parties = parties.select("key", "copies", "places", "bytes", "weight", party)
+        parties = _with_totals(parties, "party", strength=F.count("*"), fellows=F.sum("copies"))
         parties = parties.withColumn("fellows", F.col("fellows") - F.col("copies"))
         return self.workspace.store(parties.drop("copies"), "parties")
 
-    def _among_parties(
-        self, members: DataFrame, parties: DataFrame, buckets: DataFrame
-    ) -> DataFrame:
-        """Verify all pairs that share a bucket, but for those settled with the same anchor."""
-        # The larger party is the host, so that it travels once for all its guests.
-        rank = F.struct("load", "party").alias("rank")
-        present = buckets.join(parties, "key").select("bucket", rank).distinct()
-        meetings = (
-            present.toDF("bucket", "host")
-            .join(present.toDF("bucket", "guest"), "bucket")
-            .where(F.col("host") > F.col("guest"))
-            .select(F.col("host.party").alias("host"), F.col("guest.party").alias("party"))
-        )
-        meetings = self.workspace.store(meetings.distinct(), "meetings")
-        hosts = parties.join(_listed(meetings, "host", "party"), "party")
-        guests = parties.join(meetings, "party")
-        routes = self._across(_as_group(hosts, "party"), _as_group(guests, "host"))
-        unsettled = parties.where(~F.col("settled") & (F.col("load") > F.col("places")))
-        return self._verified(members, routes.union(self._within(unsettled)), self.threshold)
-
-    def _across(self, hosts: DataFrame, guests: DataFrame) -> DataFrame:
-        """Routes to tiles in which each host of a ``group`` meets each of its guests once."""
-        is_host = F.col("side") == HOST
-        both = hosts.withColumn("side", F.lit(HOST)).union(guests.withColumn("side", F.lit(GUEST)))
-        shards = both.groupBy("group").agg(
-            self._shards(F.sum(F.when(is_host, F.col("places")))).alias("hosts"),
-            self._shards(F.sum(F.when(~is_host, F.col("places")))).alias("guests"),
+    def _seats(self, members: DataFrame, parties: DataFrame, buckets: DataFrame) -> DataFrame:
+        """The ``role`` of each text in each ``circle`` where it may be linked to another party."""
+        entries = _led(buckets.join(parties, "key").withColumn("host", F.lit(True)))
+        entries = self.workspace.store(entries, "entries")
+        is_crowded = F.col("outsiders") > self.crowd
+        crowd = entries.where(is_crowded).select("key", "bytes").distinct()
+        if size := crowd.agg(F.sum("bytes")).first()[0]:
+            texts = members.join(crowd, "key", "left_semi").select("key", "text")
+            postings = prefix_postings(texts, size, self.shingler, self.threshold, self.workspace)
+            postings = self.workspace.store(postings.join(parties.drop("weight"), "key"), "useful")
+            entries = entries.where(~is_crowded).unionByName(_led(postings))
+
+        seats = entries.groupBy("circle", "key", "party", "places", "leading")
+        seats = _with_totals(seats.agg(F.max("host").alias("host")), "circle", load=F.sum("places"))
+        # In a circle that fits one tile all are hosts, so that each travels once.
+        role = (
+            F.when(F.col("load") <= self.texts_per_side, _HOST)
+            .when(F.col("leading"), F.when(F.col("host"), _LEADING_HOST).otherwise(_LEADING_GUEST))
+            .otherwise(F.when(F.col("host"), _HOST).otherwise(_GUEST))
         )
-        own, other = F.col("own"), F.col("other")
-        routed = _sharded(
-            both.join(forget_partitioning(shards, ["group"]), "group"),
-            _by_side(F.col("hosts"), F.col("guests")),
-            _by_side(F.col("guests"), F.col("hosts")),
-        )
-        tile = F.xxhash64(F.lit("across"), "group", _by_side(own, other), _by_side(other, own))
-        return routed.select("key", tile.alias("tile"), "side")
-
-    def _within(self, parties: DataFrame) -> DataFrame:
-        """Routes to tiles in which each two texts of a party meet once."""
-        own, other, shards = F.col("own"), F.col("other"), self._shards(F.col("load"))
-        tile = F.xxhash64(F.lit("within"), "party", F.least(own, other), F.greatest(own, other))
-        side = F.when(own < other, HOST).when(own > other, GUEST).otherwise(PEER)
-        routed = _sharded(parties, shards, shards)
-        return routed.select("key", tile.alias("tile"), side.alias("side"))
-
-    def _shards(self, places: Column) -> Column:
-        return F.ceil(places / self.texts_per_side)
-
-    def _verified(self, members: DataFrame, routes: DataFrame, threshold: float) -> DataFrame:
-        shingler = self.shingler
+        seats = seats.select("circle", "key", "party", "places", role.alias("role"))
+        return self.workspace.store(seats, "seats")
+
+    def _verified(self, members: DataFrame, seats: DataFrame, threshold: float) -> DataFrame:
+        shingler, routes = self.shingler, self._routes(seats)
         tiles = members.select("key", "copies", "text").join(routes, "key").repartition("tile")
         linked = tiles.sortWithinPartitions("tile", "side").mapInArrow(
             lambda rows: verify_tiles(rows, shingler, threshold), LINKED
         )
         return self.workspace.store(linked, "linked")
 
+    def _routes(self, seats: DataFrame) -> DataFrame:
+        """Cut each role of a circle into shards, and make a ``tile`` of each two that must meet."""
+        role = F.col("role")
+        loads = [F.sum(F.when(role == each, F.col("places")).otherwise(0)) for each in _ROLES]
+        counts = F.array(*[F.ceil(load / self.texts_per_side) for load in loads])
+
+        def shards(of: Column) -> Column:
+            return F.get("shards", of)
+
+        met, zero = F.col("met"), F.lit(0).cast("long")
+        routes = (
+            _with_totals(seats, "circle", shards=counts)
+            .withColumn("met", F.explode(F.get(F.array(*map(F.lit, _MEETS)), role)))
+            .where(shards(met) > 0)
+            .withColumn("shard", F.explode(F.sequence(zero, shards(met) - 1)))
+        )
+        own, other = F.array(role, F.pmod("key", shards(role))), F.array(met, "shard")
+        tile = F.xxhash64("circle", F.least(own, other), F.greatest(own, other))
+        side = F.when(own > other, HOST).when(own < other, GUEST).otherwise(PEER)
+        carried = ["key", "party", "earlier", "earlier_as_guest"]
+        return routes.select(*carried, tile.alias("tile"), side.alias("side"))
 
-def _listed(rows: DataFrame, column: str, name: str) -> DataFrame:
-    return forget_partitioning(rows.select(F.col(column).alias(name)).distinct(), [name])
-
-
-def _as_group(rows: DataFrame, column: str) -> DataFrame:
-    return rows.select(F.col(column).alias("group"), "key", "places")
 
+def _with_totals(rows: DataFrame, key: str, **totals: Column) -> DataFrame:
+    """Add aggregates over the rows of each ``key``. Unlike a window, this can split a hot key."""
+    groups = rows.groupBy(key).agg(*[total.alias(name) for name, total in totals.items()])
+    return rows.join(forget_partitioning(groups, [key]), key)
 
-def _by_side(for_host: Column, for_guest: Column) -> Column:
-    return F.when(F.col("side") == HOST, for_host).otherwise(for_guest)
 
+def _led(entries: DataFrame) -> DataFrame:
+    """The entries of the buckets that hold several parties, each with its bucket's ``circle``.
 
-def _sharded(rows: DataFrame, own_shards: Column, other_shards: Column) -> DataFrame:
-    """A row for each shard of the ``other`` side that a text, in its ``own`` shard, has to meet."""
-    return rows.withColumn("own", F.pmod("key", own_shards)).withColumn(
-        "other", F.explode(F.sequence(F.lit(0).cast("long"), other_shards - 1))
-    )
+    A circle is named for the weightiest text of the strongest party. Those of that party are
+    ``leading``, and ``outsiders`` counts the bucket's other texts.
+    """
+    rank = F.max(F.struct("strength", "weight", "key", "party")).alias("rank")
+    present = entries.groupBy("bucket", "party").agg(rank, F.count("*").alias("texts"))
+    outsiders = F.sum("texts") - F.max_by("texts", "rank")
+    led = present.groupBy("bucket").agg(F.max("rank").alias("leader"), outsiders.alias("outsiders"))
+    led = entries.join(forget_partitioning(led.where(F.col("outsiders") > 0), ["bucket"]), "bucket")
+    marks = {"circle": F.col("leader.key"), "leading": F.col("party") == F.col("leader.party")}
+    return led.withColumns(marks).drop("leader")
+
+
+def _with_history(seats: DataFrame) -> DataFrame:
+    """Add the ``earlier`` circles of each seat's text, and those in which it is only a guest."""
+    circle, is_guest = F.col("circle"), F.col("role").isin(_GUEST, _LEADING_GUEST)
+    lists = {"earlier": circle, "earlier_as_guest": F.when(is_guest, circle)}
+    seats = _with_totals(seats, "key", **{name: F.collect_list(of) for name, of in lists.items()})
+    return seats.withColumns({name: F.filter(name, lambda each: each < circle) for name in lists})
+
+
+def _without_history(seats: DataFrame) -> DataFrame:
+    """For links that may be found more than once."""
+    none = F.array().cast("array<long>")
+    return seats.withColumns({"earlier": none, "earlier_as_guest": none})

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 
 from aeromart.llm import batches
-from aeromart.llm.hashing import owners_of, run_offsets
+from aeromart.llm.hashing import mix, owners_of, run_offsets
 from aeromart.llm.union_find import find_roots
 
 Shingler = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
@@ -27,12 +27,12 @@ def verify_tiles(
     """Link rows of ``tile``, ``side``, ``key``, ``copies`` and ``text``, sorted by the first two.
 
     Each linked row gets the ``root`` of its connected set in the tile, and as ``links`` the sum of
-    its partners' copies.
+    its partners' copies. Two rows are not linked if they are of one ``party``, or if they have met
+    before: they share one of their ``earlier`` circles that is not ``earlier_as_guest`` for both.
     """
     for tiles in _whole_tiles(rows):
         keys, sides, copies = (tiles[name].to_numpy() for name in ("key", "side", "copies"))
-        bounds = run_offsets(tiles["tile"].to_numpy())
-        left, right = _similar_pairs(*shingler(tiles["text"]), bounds, sides, threshold)
+        left, right = _new_links(tiles, shingler, threshold)
         links = sum(np.bincount(a, copies[b], len(keys)) for a, b in ((left, right), (right, left)))
         roots = keys[find_roots(len(keys), left, right)]
         columns = {"key": keys, "side": sides, "root": roots, "links": links.astype(np.int64)}
@@ -52,38 +52,71 @@ def _whole_tiles(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from unfinished
 
 
-def _similar_pairs(
-    shingles: np.ndarray,
-    offsets: np.ndarray,
-    bounds: np.ndarray,
-    sides: np.ndarray,
-    threshold: float,
+def _new_links(
+    tiles: pa.RecordBatch, shingler: Shingler, threshold: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    rows, columns, sizes = _incidence(shingles, offsets, bounds, sides)
-    column_starts = run_offsets(columns)
-    tile_columns = np.searchsorted(owners_of(bounds)[rows[column_starts[:-1]]], range(len(bounds)))
-    hosts = np.add.reduceat(sides != GUEST, bounds[:-1], dtype=np.int64)
-    guests = np.add.reduceat(sides != HOST, bounds[:-1], dtype=np.int64)
+    sides, parties = tiles["side"].to_numpy(), tiles["party"].to_numpy()
+    bounds = run_offsets(tiles["tile"].to_numpy())
+    shingles = _Sets(*shingler(tiles["text"]), bounds, sides)
+    circles, as_guests = (
+        _Sets(*_hashes_in(tiles[name]), bounds, sides) for name in ("earlier", "earlier_as_guest")
+    )
 
     left, right = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-    for tile in np.flatnonzero(np.diff(tile_columns)):
-        top, bottom, last_column = bounds[tile], bounds[tile + 1], tile_columns[tile + 1]
-        first_guest = bottom - guests[tile]
-        shared = np.zeros((hosts[tile], guests[tile]))
-        for first in range(tile_columns[tile], last_column, _COLUMNS_AT_ONCE):
-            last = min(first + _COLUMNS_AT_ONCE, last_column)
-            entries = slice(column_starts[first], column_starts[last])
-            matrix = np.zeros((bottom - top, last - first), np.float32)
-            matrix[rows[entries] - top, columns[entries] - first] = 1
-            shared += matrix[: hosts[tile]] @ matrix[first_guest - top :].T
-        either = sizes[top : top + hosts[tile], None] + sizes[first_guest:bottom] - shared
-        host, guest = np.nonzero(shared / either >= threshold)
-        left.append(host + top)
-        right.append(guest + first_guest)
+    for tile in shingles.overlapping_tiles():
+        hosts, guests = shingles.sides_of(tile)
+        shared = shingles.shared(tile)
+        either = shingles.sizes[hosts, None] + shingles.sizes[guests] - shared
+        linked = (shared / either >= threshold) & (parties[hosts, None] != parties[guests])
+        if linked.any():
+            host, guest = np.nonzero(linked & (circles.shared(tile) == as_guests.shared(tile)))
+            left.append(host + hosts.start)
+            right.append(guest + guests.start)
     left, right = np.concatenate(left), np.concatenate(right)
     return left[left < right], right[left < right]
 
 
+def _hashes_in(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    values = lists.flatten().to_numpy().view(np.uint64)
+    return mix(values), batches.offsets_of(batches.sizes_of(lists))
+
+
+class _Sets:
+    """A set of hashes for each row of some tiles, which begin at ``bounds``."""
+
+    def __init__(
+        self, hashes: np.ndarray, offsets: np.ndarray, bounds: np.ndarray, sides: np.ndarray
+    ):
+        self._rows, self._columns, self.sizes = _incidence(hashes, offsets, bounds, sides)
+        self._bounds, self._column_starts = bounds, run_offsets(self._columns)
+        column_tiles = owners_of(bounds)[self._rows[self._column_starts[:-1]]]
+        self._tile_columns = np.searchsorted(column_tiles, range(len(bounds)))
+        self._hosts = np.add.reduceat(sides != GUEST, bounds[:-1], dtype=np.int64)
+        self._guests = np.add.reduceat(sides != HOST, bounds[:-1], dtype=np.int64)
+
+    def overlapping_tiles(self) -> np.ndarray:
+        """The tiles in which some host and some guest share a hash."""
+        return np.flatnonzero(np.diff(self._tile_columns))
+
+    def sides_of(self, tile: int) -> tuple[slice, slice]:
+        """The rows of a tile's hosts and of its guests. Peers are both."""
+        top, bottom = self._bounds[tile : tile + 2]
+        return slice(top, top + self._hosts[tile]), slice(bottom - self._guests[tile], bottom)
+
+    def shared(self, tile: int) -> np.ndarray:
+        """How many hashes each host of a tile has in common with each guest."""
+        hosts, guests = self.sides_of(tile)
+        top, (first_column, last_column) = hosts.start, self._tile_columns[tile : tile + 2]
+        shared = np.zeros((self._hosts[tile], self._guests[tile]))
+        for first in range(first_column, last_column, _COLUMNS_AT_ONCE):
+            last = min(first + _COLUMNS_AT_ONCE, last_column)
+            entries = slice(self._column_starts[first], self._column_starts[last])
+            matrix = np.zeros((guests.stop - top, last - first), np.float32)
+            matrix[self._rows[entries] - top, self._columns[entries] - first] = 1
+            shared += matrix[: hosts.stop - top] @ matrix[guests.start - top :].T
+        return shared
+
+
 def _incidence(
     shingles: np.ndarray, offsets: np.ndarray, bounds: np.ndarray, sides: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -1,7 +1,9 @@
 """The Jaccard join and line dedup against brute force, with tiles small enough to cut groups."""
 
 import random
+import string
 from collections import Counter
+from functools import partial
 from itertools import combinations
 
 import pytest
@@ -96,6 +98,63 @@ def test_a_flood_of_close_copies_is_counted_without_comparing_its_pairs(spark):
     assert flood <= shingled.value < 2 * flood
 
 
+def templated(count, spaced):
+    """One made-up sentence with a different random tail each time; every tenth has a near copy."""
+    chance = random.Random(count)
+    sentence = "Thank you for your order, which we will send out soon under the tracking number "
+    tails = ["".join(chance.choices(string.ascii_lowercase, k=16)) for _ in range(count)]
+    texts = [sentence + tail for tail in tails] + [f"{sentence}{tail}!" for tail in tails[::10]]
+    return list(enumerate(" ".join(text.replace(" ", "_")) if spaced else text for text in texts))
+
+
+@pytest.fixture
+def tile_rows(monkeypatch):
+    """The number of texts that each verification has sent to its tiles."""
+    sent, routes = [], Verifier._routes
+
+    def counted(verifier, seats):
+        sent.append(routes(verifier, seats).count())
+        return routes(verifier, seats)
+
+    monkeypatch.setattr(Verifier, "_routes", counted)
+    return sent
+
+
+@pytest.mark.parametrize("by_words", [False, True], ids=["lines", "documents"])
+def test_the_work_on_one_template_grows_in_proportion(spark, tile_rows, by_words):
+    work = []
+    for count in (4000, 8000):
+        docs = documents(spark, templated(count, by_words))
+        if by_words:
+            links = jaccard_join(docs).groupBy("n_links", "class_size").count()
+            assert rows_of(links) == [(0, 1, count * 9 // 10), (1, 2, count // 5)]
+        else:
+            cut = dedup_lines(docs).where(F.size("removed_lines") > 0).select("doc_id")
+            assert sorted(rows_of(cut)) == [(n,) for n in range(count, count * 11 // 10)]
+        work.append(sum(tile_rows) - sum(work))
+    assert work[0] < 3 * 4000 and work[1] < 2.5 * work[0]
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.8])
+def test_the_index_of_rare_shingles_loses_no_link_and_counts_none_twice(spark, threshold):
+    chance, words = random.Random(2), [f"w{n}" for n in range(24)]
+    weights = [0.8**n for n in range(24)]
+    sets = {frozenset(chance.choices(words, weights, k=chance.randint(1, 40))) for _ in range(500)}
+    texts = {" ".join(each): each for each in sets}
+    pairs = [
+        (a, b)
+        for (a, first), (b, second) in combinations(texts.items(), 2)
+        if len(first & second) / len(first | second) >= threshold
+    ]
+
+    rows = frame(spark, zip(texts), "text string").withColumn("key", F.xxhash64("text"))
+    with Workspace(spark) as workspace:
+        verifier = Verifier(workspace, partial(hashing.word_shingles, length=1), threshold, 16, 4)
+        found = verifier.groups_with_links(rows, rows.select(F.lit(0).alias("bucket"), "key"))
+        links = dict(rows_of(found.join(rows, "key").select("text", "links")))
+    assert links == Counter(text for pair in pairs for text in pair)
+
+
 def test_the_query_finds_every_link_of_the_sample(spark, sample):
     expected = joined(sample_rows(sample, "documents", "doc_id", "text"))
     assert rows_of(queries.similar_documents(spark, sample)) == expected
@@ -128,11 +187,27 @@ def test_the_first_of_each_set_of_similar_lines_stays(spark):
     lines = families(30, 4) + ["", " ", "ok", "ok", "OK", "no"]
     rows = ODD_ROWS + [(100 + n, "\n".join(lines[n::40])) for n in range(40)]
     rows += [(200, lines[0]), (None, lines[1])]
-    result = dedup_lines(documents(spark, rows), Banding(texts_per_side=5))
+    result = dedup_lines(documents(spark, rows), Banding(crowd=4, texts_per_side=5))
     assert rows_of(result.select("doc_id", "text", "removed_lines")) == in_order(deduplicated(rows))
     assert keeps_extras(result, replaced=("removed_lines",))
 
 
+def test_the_shares_tell_a_copy_from_a_quotation_and_from_a_refrain(spark):
+    a, b, c, d, e = (prose(seed, 10) for seed in range(5))
+    texts = [[a, b, c, d], [a, b, c, e], [a], [prose(5, 10)] * 2, [d, e], [""]]
+    rows = [*enumerate(map("\n".join, texts)), (1, "\n".join(texts[1])), (6, None)]
+    result = dedup_lines(documents(spark, rows)).select("doc_id", "removed_share", "copied_share")
+    assert rows_of(result) == [
+        (0, 0, 0),
+        *[(1, 0.75, 0.75)] * 2,
+        (2, 1, 0.25),
+        (3, 0.5, 0),
+        (4, 1, 0.25),
+        (5, 0, 0),
+        (6, 0, 0),
+    ]
+
+
 def test_the_query_cuts_the_lines_of_the_sample(spark):
     data_dir = str(data_folder("sf0.001"))
     expected = deduplicated(sample_rows(data_dir, "documents", "doc_id", "text"))
