@@ -1,40 +1,15 @@
 """The main text of web pages, found by scoring the tree of each page."""
 
-import re
 from collections import defaultdict
-from collections.abc import Iterable
-from itertools import groupby
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from aeromart.llm import page_hints
 from aeromart.llm.batches import text_of, with_computed
-from aeromart.llm.page_tree import BLOCKS, HEADINGS, Element, Piece, parse_page
-
-# Elements, ARIA roles and words of a class or id that mark what surrounds an article.
-_FURNITURE_TAGS = frozenset(
-    "aside audio button canvas dialog footer menu nav object select svg template video".split()
-)
-_FURNITURE_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation "
-    "search".split()
-)
-_ADVERT_WORDS = frozenset("ad ads advert advertisement advertising adverts sponsored".split())
-_FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
-    "banner breadcrumb breadcrumbs comment commentlist comments consent cookie cookies footer gdpr "
-    "login masthead menu modal nav navbar navigation newsletter notice pager pagination paywall "
-    "popup promo related replies reply share sharing sidebar signup social sponsor subscribe "
-    "toolbar topbar widget".split()
-)
-# The heading over readers' comments, in English, German, French or Spanish.
-_COMMENTS_HEADING = re.compile(
-    r"(?:\d+ )?(?:(?:reader |user )?comments?|kommentare?|commentaires?|comentarios?)"
-    r"(?: \(\d+\))?:?|\d+ (?:responses?|replies|reply)|leave a (?:reply|comment)",
-    re.IGNORECASE,
-)
-_CONTENT_WORDS = frozenset("article body content entry main post story text".split())
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+from aeromart.llm.page_hints import DOUBTFUL, UNLIKELY
+from aeromart.llm.page_tree import BLOCKS, HEADINGS, Line, Page, parse_page
 
 _PARAGRAPHS = HEADINGS | {"p", "pre", "li", "dd", "dt", "caption", "figcaption", "summary"}
 _TEXT_SIBLINGS = HEADINGS | {"p", "pre", "blockquote", "ul", "ol", "dl", "table", "figure"}
@@ -42,18 +17,27 @@ _COMMAS = ",，、،"
 
 # The part of a paragraph's points that goes to its container and to the ancestors above that.
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 3, 1 / 6, 1 / 12)
+# What is left of the points inside an element, by its doubt.
+_DOUBT_WEIGHTS = (1, 0.7, 0.1, 0.001)
 _DECLARED_CONTENT_FACTOR = 2
 _SIBLING_SHARE = 0.2
 _MENU_LINK_DENSITY = 0.5
+# A text shorter than this is not taken for an article on its own merit.
+_LITTLE_CHARS = 200
+
+
+class _Article(NamedTuple):
+    text: str = ""
+    is_declared: bool = False
 
 
 def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
     """Add ``text``, the article of each page as :func:`main_text` finds it. Nothing is shuffled.
 
     A null or empty page, or one without an article, gives an empty text. A page of any length or
-    depth is read whole, however broken its markup. Each row is read alone, so repeated rows get
-    equal texts and other columns may hold anything; an existing ``text`` is replaced. No rows give
-    no rows.
+    depth is read whole, in time that grows in proportion, however broken its markup. Each row is
+    read alone, so repeated rows get equal texts and other columns may hold anything; an existing
+    ``text`` is replaced. No rows give no rows.
     """
 
     def extract(batch: pa.Array) -> dict[str, list[str]]:
@@ -62,174 +46,119 @@ def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
     return with_computed(pages, text_of(html), extract, "text string")
 
 
-def main_text(page: str) -> str:
+def main_text(html: str) -> str:
     """The article of a page: one line per block, in page order, with single spaces.
 
-    What the markup declares to be a menu, notice, advert, form or comment is set aside. Every
-    other paragraph earns points for its length and commas and passes them to its ancestors, whose
-    scores are discounted by the share of their text that is in links. The best container is kept
-    (the first, of equals), with the siblings that score well or are plain text. Lists of links
-    inside them are left out.
+    What the markup hides or declares to be a menu, sidebar or footer is set aside. Every other
+    paragraph earns points for its length and commas, weighed by the doubts of ``page_hints``, and
+    passes them to its ancestors, whose scores are discounted by the share of their text that is in
+    links. The best container is kept (the first, of equals), with the siblings that belong to it.
+    Lists of links and doubtful parts inside them are left out.
+
+    If that leaves little, the page is scored again with relaxed rules: nothing is set aside that
+    lacks its end tag or holds a title or an article, and no doubt counts against most of the text.
     """
-    elements, pieces = parse_page(page)
-    furniture = _furniture(elements, pieces)
-    pieces = [piece for piece in pieces if not furniture[piece.element]]
-    density, menus = _link_measures(elements, pieces)
-    scores = _scores(elements, pieces, density)
+    page = parse_page(html)
+    apart = page_hints.set_apart(page)
+    strict = _article(page.without(apart), relaxed=False)
+    if strict.is_declared or len(strict.text) >= _LITTLE_CHARS:
+        return strict.text
+    holds_article = page.count(page.tagged("article", "main", "h1"))
+    apart = {n for n in apart if page.elements[n].has_end_tag and not holds_article[n]}
+    text = _article(page.without(apart), relaxed=True).text
+    return text if len(text) >= max(_LITTLE_CHARS, 2 * len(strict.text)) else strict.text
+
+
+def _article(page: Page, relaxed: bool) -> _Article:
+    doubts = page_hints.doubts(page, relaxed)
+    scores = _scores(page, doubts)
     if not scores:
-        return ""
-    chosen = _with_siblings(elements, scores, density)
-    kept = _at_or_below(elements, chosen)
-    in_menu = _at_or_below(elements, {n for n in menus if kept[n] and n not in chosen})
-    pieces = [piece for piece in pieces if kept[piece.element] and not in_menu[piece.element]]
-    return "\n".join(text for _, text in _lines(elements, pieces))
-
-
-def _furniture(elements: list[Element], pieces: list[Piece]) -> list[bool]:
-    """Whether each element is, or lies in, something that the markup sets apart from an article."""
-    chars = _totals(elements, ((piece.element, len(piece.text.strip())) for piece in pieces))
-    titles = _totals(elements, ((n, e.tag in ("h1", "main")) for n, e in enumerate(elements)))
-    in_article = _at_or_below(
-        elements, {n for n, e in enumerate(elements) if e.tag in ("article", "main")}
-    )
-    articles = _totals(
-        elements, ((n, titles[n]) for n, e in enumerate(elements) if e.tag in ("article", "main"))
-    )
-    discussions = {n for n in _comment_sections(elements, pieces) if not titles[n]}
-    marked = set()
-    for number, element in enumerate(elements):
-        words = _name_words(element)
-        is_header = element.tag == "header" or "header" in words
-        suspect = element.tag == "form" or words & _FURNITURE_WORDS or number in discussions
-        # A form or a layout class such as "has-sidebar" may wrap the article or the whole page.
-        wraps_page = articles[number] or (titles[number] and 2 * chars[number] > chars[0])
-        if (
-            element.tag in _FURNITURE_TAGS
-            or element.attributes.get("role") in _FURNITURE_ROLES
-            or _is_hidden(element)
-            or (is_header and not in_article[number] and not words & _CONTENT_WORDS)
-            or (suspect and not wraps_page)
-        ):
-            marked.add(number)
-    return _at_or_below(elements, marked)
-
-
-def _comment_sections(elements: list[Element], pieces: list[Piece]) -> Iterable[int]:
-    """The containers, after some other text, that open with a heading such as "3 comments"."""
-    if not any(element.tag in HEADINGS and element.tag != "h1" for element in elements):
-        return
-    previous = 0
-    for block, text in _lines(elements, pieces):
-        if previous and elements[block].tag in HEADINGS and _COMMENTS_HEADING.fullmatch(text):
-            if (container := _above(elements, block)) > previous:
-                yield container
-        previous = max(block, previous)
-
-
-def _name_words(element: Element) -> set[str]:
-    if not element.attributes or element.tag in ("html", "body"):
-        return set()
-    # The id of a heading is made from its words and says nothing about its purpose.
-    named = "" if element.tag in HEADINGS else element.attributes.get("id", "")
-    names = " ".join([element.attributes.get(name, "") for name in ("class", "itemprop")] + [named])
-    words = {word.lower() for word in _NAME_WORD.findall(names)}
-    # Within a line only adverts are set aside: a span named "comment" is a part of a code sample.
-    return words if element.tag in BLOCKS else words & _ADVERT_WORDS
-
-
-def _is_hidden(element: Element) -> bool:
-    attributes = element.attributes
-    return bool(attributes) and (
-        "hidden" in attributes
-        or attributes.get("aria-hidden") == "true"
-        or bool(_HIDING_STYLE.search(attributes.get("style", "")))
-    )
-
-
-def _link_measures(elements: list[Element], pieces: list[Piece]) -> tuple[list[float], list[int]]:
-    """The share of each element's text that is in links, and the blocks that are lists of links."""
-    anchors = {n for n, e in enumerate(elements) if e.tag == "a" and "href" in e.attributes}
-    in_link = _at_or_below(elements, anchors)
-    sizes = [(piece.element, len(piece.text.strip())) for piece in pieces]
-    linked = _totals(elements, (size for size in sizes if in_link[size[0]]))
-    density = [part / max(whole, 1) for part, whole in zip(linked, _totals(elements, sizes))]
-    links = _totals(elements, ((number, 1) for number in anchors))
-    menus = [
-        number
-        for number, element in enumerate(elements)
-        if element.tag in BLOCKS and element.tag not in _PARAGRAPHS
-        if links[number] > 1 and density[number] > _MENU_LINK_DENSITY
-    ]
-    return density, menus
-
+        return _Article()
+    best = max(scores, key=scores.get)
+    # A section, list or quotation may outscore the article that it is a part of.
+    path = page.path_to(best)
+    top = next((n for n in path if page.elements[n].tag == "article"), best)
+    doubtful = {number for number, doubt in doubts.items() if doubt >= DOUBTFUL}
+    page = _pruned(page, top, {number: doubts[number] for number in doubtful - set(path)})
+
+    chosen = _with_siblings(page, top, scores)
+    lines = page.without(_menus(page) - chosen - set(path)).within(chosen).lines
+    if lines and not page.is_heading(lines[0]):
+        lines = _title_before(page, min(chosen)) + lines
+    text = "\n".join(line.text for line in lines)
+    if doubtful.intersection(path) and len(text) < _LITTLE_CHARS:
+        return _Article()
+    tags = {page.elements[number].tag for number in [*path, *[line.block for line in lines]]}
+    has_prose = not all(map(page.is_heading, lines))
+    return _Article(text, has_prose and not tags.isdisjoint(("article", "main", "h1")))
+
+
+def _scores(page: Page, doubts: dict[int, int]) -> dict[int, float]:
+    weights = [1.0] * len(page.elements)
+    for number, element in enumerate(page.elements):
+        doubt = min(doubts.get(number, 0), UNLIKELY)
+        weights[number] = weights[element.parent] * _DOUBT_WEIGHTS[doubt]
 
-def _scores(elements: list[Element], pieces: list[Piece], density: list[float]) -> dict[int, float]:
     points: dict[int, float] = defaultdict(float)
-    for block, text in _lines(elements, pieces):
+    for _, block, text, _ in page.lines:
         earned = min(len(text) / 25, 1) + min(len(text) / 100, 3) + sum(map(text.count, _COMMAS))
-        holder = _above(elements, block) if elements[block].tag in _PARAGRAPHS else block
+        holder = page.above(block) if page.elements[block].tag in _PARAGRAPHS else block
         for share in _ANCESTOR_SHARES:
-            points[holder] += earned * share
+            points[holder] += earned * weights[block] * share
             if holder == 0:
                 break
-            holder = _above(elements, holder)
-    return {
-        number: earned * (1 - density[number]) * _declared_factor(elements[number])
-        for number, earned in sorted(points.items())
-        if density[number] < 1
-    }
+            holder = page.above(holder)
 
+    def score(number: int) -> float:
+        declared = page_hints.declares_content(page.elements[number])
+        factor = _DECLARED_CONTENT_FACTOR if declared else 1
+        return points[number] * (1 - page.link_density(number)) * factor
 
-def _declared_factor(element: Element) -> float:
-    declared = element.tag in ("article", "main") or _name_words(element) & _CONTENT_WORDS
-    return _DECLARED_CONTENT_FACTOR if declared else 1
+    return {number: score(number) for number in sorted(points) if page.plain(number)}
 
 
-def _with_siblings(
-    elements: list[Element], scores: dict[int, float], density: list[float]
-) -> set[int]:
-    best = ancestor = max(scores, key=scores.get)
-    # A section, list or quotation may outscore the article that it is a part of.
-    while ancestor and elements[ancestor].tag != "article":
-        ancestor = _above(elements, ancestor)
-    best = ancestor or best
-    needed = _SIBLING_SHARE * max(scores.values())
-    chosen = {best}
-    for number, element in enumerate(elements):
-        if best and number and element.parent == elements[best].parent:
-            if ancestor:
-                fits = element.tag in ("article", "h1") and scores.get(number, needed) >= needed
-            else:
-                fits = element.tag in _TEXT_SIBLINGS or scores.get(number, 0) >= needed
-            if fits and density[number] <= _MENU_LINK_DENSITY:
-                chosen.add(number)
-    return chosen
-
-
-def _lines(elements: list[Element], pieces: list[Piece]) -> Iterable[tuple[int, str]]:
-    """The block and the text of each line that is not blank."""
-    for _, group in groupby(pieces, lambda piece: piece.line):
-        run = list(group)
-        if text := " ".join("".join(piece.text for piece in run).split()):
-            yield elements[run[0].element].block, text
-
-
-def _above(elements: list[Element], number: int) -> int:
-    return elements[elements[number].parent].block
-
-
-def _totals(elements: list[Element], amounts: Iterable[tuple[int, int]]) -> list[int]:
-    """The amounts of each element and all below it."""
-    totals = [0] * len(elements)
-    for number, amount in amounts:
-        totals[number] += amount
-    for number in range(len(elements) - 1, 0, -1):
-        totals[elements[number].parent] += totals[number]
-    return totals
-
-
-def _at_or_below(elements: list[Element], tops: set[int]) -> list[bool]:
-    flags = [False] * len(elements)
-    for number, element in enumerate(elements):
-        flags[number] = number in tops or flags[element.parent]
-    return flags
+def _pruned(page: Page, top: int, doubts: dict[int, int]) -> Page:
+    """Without the doubted elements, but for merely doubtful ones that are most of ``top``."""
+    bar, in_top = max(page.without(doubts).plain(top), _LITTLE_CHARS), page.at_or_below({top})
+    in_main = page.at_or_below(page.tagged("main") or [0])
+    weighty = (n for n in doubts if doubts[n] < UNLIKELY and page.plain(n) > bar)
+    spared = {number for number in weighty if in_top[number] and in_main[number]}
+    return page.without(doubts.keys() - spared)
+
+
+def _with_siblings(page: Page, best: int, scores: dict[int, float]) -> set[int]:
+    """The outermost wrapper of ``best`` that has no other text, and what belongs beside that."""
+    top = [n for n in page.path_to(best) if page.chars[n] == page.chars[best]][-1]
+    parent, needed = page.elements[top].parent, _SIBLING_SHARE * max(scores.values())
+    around = {page.elements[n].tag for n in page.path_to(parent)}
+
+    def belongs(number: int) -> bool:
+        tag = page.elements[number].tag
+        if page.elements[best].tag in ("article", "main"):
+            return tag in ("article", "h1") and scores.get(number, needed) >= needed
+        if tag in _TEXT_SIBLINGS or scores.get(number, 0) >= needed:
+            return True
+        # Beside the whole content of a page, a short block of the same shape is rather its footer.
+        is_alike = page.shape(number) == page.shape(top)
+        return is_alike and ("main" in around or "class" in page.elements[number].attributes)
+
+    siblings = [n for n, element in enumerate(page.elements) if n and element.parent == parent]
+    prose = [n for n in siblings if page.chars[n] and page.link_density(n) <= _MENU_LINK_DENSITY]
+    return {top, *filter(belongs, prose)}
+
+
+def _menus(page: Page) -> set[int]:
+    """The blocks that are lists of links."""
+    links = page.count(page.anchors)
+    return {
+        number
+        for number, element in enumerate(page.elements)
+        if links[number] > 1 and element.tag in BLOCKS and element.tag not in _PARAGRAPHS
+        if page.link_density(number) > _MENU_LINK_DENSITY
+    }
+
+
+def _title_before(page: Page, container: int) -> list[Line]:
+    """The nearest first-rank heading before a container, if any, unless it is a link."""
+    titles = [line for line in page.lines if page.elements[line.block].tag == "h1"]
+    return [line for line in titles if line.block < container and page.plain(line.block)][-1:]

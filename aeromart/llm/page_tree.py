@@ -2,9 +2,12 @@
 
 import html
 import re
-from collections import Counter
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Collection, Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import groupby
+from typing import NamedTuple
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
@@ -34,7 +37,7 @@ _MARKUP = re.compile(
     re.VERBOSE | re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-_ENDLESS_NUMBER = re.compile(r"&#[0-9]{100,};?")
+_LONG_NUMBER = re.compile(r"(?<=&#)[0-9]{9,}")
 
 
 @dataclass(slots=True)
@@ -45,6 +48,7 @@ class Element:
     attributes: dict[str, str]
     parent: int
     block: int
+    has_end_tag: bool = False
 
 
 @dataclass(slots=True)
@@ -56,35 +60,162 @@ class Piece:
     line: int
 
 
-def parse_page(page: str) -> tuple[list[Element], list[Piece]]:
-    """The elements and the text of a page in order. Element 0 is the root; parents come first.
+class Line(NamedTuple):
+    """The text of a block, or of a stretch of it between inner blocks, with single spaces.
 
-    Missing end tags are implied and stray ones ignored. Comments, scripts and styles are skipped.
+    If it begins with an inline element, such as a name in bold, that is its ``label``.
     """
+
+    number: int
+    block: int
+    text: str
+    label: str
+
+
+class Page:
+    """The elements and the text of a page in order. Element 0 is the root; parents come first."""
+
+    def __init__(self, elements: list[Element], pieces: list[Piece]):
+        self.elements = elements
+        self.pieces = pieces
+
+    def without(self, tops: Collection[int]) -> "Page":
+        """The page without the text in or below the given elements."""
+        gone = self.at_or_below(tops)
+        return self._with([piece for piece in self.pieces if not gone[piece.element]])
+
+    def within(self, tops: Collection[int]) -> "Page":
+        """The page with only the text in or below the given elements."""
+        kept = self.at_or_below(tops)
+        return self._with([piece for piece in self.pieces if kept[piece.element]])
+
+    @cached_property
+    def lines(self) -> list[Line]:
+        """The lines that are not blank."""
+        lines = []
+        for _, group in groupby(self.pieces, lambda piece: piece.line):
+            run = list(group)
+            if text := " ".join("".join(piece.text for piece in run).split()):
+                first = next(piece for piece in run if piece.text.strip())
+                block = self.elements[first.element].block
+                label = first.text.strip() if first.element != block else ""
+                lines.append(Line(len(lines), block, text, label))
+        return lines
+
+    @cached_property
+    def chars(self) -> list[int]:
+        """The length of the text in and below each element."""
+        return self._totals((piece.element, len(piece.text.strip())) for piece in self.pieces)
+
+    @cached_property
+    def anchors(self) -> list[int]:
+        """The links."""
+        return [n for n in self.tagged("a") if "href" in self.elements[n].attributes]
+
+    def plain(self, number: int) -> int:
+        """The length of an element's text outside links."""
+        return self._unlinked[number]
+
+    def link_density(self, number: int) -> float:
+        """The share of an element's text that is in links."""
+        return (self.chars[number] - self.plain(number)) / max(self.chars[number], 1)
+
+    def extent(self, number: int) -> tuple[Line, Line]:
+        """The first and the last line of an element that has text."""
+        firsts, lasts = self._extents
+        holder = number if number in firsts else self.elements[number].block
+        return firsts[holder], lasts[holder]
+
+    def shape(self, number: int) -> tuple[str, ...]:
+        """The tags of an element that has text and of its first line, and its first class."""
+        element, first = self.elements[number], self.elements[self.extent(number)[0].block]
+        return element.tag, first.tag, *element.attributes.get("class", "").split()[:1]
+
+    def is_heading(self, line: Line) -> bool:
+        """Whether a line is a heading of any rank."""
+        return self.elements[line.block].tag in HEADINGS
+
+    def tagged(self, *tags: str) -> list[int]:
+        """The elements with one of the tags."""
+        return [number for number, element in enumerate(self.elements) if element.tag in tags]
+
+    def above(self, number: int) -> int:
+        """The nearest block above an element; the root, for the root."""
+        return self.elements[self.elements[number].parent].block
+
+    def path_to(self, number: int) -> list[int]:
+        """An element and its ancestors, upwards."""
+        path = [number]
+        while path[-1]:
+            path.append(self.elements[path[-1]].parent)
+        return path
+
+    def count(self, numbers: Iterable[int]) -> list[int]:
+        """For each element, how many of the given ones are at or below it."""
+        return self._totals((number, 1) for number in numbers)
+
+    def at_or_below(self, tops: Collection[int]) -> list[bool]:
+        """For each element, whether it is or lies in one of the given ones."""
+        flags = [False] * len(self.elements)
+        for number in tops:
+            flags[number] = True
+        for number in range(min(tops, default=len(flags)), len(flags)):
+            flags[number] |= flags[self.elements[number].parent]
+        return flags
+
+    def _with(self, pieces: list[Piece]) -> "Page":
+        return self if len(pieces) == len(self.pieces) else Page(self.elements, pieces)
+
+    @cached_property
+    def _unlinked(self) -> list[int]:
+        return self.without(self.anchors).chars
+
+    @cached_property
+    def _extents(self) -> tuple[dict[int, Line], dict[int, Line]]:
+        firsts, lasts = {}, {}
+        for found, lines in ((firsts, self.lines), (lasts, reversed(self.lines))):
+            for line in lines:
+                number = line.block
+                while number not in found:
+                    found[number] = line
+                    number = self.elements[number].parent
+        return firsts, lasts
+
+    def _totals(self, amounts: Iterable[tuple[int, int]]) -> list[int]:
+        totals = [0] * len(self.elements)
+        for number, amount in amounts:
+            totals[number] += amount
+        for number in range(len(totals) - 1, 0, -1):
+            totals[self.elements[number].parent] += totals[number]
+        return totals
+
+
+def parse_page(markup: str) -> Page:
+    """Missing end tags are implied and stray ones ignored. Comments, scripts and styles go."""
     elements, pieces = [Element("", {}, 0, 0)], []
-    stack, opened, line = [0], Counter(), 0
+    # The open elements, all together and by tag, so that no end tag has to search for its start.
+    stack, opened, line = [0], defaultdict(list), 0
 
     def close_through(number: int) -> None:
         nonlocal line
         while stack[-1] >= number:
             tag = elements[stack.pop()].tag
-            opened[tag] -= 1
+            opened[tag].pop()
             line += tag in BLOCKS
 
     def open_block() -> int:
         return elements[stack[-1]].block
 
-    for kind, value, attributes in _tokens(page):
+    for kind, value, attributes in _tokens(markup):
         if kind == "text" or value == "br":
             pieces.append(Piece(" " if kind != "text" else _decoded(value), stack[-1], line))
         elif kind == "end":
             line += value == "p"
             # An inline end tag does not close a block that is still open inside its element.
             floor = 0 if value in BLOCKS else open_block()
-            if opened[value] and value not in ("body", "html"):
-                number = next(n for n in reversed(stack) if n <= floor or elements[n].tag == value)
-                if number > floor:
-                    close_through(number)
+            if opened[value] and opened[value][-1] > floor and value not in ("body", "html"):
+                elements[opened[value][-1]].has_end_tag = True
+                close_through(opened[value][-1])
         else:
             if value in BLOCKS:
                 line += 1
@@ -94,10 +225,10 @@ def parse_page(page: str) -> tuple[list[Element], list[Piece]]:
                 close_through(stack[-1])
             if value not in _VOID and not (value == "svg" and attributes.endswith("/")):
                 block = len(elements) if value in BLOCKS else open_block()
+                opened[value].append(len(elements))
                 elements.append(Element(value, _attributes(attributes), stack[-1], block))
                 stack.append(len(elements) - 1)
-                opened[value] += 1
-    return elements, pieces
+    return Page(elements, pieces)
 
 
 def _tokens(page: str) -> Iterator[tuple[str, str, str]]:
@@ -121,5 +252,7 @@ def _attributes(text: str) -> dict[str, str]:
 
 
 def _decoded(text: str) -> str:
-    """Python refuses to convert thousands of digits; no character has such a number anyway."""
-    return html.unescape(_ENDLESS_NUMBER.sub("�", text)) if "&" in text else text
+    """Python refuses to convert thousands of digits, and eight already name no character."""
+    if "&" not in text:
+        return text
+    return html.unescape(_LONG_NUMBER.sub(lambda digits: digits[0].lstrip("0")[:8] or "0", text))

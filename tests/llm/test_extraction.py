@@ -2,6 +2,7 @@
 
 import html
 import re
+import time
 
 import pytest
 from hypothesis import given
@@ -10,6 +11,7 @@ from hypothesis import strategies as st
 from aeromart.llm import queries
 from aeromart.llm.extraction import extract_main_text, main_text
 from tests.llm.corpus import documents, keeps_extras, prose, sample_rows
+from tests.llm.layouts import made_up_page
 from tests.support import in_order, rows_of
 
 ONE, TWO, THREE = (f"{prose(seed, 20)}, and more, {prose(seed + 9, 20)}." for seed in range(3))
@@ -84,6 +86,96 @@ def test_adverts_within_a_line_go_and_other_named_spans_stay():
     assert main_text(page) == f"{ONE} kept"
 
 
+BODY = f"<p>{ONE}</p><p>{TWO}</p>"
+REMARKS = f"<p>{THREE}</p>" * 5
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f'<div class="layout has-sidebar"><article><h2>T</h2>{BODY}</article></div><p>(c) us',
+        f'<form id="aspnetForm"><input><div id="content"><h2>T</h2>{BODY}</div></form>',
+        f"<form><div><h2>T</h2>{BODY}</div></form><div>(c) us</div>",
+        f'<h1>T</h1><article class="post category-social">{BODY}</article>',
+        f'<article><h1>T</h1><div class="entry-content share-enabled">{BODY}</div></article>',
+        f'<article><h1>T</h1><div class="article-body paywall">{BODY}</div></article>',
+        f'<article><h1>T</h1><div class="paywall">{BODY}</div></article>',
+        f'<div><h1>T</h1></div><div><div class="social-wrap">{BODY}</div></div>',
+        f'<article><h1>T</h1><p>{ONE}<section id="related-work"><p>{TWO}</section></article>',
+        f'<div><h1>T</h1>{BODY}</div><div id="embedded_thread">{REMARKS}</div>',
+        f'<main><h1>T</h1>{BODY}<div class="discussion">{REMARKS}</div></main>',
+        f'<article><h1>T</h1>{BODY}<div><div class="responses">{REMARKS}</div></div></article>',
+        f"<nav><ul>{LINKS}</ul><div><h2>T</h2>{BODY}</div>",
+        f'<div aria-hidden="true"><main><h1>T</h1>{BODY}</main></div><dialog>Agree?</dialog>',
+    ],
+    ids=range(14),
+)
+def test_no_name_and_no_missing_end_tag_loses_the_article(page):
+    assert main_text(page) == f"T\n{ONE}\n{TWO}"
+
+
+@pytest.mark.parametrize("block", ["<p>{}</p>", "{}"])
+def test_wrappers_are_climbed_before_siblings_are_chosen(block):
+    long, short = (f"<div><div>{block.format(text)}</div></div>" for text in (ONE * 4, "The end."))
+    assert main_text(f"<main><h1>T</h1>{long}{short}</main>") == f"T\n{ONE * 4}\nThe end."
+
+
+@pytest.mark.parametrize(
+    "record",
+    [
+        "<div><div><b>Reader {}</b> <time>May</time></div><p>{}</p></div>",
+        "<li><p>{1}</p><p>Ann, {0} days ago</p></li>",
+        '<div><span class="author">Reader {}</span> {}</div>',
+    ],
+)
+def test_unnamed_comments_are_known_by_their_repeated_shape(record):
+    thread = "".join(record.format(n, THREE) for n in range(40))
+    page = f"<article><h1>T</h1>{BODY}<div><h3>Your views</h3><div>{thread}</div></div></article>"
+    assert main_text(page) == f"T\n{ONE}\n{TWO}"
+
+
+def test_repeated_steps_and_a_section_of_discussion_are_no_comments():
+    steps = "".join(f"<div><div>Step {n}</div><p>{TWO}</div>" for n in range(3))
+    section = f'<section id="discussion"><h2>Discussion</h2><p>{THREE}</section>'
+    expected = ["T", ONE, *[f"Step {n}\n{TWO}" for n in range(3)], "Discussion", THREE]
+    assert main_text(f"<article><h1>T</h1><p>{ONE}{steps}{section}") == "\n".join(expected)
+
+
+def test_mixed_layouts_give_their_known_articles():
+    for seed in range(3000):
+        page, article = made_up_page(seed)
+        assert main_text(page) == article, seed
+
+
+def test_the_first_of_equal_containers_wins():
+    first, second = (f"<section><main><p>{letter * 300}</main>x</section>" for letter in "ab")
+    assert main_text(first + second) == "a" * 300
+
+
+def test_a_page_of_furniture_has_no_article():
+    assert main_text(f'<nav>{LINKS}</nav><div class="ad">Buy, now!</div><aside>{ONE}</aside>') == ""
+
+
+def test_references_may_be_padded_with_any_number_of_zeros():
+    assert main_text(f"<p>&#{'0' * 5000}233;&#x{'0' * 5000}e9;&#{'0' * 99};") == "éé\ufffd"
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<b><div>" + "<i>" * 150_000 + "</b>" * 150_000,
+        '<div class="share"><h2>Comments</h2><p>x' * 20_000,
+        "<div><b>Ann says</b><p>x</div>" * 30_000,
+        "<a b='" * 150_000,
+    ],
+    ids=range(4),
+)
+def test_a_megabyte_of_hostile_markup_takes_seconds(page):
+    begin = time.process_time()
+    main_text(page)
+    assert time.process_time() - begin < 15
+
+
 @given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_any_markup_gives_trimmed_lines(parts):
     text = main_text(" ".join(parts))
