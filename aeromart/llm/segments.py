@@ -3,29 +3,28 @@
 from collections.abc import Iterable
 from typing import NamedTuple
 
+import numpy as np
+
+from aeromart.llm.hashing import run_sums
+
 
 class _Candidate(NamedTuple):
     first: int
     last: int
-    total_before: float
-    total_after: float
+    total_before: int
+    total_after: int
     # The nearest earlier candidate that begins at a lower total; -1 if there is none.
     lower: int
 
 
-def maximal_segments(
-    peaks: Iterable[tuple[int, float]], background: float
-) -> list[tuple[int, int, float]]:
-    """The first position, last position and score of each maximal segment, in order.
-
-    ``peaks`` are the ascending positions that score above 0, with their scores. Every other
-    position scores ``background``, which is negative, so runs of them are passed in one step.
-    """
+def maximal_segments(scores: Iterable[int]) -> list[tuple[int, int, int]]:
+    """The first position, last position and score of each maximal segment, in order."""
     found: list[_Candidate] = []
-    total, following = 0.0, 0
-    for position, score in peaks:
-        first, before = position, total + background * (position - following)
-        total, following = before + score, position + 1
+    total = 0
+    for position, score in enumerate(scores):
+        first, before, total = position, total, total + score
+        if score <= 0:
+            continue
         lower = len(found) - 1
         while True:
             while lower >= 0 and found[lower].total_before >= before:
@@ -37,3 +36,40 @@ def maximal_segments(
             first, before, lower = absorbed.first, absorbed.total_before, absorbed.lower
         found.append(_Candidate(first, position, before, total, lower))
     return [(c.first, c.last, c.total_after - c.total_before) for c in found]
+
+
+class Climbs:
+    """The running totals of many sequences of integers at once, each restarted whenever it hits 0.
+
+    Sequence i is ``scores[offsets[i] : offsets[i + 1]]``, and ``best[i]`` is the score of its best
+    segment, or 0. No maximal segment spans a restart, and none outscores the top of its climb, so
+    the low climbs, which are nearly all, need no closer look.
+    """
+
+    def __init__(self, scores: np.ndarray, offsets: np.ndarray):
+        # Each sequence is preceded by a drop of all that the one before it can have gained.
+        drops = np.append(0, -run_sums(np.maximum(scores, 0), offsets)[:-1])
+        self._scores = np.insert(scores, offsets[:-1], drops)
+        self._drops = offsets[:-1] + np.arange(len(drops))
+        totals = np.cumsum(self._scores)
+        self._heights = totals - np.minimum.accumulate(totals)
+        self.best = np.maximum.reduceat(self._heights, self._drops)
+
+    def segments_above(self, bars: np.ndarray) -> np.ndarray:
+        """The maximal segments that exceed their sequence's bar, which must not be negative.
+
+        The four rows give each one's sequence, first and last place in ``scores``, and score.
+        """
+        starts = np.flatnonzero((self._heights[:-1] == 0) & (self._heights[1:] > 0))
+        owners = np.searchsorted(self._drops, starts, "right") - 1
+        high = np.flatnonzero(np.maximum.reduceat(self._heights, starts) > bars[owners])
+        ends, found = np.append(starts[1:], len(self._heights)), []
+        for owner, start, end in zip(owners[high], starts[high], ends[high]):
+            top = start + np.flatnonzero(self._heights[start:end])[-1]
+            place = start - owner - 1
+            found += [
+                (owner, place + first, place + last, score)
+                for first, last, score in maximal_segments(self._scores[start : top + 1].tolist())
+                if score > bars[owner]
+            ]
+        return np.array(found, np.int64).reshape(-1, 4).T

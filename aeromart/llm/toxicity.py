@@ -1,264 +1,249 @@
 """Toxic passages and documents, learnt from labelled examples.
 
-Words that are far likelier in toxic documents score their log-odds, and all others a little below
-zero. The maximal scoring segments of a text are its candidate passages. The scores of such
-segments in clean text have an exponential tail (Karlin and Altschul, 1990), which says how often
-a passage would arise by chance in a text of that length. A logistic curve turns the evidence of a
-document's significant passages into a probability.
+Every word scores its signed ``log_odds``, less a fixed cost. The maximal scoring segments of a text
+are its candidate passages. In clean text the best of them follows an extreme-value law (Karlin and
+Altschul, 1990), which says how often a passage would arise by chance in a text of that length. A
+logistic curve turns the evidence of a document's significant passages into a probability.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable
 from dataclasses import dataclass, replace
-from itertools import pairwise
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aeromart.llm import batches, hashing
-from aeromart.llm.segments import maximal_segments
+from aeromart.llm.log_odds import Vocabulary, WordCounts, count_words
+from aeromart.llm.segments import Climbs
 from aeromart.storage.scratch import Workspace, shuffles_released
 
 MAX_EXAMPLES = 50_000
-MAX_TERMS = 100_000
+# What each word may cost a passage, in log-odds. The fit takes the cost that predicts best.
+WORD_COSTS = (0.0, 0.25, 0.5, 1.0, 2.0)
+# A passage is significant if a clean text as long is expected to have fewer of its like than this.
+SIGNIFICANCE = 0.05
+# Scores are added as whole numbers of this fraction, so that no sum depends on a text's neighbours.
+UNITS = 1 << 16
 
-# A word also counts as its first few bytes, so that unseen forms of a known stem are recognised.
-_STEM_BYTES = (4, 6)
-# A document uses a term once for each different word that has it, up to this many times.
-_MAX_USES = 3
-# The weight of the Dirichlet prior, in uses that are divided between the classes as all are.
-_PRIOR_USES = 2.0
-# A term scores only if its log-odds, and the log-likelihood ratio that backs them, reach these.
-_MIN_LOG_ODDS = 2.0
-_MIN_SUPPORT = 8.0
-_ORDINARY_SCORE = -0.1
-_FAMILY_SHINGLE = 5
+_COPY_SHINGLE, _COPY_SIMILARITY, _COPY_HASHES = 5, 0.8, 4
+_DECAYS = np.geomspace(0.02, 20, 301)
 
-_SCANNED = "n_words long, passages array<struct<start: int, end: int, log_odds: double>>"
+_PASSAGE = "struct<start: int, end: int, log_odds: double, evidence: double>"
+_SCANNED = f"n_words long, passages array<{_PASSAGE}>, evidence double"
 
 
 @dataclass(frozen=True)
-class ToxicityModel:
-    """Sorted hashes of ``terms`` with their ``log_odds``, and the calibration of passages.
+class Calibration:
+    """How passages are scored, and what their scores mean.
 
-    Clean text has ``passage_rate`` passages per word, whose excess scores fall off at ``decay``.
+    A clean text of n words is expected to have ``(1 + rate * n) * exp(-decay * s)`` passages that
+    score s or more. The log-odds of a toxic text are ``intercept + slope * asinh(evidence)``.
     """
 
-    terms: np.ndarray
-    log_odds: np.ndarray
-    passage_rate: float = 1.0
+    word_cost: float = WORD_COSTS[-1]
+    rate: float = 1.0
     decay: float = 1.0
     intercept: float = 0.0
     slope: float = 0.0
 
+    def chance_level(self, n_words: np.ndarray) -> np.ndarray:
+        """The score that one passage is expected to reach in clean texts of these lengths."""
+        return np.log1p(self.rate * n_words) / self.decay
+
+
+@dataclass(frozen=True)
+class ToxicityModel:
+    """What :func:`fit_toxicity` learns. Its size is fixed, whatever it was learnt from."""
+
+    counts: WordCounts
+    calibration: Calibration
+
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, max_terms: int = MAX_TERMS
+    docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES
 ) -> ToxicityModel:
     """Learn from the ``docs`` (``doc_id``, ``text``) that ``labels`` mark ``toxic`` 0 or 1.
 
-    At most ``max_examples`` labels are used, chosen by a hash of their ids, and the model holds at
-    most ``max_terms`` terms. Copies and near copies count as one example. Calibration scores each
-    example as if it had not been counted.
+    At most ``max_examples`` labels are used, chosen by a hash of their ids. Every word of those
+    texts is counted, however long they are. The cost of a word and the calibration are fitted to
+    the same examples, each scored as if it had not been counted.
 
-    Labels with a null id or any other value are ignored, and of conflicting labels 1 wins. Without
-    toxic or without clean examples no term is learnt, and all texts get the same score: the
-    smoothed share of toxic examples, which is 0.25 if there are no examples at all.
+    Repeated rows, copies and verified near copies with one label are one example, and a null or
+    empty text is an example without words. Labels with a null id or any other value are ignored,
+    of conflicting labels 1 wins, and other columns are not read. Without toxic or without clean
+    examples all texts get the same score: the smoothed share of toxic examples, which is 0.25 if
+    there are no examples at all.
     """
     spark = docs.sparkSession
     with Workspace(spark) as workspace, shuffles_released(spark):
-        examples = workspace.store(_examples(docs, labels, max_examples), "examples")
-        counts = workspace.store(_term_counts(examples), "terms")
+        labelled = workspace.store(_labelled(docs, labels, max_examples), "labelled")
+        copies = workspace.store(_copies(labelled), "copies")
+        # There are fewer copies than examples, which bounds the broadcast.
+        examples = labelled.join(F.broadcast(copies), "doc_id", "left_anti").select("toxic", "text")
+        counts = count_words(examples)
         clean, toxic = examples.agg(*[F.count_if(F.col("toxic") == n) for n in (0, 1)]).first()
-        exposure = counts.agg(F.sum("clean"), F.sum("toxic")).first()
-        if not clean or not toxic or not all(exposure):
+        if not counts.totals.all():
             intercept = float(np.log((toxic + 0.5) / (clean + 1.5)))
-            return ToxicityModel(np.empty(0, np.uint64), np.empty(0), intercept=intercept)
+            return ToxicityModel(counts, Calibration(intercept=intercept))
 
-        # Frequent terms divide as documents do and rare ones as words do; a term must beat both.
-        share = max(toxic / (toxic + clean), exposure[1] / sum(exposure))
-        likeliest = counts.where(F.col("toxic_docs") > 1).orderBy(
-            ((F.col("clean") + 1) / F.col("toxic")).asc(), "term"
-        )
-        table = likeliest.limit(max_terms).toArrow()
-        scans = [
-            _scan(examples.where(F.col("toxic") == label), _model(table, share, label), "text")
-            for label in (0, 1)
-        ]
-        scanned = workspace.store(scans[0].union(scans[1]).drop("text"), "scanned")
-        return _calibrated(_model(table, share), scanned)
+        shared = spark.sparkContext.broadcast(counts)
+        peaks = _left_out(examples, partial(_peaks, shared), "n_words long, best array<double>")
+        calibration = _best_calibration(peaks)
+        scan = partial(_scan, shared, calibration)
+        weighed = _left_out(examples, scan, "evidence double").sort_by("evidence")
+        shared.unpersist()
+    intercept, slope, _ = _logistic_fit(weighed["evidence"].to_numpy(), weighed["toxic"].to_numpy())
+    return ToxicityModel(counts, replace(calibration, intercept=intercept, slope=slope))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
     """Add each text's ``score`` from 0 to 1, ``predicted`` (1 from 0.5 up) and ``passages``.
 
-    The passages are all that would be expected less than once in a clean text as long: each has
-    its ``start`` and ``end`` in code points, its ``log_odds`` and that expectation's negative
-    logarithm, ``evidence``. ``n_words`` is added too. Nothing is shuffled.
+    Each significant passage has its ``start`` and ``end`` in code points, its ``log_odds``, and as
+    ``evidence`` the negative logarithm of how often it would arise by chance. The text's own
+    ``evidence`` is their sum or, if there are none, that of its best segment. ``n_words`` is added
+    too. Nothing is shuffled.
 
-    A null or empty text has no passages and the score of any text without one. Texts of any
-    length are scanned whole. Only the text enters a score, so repeated rows get equal results and
-    other columns may hold anything; those named like a result are replaced. No rows give no rows.
+    A null or empty text has no passages and an evidence of 0. Texts of any length are scanned
+    whole. Only the text enters a score, so repeated rows get equal results and other columns may
+    hold anything; those named like a result are replaced. No rows give no rows.
     """
-    scanned = _scan(docs, model, text).withColumn("passages", _significant(model))
-    score = 1 / (1 + F.exp(-(model.intercept + model.slope * _strength(F.col("passages")))))
-    scored = scanned.withColumn("score", score)
+    fit, shared = model.calibration, docs.sparkSession.sparkContext.broadcast(model.counts)
+    scan = partial(_scan, shared, fit, None)
+    scanned = batches.with_computed(docs, batches.text_of(text), scan, _SCANNED)
+    log_odds = fit.intercept + fit.slope * F.asinh("evidence")
+    scored = scanned.withColumn("score", 1 / (1 + F.exp(-log_odds)))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
-def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
-    """One text of each family and label; near copies mostly share their least shingle."""
+def _labelled(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
+    """One text for each chosen label, with a few of its MinHashes as ``families``."""
 
-    def families(texts: pa.Array) -> dict[str, np.ndarray]:
-        shingles, offsets = hashing.word_shingles(texts, _FAMILY_SHINGLE)
-        return {"family": np.minimum.reduceat(shingles, offsets[:-1]).view(np.int64)}
+    def families(texts: pa.Array) -> dict[str, list]:
+        shingles = hashing.word_shingles(texts, _COPY_SHINGLE)
+        return {"families": hashing.min_hashes(*shingles, _COPY_HASHES).tolist()}
 
     usable = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").cast("int").isin(0, 1))
     chosen = usable.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
     texts = docs.select("doc_id", batches.text_of("text").alias("text"))
-    examples = texts.join(F.broadcast(chosen), "doc_id")
-    examples = batches.with_computed(examples, F.col("text"), families, "family long")
-    return examples.groupBy("family", "toxic").agg(F.min("text").alias("text")).drop("family")
-
-
-def _words(texts: pa.Array) -> hashing.Spans:
-    return hashing.split(pc.utf8_lower(texts), hashing.PUNCTUATION)
-
-
-def _terms(words: hashing.Spans) -> list[np.ndarray]:
-    return [words.hashes(prefix) for prefix in (None, *_STEM_BYTES)]
-
-
-def _term_counts(examples: DataFrame) -> DataFrame:
-    """For each ``term``, its ``clean`` and ``toxic`` uses, and the documents that they are in."""
-
-    def count(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in parts:
-            for start, stop in batches.slice_bounds(batches.sizes_of(batch["text"]), 1 << 21):
-                yield from _uses(batch[start:stop]).to_batches()
-
-    partial = examples.mapInArrow(count, "term long, label int, uses long, docs long")
-    totals = [
-        F.sum(F.when(F.col("label") == label, F.col(column)).otherwise(0)).alias(name + suffix)
-        for label, name in enumerate(("clean", "toxic"))
-        for column, suffix in (("uses", ""), ("docs", "_docs"))
-    ]
-    return partial.groupBy("term").agg(*totals)
-
-
-def _uses(examples: pa.RecordBatch) -> pa.Table:
-    words = _words(examples["text"])
-    owners, terms = words.owners(), _terms(words)
-    _, distinct = np.unique(terms[0] + hashing.mix(owners.view(np.uint64)), return_index=True)
-    lengths = (words.ends - words.starts)[distinct]
-    # A word no longer than a stem is that stem, and counts once.
-    holders = [distinct[lengths > length] for length in (0, *_STEM_BYTES)]
-    term = np.concatenate([hashes[held] for hashes, held in zip(terms, holders)]).view(np.int64)
-    found = pa.table({"term": term, "owner": owners[np.concatenate(holders)]})
-    found = found.group_by(["term", "owner"], use_threads=False).aggregate([([], "count_all")])
-    uses = pa.table(
-        {
-            "term": found["term"],
-            "label": examples["toxic"].take(found["owner"].combine_chunks()),
-            "uses": np.minimum(found["count_all"].to_numpy(), _MAX_USES),
-        }
+    examples = texts.join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "toxic")
+    examples = examples.agg(F.max("text").alias("text"))
+    return batches.with_computed(examples, F.col("text"), families, "families array<long>")
+
+
+def _copies(labelled: DataFrame) -> DataFrame:
+    """The ids of the examples that are similar to the first with their label in any family."""
+
+    def compare(texts: pa.Array, firsts: pa.Array) -> pa.Array:
+        return pa.array(map(_are_copies, texts.to_pylist(), firsts.to_pylist()), pa.bool_())
+
+    entries = labelled.select("doc_id", "toxic", F.explode("families").alias("family"))
+    firsts = entries.groupBy("family", "toxic").agg(F.min("doc_id").alias("first_id"))
+    pairs = entries.join(firsts, ["family", "toxic"]).where(F.col("first_id") < F.col("doc_id"))
+    pairs = pairs.groupBy("doc_id").agg(F.min("first_id").alias("first_id"))
+    texts = labelled.select("doc_id", "text")
+    # There are fewer pairs than examples, which bounds the broadcasts.
+    leading = texts.toDF("first_id", "first").join(F.broadcast(pairs), "first_id", "left_semi")
+    pairs = texts.join(F.broadcast(pairs), "doc_id").join(leading, "first_id")
+    return pairs.where(F.arrow_udf(compare, "boolean")("text", "first")).select("doc_id")
+
+
+def _are_copies(text: str, other: str) -> bool:
+    if text == other:
+        return True
+    shingles, offsets = hashing.word_shingles(pa.array([text, other]), _COPY_SHINGLE)
+    shared = np.intersect1d(*np.split(shingles, offsets[1:2]))
+    return len(shared) / len(np.unique(shingles)) >= _COPY_SIMILARITY
+
+
+def _climbs(log_odds: np.ndarray, offsets: np.ndarray, word_cost: float) -> Climbs:
+    return Climbs(np.rint((log_odds - word_cost) * UNITS).astype(np.int64), offsets)
+
+
+def _peaks(counts: Broadcast, counted_as: int, texts: pa.Array) -> dict:
+    """Each text's number of words, and the score of its ``best`` segment at each cost."""
+    vocabulary = Vocabulary.of(texts)
+    log_odds, offsets = counts.value.log_odds(vocabulary, counted_as), vocabulary.words.offsets
+    best = [_climbs(log_odds, offsets, cost).best / UNITS for cost in WORD_COSTS]
+    return {"n_words": np.diff(offsets), "best": np.stack(best, axis=1).tolist()}
+
+
+def _scan(counts: Broadcast, fit: Calibration, counted_as: int | None, texts: pa.Array) -> dict:
+    vocabulary = Vocabulary.of(texts)
+    words, n_words = vocabulary.words, np.diff(vocabulary.words.offsets)
+    climbs = _climbs(counts.value.log_odds(vocabulary, counted_as), words.offsets, fit.word_cost)
+    levels = fit.chance_level(n_words)
+    bars = (levels - np.log(SIGNIFICANCE) / fit.decay) * UNITS
+    owners, firsts, lasts, scores = climbs.segments_above(bars)
+    evidence = fit.decay * (scores / UNITS - levels[owners])
+    passages = {
+        "start": words.code_points(words.starts, firsts).astype(np.int32),
+        "end": words.code_points(words.ends, lasts).astype(np.int32),
+        "log_odds": scores / UNITS,
+        "evidence": evidence,
+    }
+    offsets = np.searchsorted(owners, np.arange(len(texts) + 1))
+    of_best = fit.decay * (climbs.best / UNITS - levels)
+    return {
+        "n_words": n_words,
+        "passages": batches.lists_of(pa.record_batch(passages).to_struct_array(), offsets),
+        "evidence": np.where(np.diff(offsets), np.bincount(owners, evidence, len(texts)), of_best),
+    }
+
+
+def _left_out(examples: DataFrame, measure: Callable[..., dict], schema: str) -> pa.Table:
+    """The label and a few numbers for each example; ``max_examples`` bounds the table."""
+    clean, toxic = (
+        batches.with_computed(
+            examples.where(F.col("toxic") == label), F.col("text"), partial(measure, label), schema
+        )
+        for label in (0, 1)
     )
-    sums = uses.group_by(["term", "label"], use_threads=False)
-    sums = sums.aggregate([("uses", "sum"), ("uses", "count")])
-    return sums.rename_columns({"uses_sum": "uses", "uses_count": "docs"})
+    return clean.union(toxic).drop("text").toArrow()
 
 
-def _model(counts: pa.Table, share: float, without: int | None = None) -> ToxicityModel:
-    """The terms that score, or that would without one typical example of the label ``without``."""
-    clean, toxic = (
-        counts[name].to_numpy()
-        * (1 - (label == without) / np.maximum(counts[f"{name}_docs"].to_numpy(), 1))
-        for label, name in enumerate(("clean", "toxic"))
-    )
-    posterior = (toxic + _PRIOR_USES * share) / (clean + _PRIOR_USES * (1 - share))
-    log_odds = np.log(posterior * (1 - share) / share)
-    support = sum(
-        count * np.log(np.maximum(count, 1) / ((clean + toxic) * expected))
-        for count, expected in ((toxic, share), (clean, 1 - share))
-    )
-    telling = (log_odds >= _MIN_LOG_ODDS) & (support >= _MIN_SUPPORT)
-    terms = counts["term"].to_numpy().view(np.uint64)[telling]
-    order = np.argsort(terms)
-    return ToxicityModel(terms[order], log_odds[telling][order])
-
-
-def _scan(docs: DataFrame, model: ToxicityModel, text: str) -> DataFrame:
-    """Add ``n_words`` and all maximal ``passages``, significant or not."""
-    known = docs.sparkSession.sparkContext.broadcast((model.terms, model.log_odds))
-
-    def scan(texts: pa.Array) -> dict:
-        terms, log_odds = known.value
-        words = _words(texts)
-        scores = np.zeros(len(words.starts))
-        for hashes in _terms(words):
-            positions, places = hashing.among(hashes, terms)
-            scores[positions] = np.maximum(scores[positions], log_odds[places])
-        peaks = np.flatnonzero(scores)
-        bounds = np.searchsorted(peaks, words.offsets)
-        starts, ends = (words.code_points(at, peaks) for at in (words.starts, words.ends))
-        starts, ends = dict(zip(peaks, starts)), dict(zip(peaks, ends))
-        passages = [
-            [
-                (int(starts[first]), int(ends[last]), float(score))
-                for first, last, score in maximal_segments(
-                    zip(peaks[a:b], scores[peaks[a:b]]), _ORDINARY_SCORE
-                )
-            ]
-            for a, b in pairwise(bounds)
-        ]
-        return {"n_words": np.diff(words.offsets), "passages": passages}
-
-    return batches.with_computed(docs, batches.text_of(text), scan, _SCANNED)
-
-
-def _significant(model: ToxicityModel) -> Column:
-    def weighed(passage: Column) -> Column:
-        excess = model.decay * (passage["log_odds"] - _MIN_LOG_ODDS)
-        return passage.withField("evidence", excess - F.log(model.passage_rate * F.col("n_words")))
-
-    return F.filter(F.transform("passages", weighed), lambda passage: passage["evidence"] > 0)
-
-
-def _strength(passages: Column) -> Column:
-    return F.log1p(_total(passages["evidence"]))
-
-
-def _total(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
-
-
-def _calibrated(model: ToxicityModel, scanned: DataFrame) -> ToxicityModel:
-    """Fit the tail to the clean examples, as if one more passage had been seen; then the curve."""
-    clean = scanned.where(F.col("toxic") == 0)
-    words, passages, total = clean.agg(
-        F.sum("n_words"), F.sum(F.size("passages")), F.sum(_total(F.col("passages.log_odds")))
-    ).first()
-    decay = (passages + 1) / (total - passages * _MIN_LOG_ODDS + 1)
-    model = replace(model, passage_rate=(passages + 1) / (words + 1), decay=round(decay, 9))
-
-    strength = F.round(_strength(_significant(model)), 2).alias("strength")
-    levels = scanned.groupBy(strength, "toxic").count().orderBy("strength", "toxic").toArrow()
-    intercept, slope = _logistic_fit(*[column.to_numpy() for column in levels.columns])
-    return replace(model, intercept=intercept, slope=slope)
-
-
-def _logistic_fit(
-    values: np.ndarray, labels: np.ndarray, counts: np.ndarray
-) -> tuple[float, float]:
-    """Intercept and slope by Newton's method. A ridge keeps them finite if the classes separate."""
-    design = np.stack([np.ones_like(values), values], axis=1)
+def _best_calibration(peaks: pa.Table) -> Calibration:
+    """The cost, with its tail, at which the best segments tell the labels apart most surely."""
+    labels, n_words = peaks["toxic"].to_numpy(), peaks["n_words"].to_numpy()
+    fits = []
+    for cost, best in zip(WORD_COSTS, np.array(peaks["best"].to_pylist()).T):
+        fit = Calibration(cost, *_tail_fit(best[labels == 0], n_words[labels == 0]))
+        *_, loss = _logistic_fit(fit.decay * (best - fit.chance_level(n_words)), labels)
+        fits.append((loss, fit))
+    return min(fits, key=lambda each: each[0])[1]
+
+
+def _tail_fit(best: np.ndarray, n_words: np.ndarray) -> tuple[float, float]:
+    """The likeliest rate and decay of the law ``P(best <= s) = exp(-rate n exp(-decay s))``.
+
+    Only the upper half of the scores has to follow it; of the others it is merely known that they
+    are lower. One more text, a little above the median, keeps the fit finite if all are equal.
+    """
+    median = np.median(best)
+    excess = np.append(np.maximum(best - median, 0), 1)
+    n_words, tail = np.append(n_words, n_words.mean()), np.count_nonzero(excess)
+    exposures = np.array([n_words @ np.exp(-decay * excess) for decay in _DECAYS])
+    likeliest = np.argmax(tail * np.log(_DECAYS / exposures) - _DECAYS * excess.sum())
+    decay = float(_DECAYS[likeliest])
+    return float(tail / exposures[likeliest] * np.exp(min(decay * median, 500))), decay
+
+
+def _logistic_fit(evidence: np.ndarray, labels: np.ndarray) -> tuple[float, float, float]:
+    """Intercept, slope and loss by Newton's method; a ridge keeps them finite if classes part."""
+    design = np.stack([np.ones_like(evidence), np.arcsinh(evidence)], axis=1)
     ridge, weights = np.diag([1e-3, 1.0]), np.zeros(2)
-    for _ in range(100):
+    for _ in range(50):
         chance = 1 / (1 + np.exp(-design @ weights))
-        gradient = design.T @ (counts * (labels - chance)) - ridge @ weights
-        curvature = design.T * (counts * chance * (1 - chance)) @ design + ridge
-        weights += np.clip(np.linalg.solve(curvature, gradient), -1, 1)
-    return float(weights[0]), float(max(weights[1], 0))
+        gradient = design.T @ (labels - chance) - ridge @ weights
+        curvature = design.T * (chance * (1 - chance)) @ design + ridge
+        step = np.linalg.solve(curvature, gradient)
+        weights += step / max(np.abs(step).max(), 1)
+    if weights[1] < 0:
+        weights = np.array([np.log(labels.mean() / (1 - labels.mean())), 0])
+    loss = np.logaddexp(0, (1 - 2 * labels) * (design @ weights)).sum()
+    return round(float(weights[0]), 9), round(float(weights[1]), 9), round(float(loss), 6)

@@ -1,35 +1,160 @@
 """Toxicity by held-out accuracy and brute force. The insults and labels are made up."""
 
+import math
 import random
+import re
+import zlib
+from collections import Counter
+from itertools import accumulate
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from aeromart.llm import queries
-from aeromart.llm.segments import maximal_segments
+from aeromart.llm import hashing, log_odds, queries, toxicity
+from aeromart.llm.segments import Climbs, maximal_segments
 from aeromart.llm.toxicity import fit_toxicity, score_toxicity
-from tests.llm.corpus import ODD_ROWS, VERY_LONG, documents, keeps_extras, prose
+from tests.llm.corpus import (
+    ODD_ROWS,
+    VERY_LONG,
+    documents,
+    edited,
+    keeps_extras,
+    prose,
+    sample_rows,
+)
 from tests.support import data_folder, frame, rows_of
 
 LABELS = "doc_id long, toxic int"
 INSULTS = ["grumpkin", "snarkface", "blorter"]
+SCORES = st.lists(st.sampled_from([-3, -1, -1, 0, 1, 2, 5]), max_size=25)
 
 
-@given(st.lists(st.sampled_from([-1, -1, -1, 1, 2, 5]), max_size=25))
-def test_maximal_segments_against_brute_force(scores):
-    def total(span):
-        return sum(scores[span[0] : span[1] + 1])
+def best_segments(scores: list[int], offset: int = 0) -> list[tuple]:
+    """The best of all spans, the shortest of equals; and so on to its left and to its right."""
+    totals = np.array([0, *accumulate(scores)])
+    gains = np.triu(totals - totals[:, None])
+    if gains.max() <= 0:
+        return []
+    first, end = min(np.argwhere(gains == gains.max()).tolist(), key=lambda span: span[1] - span[0])
+    before, after = best_segments(scores[:first], offset), best_segments(scores[end:], offset + end)
+    return [*before, (offset + first, offset + end - 1, int(gains.max())), *after]
+
 
-    def expected(low, high):
-        spans = [(a, b) for a in range(low, high) for b in range(a, high)]
-        best = max(spans, key=lambda span: (total(span), span[0] - span[1]), default=None)
-        if best is None or total(best) <= 0:
-            return []
-        return [*expected(low, best[0]), (*best, total(best)), *expected(best[1] + 1, high)]
+def area_under_curve(scores, labels) -> float:
+    differences = scores[labels == 1].to_numpy()[:, None] - scores[labels == 0].to_numpy()
+    return (np.sign(differences).mean() + 1) / 2
 
-    peaks = [(at, score) for at, score in enumerate(scores) if score > 0]
-    assert maximal_segments(peaks, -1) == expected(0, len(scores))
+
+@given(SCORES)
+def test_maximal_segments_against_brute_force(scores):
+    assert maximal_segments(scores) == best_segments(scores)
+
+
+@given(st.lists(st.tuples(SCORES, st.integers(0, 6)), min_size=1, max_size=5))
+def test_many_sequences_at_once_lose_no_segment_above_their_bars(cases):
+    sequences, bars = zip(*cases)
+    offsets = [0, *accumulate(map(len, sequences))]
+    climbs = Climbs(np.array(sum(sequences, []), np.int64), np.array(offsets))
+    segments = list(map(best_segments, sequences, offsets))
+    assert climbs.best.tolist() == [max((s[2] for s in each), default=0) for each in segments]
+    assert climbs.segments_above(np.array(bars)).T.tolist() == [
+        [n, *segment] for n, each in enumerate(segments) for segment in each if segment[2] > bars[n]
+    ]
+
+
+def test_the_tail_and_the_curve_recover_known_laws():
+    chance = np.random.default_rng(1)
+    n_words = chance.integers(50, 5000, 20_000)
+    best = chance.gumbel(np.log(0.1 * n_words) / 1.5, 1 / 1.5)
+    rate, decay = toxicity._tail_fit(best, n_words)
+    assert (rate, decay) == (pytest.approx(0.1, rel=0.2), pytest.approx(1.5, rel=0.03))
+    evidence = chance.normal(0, 5, 20_000)
+    labels = chance.random(20_000) < 1 / (1 + np.exp(2 - 1.5 * np.arcsinh(evidence)))
+    assert toxicity._logistic_fit(evidence, labels * 1)[:2] == pytest.approx((-2, 1.5), rel=0.05)
+
+
+class BruteForce:
+    """The whole model, word by word. Only the slots and the two curve fits are the library's."""
+
+    def __init__(self, examples: list[tuple[str, int]]):
+        self.uses = [Counter(), Counter()]
+        for text, label in examples:
+            self.uses[label] += self.uses_in(text)
+        totals = [sum(len(set(self.words(t))) for t, y in examples if y == n) for n in (0, 1)]
+        self.overall = (totals[1] + 1) / (sum(totals) + 2)
+
+        left_out, labels = [self.log_odds(*each) for each in examples], [y for _, y in examples]
+        labels, sizes, fits = np.array(labels), np.array(list(map(len, left_out))), []
+        for self.cost in toxicity.WORD_COSTS:
+            best = np.array([max(self.segments(odds)) for odds in left_out])
+            rate, decay = toxicity._tail_fit(best[labels == 0], sizes[labels == 0])
+            loss = toxicity._logistic_fit(decay * best - np.log1p(rate * sizes), labels)[2]
+            fits.append((loss, self.cost, rate, decay))
+        _, self.cost, self.rate, self.decay = min(fits)
+        evidence = np.array([self.evidence(odds) for odds in left_out])
+        self.intercept, self.slope, _ = toxicity._logistic_fit(evidence, labels)
+
+    def words(self, text: str) -> list[str]:
+        return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.lower())
+
+    def slots(self, text: str) -> dict[str, list[int]]:
+        words = sorted(set(self.words(text)))
+        known = log_odds.Vocabulary.of(pa.array(words, pa.string()))
+        levels = [1 + sum(len(word.encode()) > n for n in log_odds.STEM_BYTES) for word in words]
+        return {w: row[:n] for w, row, n in zip(words, known.slots[known.entries].tolist(), levels)}
+
+    def uses_in(self, text: str) -> Counter:
+        return Counter(slot for slots in self.slots(text).values() for slot in slots)
+
+    def log_odds(self, text: str, label: int | None = None) -> list[float]:
+        own, odds = self.uses_in(text), {}
+        for word, slots in self.slots(text).items():
+            share = self.overall
+            for slot in slots:
+                clean, toxic = (self.uses[n][slot] - (n == label) * own[slot] for n in (0, 1))
+                weight = log_odds.PRIOR_USES
+                share = (toxic + weight * share) / (clean + toxic + weight)
+            odds[word] = math.log(share / (1 - share) / self.overall * (1 - self.overall))
+        return [odds[word] for word in self.words(text)]
+
+    def segments(self, odds: list[float]) -> list[float]:
+        scores = [round((each - self.cost) * toxicity.UNITS) for each in odds]
+        return [0, *[score / toxicity.UNITS for _, _, score in maximal_segments(scores)]]
+
+    def evidence(self, odds: list[float]) -> float:
+        each = [self.decay * s - math.log1p(self.rate * len(odds)) for s in self.segments(odds)]
+        return sum(value for value in each if math.exp(-value) < toxicity.SIGNIFICANCE) or max(each)
+
+    def score(self, text: str) -> float:
+        strength = math.asinh(self.evidence(self.log_odds(text)))
+        return 1 / (1 + math.exp(-self.intercept - self.slope * strength))
+
+
+def without_copies(examples: list[tuple[str, int]]) -> list[tuple[str, int]]:
+    firsts, sets, kept = {}, [], []
+    for number, (text, label) in enumerate(examples):
+        shingles = hashing.word_shingles(pa.array([text]), 5)
+        sets.append(own := set(shingles[0].tolist()))
+        (families,) = hashing.min_hashes(*shingles, 4)
+        first = sets[min(firsts.setdefault((family, label), number) for family in families)]
+        if first is own or len(first & own) / len(first | own) < 0.8:
+            kept.append((text, label))
+    return kept
+
+
+def test_the_query_gives_the_scores_of_a_brute_force_fit_and_scan(spark):
+    data_dir = str(data_folder("sf0.001"))
+    docs = dict(sample_rows(data_dir, "documents", "doc_id", "text"))
+    labels = sorted(sample_rows(data_dir, "labels", "doc_id", "toxic"))
+    training = [(n, label) for n, label in labels if zlib.crc32(str(n).encode()) % 5]
+    model = BruteForce(without_copies([(docs[n], label) for n, label in training]))
+    scores = dict(rows_of(queries.document_toxicity(spark, data_dir).select("doc_id", "score")))
+    assert scores == pytest.approx({n: model.score(text) for n, text in docs.items()}, abs=1e-6)
+    assert len(set(scores.values())) > len(set(docs.values())) / 2
+    assert np.mean([scores[n] >= 0.5 for n, label in training if label]) >= 0.8
 
 
 def test_held_out_accuracy(spark):
@@ -40,17 +165,38 @@ def test_held_out_accuracy(spark):
     assert len(rows) == 10_000 and rows.score.between(0, 1).all()
     assert (rows.predicted == (rows.score >= 0.5)).all()
     held_out = rows[rows.held_out & rows.toxic.notna()]
+    assert area_under_curve(held_out.score, held_out.toxic) >= 0.96
     assert held_out.predicted[held_out.toxic == 1].mean() >= 0.9
     assert held_out.predicted[held_out.toxic == 0].mean() <= 0.01
 
 
+def test_a_run_of_words_that_are_harmless_alone_is_found(spark):
+    chance = random.Random(3)
+    common, loaded = prose(1, 300).split(), prose(2, 20).split()
+
+    def text(toxic: bool) -> str:
+        words = chance.choices(common, k=200)
+        words[::40] = chance.choices(loaded, k=5)
+        start = chance.randrange(200)
+        words[start:start] = chance.choices(loaded if toxic else common, k=10)
+        return " ".join(words)
+
+    docs = documents(spark, [(n, text(n % 8 == 0)) for n in range(3000)])
+    labels = frame(spark, [(n, int(n % 8 == 0)) for n in range(2000)], LABELS)
+    scored = score_toxicity(docs.where("doc_id >= 2000"), fit_toxicity(docs, labels))
+    verdicts = rows_of(scored.select("doc_id", "predicted"))
+    assert np.mean([predicted for n, predicted in verdicts if n % 8 == 0]) >= 0.98
+    assert np.mean([predicted for n, predicted in verdicts if n % 8]) <= 0.01
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     pick = random.Random(1).choice
     insults = [pick(INSULTS) if n % 8 == 0 else "" for n in range(800)]
     rows = [(n, f"{prose(n, 30)} {insult} {prose(-n, 9)}") for n, insult in enumerate(insults)]
     # However often one toxic text is copied, its harmless words are not learnt.
-    rows += [(n, f"{prose(5000, 30)} grumpkin") for n in range(800, 900)]
+    rows += [(n, f"{prose(5000, 30)} grumpkin") for n in range(800, 850)]
+    rows += [(n, f"{edited(prose(5001, 300), n, 1)} grumpkin") for n in range(850, 900)]
     labels = [(n, int(n % 8 == 0 or n >= 800)) for n in range(900)] + [(None, 1), (1, None), (8, 0)]
     return fit_toxicity(documents(spark, rows + ODD_ROWS), documents(spark, labels, LABELS))
 
@@ -64,10 +210,17 @@ def test_every_passage_is_found_wherever_it_lies(spark, model):
     assert (toxic.predicted, clean.predicted, clean.passages) == (1, 0, [])
 
 
+@pytest.mark.parametrize("copied", [prose(5000, 30), prose(5001, 300)], ids=["exact", "near"])
+def test_copies_are_one_example(model, copied):
+    slots = log_odds.Vocabulary.of(pa.array([copied])).slots
+    assert np.median(model.counts.uses[1, slots[:, 1]]) == 1
+
+
 def test_odd_rows(spark, model):
     result = score_toxicity(documents(spark, ODD_ROWS), model)
     scores = rows_of(result.select("score", "predicted"))
-    assert scores == [(pytest.approx(0, abs=0.1), 0)] * len(ODD_ROWS) and len(set(scores)) == 1
+    assert scores == [(pytest.approx(0, abs=0.1), 0)] * len(ODD_ROWS)
+    assert rows_of(result.where("n_words = 0").select("evidence", "passages")) == [(0, [])] * 4
     assert keeps_extras(result, replaced=("score", "passages", "n_words"))
     assert score_toxicity(documents(spark, []), model).isEmpty()
 
