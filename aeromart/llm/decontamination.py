@@ -1,38 +1,43 @@
-"""Finding and removing benchmark text in training documents, with Spark's own functions only."""
+"""Finding and removing benchmark text in training documents, with Spark's own functions only.
 
+Only the 8-byte hashes of the benchmark's windows are broadcast. A document is cut into words once,
+each of its windows is looked up where it lies, and just those with a known hash travel on to be
+verified word by word. An item shorter than a window is tried only where its first word stands.
+"""
+
+import math
 import string
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aeromart.llm.batches import spare_name
-from aeromart.storage.scratch import materialize
+from aeromart.llm.hashing import PUNCTUATION
+from aeromart.storage.scratch import materialize, materialize_measured
 
 WINDOW_WORDS = 10
-BROADCAST_BYTES = 128 * 1024 * 1024
+BROADCAST_HASHES = 4_000_000
 
-# Every ASCII character but letters and digits separates words.
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# Every ASCII character but letters and digits separates words. Java tests a list of single
+# characters in one step, but ranges one after the other.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in PUNCTUATION)
 _WORD = f"[^{_SEPARATORS}]+"
 _WORD_AND_GAP = f"{_WORD}[{_SEPARATORS}]*"
 
-# What a row of the broadcast set, and each word or item id in it, takes besides its text.
-_ROW_BYTES, _VALUE_BYTES = 96, 16
-
 
 def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
     window: int = WINDOW_WORDS,
-    broadcast_bytes: int = BROADCAST_BYTES,
+    broadcast_hashes: int = BROADCAST_HASHES,
 ) -> DataFrame:
     """Add to ``docs`` (``doc_id``, ``text``) what they share with ``benchmark`` items.
 
     The benchmark has ``item_id`` and ``text``. Texts are compared as words, with A to Z in lower
-    case. A window is ``window`` consecutive words of an item, or the whole of a shorter item. The
-    hashes of all windows are broadcast if they measure ``broadcast_bytes`` at most, and joined by
-    a shuffle otherwise. Every document window is looked up by its hash, and a hit is verified word
-    by word. The results are:
+    case. A window is ``window`` consecutive words of an item, or the whole of a shorter item. If
+    there are over ``broadcast_hashes`` windows, they are dealt into sets of about that many and
+    the corpus is read once for each. The results are:
 
     - ``n_words``, and ``hit_words``: the ascending positions, from 1, of the words in any hit.
     - ``item_ids``: the distinct ids of the items that were hit, as sorted strings.
@@ -43,21 +48,19 @@ def find_contamination(
     so ids may be null and rows may repeat. Columns named like a result are replaced. An empty
     benchmark hits nothing, and no documents give no rows.
     """
-    hits = _hits(docs, benchmark, window, broadcast_bytes)
-    names = [spare_name(name) for name in hits.columns]
-    hit_id, hit_digest, hit_words, hit_items = map(F.col, names)
-    # Both are computed before the join, so that the text is not shuffled unless it is wanted.
+    findings = _findings(docs, benchmark, window, broadcast_hashes, every_document=True)
+    names = [spare_name(name) for name in findings.columns]
+    found_id, found_digest, n_words, hit_words, item_ids = map(F.col, names)
+    # Computed before the join, so that the text is not shuffled unless it is wanted.
     digest = spare_name("digest")
-    measured = docs.withColumns(
-        {"n_words": F.regexp_count(_text(), F.lit(_WORD)).cast("long"), digest: F.xxhash64("text")}
-    )
-    same_document = F.col("doc_id").eqNullSafe(hit_id) & (F.col(digest) == hit_digest)
+    same_document = F.col("doc_id").eqNullSafe(found_id) & (F.col(digest) == found_digest)
+    found = docs.withColumn(digest, F.xxhash64("text")).join(findings.toDF(*names), same_document)
     results = {
-        "hit_words": F.coalesce(hit_words, F.array().cast("array<int>")),
-        "item_ids": F.coalesce(hit_items, F.array().cast("array<string>")),
-        "contaminated": hit_words.isNotNull(),
+        "n_words": n_words,
+        "hit_words": hit_words,
+        "item_ids": item_ids,
+        "contaminated": F.size(hit_words) > 0,
     }
-    found = measured.join(hits.toDF(*names), same_document, "left")
     return found.withColumns(results).drop(digest, *names)
 
 
@@ -65,13 +68,13 @@ def without_contaminated_documents(
     docs: DataFrame,
     benchmark: DataFrame,
     window: int = WINDOW_WORDS,
-    broadcast_bytes: int = BROADCAST_BYTES,
+    broadcast_hashes: int = BROADCAST_HASHES,
 ) -> DataFrame:
     """The rows of ``docs``, unchanged, in which :func:`find_contamination` finds nothing."""
     hit_id, hit_digest = spare_name("doc_id"), spare_name("digest")
-    hits = _hits(docs, benchmark, window, broadcast_bytes).select("doc_id", "digest")
+    hits = _findings(docs, benchmark, window, broadcast_hashes, every_document=False)
     # Stored first: if they prove few, Spark broadcasts them and never shuffles the texts.
-    hits = materialize(hits.toDF(hit_id, hit_digest), "contaminated")
+    hits = materialize(hits.select("doc_id", "digest").toDF(hit_id, hit_digest), "contaminated")
     same_id = F.col("doc_id").eqNullSafe(F.col(hit_id))
     return docs.join(hits, same_id & (F.xxhash64("text") == F.col(hit_digest)), "left_anti")
 
@@ -94,55 +97,89 @@ def without_contaminated_spans(docs: DataFrame, benchmark: DataFrame, **options)
     return found.withColumn("text", F.coalesce(remaining, "text")).drop(words)
 
 
-def _text() -> Column:
-    return F.coalesce("text", F.lit(""))
-
-
 def _words() -> Column:
-    lowered = F.translate(_text(), string.ascii_uppercase, string.ascii_lowercase)
+    text = F.coalesce("text", F.lit(""))
+    # For a text that is all ASCII the two agree, and the first is much the faster.
+    lowered = F.when(F.length(text) == F.octet_length(text), F.lower(text)).otherwise(
+        F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    )
     return F.regexp_extract_all(lowered, F.lit(_WORD), 0).alias("words")
 
 
-def _starts(length: Column) -> Column:
-    """The position of each window of ``words``; a text that is too short has just the first."""
-    last = F.greatest(F.size("words") - length + 1, F.lit(1))
-    return F.explode(F.sequence(F.lit(1), last)).alias("start")
-
-
 def _windows(benchmark: DataFrame, length: int) -> DataFrame:
-    """Each distinct ``window`` with its ``hash``, its ``items`` and the ``bytes`` that it takes."""
+    """Each distinct ``window`` with its ``items`` and its ``hash``."""
     items = benchmark.select(F.col("item_id").cast("string"), _words()).where(F.size("words") > 0)
-    windows = (
-        items.select("*", _starts(F.lit(length)))
+    last = F.greatest(F.size("words") - length + 1, F.lit(1))
+    return (
+        items.withColumn("start", F.explode(F.sequence(F.lit(1), last)))
         .groupBy(F.slice("words", F.col("start"), length).alias("window"))
         .agg(F.collect_set("item_id").alias("items"))
+        .withColumn("hash", F.xxhash64("window"))
     )
-    values = F.concat("window", "items")
-    size = F.octet_length(F.array_join(values, "")) + _VALUE_BYTES * F.size(values) + _ROW_BYTES
-    return windows.withColumns({"hash": F.xxhash64("window"), "bytes": size})
-
-
-def _hits(docs: DataFrame, benchmark: DataFrame, window: int, broadcast_bytes: int) -> DataFrame:
-    """For each document with a hit: its id, a digest of its text, the hit words and the items."""
-    windows = materialize(_windows(benchmark, window), "windows")
-    lengths, size = windows.agg(F.collect_set(F.size("window")), F.sum("bytes")).first()
-    windows = F.broadcast(windows) if (size or 0) <= broadcast_bytes else windows.hint("merge")
-    scanned = (
-        docs.select("doc_id", F.xxhash64("text").alias("digest"), _words())
-        .withColumn("length", F.explode(F.lit(sorted(lengths) or [window])))
-        .select("*", _starts(F.col("length")))
-        .select("doc_id", "digest", "start", F.slice("words", "start", "length").alias("seen"))
-    )
+
+
+def _findings(
+    docs: DataFrame, benchmark: DataFrame, window: int, broadcast_hashes: int, every_document: bool
+) -> DataFrame:
+    """A document's id, a digest of its text, its number of words, the hit ones and the items.
+
+    There is a row for each document with a hit, or for ``every_document``.
+    """
+    windows, count = materialize_measured(_windows(benchmark, window), "windows", F.count("*"))
+    if (passes := math.ceil(count / broadcast_hashes)) <= 1:
+        suspects = _suspects(docs, windows, window, every_document)
+    else:
+        # One job after the other, so that no two sets are in use at once.
+        sets = [windows.where(F.pmod("hash", F.lit(passes)) == n) for n in range(passes)]
+        scans = [_suspects(docs, each, window, every_document and each is sets[0]) for each in sets]
+        suspects = reduce(DataFrame.union, [materialize(scan, "suspects") for scan in scans])
+
     # Not written as an equality, which Spark would make a part of the join's key.
     verified = (F.col("seen") >= F.col("window")) & (F.col("seen") <= F.col("window"))
-    hits = scanned.join(windows, (F.xxhash64("seen") == F.col("hash")) & verified)
-    span = F.struct("start", (F.col("start") + F.size("window") - 1).alias("end"))
-    positions = F.transform(F.collect_set(span), lambda hit: F.sequence(hit["start"], hit["end"]))
-    return hits.groupBy("doc_id", "digest").agg(
+    hit = (F.col("key") == F.col("hash")) & verified
+    hits = suspects.join(windows, hit, "left" if every_document else "inner")
+    end = (F.col("start") + F.size("window") - 1).alias("end")
+    spans = F.collect_set(F.when(F.col("window").isNotNull(), F.struct("start", end)))
+    positions = F.transform(spans, lambda span: F.sequence(span["start"], span["end"]))
+    return hits.groupBy("doc_id", "digest", "n_words").agg(
         _distinct_values(positions).alias("words"),
         _distinct_values(F.collect_set("items")).alias("items"),
     )
 
 
+def _suspects(docs: DataFrame, windows: DataFrame, window: int, every_document: bool) -> DataFrame:
+    """The words ``seen`` at each ``start`` where their hash, the ``key``, is that of a window.
+
+    For ``every_document`` there is also a row for the first word, even if nothing is seen there.
+    """
+    places = docs.select("doc_id", F.xxhash64("text").alias("digest"), _words())
+    places = places.select("*", F.posexplode_outer("words").alias("index", "word"))
+    places = _with_lengths(places, windows.where(F.size("window") < window), window)
+
+    start = F.coalesce("index", F.lit(0)) + 1
+    seen, is_known = F.slice("words", start, F.col("length")), F.col("hash").isNotNull()
+    hashes = F.broadcast(windows.select("hash"))
+    looked_up = places.join(hashes, F.xxhash64(seen) == F.col("hash"), "left")
+    is_first = (start == 1) & (F.col("length") == window)
+    return looked_up.where(is_known | is_first if every_document else is_known).select(
+        "doc_id",
+        "digest",
+        F.size("words").cast("long").alias("n_words"),
+        start.alias("start"),
+        F.when(is_known, seen).alias("seen"),
+        F.coalesce("hash", F.xxhash64("doc_id", "digest")).alias("key"),
+    )
+
+
+def _with_lengths(places: DataFrame, short: DataFrame, window: int) -> DataFrame:
+    """A row for each ``length`` to try at a ``word``: a window's, and those of items it begins."""
+    if short.isEmpty():
+        return places.withColumn("length", F.lit(window))
+    lengths = F.array_append(F.collect_set(F.size("window")), window).alias("lengths")
+    openers = short.groupBy(F.xxhash64(F.get("window", 0)).alias("opener")).agg(lengths)
+    places = places.join(F.broadcast(openers), F.xxhash64("word") == F.col("opener"), "left")
+    return places.withColumn("length", F.explode(F.coalesce("lengths", F.array(F.lit(window)))))
+
+
 def _distinct_values(lists: Column) -> Column:
     return F.sort_array(F.array_distinct(F.flatten(lists)))

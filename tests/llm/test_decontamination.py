@@ -40,21 +40,38 @@ def test_the_query_matches_its_sql(spark, sample, tmp_path):
         assert_same_table(queries.benchmark_contamination(spark, data_dir), expected)
 
 
-@pytest.mark.parametrize("broadcast_bytes, join", [(10**6, "BroadcastHash"), (0, "SortMerge")])
-def test_a_large_benchmark_is_not_broadcast(large, broadcast_bytes, join):
+@pytest.mark.parametrize("broadcast_hashes", [1000, 4])
+def test_a_large_benchmark_is_broadcast_in_sets(large, broadcast_hashes):
     docs, benchmark = documents(large, LEAKS + LEAKS[2:3]), frame(large, BENCHMARK, ITEMS)
-    found = decontamination.find_contamination(docs, benchmark, broadcast_bytes=broadcast_bytes)
-    assert rows_of(found.where("contaminated").select("doc_id", "item_ids", "hit_words")) == [
-        (11, ["10", "9"], [*range(2, 15), *range(17, 30)]),
-        (13, ["9"], [2, 3, 4]),
-        (13, ["9"], [2, 3, 4]),
-        (None, [], [1]),
+    found = decontamination.find_contamination(docs, benchmark, broadcast_hashes=broadcast_hashes)
+    assert rows_of(found.select("doc_id", "n_words", "item_ids", "hit_words")) == [
+        (11, 30, ["10", "9"], [*range(2, 15), *range(17, 30)]),
+        (11, 5, [], []),
+        (12, 9, [], []),
+        (13, 7, ["9"], [2, 3, 4]),
+        (13, 7, ["9"], [2, 3, 4]),
+        (None, 1, [], [1]),
     ]
+
+
+def test_the_plan_cuts_texts_into_words_once_and_broadcasts_only_hashes(large):
+    found = decontamination.find_contamination(
+        documents(large, LEAKS), frame(large, BENCHMARK, ITEMS)
+    )
     plan = found._jdf.queryExecution().executedPlan().toString()
-    assert re.search(rf"{join}Join \[xxhash64\(seen", plan)
+    assert plan.count("regexp_") == 1 and plan.count("BroadcastExchange") == 2
+    assert re.search(r"BroadcastExchange.*\n.*Filter.*\n.*ReadSchema: struct<hash:bigint>", plan)
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", plan)
 
 
+def test_only_windows_with_a_known_hash_leave_the_scan(spark):
+    windows = decontamination._windows(frame(spark, BENCHMARK, ITEMS), 10)
+    docs = documents(spark, [(1, f"short {prose(1, 500)} short É item too"), (2, prose(2, 500))])
+    suspects = decontamination._suspects(docs, windows, 10, every_document=True)
+    expected = [(1, 1, None), (1, 502, ["short", "É", "item"]), (2, 1, None)]
+    assert rows_of(suspects.select("doc_id", "start", "seen")) == expected
+
+
 def test_removing_spans_and_documents(spark):
     docs, benchmark = documents(spark, ODD_ROWS + LEAKS), frame(spark, BENCHMARK, ITEMS)
     clean = [row for row in ODD_ROWS if row[0] != 5] + [LEAKS[1], LEAKS[4]]
