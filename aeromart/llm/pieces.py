@@ -23,14 +23,15 @@ def encode_pieces(docs: DataFrame, model_file: str, text: str = "text") -> DataF
     """Add the ``ids`` of each text, and ``round_trip``: whether they decode to that very text.
 
     Each task sorts the distinct marked words that it has not met before and searches them as a
-    trie, so nothing is shuffled. For a byte-pair model the ids are those of the sentencepiece
-    library. Only this process opens ``model_file``. User-defined symbols get no special treatment.
+    trie, so nothing is shuffled. The ids are those of the sentencepiece library, but that a unigram
+    model may choose otherwise between paths whose scores differ by rounding alone. Only this
+    process opens ``model_file``. User-defined symbols get no special treatment.
 
     A null or empty text has no ids. Texts and words of any length are encoded whole. Characters
-    outside the vocabulary become bytes, or the unknown id if the model has no bytes. A literal
-    ``MARK`` decodes as a space, as in the library. Each row is encoded alone, so repeated rows get
-    equal ids and other columns may hold anything; those named like a result are replaced. No rows
-    give no rows.
+    outside the vocabulary become bytes; if the model has no bytes, each run of them becomes one
+    unknown id. A literal ``MARK`` decodes as a space, as in the library. Each row is encoded alone,
+    so repeated rows get equal ids and other columns may hold anything; those named like a result
+    are replaced. No rows give no rows.
     """
     model = _shared_model(docs, model_file)
 
@@ -85,7 +86,8 @@ class PieceModel:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
         marked = [self._model.normalize(text) for text in texts.to_pylist()]
-        return self._encoder(pa.array(marked, pa.string()))
+        lists = self._encoder(pa.array(marked, pa.string()))
+        return lists if self._byte_ids else _without_repeats(lists, self._model.unk_id())
 
     def decode(self, lists: pa.Array) -> pa.Array:
         """The text of each list of ids."""
@@ -120,5 +122,14 @@ class PieceModel:
         return [self._byte_ids[code] for code in character.encode()]
 
 
+def _without_repeats(lists: pa.ListArray, unknown: int) -> pa.ListArray:
+    """Shorten each run of the ``unknown`` id to one. A run may cross words, but not texts."""
+    ids, offsets = lists.flatten().to_numpy(), batches.offsets_of(batches.sizes_of(lists))
+    stays = np.ones(len(ids) + 1, bool)
+    stays[1:-1] = (ids[1:] != unknown) | (ids[:-1] != unknown)
+    stays[offsets] = True
+    return batches.lists_of(ids[stays[:-1]], batches.offsets_of(stays[:-1])[offsets])
+
+
 def _shared_model(rows: DataFrame, model_file: str) -> Callable[[], PieceModel]:
     return batches.per_worker(rows.sparkSession, Path(model_file).read_bytes(), PieceModel)

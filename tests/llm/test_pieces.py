@@ -1,5 +1,7 @@
 """SentencePiece encoding against the library and against brute force."""
 
+import math
+import struct
 from itertools import product
 from pathlib import Path
 
@@ -60,6 +62,35 @@ def test_the_constrained_path_is_what_merging_gives(scores, words):
     assert list(found) == [merged(list(word)) for word in words]
 
 
+def model_without_bytes(unigram: bool, lacking: str) -> bytes:
+    """A model file with a part of the given vocabulary, in the wire format of protocol buffers."""
+
+    def message(number: int, content: bytes) -> bytes:
+        return bytes([number << 3 | 2, len(content)]) + content
+
+    def piece(text: str, score: float, kind: int) -> bytes:
+        return message(1, message(1, text.encode()) + struct.pack("<BfBB", 21, score, 24, kind))
+
+    texts = map(LIBRARY.id_to_piece, range(259, LIBRARY.get_piece_size()))
+    texts = [t for n, t in enumerate(texts) if (n < 3000 or len(t) == 1) and not {*t} & {*lacking}]
+    # The scores are made up: ranks, or their logarithms in sixteenths, which add without rounding.
+    scores = [round(-16 * math.log(n + 9)) / 16 if unigram else -n for n in range(len(texts))]
+    pieces = b"".join(piece(text, score, 1) for text, score in zip(texts, scores))
+    return piece("<unk>", 0, 2) + pieces + message(2, bytes([24, 1 if unigram else 2]))
+
+
+@pytest.mark.parametrize("lacking", ["héß.", "hé▁"])
+@pytest.mark.parametrize("unigram", [False, True], ids=["byte-pair", "unigram"])
+def test_a_run_of_unknown_characters_is_one_id_as_in_the_library(sample, unigram, lacking):
+    serialized = model_without_bytes(unigram, lacking)
+    library = SentencePieceProcessor(model_proto=serialized)
+    texts = [text for (text,) in sample_rows(sample, "documents", "text")[:200]]
+    texts += ["hé", "hé hé", "", "𠂋𠂋a𠂋"]
+    ids = PieceModel(serialized).encode(pa.array(texts)).to_pylist()
+    assert ids == library.encode(texts)
+    assert ids[-1].count(library.unk_id()) == 2
+
+
 def test_the_query_encodes_the_sample_as_the_library_does(spark, sample):
     docs = sample_rows(sample, "documents", "doc_id", "text")
     encoded = [(doc_id, LIBRARY.encode(text)) for doc_id, text in docs]
