@@ -16,6 +16,7 @@ import operator
 import re
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 from typing import Any, NamedTuple
 
 _TAG = re.compile(r"\{\{(?P<output>.*?)\}\}|\{%(?P<statement>.*?)%\}", re.DOTALL)
@@ -67,6 +68,14 @@ class Choice:
     otherwise: Any
 
 
+@dataclass(frozen=True)
+class ShortCircuit:
+    """The first of the ``operands`` whose truth is ``decisive``, or else the last of them."""
+
+    decisive: bool
+    operands: tuple
+
+
 @dataclass(frozen=True)
 class Emit:
     value: Any
@@ -201,10 +210,8 @@ def _expression(node: ast.expr, names: Mapping):
         case ast.IfExp(test, then, otherwise):
             return Choice(*[_expression(part, names) for part in (test, then, otherwise)])
         case ast.BoolOp(op, operands):
-            *earlier, result = [_expression(operand, names) for operand in operands]
-            for test in reversed(earlier):
-                result = Choice(test, *((result, test) if type(op) is ast.And else (test, result)))
-            return result
+            parts = tuple(_expression(operand, names) for operand in operands)
+            return ShortCircuit(isinstance(op, ast.Or), parts)
     raise TemplateError(f"not allowed in a template: {ast.unparse(node)}")
 
 
@@ -219,6 +226,14 @@ def _folded(node):
             if isinstance(test := _folded(test), Constant):
                 return _folded(then if test.value else otherwise)
             return Choice(test, _folded(then), _folded(otherwise))
+        case ShortCircuit(decisive, operands):
+            undecided = []
+            for last in map(_folded, operands):
+                undecided.append(last)
+                if isinstance(last, Constant) and bool(last.value) == decisive:
+                    break
+            earlier = [part for part in undecided[:-1] if not isinstance(part, Constant)]
+            return ShortCircuit(decisive, (*earlier, last)) if earlier else last
     return node
 
 
@@ -260,10 +275,19 @@ def _closure(node) -> Callable[[tuple], Any]:
         case Call(function, arguments):
             parts = [_closure(argument) for argument in arguments]
             return lambda scope: function(*[part(scope) for part in parts])
+        case ShortCircuit(decisive, operands):
+            return partial(_first_decisive, decisive, [_closure(each) for each in operands])
     test, then, otherwise = map(_closure, (node.test, node.then, node.otherwise))
     return lambda scope: then(scope) if test(scope) else otherwise(scope)
 
 
+def _first_decisive(decisive: bool, parts: list[Callable[[tuple], Any]], scope: tuple) -> Any:
+    for part in parts:
+        if bool(value := part(scope)) == decisive:
+            break
+    return value
+
+
 def _block_closure(statements: list) -> Callable[[tuple, Rendering], None]:
     steps = [_statement_closure(statement) for statement in statements]
 

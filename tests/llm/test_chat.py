@@ -1,7 +1,9 @@
 """The template compiler and chat formatting. All turns are made up for the tests."""
 
 import hashlib
+import time
 from collections import defaultdict
+from types import SimpleNamespace
 
 import pytest
 from hypothesis import given
@@ -46,6 +48,26 @@ def test_constants_are_folded():
     assert parse_template(looped(body), {"b": "b"}) == ([], [Emit(Constant("abc"))], [])
 
 
+CONDITIONS = st.recursive(
+    st.sampled_from(["message.text", "message.role", "''", "'x'", "0"]),
+    lambda parts: st.builds("({} {} {})".format, parts, st.sampled_from(["and", "or"]), parts),
+)
+
+
+@given(CONDITIONS)
+def test_and_and_or_give_what_python_gives(expression):
+    rendering = compile_template(looped("{{" + expression + "}}"))([("user", "")], 0, True)
+    message = SimpleNamespace(role="user", text="")
+    assert "".join(rendering.parts) == str(eval(expression, {"message": message}))
+
+
+def test_deeply_nested_alternatives_compile_at_once():
+    begin = time.process_time()
+    render = compile_template(looped("{{" + "(" * 40 + "''" + " or message.text)" * 40 + "}}"))
+    assert render([("user", "hi")], 0, True).parts == ["hi"]
+    assert time.process_time() - begin < 1
+
+
 @pytest.mark.parametrize(
     "source",
     [
