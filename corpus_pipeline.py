@@ -18,6 +18,9 @@ from aeromart.storage.scratch import Workspace, materialize, shuffles_released
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
+# A document that loses this much to a single earlier one is a copy of it; see ``dedup_lines``.
+COPY_SHARE = 0.5
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model, fitted on the labelled ones, takes to be toxic.
@@ -30,7 +33,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the lines that nearly repeat an earlier one, and drop the documents that this empties.
+    """Cut the lines that nearly repeat an earlier one, and drop what this leaves of mere copies.
+
+    A document goes if nothing is left of it, or if the lines that it lost to one other document
+    are ``COPY_SHARE`` of both texts: its few edited lines would no longer look like a near
+    duplicate to the next stage. Lines that it repeats itself, or that are a small part of the
+    document that keeps them, do not count towards that.
 
     ``n_chars`` is counted anew where a text changed. Texts that were null or blank before stay, a
     null id counts as the largest, and repeated rows get the same result.
@@ -38,8 +46,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     cut = dedup_lines(docs.select(DOCUMENT_COLUMNS))
     changed = F.size("removed_lines") > 0
     n_chars = F.when(changed, F.length("text")).otherwise(F.col("n_chars"))
-    left = cut.withColumn("n_chars", n_chars).where(~changed | F.col("text").rlike(r"\S"))
-    return left.select(DOCUMENT_COLUMNS)
+    is_stub = ~F.col("text").rlike(r"\S") | (F.col("copied_share") >= COPY_SHARE)
+    return cut.withColumn("n_chars", n_chars).where(~(changed & is_stub)).select(DOCUMENT_COLUMNS)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
