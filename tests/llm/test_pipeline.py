@@ -10,7 +10,7 @@ from tests.llm.corpus import ODD_ROWS, documents, edited, prose
 from tests.support import frame, in_order, rows_of
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
-PASSAGE, ITEM = prose(7000, 60), prose(7001, 12)
+PASSAGE, ITEM, ESSAY = prose(7000, 60), prose(7001, 12), prose(7002, 200, per_line=20)
 LABELLED = [(n, prose(n, 30) + " grumpkin" * (n % 5 == 0)) for n in range(100, 400)]
 PLANTED = {
     "toxic": (20, f"{prose(20, 40)} grumpkin {prose(21, 9)} grumpkin"),
@@ -19,6 +19,9 @@ PLANTED = {
     "copy": (23, f"{prose(22, 200)}\n{PASSAGE}"),
     "rewrapped": (24, f"{prose(22, 200, per_line=7)} {PASSAGE.replace(' ', '  ')}"),
     "leak": (25, f"{prose(24, 30)} {ITEM.replace(' ', ', ')}"),
+    "essay": (26, f"{ESSAY}\n{prose(26, 20)}"),
+    "copy with an edited line": (27, f"{ESSAY}\n{prose(27, 20)}"),
+    "mostly boilerplate": (28, f"{prose(28, 8)}\n{PASSAGE}"),
 }
 ROWS = [(*row, None, "web", None) for row in ODD_ROWS + LABELLED + list(PLANTED.values())]
 
@@ -40,7 +43,7 @@ def data_dir(spark, tmp_path_factory):
 def test_each_stage_drops_its_own_cases_and_nothing_else(spark, data_dir):
     dropped = {
         "toxicity": {20, *range(100, 400, 5)},
-        "line_dedup": {23, 2**63 - 1},
+        "line_dedup": {23, 27, 2**63 - 1},
         "jaccard_join": {2, 3, 24},
         "decontamination": {25},
     }
@@ -64,3 +67,11 @@ def test_each_stage_drops_its_own_cases_and_nothing_else(spark, data_dir):
 @pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES).values())
 def test_no_documents(spark, data_dir, stage):
     assert stage(spark, documents(spark, [], SCHEMA), data_dir).isEmpty()
+
+
+def test_a_run_on_empty_tables(spark, data_dir, tmp_path):
+    for name in ("documents", "labels", "benchmark"):
+        no_rows = queries.read_corpus_table(spark, data_dir, name).limit(0)
+        no_rows.write.parquet(str(tmp_path / f"{name}.parquet"))
+    result = corpus_pipeline.run(spark, str(tmp_path))
+    assert result.isEmpty() and result.columns == ["doc_id", "n_tokens", "ids", "round_trip"]
