@@ -1,27 +1,34 @@
-"""Catalog tables that are replaced as a whole."""
+"""Catalog tables that are replaced as a whole, in one step, and can be rolled back."""
 
 import atexit
 import json
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from aeromart.storage.datasets import LOSSLESS_CSV
-from aeromart.storage.files import child, name_for
+from aeromart.storage.files import child, name_for, unique_name
 from aeromart.storage.scratch import output_folder
 
 _SOURCE_PROPERTY = "aeromart.source"
+_PREVIOUS_PROPERTY = "aeromart.previous"
 
-# What catalogs record about a table's storage of their own accord.
-_NOT_OPTIONS = {"path", "serialization.format"}
+# A table's folders: for the live version, the one before it, and the one being loaded.
+_SLOTS = ("x", "y", "z")
+_VERSION_NAME = re.compile(r"\w+__(?P<slot>[xyz])_[0-9a-f]{32}")
 
 
 class Warehouse:
     """One database of the session's catalog, created if it is missing.
 
-    ``saveAsTable`` drops a table before it has computed the new rows, so a bad delivery would
-    leave the dashboards with nothing. Here each table has two folders instead. A load fills the
-    idle one and then points the catalog at it: readers see the old rows or the new, never a part.
+    ``saveAsTable`` drops a table before it has computed the new rows, and a catalog cannot change
+    a table's format or options in one step either. So each load makes a table of its own, a
+    version, and the name that readers use is a view of the live one. Altering that view is a single
+    change of the catalog: wherever a job stops, the name gives one complete version.
+
+    The version before the live one is kept, for :meth:`roll_back`, and a load never touches it. So
+    allow three times a table's size.
     """
 
     def __init__(
@@ -77,34 +84,81 @@ class Warehouse:
         ``options``, such as a compression or a CSV dialect, go to the writer and into the table's
         definition, so that its name is enough to read it. They hold for this load alone.
         """
-        table, file_format = self._qualified(name), file_format or self.file_format
+        return self.publish(name, self.prepare(name, rows, source, file_format, options))
+
+    def prepare(
+        self,
+        name: str,
+        rows: DataFrame,
+        source: str | None = None,
+        file_format: str | None = None,
+        options: Mapping[str, str] | None = None,
+    ) -> str:
+        """The first half of :meth:`replace`: store a version that readers do not see yet.
+
+        Returns its name, by which it can be read and checked until the table's next load.
+        """
+        file_format = file_format or self.file_format
         options = {**(LOSSLESS_CSV if file_format == "csv" else {}), **(options or {})}
         if "path" in map(str.lower, options):
             raise ValueError("the warehouse chooses where a table's files lie")
-        current = self._describe(name)
-        in_first = current.get("location", "").rstrip("/").endswith(".a")
-        idle = child(self.location, f"{name}.{'b' if in_first else 'a'}")
-        rows.write.mode("overwrite").format(file_format).options(**options).save(idle)
-
-        reusable = current.get("type") == "EXTERNAL" and current["provider"] == file_format
-        had_options = current.get("storage_properties", {}).keys() - _NOT_OPTIONS
-        if reusable and not (options or had_options) and self.table(name).dtypes == rows.dtypes:
-            self._set_source(name, None)
-            self.spark.sql(f"ALTER TABLE {table} SET LOCATION :idle", {"idle": idle})
-        else:
-            self.spark.sql(f"DROP TABLE IF EXISTS {table}")
-            self.spark.catalog.createTable(table, idle, file_format, rows.schema, **options)
-        if source:
-            self._set_source(name, source)
+        live = self.live_version(name)
+        slot = self._vacated_slot(name, [live, self._property(live, _PREVIOUS_PROPERTY)])
+        version, folder = unique_name(f"{name}__{slot}"), child(self.location, f"{name}.{slot}")
+        rows.write.mode("overwrite").format(file_format).options(**options).save(folder)
+
+        table = self._qualified(version)
+        self.spark.catalog.createTable(table, folder, file_format, rows.schema, **options)
+        if source or live:
+            change = f"'{_SOURCE_PROPERTY}' = :source, '{_PREVIOUS_PROPERTY}' = :live"
+            labels = {"source": source or "", "live": live or ""}
+            self.spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ({change})", labels)
+        return version
+
+    def publish(self, name: str, version: str) -> DataFrame:
+        """The second half: make ``version`` what readers see, and return it.
+
+        An ordinary table of that name, made by other means, is first renamed and kept. Only that
+        one takeover needs two steps; if it stops between them, publishing again completes it.
+        """
+        view, kind = self._qualified(name), self._describe(name).get("type")
+        if kind not in (None, "VIEW"):
+            aside = self._qualified(unique_name(f"{name}__before"))
+            self.spark.sql(f"ALTER TABLE {view} RENAME TO {aside}")
+        # CREATE OR REPLACE would drop the view first.
+        verb = "ALTER" if kind == "VIEW" else "CREATE"
+        self.spark.sql(f"{verb} VIEW {view} AS SELECT * FROM {self._qualified(version)}")
         return self.table(name)
 
+    def roll_back(self, name: str) -> DataFrame:
+        """Publish the version that the live one replaced, with its own format and options."""
+        previous = self._property(self.live_version(name), _PREVIOUS_PROPERTY)
+        if not previous or not self.has(previous):
+            raise LookupError(f"no earlier version of {name} is kept")
+        return self.publish(name, previous)
+
+    def live_version(self, name: str) -> str | None:
+        """The name of the version that readers see, if any has been published."""
+        found = _VERSION_NAME.search(self._describe(name).get("view_text", ""))
+        return found and found[0]
+
     def source_of(self, name: str) -> str | None:
         """The label given to the load that made the table's current rows, if any."""
-        return self._describe(name).get("table_properties", {}).get(_SOURCE_PROPERTY) or None
-
-    def _set_source(self, name: str, source: str | None) -> None:
-        change = f"SET TBLPROPERTIES ('{_SOURCE_PROPERTY}' = :label)"
-        self.spark.sql(f"ALTER TABLE {self._qualified(name)} {change}", {"label": source or ""})
+        return self._property(self.live_version(name), _SOURCE_PROPERTY)
+
+    def _vacated_slot(self, name: str, kept: list[str | None]) -> str:
+        """A folder of none of the ``kept`` versions. The catalog forgets what lies there."""
+        taken = {_VERSION_NAME.fullmatch(version)["slot"] for version in kept if version}
+        slot = next(slot for slot in _SLOTS if slot not in taken)
+        show = f"SHOW TABLES IN {quoted(self.database)} LIKE :pattern"
+        for listed in self.spark.sql(show, {"pattern": f"{name}__{slot}_*"}).collect():
+            if _VERSION_NAME.fullmatch(listed.tableName):
+                self.spark.sql(f"DROP TABLE {self._qualified(listed.tableName)}")
+        return slot
+
+    def _property(self, version: str | None, key: str) -> str | None:
+        properties = self._describe(version).get("table_properties", {}) if version else {}
+        return properties.get(key) or None
 
     def _describe(self, name: str) -> dict:
         if not self.has(name):

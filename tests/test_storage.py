@@ -1,6 +1,8 @@
 """Tables that survive failed and repeated jobs."""
 
 import gzip
+from concurrent.futures import ThreadPoolExecutor
+from itertools import count
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -154,10 +156,76 @@ def test_writer_options_reach_the_files_and_the_table_and_then_go(spark, tmp_pat
     assert stored_file("t").endswith(".zstd.parquet")
     for name in ("other", "t"):
         warehouse.replace(name, rows)
-        rows.write.insertInto(f"{warehouse.database}.{name}", overwrite=True)
+        rows.write.insertInto(f"{warehouse.database}.{warehouse.live_version(name)}", True)
         assert stored_file(name).endswith(".snappy.parquet")
 
 
+AS_CSV = {"file_format": "csv", "options": {"header": "true", "sep": ";", "compression": "gzip"}}
+AS_PARQUET = {"options": {"compression": "zstd"}}
+
+
+def test_a_load_or_rollback_that_stops_at_any_step_leaves_a_whole_version(
+    spark, tmp_path, monkeypatch
+):
+    warehouse = Warehouse(spark, files.unique_name("test"), str(tmp_path))
+    old, new = (frame(spark, rows, ROW) for rows in (START[:1], START))
+    for _ in range(3):
+        warehouse.replace("t", old, **AS_PARQUET)
+
+    def stops(job):
+        """Stop the job before its first call of the catalog, its second, and so on."""
+        for allowed in count():
+            calls = count()
+
+            def guarded(call):
+                def call_or_stop(*arguments, **options):
+                    if next(calls) == allowed:
+                        raise Stopped
+                    return call(*arguments, **options)
+
+                return call_or_stop
+
+            with monkeypatch.context() as patch:
+                patch.setattr(spark, "sql", guarded(spark.sql))
+                patch.setattr(spark.catalog, "createTable", guarded(spark.catalog.createTable))
+                try:
+                    return job()
+                except Stopped:
+                    pass
+            yield rows_of(spark.newSession().table(f"{warehouse.database}.t"))
+
+    readings = list(stops(lambda: warehouse.replace("t", new, **AS_CSV)))
+    assert len(readings) > 5 and all(reading == START[:1] for reading in readings)
+    assert all(reading == START for reading in stops(lambda: warehouse.roll_back("t")))
+    assert rows_of(warehouse.table("t")) == START[:1]
+    assert len(spark.catalog.listTables(warehouse.database)) <= 4
+
+
+def test_readers_never_miss_the_table_while_its_format_changes(spark, tmp_path):
+    warehouse = Warehouse(spark, files.unique_name("test"), str(tmp_path))
+    warehouse.replace("t", spark.range(1), **AS_PARQUET)
+    versions = [warehouse.live_version("t"), warehouse.prepare("t", spark.range(2), **AS_CSV)]
+    with ThreadPoolExecutor(1) as pool:
+        switching = pool.submit(lambda: [warehouse.publish("t", each) for each in versions * 15])
+        while not switching.done():
+            assert warehouse.has("t")
+    assert [table.count() for table in switching.result()[-2:]] == [1, 2]
+
+
+def test_a_failed_load_does_not_cost_the_version_to_roll_back_to(spark, tmp_path):
+    warehouse = Warehouse(spark, files.unique_name("test"), str(tmp_path))
+    with pytest.raises(LookupError):
+        warehouse.roll_back("t")
+    for size, storage in [(1, {}), (2, AS_CSV), (3, AS_PARQUET)]:
+        warehouse.replace("t", spark.range(size), f"load {size}", **storage)
+    with pytest.raises(Exception, match="stop"):
+        warehouse.replace("t", spark.range(1).withColumn("id", F.raise_error("stop").cast("long")))
+    assert warehouse.table("t").count() == 3
+    assert (rows_of(warehouse.roll_back("t")), warehouse.source_of("t")) == ([(0,), (1,)], "load 2")
+    with pytest.raises(LookupError):
+        warehouse.roll_back("t")
+
+
 def test_scratch_tables_are_in_the_shared_folder(spark):
     with scratch.materialized(spark.range(3), "test") as stored:
         folder = Path(urlparse(stored.inputFiles()[0]).path).parent
