@@ -9,7 +9,7 @@ from aeromart import schemas
 from aeromart.functions.text import two_character_code
 from aeromart.operators.ordered import number_rows
 from aeromart.operators.ranking import latest_per_key
-from aeromart.sources.csv_files import read_csv
+from aeromart.sources.csv_files import read_short_csv
 from aeromart.sources.html import extract_html_table
 from aeromart.storage.datasets import write_csv_indexed
 
@@ -31,7 +31,7 @@ def write_country_file(rows: DataFrame, path: str) -> DataFrame:
     )
     write_csv_indexed(titled, path, "row_index")
     layout = titled.withColumnRenamed("row_index", "").schema
-    stored = read_csv(rows.sparkSession, path, layout, multiline=True)
+    stored = read_short_csv(rows.sparkSession, path, layout)
     return stored.toDF("row_index", *others).select(*rows.columns)
 
 

@@ -3,13 +3,13 @@
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from aeromart.inputs import synthetic
 from aeromart.inputs.airport_export import convert_export
 from aeromart.inputs.country_pages import country_list, write_country_file
-from aeromart.plans.delivery import MAY_BE_MULTILINE, input_path
+from aeromart.plans.delivery import input_path
 from aeromart.plans.steps import run_together
 from aeromart.sources.csv_files import read_csv
 from aeromart.storage.datasets import write_csv
@@ -27,10 +27,15 @@ class Sizes:
 
 
 def write_input(rows: DataFrame, location: str, name: str) -> DataFrame:
-    """Replace one generated input of the delivery at ``location`` and return it as read back."""
-    path = input_path(location, name)
-    write_csv(rows, path)
-    return read_csv(rows.sparkSession, path, rows.schema, multiline=name in MAY_BE_MULTILINE)
+    """Replace one generated input of the delivery at ``location`` and return it as read back.
+
+    It is read line by line, unless the write met a line break in a value.
+    """
+    path, written = input_path(location, name), Observation()
+    text = F.concat_ws("", *[column for column, kind in rows.dtypes if kind == "string"])
+    breaks = F.count_if(text.contains("\n") | text.contains("\r")).alias("breaks")
+    write_csv(rows.observe(written, breaks), path)
+    return read_csv(rows.sparkSession, path, rows.schema, multiline=written.get["breaks"] > 0)
 
 
 def prepare_delivery(

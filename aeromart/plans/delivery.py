@@ -29,8 +29,8 @@ class Delivery:
     and country lists come from outside and may gain columns, so they are read by their headers.
 
     Those two small lists may always have line breaks inside values. A customer or flight file may
-    if its input is named in ``multiline``, at the price of one task for each of its files;
-    otherwise such a value fails the load.
+    if its input is named in ``multiline``, at the price of a pass that finds where its records
+    begin; otherwise such a value fails the load. Either way a large file is read in parallel.
     """
 
     def __init__(

@@ -5,10 +5,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from aeromart import schemas
 from aeromart.plans.delivery import INPUTS, Delivery
 from aeromart.plans.fact import booking_with_flight
 from aeromart.plans.steps import run_together
 from aeromart.plans.wide import booking_wide
+from aeromart.sources.multiline import read_records
 from aeromart.storage.warehouse import Warehouse
 
 FACT_TABLE = "booking_with_flight"
@@ -36,6 +38,16 @@ def load_table(
     return warehouse.replace(table, rows, file_format=file_format, options=options)
 
 
+def load_traced_customers(path: str, warehouse: Warehouse, pieces: int | None = None) -> DataFrame:
+    """Replace the customers from one file, keeping each record's ``first_line`` and ``last_line``.
+
+    Quoted values may hold line breaks, and the file is read in ``pieces`` parallel pieces all the
+    same. A fault anywhere in it fails the load, naming its line, and leaves the table as it was.
+    """
+    records = read_records(warehouse.spark, path, schemas.CUSTOMER, pieces=pieces)
+    return warehouse.replace("customer", records.drop("file_path"))
+
+
 def refresh_direct(delivery: Delivery, warehouse: Warehouse) -> DataFrame:
     """Replace all four tables and return the report over them.
 

@@ -2,7 +2,7 @@
 
 Only an empty field is null: ``NA`` is Namibia. Quotes inside a field are doubled, and a backslash
 is an ordinary character. ``multiline`` allows line breaks inside quoted fields, but is off by
-default because Spark must then read each file in a single task.
+default because finding the records then costs another pass.
 """
 
 from collections.abc import Mapping
@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType, TimestampType
 
 from aeromart import schemas
-
-DIALECT = {"header": True, "escape": '"'}
+from aeromart.sources.multiline import read_records
+from aeromart.storage.datasets import DIALECT
 
 # Check every file's header against the schema, and stop at the first line that does not fit it.
 # A parser that skips unwanted columns no longer counts a line's fields, so it must parse them all.
@@ -35,9 +35,22 @@ def read_csv(
 ) -> DataFrame:
     """Read against a declared schema. A wrong header or a line that does not fit fails the job.
 
-    That holds whichever columns and rows the job goes on to use.
+    That holds whichever columns and rows the job goes on to use. A large file is read by many
+    tasks, also if it is ``multiline``; see :func:`read_records` for how.
     """
-    rows = _reader(spark, separator, multiline).options(**STRICT).schema(schema).csv(path)
+    if multiline:
+        records = read_records(spark, path, schema, separator=separator)
+        return records.drop("file_path", "first_line", "last_line")
+    return _read_declared(_reader(spark, separator, False), path, schema)
+
+
+def read_short_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """As :func:`read_csv` with ``multiline``, for short lists: in one pass, and one task a file."""
+    return _read_declared(_reader(spark, ",", True), path, schema)
+
+
+def _read_declared(reader: DataFrameReader, path: str, schema: StructType) -> DataFrame:
+    rows = reader.options(**STRICT).schema(schema).csv(path)
     # The parser drops a line that fails a pushed filter without reporting its faults. No filter
     # is pushed past this one, which is always true but not deterministic.
     return rows.where(F.spark_partition_id() >= 0)
@@ -55,7 +68,8 @@ def read_csv_by_header(
     """Read whichever columns the header names; one with a blank header is called ``_c<position>``.
 
     Columns are text unless ``infer_types``, which costs one more pass over the files. ``types``
-    overrules both for the columns it names, for instance to keep a phone's leading zero.
+    overrules both for the columns it names, for instance to keep a phone's leading zero. With
+    ``multiline``, each file is read by one task.
     """
     found = _reader(spark, separator, multiline).csv(path, inferSchema=infer_types).schema
     types = types or {}
@@ -67,7 +81,7 @@ def read_csv_by_header(
         zoned = isinstance(field.dataType, TimestampType)
         kind = types.get(field.name, schemas.MOMENT if zoned else field.dataType)
         fields.append(StructField("" if field.name == f"_c{position}" else field.name, kind))
-    rows = read_csv(spark, path, StructType(fields), separator=separator, multiline=multiline)
+    rows = _read_declared(_reader(spark, separator, multiline), path, StructType(fields))
     return rows.toDF(*found.names)
 
 

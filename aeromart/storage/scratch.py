@@ -5,8 +5,8 @@ true size, so Spark broadcasts it only when it really is small.
 """
 
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -144,14 +144,24 @@ class Workspace:
 
 
 @contextmanager
-def shuffles_released(spark: SparkSession) -> Iterator[None]:
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def shuffles_released(spark: SparkSession) -> AbstractContextManager[None]:
     """Within the block, each action deletes its shuffle files as soon as it ends.
 
     They otherwise stay until a garbage collection, and a job needs disk for all its steps at once.
     """
-    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+    return settings(spark, {_SHUFFLE_CLEANUP_SETTING: "true"})

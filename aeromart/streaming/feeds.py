@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from aeromart.sources.csv_files import DIALECT, STRICT
+from aeromart.sources.csv_files import STRICT
+from aeromart.storage.datasets import DIALECT
 from aeromart.storage.files import name_for
 
 
