@@ -1,9 +1,12 @@
 """An ordinary partitioned Parquet table, for jobs after which no replaced file may be left."""
 
-from collections.abc import Sequence
+import secrets
+from collections.abc import Callable, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from aeromart import schemas
@@ -14,6 +17,7 @@ from aeromart.storage.partitioned import Partitioning
 
 # The folder for notes and changes in progress. Readers of the table skip it for its underscore.
 _CHANGES = "_changes"
+_KEY_BYTES = 32
 
 
 class PlainTable:
@@ -21,7 +25,10 @@ class PlainTable:
 
     Replacing a partition in place is not atomic, and the new rows are made from the very rows that
     they replace. So they are first saved aside, and a note says that the change has begun; whoever
-    finds it begun but not done finishes it before doing anything else.
+    finds that note finishes the change before doing anything else.
+
+    A job that dies leaves its saved rows behind. Their text is therefore encrypted, with a key that
+    only the note holds. Once the change is finished the note is cleared, and nobody can read them.
     """
 
     def __init__(
@@ -64,20 +71,29 @@ class PlainTable:
         If ``together`` names more columns, rows that agree in those are written by one task. No
         file gets over ``rows_per_file`` rows, unless that is 0.
         """
-        aside = files.OwnFolder(self.spark, self._own(), "rows")
-        write_parquet(rows.select(*self._layout.names, *together), aside.path)
-        change = {"rows": aside.name, "together": list(together), "rows_per_file": rows_per_file}
-        self._set_note("begun", change)
+        aside, key = files.OwnFolder(self.spark, self._own(), "rows"), secrets.token_hex(_KEY_BYTES)
+        rows = rows.select(*self._layout.names, *together)
+        write_parquet(self._with_text(rows, F.aes_encrypt, key), aside.path)
+        layout = {"together": list(together), "rows_per_file": rows_per_file}
+        self._set_note("pending", {"rows": aside.name, "key": key, **layout})
         self.recover()
         aside.remove()
 
     def recover(self) -> None:
         """Finish the last change if it was stopped while it replaced its partitions."""
-        begun = self._note("begun")
-        if begun and begun != self._note("done"):
-            rows = self.spark.read.parquet(self._own(begun["rows"]))
-            self._write(rows, [self.partition, *begun["together"]], begun["rows_per_file"])
-            self._set_note("done", begun)
+        if pending := self._note("pending"):
+            sealed = self.spark.read.parquet(self._own(pending["rows"]))
+            rows = self._with_text(sealed, _decrypted, pending["key"])
+            self._write(rows, [self.partition, *pending["together"]], pending["rows_per_file"])
+            self._set_note("pending", None)
+
+    def _with_text(
+        self, rows: DataFrame, cipher: Callable[[Column, Column], Column], key: str
+    ) -> DataFrame:
+        """Apply ``cipher`` to each text column. The key is passed as data, so no plan shows it."""
+        secret = self.spark.createDataFrame(pa.table({"key": [bytes.fromhex(key)]})).scalar()
+        texts = [field.name for field in self.schema if field.dataType == schemas.TEXT]
+        return rows.withColumns({name: cipher(F.col(name), secret) for name in texts})
 
     def _write(self, rows: DataFrame, together: list[str], rows_per_file: int) -> None:
         rows = rows.repartition(*together) if together[1:] else rows.hint("rebalance", *together)
@@ -96,3 +112,7 @@ class PlainTable:
 
     def _set_note(self, name: str, value: Any) -> None:
         files.write_note(self.spark, self._own(f"{name}.json"), value)
+
+
+def _decrypted(sealed: Column, key: Column) -> Column:
+    return F.aes_decrypt(sealed, key).cast("string")

@@ -1,5 +1,6 @@
 """Compaction, erasure and reloads of the star schema. The people are made up for the tests."""
 
+import json
 from collections import defaultdict
 from pathlib import Path
 
@@ -64,11 +65,12 @@ def test_compaction(spark, tmp_path, monkeypatch, stopped):
     assert february <= after == data_files(tmp_path)
 
 
+def person(number, name):
+    return (number, name, name, f"{name}@example.com", "0123", "TH")
+
+
 @pytest.mark.parametrize("stopped", [False, True])
 def test_erasure_leaves_the_old_values_in_no_file(spark, tmp_path, monkeypatch, stopped):
-    def person(number, name):
-        return (number, name, name, f"{name}@example.com", "0123", "TH")
-
     people = [person(1, "booker"), person(2, "updater"), person(3, "secret"), person(4, "secret")]
     changes = [
         (1, at("2020-01-01"), *person(2, "updater")),
@@ -97,6 +99,24 @@ def test_erasure_leaves_the_old_values_in_no_file(spark, tmp_path, monkeypatch,
     assert data_files(tmp_path) == before
 
 
+def test_what_a_stopped_erasure_saved_aside_cannot_be_read_later(spark, tmp_path, monkeypatch):
+    records = CustomerRecords(spark, str(tmp_path))
+    people = [person(1, "lapsing"), person(2, "lapsed")]
+    records.customers.create_if_missing(frame(spark, people, schemas.CUSTOMER))
+    records.updates.create_if_missing(frame(spark, [], schemas.CUSTOMER_UPDATE))
+    bookings = frame(spark, [(1, at("2021-01-01"), 1, 1, 1)], schemas.BOOKING)
+
+    stop_while_replacing(monkeypatch, lambda: records.erase_inactive(bookings))
+    key = json.loads((tmp_path / "customers/_changes/pending.json").read_text())["key"]
+    finished = records.erase_inactive(bookings).select("customer_id", "first_name")
+    assert rows_of(finished) == [(1, "lapsing"), (2, None)]
+    records.erase_inactive(bookings, at("2022-01-01"))
+
+    for path in filter(Path.is_file, tmp_path.rglob("*")):
+        held = pq.ParquetFile(path).read().to_pylist() if path.suffix == ".parquet" else None
+        assert "laps" not in str(held or path.read_bytes()) and key not in str(path.read_bytes())
+
+
 def test_surrogate_keys_outlast_reloads(spark, tmp_path):
     warehouse = Warehouse.for_job(spark, str(tmp_path), "test")
     sale = (1, "MMM", "ZZZ", at("2024-01-02"), 1, 5000, "Economy", 1, at("2024-01-01"), 7, 2)
