@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from aeromart import schemas
 from aeromart.incremental import current, erasure, fact, history, schedule_changes
 from aeromart.incremental.bookings import BookingTable
+from aeromart.incremental.report import DELIVERIES, StoredReport
 from aeromart.plans.mart import Mart
 from aeromart.storage.files import child
 from aeromart.storage.scratch import output_folder
@@ -65,6 +66,18 @@ def booking_delivery_append(
     return table.read()
 
 
+def warehouse_refresh_incremental(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Keep the stored report current from new bookings, changes and a new airport list."""
+    mart = Mart(spark, data_dir)
+    report = StoredReport(spark, output_folder(spark, output, "report"))
+    report.start_from(mart)
+    for delivery in DELIVERIES:
+        report.apply(delivery, mart.raw(delivery))
+    return report.read()
+
+
 def customer_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Replace the table of every version of each customer, with the period in which it held."""
     mart = Mart(spark, data_dir)
