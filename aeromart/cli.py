@@ -12,6 +12,7 @@ from aeromart.catalog import all_queries
 from aeromart.incremental import compaction
 from aeromart.incremental.bookings import BookingTable
 from aeromart.incremental.current import customer_table, flight_table
+from aeromart.incremental.report import DELIVERIES, StoredReport
 from aeromart.ingest.booking_files import ingest_booking_lines
 from aeromart.ingest.customer_files import DEFAULT_TABLE, ingest_customer_lines
 from aeromart.inputs.prepare import Sizes, prepare_delivery
@@ -21,6 +22,7 @@ from aeromart.plans.delivery import INPUTS, MAY_BE_MULTILINE, Delivery
 from aeromart.plans.mart import Mart
 from aeromart.session import build_session
 from aeromart.sources.lines import read_lines
+from aeromart.sources.tables import RAW_SCHEMAS
 from aeromart.storage.datasets import write_parquet
 from aeromart.storage.files import child
 from aeromart.storage.warehouse import Warehouse
@@ -67,6 +69,16 @@ def _load(args: Arguments) -> None:
     refresh.load_table(delivery, warehouse, args.table, args.format, dict(args.option))
 
 
+def _load_customers(args: Arguments) -> None:
+    """Replace the customers from one large file, tracing each row to its lines in it."""
+    refresh.load_traced_customers(args.file, _warehouse(build_session(), args), args.pieces)
+
+
+def _roll_back(args: Arguments) -> None:
+    """Give a warehouse table the version that it had before its last load."""
+    _warehouse(build_session(), args).roll_back(args.table)
+
+
 def _stage(args: Arguments) -> None:
     """Clean one input of a delivery and stage it as Parquet."""
     staging.Staging(_delivery(build_session(), args), args.staging).stage_input(args.name)
@@ -114,6 +126,21 @@ def _append(args: Arguments) -> None:
     BookingTable(spark, args.table).add_lines(read_lines(spark, args.input))
 
 
+def _update(args: Arguments) -> None:
+    """Apply one delivery to the stored tables and their report, without a full refresh."""
+    spark = build_session()
+    report = StoredReport(spark, args.store)
+    if args.data:
+        report.start_from(Mart(spark, args.data))
+    if "line" in RAW_SCHEMAS[args.delivery].names:
+        rows = read_lines(spark, args.input)
+    else:
+        rows = spark.read.schema(RAW_SCHEMAS[args.delivery]).parquet(args.input)
+    print(f"bookings worked out again: {report.apply(args.delivery, rows)}")
+    if args.report:
+        write_parquet(report.read(), child(args.report, _REPORT))
+
+
 def _compact(args: Arguments) -> None:
     """Merge the small files of a booking table that is partitioned by month."""
     table = compaction.monthly_bookings(build_session(), args.table)
@@ -237,6 +264,12 @@ def _parser() -> argparse.ArgumentParser:
         help="a writer option, such as: compression zstd",
     )
 
+    option = command("load-customers", _load_customers, database)
+    option("--file", required=True, help="CSV file whose values may have line breaks")
+    option("--pieces", type=int, help="parallel pieces to read it in; by its size otherwise")
+
+    command("roll-back", _roll_back, database)("table")
+
     option = command("stage", _stage, delivery)
     option("name", choices=INPUTS)
     option("--staging", required=True, help="folder for the staged datasets")
@@ -259,6 +292,13 @@ def _parser() -> argparse.ArgumentParser:
 
     command("append", _append, lines)("--table", required=True, help="folder of the bookings")
 
+    option = command("update", _update)
+    option("delivery", choices=DELIVERIES)
+    option("--input", required=True, help="the delivered text files, or the updates as Parquet")
+    option("--store", required=True, help="folder of the stored tables and their report")
+    option("--data", help="folder of raw tables to start from, if the store is new")
+    option("--report", help=f"then write the report to {_REPORT} in this folder, as Parquet")
+
     option = command("compact", _compact)
     option("--table", required=True, help="folder with one booking_month folder for each month")
     option("--rows-per-file", type=int, default=compaction.ROWS_PER_FILE)

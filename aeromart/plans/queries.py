@@ -10,7 +10,7 @@ from aeromart.storage.scratch import materialize, output_folder
 from aeromart.storage.warehouse import Warehouse
 
 # Two ways to store a table: compact for Spark, and readable for a spreadsheet.
-_STORAGE_OPTIONS = {
+STORAGE_OPTIONS = {
     "parquet": {"compression": "zstd"},
     "csv": {
         "compression": "gzip",
@@ -69,7 +69,7 @@ def table_load_with_options(
     customers = Mart(spark, data_dir).customers()
     codec = F.regexp_extract(F.input_file_name(), r"\.(\w+)(\.parquet)?$", 1)
     readings = []
-    for file_format, options in _STORAGE_OPTIONS.items():
+    for file_format, options in STORAGE_OPTIONS.items():
         warehouse.replace("customer", customers, file_format=file_format, options=options)
         reading = warehouse.table("customer").select(
             F.lit(file_format).alias("stored_as"),

@@ -5,8 +5,8 @@ import pytest
 from aeromart import schemas
 from aeromart.catalog import all_queries
 from aeromart.cli import main
-from aeromart.storage.files import unique_name
 from aeromart.incremental.bookings import BookingTable
+from aeromart.storage.files import unique_name
 from aeromart.streaming.totals import SessionTable
 from tests.support import rows_of, run_sql, write_files
 
@@ -76,6 +76,24 @@ def test_ingest_customer_files(spark, tmp_path):
     assert rows_of(refused) == [("b.csv", 1, "bad_header", line.strip())]
 
 
+def test_load_one_customer_file_and_roll_back(spark, tmp_path):
+    header, database = ",".join(schemas.CUSTOMER.names), unique_name("test")
+    write_files(tmp_path, {"a.csv": f'{header}\n1,"Ann\nMay",,,,\n', "b.csv": header})
+    for name in ("a.csv", "b.csv"):
+        run("load-customers", file=tmp_path / name, database=database, pieces=2)
+    assert spark.table(f"{database}.customer").isEmpty()
+    run("roll-back customer", database=database)
+    restored = spark.table(f"{database}.customer").select("first_name", "last_line")
+    assert rows_of(restored) == [("Ann\nMay", 3)]
+
+
+def test_update_a_new_store(spark, empty, tmp_path, capsys):
+    folder = write_files(tmp_path / "in", {"a.csv": BOOKINGS})
+    run("update booking_csv", input=folder, store=tmp_path / "store", data=empty, report=tmp_path)
+    assert capsys.readouterr().out == "bookings worked out again: 1\n"
+    assert len(spark.read.parquet(str(tmp_path / "booking_wide")).columns) == 25
+
+
 def test_stream_from_csv_files(spark, tmp_path):
     feed = write_files(tmp_path / "in", {"a.csv": BOOKINGS, "b.csv": BOOKINGS})
     folders = {"feed": feed, "table": tmp_path / "table", "checkpoint": tmp_path / "checkpoint"}
