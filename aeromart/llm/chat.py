@@ -129,6 +129,10 @@ def audit_chatml(formatted: DataFrame) -> DataFrame:
     turn; ``loss_chars`` and ``loss_sha256``, over the unescaped text in its loss spans; and
     ``formatted_chars``. A digest has to see its bytes in order, so a conversation's parts stream
     through one task, one at a time.
+
+    Turns that were null are read back as empty, and texts and conversations of any length are read
+    whole. The parts with a null id are one conversation, and a repeated part is read twice. Other
+    columns are ignored, and no rows give no rows.
     """
     figures = StructType.fromDDL(
         "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "

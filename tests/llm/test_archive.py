@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from aeromart.llm import archive, queries, warc
-from tests.llm.corpus import VERY_LONG, documents
+from tests.llm.corpus import VERY_LONG, documents, sample_rows
 from tests.support import in_order, rows_of
 
 PAGES = "page_id long, url string, html string"
@@ -43,6 +43,21 @@ def test_equal_payloads_are_stored_once_and_revisited(spark, tmp_path):
         queries.page_archive(spark, str(tmp_path), str(tmp_path / "archive"))
 
 
+def test_the_sample_with_repeated_pages_matches_hashlib(spark, sample, tmp_path):
+    pages = sample_rows(sample, "pages", "page_id", "url", "html")
+    pages += [(-n, "https://copy.example", pages[n % 7][2]) for n in range(1, 100)]
+    pages += [(10**12 + n, "https://copy.example", pages[n][2]) for n in range(0, 40, 3)]
+    documents(spark, pages, PAGES).write.parquet(str(tmp_path / "pages.parquet"))
+    responses = {page: page_id for page_id, _, page in sorted(pages)}
+
+    def expected(page_id, _, page):
+        kind = ("response", None) if responses[page] == page_id else ("revisit", responses[page])
+        return page_id, len(page.encode()), digest(page), *kind
+
+    result = queries.page_archive(spark, str(tmp_path))
+    assert rows_of(result) == in_order(expected(*page) for page in pages)
+
+
 def test_records_survive_files_and_a_second_archive_exactly(spark, tmp_path):
     first, files, second = (str(tmp_path / name) for name in ("first", "files", "second"))
     archive.archive_pages(documents(spark, ROWS, PAGES), first, min_revisit_bytes=1)
