@@ -88,9 +88,9 @@ def _article(page: Page, relaxed: bool) -> _Article:
     text = "\n".join(line.text for line in lines)
     if doubtful.intersection(path) and len(text) < _LITTLE_CHARS:
         return _Article()
-    tags = {page.elements[number].tag for number in [*path, *[line.block for line in lines]]}
-    has_prose = not all(map(page.is_heading, lines))
-    return _Article(text, has_prose and not tags.isdisjoint(("article", "main", "h1")))
+    declared = any(page_hints.declares_content(page.elements[number]) for number in path)
+    titled = any(page.elements[line.block].tag == "h1" for line in lines)
+    return _Article(text, (declared or titled) and not all(map(page.is_heading, lines)))
 
 
 def _scores(page: Page, doubts: dict[int, int]) -> dict[int, float]:
@@ -100,7 +100,7 @@ def _scores(page: Page, doubts: dict[int, int]) -> dict[int, float]:
         weights[number] = weights[element.parent] * _DOUBT_WEIGHTS[doubt]
 
     points: dict[int, float] = defaultdict(float)
-    for _, block, text, _ in page.lines:
+    for _, block, text, *_ in page.lines:
         earned = min(len(text) / 25, 1) + min(len(text) / 100, 3) + sum(map(text.count, _COMMAS))
         holder = page.above(block) if page.elements[block].tag in _PARAGRAPHS else block
         for share in _ANCESTOR_SHARES:
@@ -109,20 +109,26 @@ def _scores(page: Page, doubts: dict[int, int]) -> dict[int, float]:
                 break
             holder = page.above(holder)
 
+    # Links in a part that is sure to be left out do not count against its container.
+    likely = page.without([number for number, doubt in doubts.items() if doubt >= UNLIKELY])
+
     def score(number: int) -> float:
         declared = page_hints.declares_content(page.elements[number])
         factor = _DECLARED_CONTENT_FACTOR if declared else 1
-        return points[number] * (1 - page.link_density(number)) * factor
+        return points[number] * (1 - likely.link_density(number)) * factor
 
     return {number: score(number) for number in sorted(points) if page.plain(number)}
 
 
 def _pruned(page: Page, top: int, doubts: dict[int, int]) -> Page:
-    """Without the doubted elements, but for merely doubtful ones that are most of ``top``."""
+    """Without the doubted elements, but for merely doubtful ones that are most of ``top``.
+
+    Those must also follow the title and lie in the main element, if the page has them.
+    """
     bar, in_top = max(page.without(doubts).plain(top), _LITTLE_CHARS), page.at_or_below({top})
-    in_main = page.at_or_below(page.tagged("main") or [0])
+    title, in_main = min(page.tagged("h1"), default=0), page.at_or_below(page.tagged("main") or [0])
     weighty = (n for n in doubts if doubts[n] < UNLIKELY and page.plain(n) > bar)
-    spared = {number for number in weighty if in_top[number] and in_main[number]}
+    spared = {n for n in weighty if in_top[n] and in_main[n] and page.extent(n)[1].block > title}
     return page.without(doubts.keys() - spared)
 
 
@@ -130,28 +136,33 @@ def _with_siblings(page: Page, best: int, scores: dict[int, float]) -> set[int]:
     """The outermost wrapper of ``best`` that has no other text, and what belongs beside that."""
     top = [n for n in page.path_to(best) if page.chars[n] == page.chars[best]][-1]
     parent, needed = page.elements[top].parent, _SIBLING_SHARE * max(scores.values())
-    around = {page.elements[n].tag for n in page.path_to(parent)}
+    siblings = [n for n, element in enumerate(page.elements) if n and element.parent == parent]
+    prose = [n for n in siblings if page.chars[n] and page.link_density(n) <= _MENU_LINK_DENSITY]
+    around, has_title = page.elements[parent].tag, page.count(page.tagged("h1"))[top]
+    beside_title = any(page.elements[number].tag == "h1" for number in prose)
+    # Beside the whole content of a page, a short block of the same shape is rather its footer.
+    are_parts = beside_title and around not in ("", "html", "body")
 
     def belongs(number: int) -> bool:
-        tag = page.elements[number].tag
+        element, scores_well = page.elements[number], scores.get(number, 0) >= needed
         if page.elements[best].tag in ("article", "main"):
-            return tag in ("article", "h1") and scores.get(number, needed) >= needed
-        if tag in _TEXT_SIBLINGS or scores.get(number, 0) >= needed:
+            return element.tag == "h1" or (element.tag == "article" and scores_well)
+        if element.tag in _TEXT_SIBLINGS or around == "main":
             return True
-        # Beside the whole content of a page, a short block of the same shape is rather its footer.
-        is_alike = page.shape(number) == page.shape(top)
-        return is_alike and ("main" in around or "class" in page.elements[number].attributes)
+        if are_parts or element.tag == "section" or "class" in element.attributes:
+            if page.chars[top] and page.shape(number) == page.shape(top):
+                return True
+        continues = number > top and page.plain(number) >= _LITTLE_CHARS
+        return scores_well and (continues or not has_title)
 
-    siblings = [n for n, element in enumerate(page.elements) if n and element.parent == parent]
-    prose = [n for n in siblings if page.chars[n] and page.link_density(n) <= _MENU_LINK_DENSITY]
     return {top, *filter(belongs, prose)}
 
 
 def _menus(page: Page) -> set[int]:
-    """The blocks that are lists of links."""
+    """The blocks that are lists of links, with the headings that they have to themselves."""
     links = page.count(page.anchors)
     return {
-        number
+        page.with_heading(number)
         for number, element in enumerate(page.elements)
         if links[number] > 1 and element.tag in BLOCKS and element.tag not in _PARAGRAPHS
         if page.link_density(number) > _MENU_LINK_DENSITY

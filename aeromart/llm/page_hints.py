@@ -73,14 +73,19 @@ _NAMELESS = _Name(frozenset(), 0, 0, 0, False)
 
 def set_apart(page: Page) -> set[int]:
     """The elements that the markup itself hides, or declares to be menus, footers and the like."""
-    in_article = page.at_or_below(page.tagged(*_CONTENT_TAGS))
+    in_article, links = page.at_or_below(page.tagged(*_CONTENT_TAGS)), page.count(page.anchors)
+
+    def heads_the_site(number: int, element: Element) -> bool:
+        words = _name(element).words
+        if in_article[number] or words & _CONTENT_WORDS or "header" not in {element.tag, *words}:
+            return False
+        return links[number] > 1 or not declares_content(page.elements[element.parent])
 
     def is_apart(number: int, element: Element) -> bool:
-        attributes, words = element.attributes, _name(element).words
-        is_header = element.tag == "header" or "header" in words
+        attributes = element.attributes
         return (
             element.tag in _APART_TAGS
-            or (is_header and not in_article[number] and not words & _CONTENT_WORDS)
+            or heads_the_site(number, element)
             or attributes.get("role") in _APART_ROLES
             or "hidden" in attributes
             or attributes.get("aria-hidden") == "true"
@@ -140,9 +145,11 @@ def _weighed(page: Page, named: dict[int, int], relaxed: bool) -> dict[int, int]
 
 
 def _is_topic(page: Page, number: int) -> bool:
-    """Whether only the id is doubted, and that repeats the heading, as a section's anchor does."""
+    """Whether a doubted id, or a section's class, repeats the heading, as an anchor does."""
     name, first = _name(page.elements[number]), page.extent(number)[0]
-    return not name.class_doubt and page.is_heading(first) and name.words >= _words(first.text)
+    tolerated = DOUBTFUL if page.elements[number].tag == "section" else 0
+    is_plain = name.class_doubt <= (0 if name.says_comments else tolerated)
+    return is_plain and page.is_heading(first) and name.words >= _words(first.text) > set()
 
 
 def _headed_comments(page: Page) -> Iterator[tuple[int, int]]:
@@ -156,8 +163,8 @@ def _headed_comments(page: Page) -> Iterator[tuple[int, int]]:
 def _threads(page: Page) -> Iterator[tuple[int, int]]:
     """Siblings of one shape with a byline and a text each; or their container, if they fill it.
 
-    They are comments if they are dated or signed, or if there are several and they lie outside the
-    article. Otherwise they may as well be the steps of a recipe.
+    They are comments if they are dated or signed. Several are also comments, or teasers, if their
+    bylines are links or they lie outside the article. Otherwise they may be the steps of a recipe.
     """
     families = defaultdict(list)
     for number in page.tagged(*_RECORD_TAGS):
@@ -172,33 +179,36 @@ def _threads(page: Page) -> Iterator[tuple[int, int]]:
     homes = {home for home in homes if page.chars[home] > 2 * _BYLINE_CHARS}
     at_home = page.at_or_below(homes)
     for (container, _), records in families.items():
-        signed = all(marks[n] or any(map(_SIGNATURE.search, bylines)) for n, bylines in records)
-        outside = len(records) > 2 and homes and not at_home[container]
+        bylines = [[line for line in lines if not _is_title(page, line)] for _, lines in records]
+        signed = all(
+            any(marks[number] or _SIGNATURE.search(line.text) for line in lines)
+            for (number, _), lines in zip(records, bylines)
+        )
+        linked = all(any(line.is_link for line in lines) for lines in bylines)
+        outside = len(records) > 2 and (linked or (homes and not at_home[container]))
         fills = sum(page.chars[n] for n, _ in records) >= _THREAD_SHARE * page.chars[container]
         opening, first_record = page.extent(container)[0], page.extent(records[0][0])[0]
         only_headed = first_record.number - opening.number <= page.is_heading(opening)
-        for number in [_headed(page, container)] if fills and only_headed else dict(records):
+        for number in [page.with_heading(container)] if fills and only_headed else dict(records):
             yield number, UNLIKELY if signed or outside else 1
 
 
-def _bylines(page: Page, record: int) -> list[str]:
-    """The first and last line of a record, if they are short and neither titles nor sentences."""
+def _bylines(page: Page, record: int) -> list[Line]:
+    """The first and last line of a record, if they are short, no sentences and no plain titles."""
     first, last = page.extent(record)
     if first is last:
-        return [first.label] if 0 < len(first.label) <= _BYLINE_CHARS < len(first.text) else []
-    return [line.text for line in (first, last) if _is_byline(page, line)]
-
-
-def _is_byline(page: Page, line: Line) -> bool:
-    is_title = page.elements[line.block].tag in ("h1", "h2", "h3")
-    return len(line.text) <= _BYLINE_CHARS and not is_title and line.text[-1] not in ".!?"
-
-
-def _headed(page: Page, thread: int) -> int:
-    """The block around a thread if it adds only a heading, or else the thread."""
-    (first, last), (opening, closing) = page.extent(thread), page.extent(page.above(thread))
-    adds_heading = opening.number == first.number - 1 and page.is_heading(opening)
-    return page.above(thread) if adds_heading and closing is last else thread
+        is_labelled = 0 < len(first.label) <= _BYLINE_CHARS < len(first.text)
+        return [first._replace(text=first.label)] if is_labelled else []
+    return [
+        line
+        for line in (first, last)
+        if len(line.text) <= _BYLINE_CHARS and line.text[-1] not in ".!?"
+        if line.is_link or not _is_title(page, line)
+    ]
+
+
+def _is_title(page: Page, line: Line) -> bool:
+    return page.elements[line.block].tag in ("h1", "h2", "h3")
 
 
 def _name(element: Element) -> _Name:

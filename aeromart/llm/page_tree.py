@@ -70,6 +70,7 @@ class Line(NamedTuple):
     block: int
     text: str
     label: str
+    is_link: bool
 
 
 class Page:
@@ -99,7 +100,8 @@ class Page:
                 first = next(piece for piece in run if piece.text.strip())
                 block = self.elements[first.element].block
                 label = first.text.strip() if first.element != block else ""
-                lines.append(Line(len(lines), block, text, label))
+                is_link = label == text and self.elements[first.element].tag == "a"
+                lines.append(Line(len(lines), block, text, label, is_link))
         return lines
 
     @cached_property
@@ -131,6 +133,12 @@ class Page:
         element, first = self.elements[number], self.elements[self.extent(number)[0].block]
         return element.tag, first.tag, *element.attributes.get("class", "").split()[:1]
 
+    def with_heading(self, number: int) -> int:
+        """The block around an element with text if it adds only a heading, or else the element."""
+        (first, last), (opening, closing) = self.extent(number), self.extent(self.above(number))
+        adds_heading = opening.number == first.number - 1 and self.is_heading(opening)
+        return self.above(number) if adds_heading and closing is last else number
+
     def is_heading(self, line: Line) -> bool:
         """Whether a line is a heading of any rank."""
         return self.elements[line.block].tag in HEADINGS

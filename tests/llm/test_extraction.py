@@ -17,6 +17,8 @@ from tests.support import in_order, rows_of
 ONE, TWO, THREE = (f"{prose(seed, 20)}, and more, {prose(seed + 9, 20)}." for seed in range(3))
 LINKS = "".join(f'<li><a href="/{n}">Section number {n}</a>' for n in range(8))
 FRAGMENTS = '<p> </p> <div> </div> <li> <a </a> <b> </b> > = " x <!-- &'.split()
+FRAGMENTS += "<h1> <h2> <main> <article> <form> <nav> <time> Comments".split()
+FRAGMENTS += ["<a href=x>", "<span class=ad>", "<div class=share-box>", "<div id=comments>", ONE]
 AROUND = [
     f"<nav><ul>{LINKS}</ul></nav>",
     f"<div><ul>{LINKS}</ul></div>",
@@ -88,6 +90,7 @@ def test_adverts_within_a_line_go_and_other_named_spans_stay():
 
 BODY = f"<p>{ONE}</p><p>{TWO}</p>"
 REMARKS = f"<p>{THREE}</p>" * 5
+TEASER = f"<article><h3><a href=x>Another story</a></h3><p>{THREE}</article>"
 
 
 @pytest.mark.parametrize(
@@ -107,8 +110,13 @@ REMARKS = f"<p>{THREE}</p>" * 5
         f'<article><h1>T</h1>{BODY}<div><div class="responses">{REMARKS}</div></div></article>',
         f"<nav><ul>{LINKS}</ul><div><h2>T</h2>{BODY}</div>",
         f'<div aria-hidden="true"><main><h1>T</h1>{BODY}</main></div><dialog>Agree?</dialog>',
+        f'<div class="post"><header><h1>T</h1></header><div class="body">{BODY}</div></div>',
+        f'<main><h1>T</h1><div class="a"><p>{ONE}</div><div class="b"><p>{TWO}</div></main>',
+        f"<div><p>We, too, use cookies.</div><div><h1>T</h1>{BODY}</div><div><p>Ann, Bo, Cy.</div>",
+        f"<article><h1>T</h1>{BODY}<div><h3>Share this</h3><ul>{LINKS}</ul></div></article>",
+        f"<main><article><h1>T</h1>{BODY}</article><section><h2>More</h2>{TEASER * 9}</section>",
     ],
-    ids=range(14),
+    ids=range(19),
 )
 def test_no_name_and_no_missing_end_tag_loses_the_article(page):
     assert main_text(page) == f"T\n{ONE}\n{TWO}"
@@ -125,6 +133,7 @@ def test_wrappers_are_climbed_before_siblings_are_chosen(block):
     [
         "<div><div><b>Reader {}</b> <time>May</time></div><p>{}</p></div>",
         "<li><p>{1}</p><p>Ann, {0} days ago</p></li>",
+        '<div><a href="/people">reader{}</a><p>{}</p></div>',
         '<div><span class="author">Reader {}</span> {}</div>',
     ],
 )
