@@ -20,10 +20,9 @@ from aeromart.llm import batches, hashing
 from aeromart.storage.scratch import Workspace
 
 KEYS_PER_PART = 1 << 21
-RUNS = "part int, block long, first long, keys binary, counts binary"
+RUNS = "part int, block long, first long, keys binary, counts binary, marks binary"
 
 _KEY_END = b"\n"
-_ANSWER = np.dtype([("place", "<u4"), ("id", "<i8"), ("total", "<i8")])
 _SUMS = "block long, answers binary, id long, key binary, total long"
 
 
@@ -51,11 +50,13 @@ class Census:
     """One count, of keys that have ``width`` bytes each, or else any bytes but a line feed.
 
     A key is frequent if its total is ``least`` or more, and then gets an id that no other has.
+    Blocks may also send some integer ``marks`` with each key, and hear the greatest of each.
     """
 
     parts: int
     least: int
     width: int | None = None
+    marks: int = 0
 
     @classmethod
     def sized(
@@ -70,18 +71,22 @@ class Census:
         parts = max(math.ceil(keys / keys_per_part), spark.sparkContext.defaultParallelism)
         return cls(parts, least, width)
 
-    def runs(self, block: int, keys: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
+    def runs(
+        self, block: int, keys: pa.Array, counts: np.ndarray, marks: np.ndarray | None = None
+    ) -> pa.RecordBatch:
         """In a task: the ``RUNS`` in which a block sends its distinct keys and their counts."""
         order, targets = self._dealing(keys)
         bounds = hashing.run_offsets(targets)
         dealt = batches.lists_of(keys.take(order).cast(pa.binary()), bounds)
         counts = counts[order].astype("<u4")
+        marks = marks[order].astype("<i8").ravel() if self.marks else np.empty(0, "<i8")
         columns = {
             "part": targets[bounds[:-1]].astype(np.int32),
             "block": np.full(len(dealt), block),
             "first": bounds[:-1],
             "keys": pc.binary_join(dealt, b"" if self.width else _KEY_END),
             "counts": batches.binaries_of(counts, bounds),
+            "marks": batches.binaries_of(marks, bounds * self.marks),
         }
         return pa.record_batch(columns)
 
@@ -90,13 +95,20 @@ class Census:
         sums = runs.groupBy("part").applyInArrow(lambda part: self._sums(part), _SUMS)
         return Totals(workspace.store(sums, "totals", **batches.LARGE_ROWS))
 
-    def heard(self, keys: pa.Array, answers: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        """In a task: the id and total of the keys that a block sent; -1 and 0 unless frequent."""
-        told = np.frombuffer(b"".join(answers["answers"].to_pylist()), _ANSWER)
-        ids, totals = np.full(len(keys), -1), np.zeros(len(keys), np.int64)
-        places = self._dealing(keys)[0][told["place"]]
-        ids[places], totals[places] = told["id"], told["total"]
-        return ids, totals
+    def heard(self, keys: pa.Array, answers: pa.Table) -> np.ndarray:
+        """In a task: the ``id``, ``total`` and ``marks`` of each key that a block sent.
+
+        All three are 0 for a key that is not frequent.
+        """
+        told = np.frombuffer(b"".join(answers["answers"].to_pylist()), self._answer)
+        heard = np.zeros(len(keys), self._answer)
+        heard[self._dealing(keys)[0][told["place"]]] = told
+        return heard
+
+    @property
+    def _answer(self) -> np.dtype:
+        marks = ("marks", "<i8", (self.marks,))
+        return np.dtype([("place", "<u4"), ("id", "<i8"), ("total", "<i8"), marks])
 
     def _dealing(self, keys: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The order in which the keys are sent, and the part of each in that order."""
@@ -117,8 +129,8 @@ class Census:
             keys = batches.fixed_width(hashing.utf8_of(packed)[0], self.width)
         else:
             keys = pc.split_pattern(packed, _KEY_END).flatten()
-        counts, bounds = hashing.utf8_of(runs["counts"].combine_chunks())
-        counts, bounds = np.frombuffer(counts, "<u4"), bounds // 4
+        counts, bounds = _unpacked(runs["counts"], "<u4")
+        marks = _unpacked(runs["marks"], "<i8")[0].reshape(len(counts), self.marks)
 
         encoded = keys.dictionary_encode()
         numbers = encoded.indices.to_numpy()
@@ -128,11 +140,21 @@ class Census:
 
         entries = np.flatnonzero(is_frequent[numbers])
         offsets = np.searchsorted(entries, bounds)
-        told = np.empty(len(entries), _ANSWER)
+        told = np.empty(len(entries), self._answer)
         shifts = np.repeat(runs["first"].to_numpy() - bounds[:-1], np.diff(offsets))
         told["place"] = entries + shifts
         told["id"], told["total"] = ids[numbers[entries]], totals[numbers[entries]]
+        for column, sent in enumerate(marks.T):
+            greatest = np.full(len(totals), sent.min())
+            np.maximum.at(greatest, numbers, sent)
+            told["marks"][:, column] = greatest[numbers[entries]]
         answers = pa.table({"block": runs["block"], "answers": batches.binaries_of(told, offsets)})
         frequent = {"id": ids, "key": encoded.dictionary.cast(pa.binary()), "total": totals}
         tables = [answers.filter(np.diff(offsets) > 0), pa.table(frequent).filter(is_frequent)]
         return pa.concat_tables(tables, promote_options="default")
+
+
+def _unpacked(runs: pa.ChunkedArray, kind: str) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers in all of some binary values, and where those of each begin."""
+    data, bounds = hashing.utf8_of(runs.combine_chunks())
+    return np.frombuffer(data, kind), bounds // np.dtype(kind).itemsize

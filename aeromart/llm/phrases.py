@@ -165,7 +165,8 @@ class _Level:
         """The block as a sequence of its frequent phrases, numbered by falling frequency."""
         (block,) = blocks.to_pylist()
         tally = self._tally(block)
-        ids, totals = self.census.heard(tally.keys, answers)
+        heard = self.census.heard(tally.keys, answers)
+        ids, totals = heard["id"], heard["total"]
         frequent = np.flatnonzero(totals)
         frequent = frequent[np.argsort(-totals[frequent])]
         # The spare last entry is the one that a gap picks.

@@ -4,9 +4,13 @@ Put all shingles in one order, rarest first. If the first that two texts share c
 of them, too few are left for the two to be similar. So only a prefix of each text is indexed, and
 each entry has a ``reach``: the largest size that a partner met there can have (Xiao, Wang, Lin and
 Yu, 2008). Texts of one template differ in their rarest shingles, and so never meet.
+
+The index is never laid out in rows. Texts are dealt into blocks; one ``census`` tells the blocks
+how frequent their shingles are, and a second what the other entries of each list are like.
 """
 
 import math
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -17,49 +21,74 @@ from pyspark.sql import functions as F
 from aeromart.llm import batches, hashing
 from aeromart.llm.census import RUNS, Census
 from aeromart.llm.tiles import Shingler
-from aeromart.operators.joins import forget_partitioning
 from aeromart.storage.scratch import Workspace
 
-_BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 19
+
 _HASH_BYTES = 8
-_POSTING = "bucket long, key long, weight long, size long, reach long"
+_ENTRY = np.dtype([(name, "<i8") for name in "shingle key party rank size reach".split()])
+_NONE = np.iinfo(np.int64).min
 # Rounding may then admit a pair that is verified in vain, but never refuses one.
 _SLACK = 1e-6
 
 
-def prefix_postings(
+class _Summary(NamedTuple):
+    """A list of the index, in figures that are each the greatest over its entries.
+
+    A host is an entry that reaches its own size, as that of a pair's smaller text does.
+    """
+
+    host_size_inverted: np.ndarray
+    host_reach: np.ndarray
+    party: np.ndarray
+    party_inverted: np.ndarray
+    rank: np.ndarray
+
+
+def prefix_circles(
     texts: DataFrame, size: int, shingler: Shingler, threshold: float, workspace: Workspace
 ) -> DataFrame:
-    """Buckets for ``texts`` (a unique ``key``, ``text``), which have about ``size`` bytes in all.
+    """The ``circle``, ``key`` and ``host`` flag of each text wherever it may have a partner.
 
-    Any two texts with a Jaccard similarity of ``threshold`` or more share a ``bucket`` in which at
-    least one of them is a ``host``. A text's ``weight`` is the number of its prefix's shingles that
-    others have too. Frequencies are exact, over all of ``texts``.
+    ``texts`` have about ``size`` bytes in all. Each has a unique hash as ``key``, a ``party`` and
+    that party's ``strength``. Any two of different parties with a Jaccard similarity of
+    ``threshold`` or more share a circle in which at least one of them is a host. A circle is the
+    union of the lists that one text leads, which is of the strongest party in them.
     """
-    census = Census.sized(texts.sparkSession, size, least=2, width=_HASH_BYTES)
+    frequencies = Census.sized(texts.sparkSession, size, least=2, width=_HASH_BYTES)
+    lists = Census(frequencies.parts, least=2, width=_HASH_BYTES, marks=len(_Summary._fields))
 
     def count(block: pa.Table) -> pa.Table:
         sets = _sets(block, shingler)
-        runs = census.runs(block["block"][0].as_py(), sets.keys, np.bincount(sets.numbers))
+        runs = frequencies.runs(_number(block), _keys(sets.shingles), np.bincount(sets.numbers))
         return pa.Table.from_batches([runs])
 
     def index(block: pa.Table, answers: pa.Table) -> pa.Table:
         sets = _sets(block, shingler)
-        _, frequencies = census.heard(sets.keys, answers)
-        return _prefixes(sets, frequencies, block["key"].to_numpy(), threshold)
-
-    blocks = texts.withColumn("block", F.pmod("key", F.lit(math.ceil(size / _BLOCK_BYTES))))
-    totals = census.add_up(blocks.groupBy("block").applyInArrow(count, RUNS), workspace)
-    postings = workspace.store(totals.tell(blocks, index, _POSTING), "postings")
-    workspace.release(totals.stored)
-
-    # The smaller text of a pair reaches its own size, and each of the two reaches the other's.
-    host = F.col("reach") >= F.col("size")
-    hosts = postings.where(host).groupBy("bucket")
-    hosts = hosts.agg(F.min("size").alias("smallest"), F.max("reach").alias("farthest"))
-    fits = (F.col("reach") >= F.col("smallest")) & (F.col("size") <= F.col("farthest"))
-    useful = postings.join(forget_partitioning(hosts, ["bucket"]), "bucket").where(fits)
-    return useful.select("bucket", "key", "weight", host.alias("host"))
+        totals = frequencies.heard(_keys(sets.shingles), answers)["total"]
+        entries = _prefixes(block, sets, totals, threshold)
+        return pa.table({"block": [_number(block)], "entries": [entries.tobytes()]})
+
+    def summarise(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in (batch[row : row + 1] for batch in parts for row in range(len(batch))):
+            entries, keys, offsets = _unpacked(block)
+            marks = np.maximum.reduceat(np.stack(_summary(entries), axis=1), offsets[:-1])
+            yield lists.runs(_number(block), keys, np.diff(offsets), marks)
+
+    def seat(block: pa.Table, answers: pa.Table) -> pa.Table:
+        entries, keys, offsets = _unpacked(block)
+        heard = np.repeat(lists.heard(keys, answers), np.diff(offsets))
+        shared = heard["total"] > 0
+        return _seats(entries[shared], _Summary(*heard["marks"][shared].T))
+
+    blocks = texts.withColumn("block", F.pmod("key", F.lit(math.ceil(size / BLOCK_BYTES))))
+    counted = frequencies.add_up(blocks.groupBy("block").applyInArrow(count, RUNS), workspace)
+    indexed = counted.tell(blocks, index, "block long, entries binary")
+    indexed = indexed.where(F.octet_length("entries") > 0)
+    indexed = workspace.store(indexed, "prefixes", **batches.LARGE_ROWS)
+    workspace.release(counted.stored)
+    summaries = lists.add_up(indexed.mapInArrow(summarise, RUNS), workspace)
+    return summaries.tell(indexed, seat, "circle long, key long, host boolean")
 
 
 class _Sets(NamedTuple):
@@ -69,10 +98,6 @@ class _Sets(NamedTuple):
     rows: np.ndarray
     numbers: np.ndarray
 
-    @property
-    def keys(self) -> pa.Array:
-        return batches.fixed_width(self.shingles.tobytes(), _HASH_BYTES)
-
 
 def _sets(block: pa.Table, shingler: Shingler) -> _Sets:
     shingles, offsets = shingler(block["text"].combine_chunks())
@@ -82,23 +107,64 @@ def _sets(block: pa.Table, shingler: Shingler) -> _Sets:
     return _Sets(distinct, entries >> 32, entries & 0xFFFFFFFF)
 
 
-def _prefixes(sets: _Sets, frequencies: np.ndarray, keys: np.ndarray, threshold: float) -> pa.Table:
-    """The postings of a block. A shingle that only one text has comes with a frequency of 0."""
-    order = np.argsort(frequencies, kind="stable")
+def _prefixes(block: pa.Table, sets: _Sets, totals: np.ndarray, threshold: float) -> np.ndarray:
+    """The entries of a block, by shingle. One that only a single text has comes with no total."""
+    order = np.argsort(totals, kind="stable")
     rarity = np.empty_like(order)
     rarity[order] = np.arange(len(order))
     numbers = order[np.sort(sets.rows << 32 | rarity[sets.numbers]) & 0xFFFFFFFF]
 
     offsets = hashing.run_offsets(sets.rows)
     sizes, left = np.diff(offsets)[sets.rows], offsets[sets.rows + 1] - np.arange(len(numbers))
-    reach = np.floor(left * (1 + threshold) / threshold - sizes + _SLACK).astype(np.int64)
-    posted = (frequencies[numbers] > 0) & (reach >= threshold * sizes - _SLACK)
-    rows = sets.rows[posted]
-    columns = {
-        "bucket": sets.shingles[numbers[posted]].view(np.int64),
-        "key": keys[rows],
-        "weight": np.bincount(rows, minlength=len(keys))[rows],
-        "size": sizes[posted],
-        "reach": reach[posted],
-    }
-    return pa.table(columns)
+    reach = np.floor(left * (1 + threshold) / threshold - sizes + _SLACK)
+    posted = np.flatnonzero((totals[numbers] > 0) & (reach >= threshold * sizes - _SLACK))
+    posted = posted[np.argsort(numbers[posted])]
+
+    rows, entries = sets.rows[posted], np.empty(len(posted), _ENTRY)
+    keys, parties, strengths = (block[name].to_numpy() for name in ("key", "party", "strength"))
+    entries["shingle"] = sets.shingles[numbers[posted]].view(np.int64)
+    entries["key"], entries["party"] = keys[rows], parties[rows]
+    entries["rank"] = _ranks(strengths, np.bincount(rows, minlength=len(keys)), keys)[rows]
+    entries["size"], entries["reach"] = sizes[posted], reach[posted]
+    return entries
+
+
+def _ranks(strengths: np.ndarray, entries: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Who leads a list: roughly by the strength of the party, then by entries, then by key.
+
+    Texts of equal rank would merely lead one circle together.
+    """
+    magnitudes = np.log2(strengths).astype(np.int64)
+    return magnitudes << 57 | np.minimum(entries, 1023) << 47 | keys & (1 << 47) - 1
+
+
+def _summary(entries: np.ndarray) -> _Summary:
+    """Each entry as a list of its own."""
+    host = entries["reach"] >= entries["size"]
+    of_hosts = [np.where(host, values, _NONE) for values in (~entries["size"], entries["reach"])]
+    return _Summary(*of_hosts, entries["party"], ~entries["party"], entries["rank"])
+
+
+def _seats(entries: np.ndarray, lists: _Summary) -> pa.Table:
+    """The circles of the entries whose lists have another party, and hosts of a fitting size."""
+    size, reach = entries["size"], entries["reach"]
+    fits = (reach >= ~lists.host_size_inverted) & (size <= lists.host_reach)
+    seats = pa.table({"circle": lists.rank, "key": entries["key"], "host": reach >= size})
+    seats = seats.filter(fits & (lists.party != ~lists.party_inverted))
+    seats = seats.group_by(["circle", "key"], use_threads=False).aggregate([("host", "any")])
+    return seats.rename_columns({"host_any": "host"})
+
+
+def _unpacked(block: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+    """A stored block's entries, its distinct shingles, and where the entries of each begin."""
+    entries = np.frombuffer(block["entries"][0].as_py(), _ENTRY)
+    offsets = hashing.run_offsets(entries["shingle"])
+    return entries, _keys(entries["shingle"][offsets[:-1]]), offsets
+
+
+def _keys(shingles: np.ndarray) -> pa.Array:
+    return batches.fixed_width(shingles.tobytes(), _HASH_BYTES)
+
+
+def _number(block: pa.Table | pa.RecordBatch) -> int:
+    return block["block"][0].as_py()

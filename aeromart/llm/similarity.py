@@ -2,8 +2,8 @@
 
 Every two texts that share a bucket get an exact answer, however large the bucket is, in four steps:
 
-1. Each text is compared with its anchor, the most central text of its buckets. Those that match
-   form the anchor's party and need not meet each other. That settles a flood of near copies.
+1. Each text is compared with its anchor, a central text of its buckets. Those that match form
+   the anchor's party and need not meet each other. That settles a flood of near copies.
 2. A bucket that is still crowded with others is replaced by the exact index of ``prefixes``. That
    dissolves a flood of texts which only share a template.
 3. Buckets with the same leading text are merged into a circle, so a text travels a few times and
@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aeromart.llm.prefixes import prefix_postings
+from aeromart.llm.prefixes import prefix_circles
 from aeromart.llm.tiles import GUEST, HOST, LINKED, PEER, Shingler, verify_tiles
 from aeromart.llm.union_find import connected_sets
 from aeromart.operators.joins import forget_partitioning
@@ -79,12 +79,16 @@ class Verifier:
         """Each text in a bucket, once, with its ``copies``, ``anchor`` and ``places`` in a tile.
 
         Its ``weight`` is the sum of its buckets' sizes, which is greatest amid many near copies.
+        The weightiest text of a bucket is its centre, and a text's anchor is the centre that it
+        meets in the most buckets.
         """
         sized = _with_totals(buckets, "bucket", size=F.count("*"))
         weights = sized.groupBy("key").agg(F.sum("size").alias("weight"))
         weighed = self.workspace.store(buckets.join(weights, "key"), "weights")
         centres = _with_totals(weighed, "bucket", centre=F.max(F.struct("weight", "key")))
-        anchors = centres.groupBy("key", "weight").agg(F.max("centre")["key"].alias("anchor"))
+        votes = centres.repartition("key").groupBy("key", "weight", "centre").count()
+        anchor = F.max(F.struct("count", "centre"))["centre"]["key"].alias("anchor")
+        anchors = votes.groupBy("key", "weight").agg(anchor)
         distinct = texts.groupBy("key").agg(
             F.first("text").alias("text"), F.count("*").alias("copies")
         )
@@ -119,23 +123,24 @@ class Verifier:
 
     def _seats(self, members: DataFrame, parties: DataFrame, buckets: DataFrame) -> DataFrame:
         """The ``role`` of each text in each ``circle`` where it may be linked to another party."""
-        entries = _led(buckets.join(parties, "key").withColumn("host", F.lit(True)))
-        entries = self.workspace.store(entries, "entries")
+        entries = self.workspace.store(_led(buckets.join(parties, "key")), "entries")
         is_crowded = F.col("outsiders") > self.crowd
-        crowd = entries.where(is_crowded).select("key", "bytes").distinct()
+        seats = entries.where(~is_crowded).select("circle", "key", F.lit(True).alias("host"))
+        crowd = parties.join(entries.where(is_crowded), "key", "left_semi")
         if size := crowd.agg(F.sum("bytes")).first()[0]:
-            texts = members.join(crowd, "key", "left_semi").select("key", "text")
-            postings = prefix_postings(texts, size, self.shingler, self.threshold, self.workspace)
-            postings = self.workspace.store(postings.join(parties.drop("weight"), "key"), "useful")
-            entries = entries.where(~is_crowded).unionByName(_led(postings))
-
-        seats = entries.groupBy("circle", "key", "party", "places", "leading")
-        seats = _with_totals(seats.agg(F.max("host").alias("host")), "circle", load=F.sum("places"))
+            texts = members.join(crowd, "key").select("key", "party", "strength", "text")
+            indexed = prefix_circles(texts, size, self.shingler, self.threshold, self.workspace)
+            seats = seats.union(self.workspace.store(indexed, "circles"))
+
+        seats = seats.groupBy("circle", "key").agg(F.max("host").alias("host")).join(parties, "key")
+        strongest = F.max(F.struct("strength", "party"))["party"]
+        seats = _with_totals(seats, "circle", load=F.sum("places"), strongest=strongest)
+        host, leading = F.col("host"), F.col("party") == F.col("strongest")
         # In a circle that fits one tile all are hosts, so that each travels once.
         role = (
             F.when(F.col("load") <= self.texts_per_side, _HOST)
-            .when(F.col("leading"), F.when(F.col("host"), _LEADING_HOST).otherwise(_LEADING_GUEST))
-            .otherwise(F.when(F.col("host"), _HOST).otherwise(_GUEST))
+            .when(leading, F.when(host, _LEADING_HOST).otherwise(_LEADING_GUEST))
+            .otherwise(F.when(host, _HOST).otherwise(_GUEST))
         )
         seats = seats.select("circle", "key", "party", "places", role.alias("role"))
         return self.workspace.store(seats, "seats")
@@ -180,16 +185,15 @@ def _with_totals(rows: DataFrame, key: str, **totals: Column) -> DataFrame:
 def _led(entries: DataFrame) -> DataFrame:
     """The entries of the buckets that hold several parties, each with its bucket's ``circle``.
 
-    A circle is named for the weightiest text of the strongest party. Those of that party are
-    ``leading``, and ``outsiders`` counts the bucket's other texts.
+    A circle is named for the weightiest text of the strongest party, and ``outsiders`` counts the
+    bucket's texts of other parties.
     """
-    rank = F.max(F.struct("strength", "weight", "key", "party")).alias("rank")
+    rank = F.max(F.struct("strength", "weight", "key")).alias("rank")
     present = entries.groupBy("bucket", "party").agg(rank, F.count("*").alias("texts"))
     outsiders = F.sum("texts") - F.max_by("texts", "rank")
     led = present.groupBy("bucket").agg(F.max("rank").alias("leader"), outsiders.alias("outsiders"))
     led = entries.join(forget_partitioning(led.where(F.col("outsiders") > 0), ["bucket"]), "bucket")
-    marks = {"circle": F.col("leader.key"), "leading": F.col("party") == F.col("leader.party")}
-    return led.withColumns(marks).drop("leader")
+    return led.select(F.col("leader.key").alias("circle"), "key", "outsiders")
 
 
 def _with_history(seats: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from aeromart.llm import hashing, queries
+from aeromart.llm import hashing, prefixes, queries
 from aeromart.llm.jaccard_join import Forest, jaccard_join, without_near_duplicates
 from aeromart.llm.line_dedup import Banding, dedup_lines
 from aeromart.llm.similarity import Verifier
@@ -136,7 +136,8 @@ def test_the_work_on_one_template_grows_in_proportion(spark, tile_rows, by_words
 
 
 @pytest.mark.parametrize("threshold", [0.5, 0.8])
-def test_the_index_of_rare_shingles_loses_no_link_and_counts_none_twice(spark, threshold):
+def test_the_prefix_index_loses_no_link_and_counts_none_twice(spark, monkeypatch, threshold):
+    monkeypatch.setattr(prefixes, "BLOCK_BYTES", 2000)
     chance, words = random.Random(2), [f"w{n}" for n in range(24)]
     weights = [0.8**n for n in range(24)]
     sets = {frozenset(chance.choices(words, weights, k=chance.randint(1, 40))) for _ in range(500)}
