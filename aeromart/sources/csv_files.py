@@ -39,8 +39,7 @@ def read_csv(
     tasks, also if it is ``multiline``; see :func:`read_records` for how.
     """
     if multiline:
-        records = read_records(spark, path, schema, separator=separator)
-        return records.drop("file_path", "first_line", "last_line")
+        return read_records(spark, path, schema, separator=separator, traced=False)
     return _read_declared(_reader(spark, separator, False), path, schema)
 
 

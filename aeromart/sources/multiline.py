@@ -23,6 +23,7 @@ from aeromart.storage.scratch import Workspace, settings
 
 MAX_RECORD_BYTES = 64 * 1024 * 1024
 
+_PLACE = ["file_path", "first_line", "last_line"]
 _SHOWN_CHARS = 200
 
 
@@ -42,8 +43,9 @@ def read_records(
     separator: str = ",",
     pieces: int | None = None,
     max_record_bytes: int = MAX_RECORD_BYTES,
+    traced: bool = True,
 ) -> DataFrame:
-    """The records of the files at ``path``, each with ``file_path``, ``first_line``, ``last_line``.
+    """The records at ``path``; if ``traced``, with ``file_path``, ``first_line`` and ``last_line``.
 
     Lines end at line feeds, and the header is line 1. A carriage return before the end of a record
     is dropped and empty lines are skipped; inside quotes both are text. A field with a quote in it
@@ -63,7 +65,8 @@ def read_records(
         if first := faults.agg(F.min(F.struct("file_path", "first_line", "_fault"))).first()[0]:
             raise MalformedFile(*first)
         rows = workspace.keep(parsed).where(F.col("first_line") > 1)
-    return rows.drop("_fault").toDF(*schema.names, "file_path", "first_line", "last_line")
+    values = [F.col(f"_{at}").alias(name) for at, name in enumerate(schema.names)]
+    return rows.select(*values, *(_PLACE if traced else []))
 
 
 def _piece_settings(spark: SparkSession, path: str, pieces: int | None) -> dict[str, str]:
@@ -143,7 +146,7 @@ def _records(lines: DataFrame, max_bytes: int) -> DataFrame:
         .agg(F.min("line"), F.max("line"), F.array_join(in_order["text"], "\n"))
     )
     sound = lines.where(is_whole).select("file_path", "line", "line", "text")
-    sound = sound.union(joined.drop("record")).toDF("file_path", "first_line", "last_line", "text")
+    sound = sound.union(joined.drop("record")).toDF(*_PLACE, "text")
     return sound.unionByName(faulty.drop("record"), allowMissingColumns=True)
 
 
@@ -165,8 +168,7 @@ def _parsed(records: DataFrame, schema: StructType, separator: str) -> DataFrame
         is_lost = F.col(value).isNull() & ~field.isin("", '""')
         fault = fault.when(is_lost, f"{declared.name} is no {declared.dataType.simpleString()}")
     fault = F.coalesce("fault", F.concat(fault, F.lit(": "), F.left(text, F.lit(_SHOWN_CHARS))))
-    place = ["file_path", "first_line", "last_line"]
-    return computed_once(records, values).select(*values, *place, fault.alias("_fault"))
+    return computed_once(records, values).select(*values, *_PLACE, fault.alias("_fault"))
 
 
 def _typed(field: Column, declared: StructField, separator: str) -> Column:

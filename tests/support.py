@@ -61,22 +61,6 @@ def start_session(scratch: Path, **settings: str) -> SparkSession:
     return spark
 
 
-@contextmanager
-def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Change settings of the session for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def session_like(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
     """Another session of the same application, with some settings changed."""
     other = spark.newSession()

@@ -10,8 +10,9 @@ from aeromart.plans import export, refresh, staging
 from aeromart.plans.cleaning import clean_airports
 from aeromart.plans.delivery import INPUTS, Delivery
 from aeromart.plans.steps import StepsFailed
+from aeromart.storage.scratch import settings
 from aeromart.storage.warehouse import Warehouse
-from tests.support import at, configured, data_files, frame, rows_of, write_files
+from tests.support import at, data_files, frame, rows_of, write_files
 
 DELIVERY = {
     "country.csv": """,COUNTRY,ISO CODES
@@ -197,7 +198,7 @@ def test_line_breaks_in_one_input_leave_the_others_splittable(spark, delivery, t
 
     told = Delivery(spark, delivery.location, multiline=["customer"])
     assert "Two\nLines" in column(told.clean("customer"), "first_name")
-    with configured(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
         assert told.clean("booking").rdd.getNumPartitions() > 3
     with pytest.raises(ValueError, match="multiline"):
         Delivery(spark, delivery.location, multiline=["booking"])

@@ -7,8 +7,9 @@ from aeromart.sources.csv_files import read_csv, read_csv_by_header
 from aeromart.sources.html import extract_html_table
 from aeromart.sources.lines import read_lines
 from aeromart.storage.datasets import write_csv, write_csv_indexed
+from aeromart.storage.scratch import settings
 from tests.awkward import LARGEST, TEXTS
-from tests.support import at, configured, frame, in_order, rows_of, write_files
+from tests.support import at, frame, in_order, rows_of, write_files
 
 PAIR = schemas.record(id=schemas.INTEGER, name=schemas.TEXT)
 
@@ -68,7 +69,7 @@ def test_files_read_by_header_must_agree(spark, tmp_path):
 def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
     files = {"a.csv": [f"line {n}" if n % 7 else "" for n in range(2000)], "b.csv": ["é", "b"]}
     folder = write_files(tmp_path, {name: "\r\n".join(files[name]) + "\n" for name in files})
-    with configured(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
         lines = rows_of(read_lines(spark, folder))
     expected = [(name, n, line) for name in files for n, line in enumerate(files[name], 1)]
     assert lines == in_order(expected)
