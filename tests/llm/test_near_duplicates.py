@@ -15,8 +15,15 @@ from aeromart.llm.line_dedup import Banding, dedup_lines
 from aeromart.llm.similarity import Verifier
 from aeromart.llm.union_find import connected_sets
 from aeromart.storage.scratch import Workspace
-from tests.llm.corpus import ODD_ROWS, documents, edited, keeps_extras, prose, sample_rows
-from tests.support import data_folder, frame, in_order, rows_of, smallest_connected
+from tests.llm.corpus import ODD_ROWS, documents, edited, keeps_extras, prose, sample_rows, stated
+from tests.support import (
+    assert_same_table,
+    data_folder,
+    frame,
+    in_order,
+    rows_of,
+    smallest_connected,
+)
 
 SMALL_FOREST = Forest(crowd=4, texts_per_side=5)
 
@@ -161,6 +168,13 @@ def test_the_query_finds_every_link_of_the_sample(spark, sample):
     assert rows_of(queries.similar_documents(spark, sample)) == expected
 
 
+def test_the_query_matches_an_exact_join_of_the_largest_sample(spark):
+    data_dir = str(data_folder("sf0.1"))
+    docs = queries.read_corpus_table(spark, data_dir, "documents")
+    expected = stated("similar_documents", documents=docs)
+    assert_same_table(queries.similar_documents(spark, data_dir), expected)
+
+
 def test_one_document_of_each_class_stays(spark):
     kept = without_near_duplicates(documents(spark, ROWS), SMALL_FOREST)
     rows = by_id(ROWS)
