@@ -74,10 +74,8 @@ def _article(page: Page, relaxed: bool) -> _Article:
     scores = _scores(page, doubts)
     if not scores:
         return _Article()
-    best = max(scores, key=scores.get)
-    # A section, list or quotation may outscore the article that it is a part of.
-    path = page.path_to(best)
-    top = next((n for n in path if page.elements[n].tag == "article"), best)
+    path = page.path_to(max(scores, key=scores.get))
+    top = _whole_of(page, path)
     doubtful = {number for number, doubt in doubts.items() if doubt >= DOUBTFUL}
     page = _pruned(page, top, {number: doubts[number] for number in doubtful - set(path)})
 
@@ -120,6 +118,18 @@ def _scores(page: Page, doubts: dict[int, int]) -> dict[int, float]:
     return {number: score(number) for number in sorted(points) if page.plain(number)}
 
 
+def _whole_of(page: Page, path: list[int]) -> int:
+    """The article that the best container, the first of ``path``, may be only a section of.
+
+    That is the nearest article element, or else the nearest holder of the title within ``main``.
+    """
+    tags, titles = [page.elements[number].tag for number in path], page.count(page.tagged("h1"))
+    if "article" in tags:
+        return path[tags.index("article")]
+    in_main = path[: tags.index("main") + 1] if "main" in tags else []
+    return next((number for number in in_main if titles[number]), path[0])
+
+
 def _pruned(page: Page, top: int, doubts: dict[int, int]) -> Page:
     """Without the doubted elements, but for merely doubtful ones that are most of ``top``.
 
@@ -147,7 +157,7 @@ def _with_siblings(page: Page, best: int, scores: dict[int, float]) -> set[int]:
         element, scores_well = page.elements[number], scores.get(number, 0) >= needed
         if page.elements[best].tag in ("article", "main"):
             return element.tag == "h1" or (element.tag == "article" and scores_well)
-        if element.tag in _TEXT_SIBLINGS or around == "main":
+        if element.tag in _TEXT_SIBLINGS or (around == "main" and not has_title):
             return True
         if are_parts or element.tag == "section" or "class" in element.attributes:
             if page.chars[top] and page.shape(number) == page.shape(top):

@@ -52,6 +52,7 @@ _SIGNATURE = re.compile(
     r"\d[-./]\d\d?[-./]\d|\d:\d\d|\d,? (?:\w+ )?\d{4}|\b(?:ago|reply|said|says|wrote)\b",
     re.IGNORECASE,
 )
+_DATE_ALONE = re.compile(r"[\d\W]*(?:(?<=\d )\w+ \d{4}|\w+\.? \d\d?, \d{4})?[\d\W]*")
 _BYLINE_CHARS = 60
 _TEASER_LINK_DENSITY = 0.25
 _THREAD_SHARE = 0.7
@@ -130,8 +131,8 @@ def doubts(page: Page, relaxed: bool) -> dict[int, int]:
 
 def _weighed(page: Page, named: dict[int, int], relaxed: bool) -> dict[int, int]:
     """The doubts that names raise, set against what the elements hold."""
-    declared = [n for n, e in enumerate(page.elements) if e.tag == "h1" or declares_content(e)]
-    holds_content, controls = page.count(declared), page.count(page.tagged("form", "button"))
+    holds_content = page.count(_surest_content(page))
+    controls = page.count(page.tagged("form", "button"))
     found = {}
     for number, doubt in named.items():
         element, name = page.elements[number], _name(page.elements[number])
@@ -144,6 +145,14 @@ def _weighed(page: Page, named: dict[int, int], relaxed: bool) -> dict[int, int]
     return found
 
 
+def _surest_content(page: Page) -> list[int]:
+    """The main element, or else the titles, or else whatever is declared to be an article."""
+    for tag in ("main", "h1", "article"):
+        if found := [number for number in page.tagged(tag) if page.plain(number)]:
+            return found
+    return [number for number, element in enumerate(page.elements) if declares_content(element)]
+
+
 def _is_topic(page: Page, number: int) -> bool:
     """Whether a doubted id, or a section's class, repeats the heading, as an anchor does."""
     name, first = _name(page.elements[number]), page.extent(number)[0]
@@ -163,8 +172,8 @@ def _headed_comments(page: Page) -> Iterator[tuple[int, int]]:
 def _threads(page: Page) -> Iterator[tuple[int, int]]:
     """Siblings of one shape with a byline and a text each; or their container, if they fill it.
 
-    They are comments if they are dated or signed. Several are also comments, or teasers, if their
-    bylines are links or they lie outside the article. Otherwise they may be the steps of a recipe.
+    They are comments if they are signed. Several are also comments, or teasers, if their bylines
+    are links or they lie outside the article. Otherwise they may be a recipe's steps or a timeline.
     """
     families = defaultdict(list)
     for number in page.tagged(*_RECORD_TAGS):
@@ -179,7 +188,7 @@ def _threads(page: Page) -> Iterator[tuple[int, int]]:
     homes = {home for home in homes if page.chars[home] > 2 * _BYLINE_CHARS}
     at_home = page.at_or_below(homes)
     for (container, _), records in families.items():
-        bylines = [[line for line in lines if not _is_title(page, line)] for _, lines in records]
+        bylines = [[line for line in lines if _may_sign(page, line)] for _, lines in records]
         signed = all(
             any(marks[number] or _SIGNATURE.search(line.text) for line in lines)
             for (number, _), lines in zip(records, bylines)
@@ -194,19 +203,27 @@ def _threads(page: Page) -> Iterator[tuple[int, int]]:
 
 
 def _bylines(page: Page, record: int) -> list[Line]:
-    """The first and last line of a record, if they are short, no sentences and no plain titles."""
+    """Those of a record's first two lines and its last that are short and no sentences.
+
+    A record with a plain title is a section, and has none.
+    """
     first, last = page.extent(record)
+    if _is_title(page, first) and not first.is_link:
+        return []
     if first is last:
         is_labelled = 0 < len(first.label) <= _BYLINE_CHARS < len(first.text)
         return [first._replace(text=first.label)] if is_labelled else []
     return [
         line
-        for line in (first, last)
+        for line in {first, page.lines[first.number + 1], last}
         if len(line.text) <= _BYLINE_CHARS and line.text[-1] not in ".!?"
-        if line.is_link or not _is_title(page, line)
     ]
 
 
+def _may_sign(page: Page, line: Line) -> bool:
+    return not _is_title(page, line) and not _DATE_ALONE.fullmatch(line.text)
+
+
 def _is_title(page: Page, line: Line) -> bool:
     return page.elements[line.block].tag in ("h1", "h2", "h3")
 

@@ -115,8 +115,9 @@ TEASER = f"<article><h3><a href=x>Another story</a></h3><p>{THREE}</article>"
         f"<div><p>We, too, use cookies.</div><div><h1>T</h1>{BODY}</div><div><p>Ann, Bo, Cy.</div>",
         f"<article><h1>T</h1>{BODY}<div><h3>Share this</h3><ul>{LINKS}</ul></div></article>",
         f"<main><article><h1>T</h1>{BODY}</article><section><h2>More</h2>{TEASER * 9}</section>",
+        f'<div><h1>T</h1>{BODY}</div><div class="sidebar"><div class="text">{REMARKS}</div></div>',
     ],
-    ids=range(19),
+    ids=range(20),
 )
 def test_no_name_and_no_missing_end_tag_loses_the_article(page):
     assert main_text(page) == f"T\n{ONE}\n{TWO}"
@@ -134,6 +135,7 @@ def test_wrappers_are_climbed_before_siblings_are_chosen(block):
         "<div><div><b>Reader {}</b> <time>May</time></div><p>{}</p></div>",
         "<li><p>{1}</p><p>Ann, {0} days ago</p></li>",
         '<div><a href="/people">reader{}</a><p>{}</p></div>',
+        "<div><div>Ann</div><div>{} days ago</div><p>{}</p></div>",
         '<div><span class="author">Reader {}</span> {}</div>',
     ],
 )
@@ -150,6 +152,13 @@ def test_repeated_steps_and_a_section_of_discussion_are_no_comments():
     assert main_text(f"<article><h1>T</h1><p>{ONE}{steps}{section}") == "\n".join(expected)
 
 
+@pytest.mark.parametrize("date", ["March 3, 1999", "3 March 1999", "1999-03-03", "10:30"])
+def test_a_timeline_is_no_thread(date):
+    events = f"<ul>{f'<li><time>{date}</time> {TWO}' * 3}</ul>"
+    expected = ["T", ONE, *[f"{date} {TWO}"] * 3]
+    assert main_text(f"<article><h1>T</h1><p>{ONE}{events}") == "\n".join(expected)
+
+
 def test_mixed_layouts_give_their_known_articles():
     for seed in range(3000):
         page, article = made_up_page(seed)
