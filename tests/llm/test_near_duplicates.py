@@ -227,7 +227,7 @@ def test_the_query_cuts_the_lines_of_the_sample(spark):
     data_dir = str(data_folder("sf0.001"))
     expected = deduplicated(sample_rows(data_dir, "documents", "doc_id", "text"))
     result = queries.fuzzy_line_dedup(spark, data_dir)
-    assert rows_of(result.drop("n_removed")) == in_order(expected)
+    assert rows_of(result.select("doc_id", "text", "removed_lines")) == in_order(expected)
 
 
 def test_no_documents(spark):
