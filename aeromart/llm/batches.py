@@ -1,6 +1,8 @@
 """The bridge between Spark columns and functions of Arrow arrays, in slices of bounded size."""
 
+import ctypes
 import itertools
+import sys
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from typing import Any, TypeVar
@@ -15,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 Built = TypeVar("Built")
+Part = TypeVar("Part")
 
 # Working arrays are some tens of times the size of their text; this keeps them near the CPU cache.
 SLICE_SIZE = 1 << 18
@@ -54,10 +57,12 @@ def with_computed(
     layout = to_arrow_schema(fields)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
+        for batch in frugally(batches):
             for start, stop in slice_bounds(sizes_of(batch), slice_size):
                 columns = compute(batch[start:stop])
                 yield pa.RecordBatch.from_pydict(columns, layout).to_struct_array()
+                if slice_size > SLICE_SIZE:
+                    release_memory()
 
     # Marked so, or a filter on one of the results would make Spark run the function twice.
     computed = F.arrow_udf(run, fields).asNondeterministic()
@@ -69,6 +74,25 @@ def with_computed(
     )
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system.
+
+    Arrow and NumPy each keep what they have freed, and neither can use the other's. A worker lives
+    through many stages, so it would come to hold the sum of their peaks.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
+def frugally(parts: Iterator[Part]) -> Iterator[Part]:
+    """A task's batches, with :func:`release_memory` before each and after the last."""
+    for part in parts:
+        release_memory()
+        yield part
+    release_memory()
+
+
 def sizes_of(values: pa.Array) -> np.ndarray:
     """The bytes of each text or the length of each list."""
     is_list = pa.types.is_list(values.type) or pa.types.is_large_list(values.type)
@@ -91,7 +115,7 @@ def numbered_slices(
 ) -> Iterator[tuple[int, pa.RecordBatch]]:
     """A task's rows in slices by the size of ``column``, with numbers that no other task uses."""
     numbers = itertools.count(TaskContext.get().partitionId() << 32)
-    for batch in parts:
+    for batch in frugally(parts):
         for start, stop in slice_bounds(sizes_of(batch[column]), limit):
             yield next(numbers), batch[start:stop]
 

@@ -148,7 +148,7 @@ def _shared_buckets(texts: DataFrame, count: int, banding: Banding) -> DataFrame
     parts = max(math.ceil(count * banding.bands / _ENTRIES_PER_TASK), 1)
 
     def pack(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in rows:
+        for batch in batches.frugally(rows):
             entries, targets = _band_entries(batch, banding)
             targets = (targets % np.uint64(parts)).astype(np.int32)
             order = np.argsort(targets)

@@ -37,7 +37,10 @@ def encode_pieces(docs: DataFrame, model_file: str, text: str = "text") -> DataF
 
     def encode(texts: pa.Array) -> dict[str, pa.Array]:
         ids = model().encode(texts)
-        return {"ids": ids, "round_trip": pc.equal(model().decode(ids), texts.cast(pa.string()))}
+        # Unlike encoding, decoding gains nothing from a large slice.
+        bounds = batches.slice_bounds(batches.sizes_of(texts), batches.SLICE_SIZE)
+        same = [pc.equal(model().decode(ids[a:b]), texts[a:b].cast(pa.string())) for a, b in bounds]
+        return {"ids": ids, "round_trip": pa.concat_arrays(same)}
 
     schema = "ids array<int>, round_trip boolean"
     return batches.with_computed(docs, batches.text_of(text), encode, schema, chunks.SLICE_SIZE)

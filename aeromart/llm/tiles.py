@@ -30,7 +30,7 @@ def verify_tiles(
     its partners' copies. Two rows are not linked if they are of one ``party``, or if they have met
     before: they share one of their ``earlier`` circles that is not ``earlier_as_guest`` for both.
     """
-    for tiles in _whole_tiles(rows):
+    for tiles in _whole_tiles(batches.frugally(rows)):
         keys, sides, copies = (tiles[name].to_numpy() for name in ("key", "side", "copies"))
         left, right = _new_links(tiles, shingler, threshold)
         links = sum(np.bincount(a, copies[b], len(keys)) for a, b in ((left, right), (right, left)))

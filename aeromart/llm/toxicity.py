@@ -140,7 +140,7 @@ def _copies(labelled: DataFrame) -> DataFrame:
     """The ids of the examples that are similar to the first with their label in any family."""
 
     def compare(texts: pa.Array, firsts: pa.Array) -> pa.Array:
-        return pa.array(map(_are_copies, texts.to_pylist(), firsts.to_pylist()), pa.bool_())
+        return pa.array(map(_are_copies, texts, firsts), pa.bool_())
 
     entries = labelled.select("doc_id", "toxic", F.explode("families").alias("family"))
     firsts = entries.groupBy("family", "toxic").agg(F.min("doc_id").alias("first_id"))
@@ -153,7 +153,7 @@ def _copies(labelled: DataFrame) -> DataFrame:
     return pairs.where(F.arrow_udf(compare, "boolean")("text", "first")).select("doc_id")
 
 
-def _are_copies(text: str, other: str) -> bool:
+def _are_copies(text: pa.Scalar, other: pa.Scalar) -> bool:
     if text == other:
         return True
     shingles, offsets = hashing.word_shingles(pa.array([text, other]), _COPY_SHINGLE)
