@@ -68,28 +68,45 @@ def archive_records(records: DataFrame, path: str) -> None:
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """Every record's exact ``head`` and ``payload``, and the ``content`` that it stands for.
 
-    The two differ for a revisit, whose payload is empty. Reading fails if a payload is missing or
-    no longer has the digest under which it was stored.
+    The two differ for a revisit, whose payload is empty. ``content_bytes`` and ``content_sha1`` are
+    measured once for each stored payload, so a reader who wants only those shuffles no content.
+    Reading fails if a payload is missing or no longer has the digest under which it was stored.
     """
     heads = spark.read.schema(_HEADS).parquet(child(path, "heads"))
-    payloads = spark.read.schema(_PAYLOADS).parquet(child(path, "payloads"))
-    intact = F.when(_address() == F.col("address"), F.col("payload"))
-    records = heads.join(payloads.select("address", intact.alias("content")), "address", "left")
-    content = F.coalesce("content", _error("the payload is missing or damaged at "))
-    payload = F.when(F.col("inline"), content).otherwise(F.lit(b""))
-    return records.select("head", payload.alias("payload"), content.alias("content"))
+    stored = _payloads(spark, path).select(
+        "address",
+        (_address() == F.col("address")).alias("intact"),
+        F.col("payload").alias("content"),
+        F.octet_length("payload").cast("long").alias("content_bytes"),
+        F.sha1("payload").alias("content_sha1"),
+    )
+
+    def verified(name: str) -> Column:
+        damaged = _error("the payload is missing or damaged at ")
+        return F.when(F.col("intact"), F.col(name)).otherwise(damaged)
+
+    payload = F.when(F.col("inline"), verified("content")).otherwise(F.lit(b""))
+    measures = [verified(name).alias(name) for name in ("content", "content_bytes", "content_sha1")]
+    return heads.join(stored, "address", "left").select("head", payload.alias("payload"), *measures)
+
+
+def _payloads(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(_PAYLOADS).parquet(child(path, "payloads"))
 
 
 def _store(heads: DataFrame, holders: DataFrame, path: str) -> None:
-    """The heads go last, so an archive that has them is complete."""
-    # Equal digests are not taken on trust: the least and the greatest payload must be the same.
-    copies = holders.groupBy(_address().alias("address"))
-    extremes = copies.agg(F.min("payload").alias("payload"), F.max("payload").alias("greatest"))
-    payload = F.when(F.col("payload") == F.col("greatest"), F.col("payload"))
-    payload = payload.otherwise(_error("different payloads share the digest "))
-    payloads = extremes.select("address", payload.alias("payload"))
-    with shuffles_released(heads.sparkSession):
+    """The heads go last, so an archive that has them is complete.
+
+    Equal digests are not taken on trust. Copies are merged by their bytes, so an address that is
+    stored twice belongs to two different payloads.
+    """
+    spark = heads.sparkSession
+    payloads = holders.select("payload").distinct().select(_address().alias("address"), "payload")
+    with shuffles_released(spark):
         payloads.write.parquet(child(path, "payloads"), compression="zstd")
+        uses = _payloads(spark, path).groupBy("address").count()
+        if clash := uses.where(F.col("count") > 1).agg(F.min(F.hex("address"))).first()[0]:
+            raise ValueError(f"different payloads share the digest {clash}")
         heads.write.parquet(child(path, "heads"), compression="zstd")
 
 

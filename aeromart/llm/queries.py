@@ -62,11 +62,10 @@ def page_archive(spark: SparkSession, data_dir: str, output: str | None = None)
     """Archive the pages, and describe each record as it is rebuilt from the archive."""
     path = output_folder(spark, output, "archive")
     archive.archive_pages(read_corpus_table(spark, data_dir, "pages"), path)
-    records = archive.read_archive(spark, path).withColumn("sha1", F.sha1("content"))
-    return records.select(
+    return archive.read_archive(spark, path).select(
         warc.field(archive.PAGE_ID_FIELD).cast("long").alias("page_id"),
-        F.octet_length("content").cast("long").alias("payload_bytes"),
-        warc.base32(F.col("sha1")).alias("payload_digest"),
+        F.col("content_bytes").alias("payload_bytes"),
+        warc.base32(F.col("content_sha1")).alias("payload_digest"),
         warc.field("WARC-Type").alias("record_type"),
         warc.field(archive.REFERS_TO_PAGE_FIELD).cast("long").alias("refers_to"),
     )

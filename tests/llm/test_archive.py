@@ -7,6 +7,7 @@ import hashlib
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from aeromart.llm import archive, queries, warc
 from tests.llm.corpus import VERY_LONG, documents, sample_rows
@@ -65,7 +66,7 @@ def test_records_survive_files_and_a_second_archive_exactly(spark, tmp_path):
     warc.write_warc(records, files, records_per_file=3)
     archive.archive_records(warc.read_warc(spark, files), second)
     again = archive.read_archive(spark, second)
-    assert rows_of(again.drop("content")) == rows_of(records.drop("content"))
+    assert rows_of(again.select("head", "payload")) == rows_of(records.select("head", "payload"))
 
     names = ("WARC-Type", "WARC-Record-ID", "WARC-Refers-To", "WARC-Target-URI")
     kinds, ids, originals, uris = zip(*rows_of(records.select(*map(warc.field, names))))
@@ -91,8 +92,16 @@ def test_a_damaged_payload_fails_the_read(spark, tmp_path):
     (part,) = [p for p in tmp_path.glob("payloads/part-*") if pq.read_metadata(p).num_rows]
     pq.write_table(pq.read_table(part).set_column(1, "payload", pa.array([b"damaged"])), part)
     part.with_name(f".{part.name}.crc").unlink()
-    with pytest.raises(Exception, match="missing or damaged"):
-        archive.read_archive(spark, str(tmp_path)).collect()
+    for column in ("payload", "content", "content_bytes", "content_sha1"):
+        with pytest.raises(Exception, match="missing or damaged"):
+            archive.read_archive(spark, str(tmp_path)).select(column).collect()
+
+
+def test_different_payloads_under_one_digest_leave_no_archive(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(archive, "_address", lambda: F.lit(b"\xab"))
+    with pytest.raises(ValueError, match="share the digest AB"):
+        archive.archive_pages(documents(spark, ROWS, PAGES), str(tmp_path))
+    assert not (tmp_path / "heads").exists()
 
 
 def test_no_pages(spark, tmp_path):
