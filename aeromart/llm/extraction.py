@@ -1,5 +1,6 @@
 """The main text of web pages, found by scoring the tree of each page."""
 
+import re
 from collections import defaultdict
 from typing import NamedTuple
 
@@ -13,6 +14,10 @@ from aeromart.llm.page_tree import BLOCKS, HEADINGS, Line, Page, parse_page
 
 _PARAGRAPHS = HEADINGS | {"p", "pre", "li", "dd", "dt", "caption", "figcaption", "summary"}
 _TEXT_SIBLINGS = HEADINGS | {"p", "pre", "blockquote", "ul", "ol", "dl", "table", "figure"}
+_WHOLE_PAGE = {"", "html", "body"}
+_CONTAINERS = _WHOLE_PAGE | {"main", "article", "section", "div", "center"}
+# What a row of links has beside its links: separators, and perhaps a label such as "Tags:".
+_SEPARATORS = re.compile(r"(?:[\w ]{1,20}:)?\W*")
 _COMMAS = ",，、،"
 
 # The part of a paragraph's points that goes to its container and to the ancestors above that.
@@ -53,7 +58,7 @@ def main_text(html: str) -> str:
     paragraph earns points for its length and commas, weighed by the doubts of ``page_hints``, and
     passes them to its ancestors, whose scores are discounted by the share of their text that is in
     links. The best container is kept (the first, of equals), with the siblings that belong to it.
-    Lists of links and doubtful parts inside them are left out.
+    Lists and rows of links and doubtful parts inside them are left out.
 
     If that leaves little, the page is scored again with relaxed rules: nothing is set aside that
     lacks its end tag or holds a title or an article, and no doubt counts against most of the text.
@@ -79,8 +84,10 @@ def _article(page: Page, relaxed: bool) -> _Article:
     doubtful = {number for number, doubt in doubts.items() if doubt >= DOUBTFUL}
     page = _pruned(page, top, {number: doubts[number] for number in doubtful - set(path)})
 
-    chosen = _with_siblings(page, top, scores)
-    lines = page.without(_menus(page) - chosen - set(path)).within(chosen).lines
+    menus = _menus(page)
+    chosen = _with_siblings(page, top, scores, menus)
+    lines = page.without(menus - chosen - set(path)).within(chosen).lines
+    lines = [line for line in lines if not _leads_away(page, line)]
     if lines and not page.is_heading(lines[0]):
         lines = _title_before(page, min(chosen)) + lines
     text = "\n".join(line.text for line in lines)
@@ -121,13 +128,20 @@ def _scores(page: Page, doubts: dict[int, int]) -> dict[int, float]:
 def _whole_of(page: Page, path: list[int]) -> int:
     """The article that the best container, the first of ``path``, may be only a section of.
 
-    That is the nearest article element, or else the nearest holder of the title within ``main``.
+    That is the nearest article element, or else the nearest holder of the title within ``main``,
+    or else a table, list or quotation that stands beside the title in a container of their own.
     """
     tags, titles = [page.elements[number].tag for number in path], page.count(page.tagged("h1"))
     if "article" in tags:
         return path[tags.index("article")]
     in_main = path[: tags.index("main") + 1] if "main" in tags else []
-    return next((number for number in in_main if titles[number]), path[0])
+    homes = {page.above(title) for title in page.tagged("h1")}
+    beside_title = [
+        number
+        for number, tag, parent, around in zip(path, tags, path[1:], tags[1:])
+        if tag in _TEXT_SIBLINGS and parent in homes and around not in _WHOLE_PAGE
+    ]
+    return [*[number for number in in_main if titles[number]], *beside_title, path[0]][0]
 
 
 def _pruned(page: Page, top: int, doubts: dict[int, int]) -> Page:
@@ -142,27 +156,36 @@ def _pruned(page: Page, top: int, doubts: dict[int, int]) -> Page:
     return page.without(doubts.keys() - spared)
 
 
-def _with_siblings(page: Page, best: int, scores: dict[int, float]) -> set[int]:
+def _with_siblings(page: Page, best: int, scores: dict[int, float], menus: set[int]) -> set[int]:
     """The outermost wrapper of ``best`` that has no other text, and what belongs beside that."""
     top = [n for n in page.path_to(best) if page.chars[n] == page.chars[best]][-1]
     parent, needed = page.elements[top].parent, _SIBLING_SHARE * max(scores.values())
     siblings = [n for n, element in enumerate(page.elements) if n and element.parent == parent]
     prose = [n for n in siblings if page.chars[n] and page.link_density(n) <= _MENU_LINK_DENSITY]
     around, has_title = page.elements[parent].tag, page.count(page.tagged("h1"))[top]
+    opening = page.extent(top)[0] if page.chars[top] else None
+    # The sibling just before a text without a heading may hold its title and its lead.
+    before = max((number for number in prose if number < top), default=0)
+    head = before if opening and not page.is_heading(opening) and not has_title else 0
     beside_title = any(page.elements[number].tag == "h1" for number in prose)
     # Beside the whole content of a page, a short block of the same shape is rather its footer.
-    are_parts = beside_title and around not in ("", "html", "body")
+    are_parts = beside_title and around not in _WHOLE_PAGE
+    has_menu = page.count(menus)
 
     def belongs(number: int) -> bool:
         element, scores_well = page.elements[number], scores.get(number, 0) >= needed
         if page.elements[best].tag in ("article", "main"):
-            return element.tag == "h1" or (element.tag == "article" and scores_well)
+            is_teaser = page.extent(number)[0].is_link and not (opening and opening.is_link)
+            is_article = element.tag == "article" and scores_well and not is_teaser
+            return element.tag == "h1" or is_article
+        if number == head and page.elements[page.extent(number)[0].block].tag == "h1":
+            return True
         if element.tag in _TEXT_SIBLINGS or (around == "main" and not has_title):
             return True
         if are_parts or element.tag == "section" or "class" in element.attributes:
             if page.chars[top] and page.shape(number) == page.shape(top):
                 return True
-        continues = number > top and page.plain(number) >= _LITTLE_CHARS
+        continues = number > top and page.plain(number) >= _LITTLE_CHARS and not has_menu[number]
         return scores_well and (continues or not has_title)
 
     return {top, *filter(belongs, prose)}
@@ -179,6 +202,13 @@ def _menus(page: Page) -> set[int]:
     }
 
 
+def _leads_away(page: Page, line: Line) -> bool:
+    """Whether a line is a row of links, or a link that stands outside any paragraph."""
+    tag = page.elements[line.block].tag
+    least = 1 if tag in _CONTAINERS else 2 if tag == "p" else None
+    return bool(least and line.links >= least and _SEPARATORS.fullmatch(line.unlinked))
+
+
 def _title_before(page: Page, container: int) -> list[Line]:
     """The nearest first-rank heading before a container, if any, unless it is a link."""
     titles = [line for line in page.lines if page.elements[line.block].tag == "h1"]

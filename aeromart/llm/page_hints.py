@@ -40,6 +40,10 @@ _PROPERTY_WORDS = frozenset("category disabled enabled free has no tag with with
 _CONTENT_TAGS = ("article", "main")
 _RECORD_TAGS = ("article", "div", "li", "section")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# The place before a long word that ends a name written as one, such as "pagefooter".
+_JOINT = re.compile(
+    f"(?<=[a-z])(?=(?:{'|'.join(sorted(w for w in _FURNITURE_WORDS if len(w) > 5))})(?![a-z]))"
+)
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # The heading over readers' comments, in English, German, French or Spanish.
 _COMMENTS_HEADING = re.compile(
@@ -47,13 +51,14 @@ _COMMENTS_HEADING = re.compile(
     r"(?: \(\d+\))?:?|\d+ (?:responses?|replies|reply)|leave a (?:reply|comment)",
     re.IGNORECASE,
 )
-# A date, a time of day, or the words around a commenter's name.
+# The words around a commenter's name; and those, a date or a time of day.
+_ATTRIBUTION = re.compile(r"\b(?:ago|reply|said|says|wrote)\b", re.IGNORECASE)
 _SIGNATURE = re.compile(
-    r"\d[-./]\d\d?[-./]\d|\d:\d\d|\d,? (?:\w+ )?\d{4}|\b(?:ago|reply|said|says|wrote)\b",
-    re.IGNORECASE,
+    r"\d[-./]\d\d?[-./]\d|\d:\d\d|\d,? (?:\w+ )?\d{4}|" + _ATTRIBUTION.pattern, re.IGNORECASE
 )
 _DATE_ALONE = re.compile(r"[\d\W]*(?:(?<=\d )\w+ \d{4}|\w+\.? \d\d?, \d{4})?[\d\W]*")
 _BYLINE_CHARS = 60
+_PROMPT_CHARS = 400
 _TEASER_LINK_DENSITY = 0.25
 _THREAD_SHARE = 0.7
 
@@ -75,12 +80,16 @@ _NAMELESS = _Name(frozenset(), 0, 0, 0, False)
 def set_apart(page: Page) -> set[int]:
     """The elements that the markup itself hides, or declares to be menus, footers and the like."""
     in_article, links = page.at_or_below(page.tagged(*_CONTENT_TAGS)), page.count(page.anchors)
+    titles = page.count(page.tagged("h1"))
+    first_banner = min(page.tagged("header", "nav"), default=len(page.elements))
 
     def heads_the_site(number: int, element: Element) -> bool:
         words = _name(element).words
         if in_article[number] or words & _CONTENT_WORDS or "header" not in {element.tag, *words}:
             return False
-        return links[number] > 1 or not declares_content(page.elements[element.parent])
+        has_the_title = titles[number] == titles[0] == 1 and number > first_banner
+        heads_content = has_the_title or declares_content(page.elements[element.parent])
+        return links[number] > 1 or not heads_content
 
     def is_apart(number: int, element: Element) -> bool:
         attributes = element.attributes
@@ -112,10 +121,13 @@ def doubts(page: Page, relaxed: bool) -> dict[int, int]:
         name = _name(element)
         doubt = max(name.class_doubt, name.id_doubt, DOUBTFUL * (element.tag == "form"))
         # Within a line only adverts count: a span named "comment" is a part of a code sample.
-        if doubt and page.chars[number] and (element.tag in BLOCKS or name.words & _ADVERT_WORDS):
+        is_box = element.tag in BLOCKS or _is_custom(element)
+        if doubt and page.chars[number] and (is_box or name.words & _ADVERT_WORDS):
             named[number] = doubt
 
     found = _weighed(page, named, relaxed) if named else {}
+    for number in _inserts(page):
+        found[number] = max(found.get(number, 0), DOUBTFUL)
     doubted = page.at_or_below({number for number, doubt in found.items() if doubt >= DOUBTFUL})
     title = min(page.tagged("h1"), default=len(page.elements))
     # Comments follow what they comment on: some text that is undoubted, or comes after a title.
@@ -123,7 +135,9 @@ def doubts(page: Page, relaxed: bool) -> dict[int, int]:
     if first := next((line for line in likely if not page.is_heading(line)), None):
         talk = [n for n in named if _name(page.elements[n]).says_comments]
         talk = [(number, 1) for number in talk if not _is_topic(page, number)]
-        for number, doubt in [*talk, *_headed_comments(page), *_threads(page)]:
+        for shaped_like_talk in (_headed_comments, _threads, _signed_lists, _inner_articles):
+            talk.extend(shaped_like_talk(page))
+        for number, doubt in talk:
             if page.extent(number)[0].number > first.number:
                 found[number] = max(found.get(number, 0), 0) + doubt
     return {number: doubt for number, doubt in found.items() if doubt > 0}
@@ -136,7 +150,10 @@ def _weighed(page: Page, named: dict[int, int], relaxed: bool) -> dict[int, int]
     found = {}
     for number, doubt in named.items():
         element, name = page.elements[number], _name(page.elements[number])
-        is_section = _is_topic(page, number) or (element.tag == "section" and not name.class_doubt)
+        is_topic, is_section = _is_topic(page, number), element.tag == "section"
+        if is_topic and is_section and not name.class_doubt and not name.says_comments:
+            doubt = doubt if name.words & _ADVERT_WORDS else min(doubt, DOUBTFUL)
+        is_section = is_topic or (is_section and not name.class_doubt)
         if doubt >= DOUBTFUL:
             doubt += page.link_density(number) > _TEASER_LINK_DENSITY or controls[number] > 0
         doubt -= max(name.content_words, declares_content(element)) + is_section
@@ -161,12 +178,98 @@ def _is_topic(page: Page, number: int) -> bool:
     return is_plain and page.is_heading(first) and name.words >= _words(first.text) > set()
 
 
+def _inserts(page: Page) -> set[int]:
+    """Small boxes that open with the label of an advert, or close with a button as a notice does.
+
+    A box with a title, a listing, a table or a figure is content.
+    """
+    labels = [line for line in page.lines if line.text.lower() in _ADVERT_WORDS]
+    boxes = {_box_of(page, line.block) for line in labels if not page.is_heading(line)}
+    boxes = {box for box in boxes if page.extent(box)[0].text.lower() in _ADVERT_WORDS}
+    boxes |= _prompts(page)
+    if not boxes or not page.tagged("h1", "h2"):
+        return set()
+    content = page.count(page.tagged("h1", "h2", "pre", "table", "figure", "blockquote"))
+    return {
+        box
+        for box in boxes
+        if page.elements[box].tag == "div" and page.chars[box] <= _PROMPT_CHARS
+        if not content[box] and not declares_content(page.elements[box])
+    }
+
+
+def _prompts(page: Page) -> set[int]:
+    """Boxes that close with a button, unless under a heading or shaped like a plain sibling."""
+    boxes = set()
+    for button in page.tagged("button"):
+        if page.chars[box := _box_of(page, page.elements[button].block)]:
+            first, last = page.extent(box)
+            is_headed = first.number and page.is_heading(page.lines[first.number - 1])
+            if last.block < button and not is_headed:
+                boxes.add(box)
+    if not boxes:
+        return boxes
+
+    def kind(number: int) -> tuple:
+        return page.elements[number].parent, page.shape(number)
+
+    plain = {kind(n) for n in page.tagged("div") if page.chars[n] and n not in boxes}
+    return {box for box in boxes if kind(box) not in plain}
+
+
+def _box_of(page: Page, block: int) -> int:
+    """The block itself if it is a division with text, or else the block around it."""
+    return block if page.elements[block].tag == "div" and page.chars[block] else page.above(block)
+
+
 def _headed_comments(page: Page) -> Iterator[tuple[int, int]]:
-    """The containers that open with a heading such as "3 comments"."""
+    """The containers that open with a heading such as "3 comments".
+
+    Amid a container, a heading that says more than "Comments" takes the siblings after it, up to
+    the next heading of its rank.
+    """
+    amid = set()
     for line in page.lines:
         if page.is_heading(line) and _COMMENTS_HEADING.fullmatch(line.text):
             if page.extent(container := page.above(line.block))[0] is line:
                 yield container, UNLIKELY
+            elif " " in line.text:
+                amid.add(line.block)
+    open_ranks = {}
+    for number in range(min(amid, default=len(page.elements)), len(page.elements)):
+        tag, parent = page.elements[number].tag, page.elements[number].parent
+        if number in amid:
+            open_ranks[parent] = tag
+        elif tag in HEADINGS and tag <= open_ranks.get(parent, ""):
+            del open_ranks[parent]
+        if parent in open_ranks and page.chars[number]:
+            yield number, UNLIKELY
+
+
+def _signed_lists(page: Page) -> Iterator[tuple[int, int]]:
+    """Description lists whose terms are all like "Ann said"."""
+    terms = defaultdict(list)
+    for line in page.lines:
+        if page.elements[line.block].tag == "dt":
+            terms[page.above(line.block)].append(line.text)
+    for number, texts in terms.items():
+        signed = all(len(text) <= _BYLINE_CHARS and _ATTRIBUTION.search(text) for text in texts)
+        if signed and len(texts) > 1 and page.elements[number].tag == "dl":
+            yield page.with_heading(number), UNLIKELY
+
+
+def _inner_articles(page: Page) -> Iterator[tuple[int, int]]:
+    """Untitled articles within one that has far more text of its own, as HTML marks up comments."""
+    if len(articles := [number for number in page.tagged("article") if page.chars[number]]) < 2:
+        return
+    nearest, own = page.nearest(articles), {number: page.chars[number] for number in articles}
+    outers = {n: outer for n in articles if (outer := nearest[page.elements[n].parent])}
+    for number, outer in outers.items():
+        own[outer] -= page.chars[number]
+    for number, outer in outers.items():
+        first = page.extent(number)[0]
+        if own[outer] > 2 * page.chars[number] and (first.is_link or _may_sign(page, first)):
+            yield number, DOUBTFUL
 
 
 def _threads(page: Page) -> Iterator[tuple[int, int]]:
@@ -228,11 +331,17 @@ def _is_title(page: Page, line: Line) -> bool:
     return page.elements[line.block].tag in ("h1", "h2", "h3")
 
 
+def _is_custom(element: Element) -> bool:
+    """The tag of a custom element, such as ``site-footer``, is a name like any class."""
+    return "-" in element.tag
+
+
 def _name(element: Element) -> _Name:
-    if not (attributes := element.attributes) or element.tag in ("html", "body"):
+    attributes, own_tag = element.attributes, element.tag if _is_custom(element) else ""
+    if not (attributes or own_tag) or element.tag in ("html", "body"):
         return _NAMELESS
     own_id = "" if element.tag in HEADINGS else attributes.get("id", "")
-    classes = f"{attributes.get('class', '')} {attributes.get('itemprop', '')}".split()
+    classes = f"{own_tag} {attributes.get('class', '')} {attributes.get('itemprop', '')}".split()
     if not own_id and not classes:
         return _NAMELESS
     names = [_words(name) for name in [own_id, *classes]]
@@ -257,4 +366,4 @@ def _doubt_of(words: frozenset[str]) -> int:
 
 
 def _words(name: str) -> frozenset[str]:
-    return frozenset(word.lower() for word in _NAME_WORD.findall(name))
+    return frozenset(word.lower() for word in _NAME_WORD.findall(_JOINT.sub(" ", name)))

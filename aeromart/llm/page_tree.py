@@ -63,14 +63,21 @@ class Piece:
 class Line(NamedTuple):
     """The text of a block, or of a stretch of it between inner blocks, with single spaces.
 
-    If it begins with an inline element, such as a name in bold, that is its ``label``.
+    If it begins with an inline element, such as a name in bold, that is its ``label``. It has
+    ``links`` links, and the text outside them is ``unlinked``.
     """
 
     number: int
     block: int
     text: str
     label: str
-    is_link: bool
+    links: int
+    unlinked: str
+
+    @property
+    def is_link(self) -> bool:
+        """Whether the line is one link and nothing else."""
+        return self.links == 1 and not self.unlinked
 
 
 class Page:
@@ -93,15 +100,16 @@ class Page:
     @cached_property
     def lines(self) -> list[Line]:
         """The lines that are not blank."""
-        lines = []
+        lines, link_at = [], self.nearest(self.anchors)
         for _, group in groupby(self.pieces, lambda piece: piece.line):
             run = list(group)
             if text := " ".join("".join(piece.text for piece in run).split()):
                 first = next(piece for piece in run if piece.text.strip())
                 block = self.elements[first.element].block
                 label = first.text.strip() if first.element != block else ""
-                is_link = label == text and self.elements[first.element].tag == "a"
-                lines.append(Line(len(lines), block, text, label, is_link))
+                links = {link_at[piece.element] for piece in run} - {0}
+                unlinked = "".join(piece.text for piece in run if not link_at[piece.element])
+                lines.append(Line(len(lines), block, text, label, len(links), unlinked.strip()))
         return lines
 
     @cached_property
@@ -171,6 +179,15 @@ class Page:
             flags[number] |= flags[self.elements[number].parent]
         return flags
 
+    def nearest(self, numbers: Collection[int]) -> list[int]:
+        """For each element, the nearest of the given ones at or above it, or else the root."""
+        found = [0] * len(self.elements)
+        for number in numbers:
+            found[number] = number
+        for number in range(min(numbers, default=len(found)), len(found)):
+            found[number] = found[number] or found[self.elements[number].parent]
+        return found
+
     def _with(self, pieces: list[Piece]) -> "Page":
         return self if len(pieces) == len(self.pieces) else Page(self.elements, pieces)
 

@@ -18,6 +18,8 @@ ONE, TWO, THREE = (f"{prose(seed, 20)}, and more, {prose(seed + 9, 20)}." for se
 LINKS = "".join(f'<li><a href="/{n}">Section number {n}</a>' for n in range(8))
 FRAGMENTS = '<p> </p> <div> </div> <li> <a </a> <b> </b> > = " x <!-- &'.split()
 FRAGMENTS += "<h1> <h2> <main> <article> <form> <nav> <time> Comments".split()
+FRAGMENTS += "<button> </button> <dl> <dt> <dd> <site-footer> <header> </article> Ads said".split()
+FRAGMENTS += ["<h3>2 Comments</h3>", "<section id=cookies>", "<h2>Cookies</h2>"]
 FRAGMENTS += ["<a href=x>", "<span class=ad>", "<div class=share-box>", "<div id=comments>", ONE]
 AROUND = [
     f"<nav><ul>{LINKS}</ul></nav>",
@@ -123,6 +125,76 @@ def test_no_name_and_no_missing_end_tag_loses_the_article(page):
     assert main_text(page) == f"T\n{ONE}\n{TWO}"
 
 
+REMARK = "Well put, thank you."
+UNNAMED_FURNITURE = {
+    "advert label": "<div><span>Advertisement</span><iframe src=a></iframe></div>",
+    "labelled advert": "<div><p>Sponsored</p><p>Shoes, cheap, today.</p></div>",
+    "lone link": '<div><a href="/next"><b>Next:</b> another story</a></div>',
+    "row of links": "<p><a href=a>Privacy</a> | <a href=b>Terms</a></p>",
+    "labelled row": "<p>Tags: <a href=a>boats</a>, <a href=b>harbours</a></p>",
+    "prompt": "<div><p>Get our stories by mail.</p><input><button>Go</button></div>",
+    "prompt with a bar": "<div><p>We use cookies.</p><div><button>Agree</button></div></div>",
+    "counted comments": f"<h3>2 Comments</h3><h4>Ann</h4><p>{THREE}</p><p>{REMARK}</p>",
+    "signed list": f"<dl><dt>Ann said...<dd>{THREE}<dt>Bo said...<dd>{REMARK}</dl>",
+    "custom element": "<site-footer><p>Copyright, us.</p></site-footer>",
+    "joined name": f'<div id="rightsidebar"><p>{REMARK}</p></div>',
+}
+
+
+@pytest.mark.parametrize("container", ["article", "main", "div"])
+@pytest.mark.parametrize("insert", UNNAMED_FURNITURE.values(), ids=UNNAMED_FURNITURE)
+def test_furniture_within_the_article_is_known_by_its_shape(insert, container):
+    assert main_text(f"<{container}><h1>T</h1>{BODY}{insert}</{container}>") == f"T\n{ONE}\n{TWO}"
+
+
+@pytest.mark.parametrize(
+    "insert, text",
+    [
+        ("<div><pre>make all</pre><button>Copy</button></div>", "make all"),
+        ("<div><button>Show</button><p>The answer.</p></div>", "The answer."),
+        ("<h2>More</h2><div><p>Its text.</p><button>Like</button></div>", "More\nIts text."),
+        ("<div><h2>Advertising</h2><p>It pays.</p></div>", "Advertising\nIt pays."),
+        ("<ul><li>Ads<li>Sales</ul><p>ad</p>", "Ads\nSales\nad"),
+        ("<p>See <a href=a>this</a> and <a href=b>that</a>.</p>", "See this and that."),
+        ("<dl><dt>1.2.3<dd>Mended.<dt>1.2.4<dd>Again.</dl>", "1.2.3\nMended.\n1.2.4\nAgain."),
+        ('<section id="cookies"><h2>Cookies</h2><p>Bake them.</section>', "Cookies\nBake them."),
+        ("<h2>2 Comments</h2><p>Gone.</p><h2>Sources</h2><p>A book.</p>", "Sources\nA book."),
+        ("<article><h2>Part two</h2><p>More.</p></article>", "Part two\nMore."),
+        ('<div class="commentary"><p>Our view.</p></div>', "Our view."),
+    ],
+    ids=range(11),
+)
+def test_content_that_looks_like_furniture_stays(insert, text):
+    assert main_text(f"<article><h1>T</h1>{BODY}{insert}</article>") == f"T\n{ONE}\n{TWO}\n{text}"
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<nav>{LINKS}</nav><div><header><h1>T</h1></header><div>{BODY}</div></div>",
+        f"<article><h1>T</h1>{BODY}{f'<article><p>{REMARK}</article>' * 2}</article>",
+        f"<main><article><h1>T</h1>{BODY}</article>{TEASER}</main>",
+        f'<main><a href="#text">Skip to content</a><h1>T</h1>{BODY}</main>',
+        f"<div><p>{'We, too, ' * 20}</p><button>Agree</button></div><div><h2>T</h2>{BODY}</div>",
+        f"<div><h1>T</h1>{BODY}</div><div><h4>About</h4><p>{THREE}</p><ul>{LINKS}</ul></div>",
+        f"<div><h1>T</h1><div><p>{ONE}</div><div><p>{TWO}</p><button>Like</button></div></div>",
+    ],
+    ids=range(7),
+)
+def test_the_bounds_of_an_article_without_names(page):
+    assert main_text(page) == f"T\n{ONE}\n{TWO}"
+
+
+def test_a_long_cell_does_not_stand_for_its_article():
+    page = f"<div><h1>T</h1><p>Intro.</p><table><tr><td>A<td>{ONE}<tr><td>B<td>short</table></div>"
+    assert main_text(page) == f"T\nIntro.\nA\n{ONE}\nB\nshort"
+
+
+def test_a_lead_beside_the_title_stays():
+    page = f"<div><div><h1>T</h1><p>The lead.</p></div><div>{BODY * 3}</div></div>"
+    assert main_text(page) == "\n".join(["T", "The lead.", *[ONE, TWO] * 3])
+
+
 @pytest.mark.parametrize("block", ["<p>{}</p>", "{}"])
 def test_wrappers_are_climbed_before_siblings_are_chosen(block):
     long, short = (f"<div><div>{block.format(text)}</div></div>" for text in (ONE * 4, "The end."))
