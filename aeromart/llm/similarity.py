@@ -13,13 +13,14 @@ Every two texts that share a bucket get an exact answer, however large the bucke
 Texts are known by a 64-bit hash, and so are their shingles.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aeromart.llm.prefixes import prefix_circles
-from aeromart.llm.tiles import GUEST, HOST, LINKED, PEER, Shingler, verify_tiles
+from aeromart.llm.tiles import GUEST, HOST, LINKED, PEER, Shingler, match_cores, verify_tiles
 from aeromart.llm.union_find import connected_sets
 from aeromart.operators.joins import forget_partitioning
 from aeromart.storage.scratch import Workspace
@@ -29,6 +30,8 @@ CROWD = 32
 
 # A text takes one place in a tile for each so many bytes.
 _BYTES_PER_PLACE = 2000
+# The followers that vote, with a crowd's anchor, on what the crowd has in common.
+_JURORS = 6
 
 # The roles in a circle, and the roles that each has to meet. Two guests never do, nor two texts
 # of the leading party.
@@ -54,23 +57,23 @@ class Verifier:
     def groups(self, texts: DataFrame, buckets: DataFrame) -> DataFrame:
         """Each ``key`` with a ``root`` that all keys connected to it share."""
         members = self._members(texts, buckets)
-        to_anchors = self._to_anchors(members, self.threshold)
+        to_anchors = self._to_anchors(members)
         seats = self._seats(members, self._parties(members, to_anchors), buckets)
-        others = self._verified(members, _without_history(seats), self.threshold)
+        others = self._verified(members, _without_history(seats))
         return connected_sets(to_anchors.union(others), self.workspace)
 
     def groups_with_links(self, texts: DataFrame, buckets: DataFrame) -> DataFrame:
         """As :meth:`groups`, with ``links``: the similar rows of ``texts`` with other keys.
 
-        Jaccard distance obeys the triangle inequality. So a party of texts within half the allowed
-        distance of its anchor is linked throughout, and is counted without meeting. Any other pair
-        is counted in the first circle in which it meets.
+        A party of texts within half the allowed distance of their common core is linked
+        throughout, and is counted without meeting. Any other pair is counted in the first circle
+        in which it meets.
         """
         members = self._members(texts, buckets)
-        to_anchors = self._to_anchors(members, (1 + self.threshold) / 2)
+        to_anchors = self._to_cores(members)
         parties = self._parties(members, to_anchors)
         seats = self._seats(members, parties, buckets)
-        others = self._verified(members, _with_history(seats), self.threshold)
+        others = self._verified(members, _with_history(seats))
         links = others.select("key", "links").union(parties.select("key", "fellows"))
         counts = links.groupBy("key").agg(F.sum("links").alias("links"))
         return connected_sets(to_anchors.union(others), self.workspace).join(counts, "key")
@@ -97,15 +100,25 @@ class Verifier:
         members = distinct.join(anchors, "key").withColumns({"bytes": size + 1, "places": places})
         return self.workspace.supersede(weighed, members, "members")
 
-    def _to_anchors(self, members: DataFrame, threshold: float) -> DataFrame:
-        """The anchors, and as guests those of their followers that reach ``threshold``."""
-        followers = members.where(F.col("key") != F.col("anchor"))
-        followed = forget_partitioning(followers.select("anchor").distinct().toDF("key"), ["key"])
-        guests = followers.select("anchor", "key", "places", F.lit(_GUEST))
-        hosts = members.join(followed, "key").select("key", "key", "places", F.lit(_LEADING_HOST))
-        seats = guests.union(hosts).toDF("circle", "key", "places", "role")
-        seats = _without_history(seats.withColumn("party", F.col("key")))
-        return self._verified(members, seats, threshold)
+    def _to_anchors(self, members: DataFrame) -> DataFrame:
+        """The anchors, and as guests those of their followers that are similar to them."""
+        seats = _followings(members).withColumn("party", F.col("key"))
+        return self._verified(members, _without_history(seats))
+
+    def _to_cores(self, members: DataFrame) -> DataFrame:
+        """The anchors, and as guests followers that are similar to them and to each other.
+
+        An anchor has edits of its own, which would count against every follower. So in a crowd,
+        some jurors outvote it. They take no places, and so sit with it in each of its tiles.
+        """
+        key, lot = F.col("key"), F.pmod("key", F.lit(_JURORS))
+        drawn = F.array_compact(F.array(*[F.min(F.when(lot == n, key)) for n in range(_JURORS)]))
+        followers = members.where(key != F.col("anchor")).groupBy("anchor")
+        crowds = followers.agg(F.count("*").alias("size"), drawn.alias("jurors"))
+        crowds = crowds.where(F.col("size") > self.crowd)
+        jurors = crowds.select("anchor", F.explode("jurors"), F.lit(0), F.lit(_LEADING_HOST))
+        seats = _followings(members).union(jurors).withColumn("party", F.col("circle"))
+        return self._verified(members, _without_history(seats), match_cores)
 
     def _parties(self, members: DataFrame, to_anchors: DataFrame) -> DataFrame:
         """Each member's ``party``: that of its anchor if it matched, or else one of its own.
@@ -145,11 +158,13 @@ class Verifier:
         seats = seats.select("circle", "key", "party", "places", role.alias("role"))
         return self.workspace.store(seats, "seats")
 
-    def _verified(self, members: DataFrame, seats: DataFrame, threshold: float) -> DataFrame:
-        shingler, routes = self.shingler, self._routes(seats)
+    def _verified(
+        self, members: DataFrame, seats: DataFrame, verify: Callable = verify_tiles
+    ) -> DataFrame:
+        shingler, threshold, routes = self.shingler, self.threshold, self._routes(seats)
         tiles = members.select("key", "copies", "text").join(routes, "key").repartition("tile")
         linked = tiles.sortWithinPartitions("tile", "side").mapInArrow(
-            lambda rows: verify_tiles(rows, shingler, threshold), LINKED
+            lambda rows: verify(rows, shingler, threshold), LINKED
         )
         return self.workspace.store(linked, "linked")
 
@@ -182,6 +197,15 @@ def _with_totals(rows: DataFrame, key: str, **totals: Column) -> DataFrame:
     return rows.join(forget_partitioning(groups, [key]), key)
 
 
+def _followings(members: DataFrame) -> DataFrame:
+    """The seats of a circle for each anchor that has followers, with those as its guests."""
+    followers = members.where(F.col("key") != F.col("anchor"))
+    followed = forget_partitioning(followers.select("anchor").distinct().toDF("key"), ["key"])
+    guests = followers.select("anchor", "key", "places", F.lit(_GUEST))
+    hosts = members.join(followed, "key").select("key", "key", "places", F.lit(_LEADING_HOST))
+    return guests.union(hosts).toDF("circle", "key", "places", "role")
+
+
 def _led(entries: DataFrame) -> DataFrame:
     """The entries of the buckets that hold several parties, each with its bucket's ``circle``.
 

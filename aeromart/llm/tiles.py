@@ -19,6 +19,8 @@ HOST, GUEST, PEER = range(3)
 LINKED = "key long, side int, root long, links long"
 
 _COLUMNS_AT_ONCE = 2048
+# Rounding may then leave a text to be verified pair by pair, but never admits one wrongly.
+_MARGIN = 1 + 1e-9
 
 
 def verify_tiles(
@@ -39,6 +41,54 @@ def verify_tiles(
         yield pa.record_batch(columns).filter(links > 0)
 
 
+def match_cores(
+    rows: Iterator[pa.RecordBatch], shingler: Shingler, threshold: float
+) -> Iterator[pa.RecordBatch]:
+    """Of rows as for :func:`verify_tiles`, the guests that are sure to be similar to each other.
+
+    A tile's core is the shingles that most of its hosts have. A text's cost is the number of those
+    that it lacks, plus ``threshold`` times the number of others that it has. Two texts are similar
+    if their costs add up to at most ``1 - threshold`` times the core's size. So all texts within
+    half of that are, in however many tiles with the same hosts they lie.
+
+    The host whose ``key`` is its ``party`` is the anchor and their ``root``. Should it cost more,
+    its own shingles are the core. ``links`` is 1 throughout.
+    """
+    for tiles in _whole_tiles(batches.frugally(rows)):
+        keys, sides, roots = (tiles[name].to_numpy() for name in ("key", "side", "party"))
+        bounds = run_offsets(tiles["tile"].to_numpy())
+        is_host, is_anchor = sides == HOST, keys == roots
+        near = _near_cores(*shingler(tiles["text"]), bounds, is_host, is_anchor, threshold)
+        matched = near & ~is_host
+        is_followed = np.logical_or.reduceat(matched, bounds[:-1])[owners_of(bounds)]
+        columns = {"key": keys, "side": sides, "root": roots, "links": np.ones_like(keys)}
+        yield pa.record_batch(columns).filter(matched | (is_anchor & is_followed))
+
+
+def _near_cores(
+    shingles: np.ndarray,
+    offsets: np.ndarray,
+    bounds: np.ndarray,
+    is_host: np.ndarray,
+    is_anchor: np.ndarray,
+    threshold: float,
+) -> np.ndarray:
+    rows, starts = _entries(shingles, offsets, bounds)
+    row_tiles, columns = owners_of(bounds), owners_of(starts)
+    column_tiles, sizes = row_tiles[rows[starts[:-1]]], np.bincount(rows, minlength=len(is_host))
+
+    def near(voters: np.ndarray) -> np.ndarray:
+        votes, electorates = np.bincount(columns, voters[rows]), np.bincount(row_tiles, voters)
+        in_core = 2 * votes > electorates[column_tiles]
+        core = np.bincount(column_tiles, in_core, len(electorates))[row_tiles]
+        shared = np.bincount(rows, in_core[columns], len(sizes))
+        cost = core - shared + threshold * (sizes - shared)
+        return 2 * cost * _MARGIN <= (1 - threshold) * core
+
+    by_vote = near(is_host)
+    return np.where(by_vote[is_anchor][row_tiles], by_vote, near(is_anchor))
+
+
 def _whole_tiles(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Slices that hold many small tiles or one large one, and cut none."""
     unfinished = []
@@ -117,12 +167,12 @@ class _Sets:
         return shared
 
 
-def _incidence(
-    shingles: np.ndarray, offsets: np.ndarray, bounds: np.ndarray, sides: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row and column of each shingle that could be shared, by column; and each row's set size.
+def _entries(
+    shingles: np.ndarray, offsets: np.ndarray, bounds: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The rows that have each column, and where those of each column start.
 
-    Columns are numbered tile by tile.
+    A column is a distinct shingle of a tile. Columns are numbered tile by tile.
     """
     rows = owners_of(offsets)
     if tile_bits := (len(bounds) - 2).bit_length():
@@ -131,7 +181,14 @@ def _incidence(
     order = np.argsort(shingles)
     entries = np.sort(owners_of(run_offsets(shingles[order])) << 32 | rows[order])
     entries = entries[run_offsets(entries)[:-1]]
-    rows, starts = entries & 0xFFFFFFFF, run_offsets(entries >> 32)
+    return entries & 0xFFFFFFFF, run_offsets(entries >> 32)
+
+
+def _incidence(
+    shingles: np.ndarray, offsets: np.ndarray, bounds: np.ndarray, sides: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row and column of each shingle that could be shared, by column; and each row's set size."""
+    rows, starts = _entries(shingles, offsets, bounds)
 
     # Hosts come before guests, so a column's first and last rows tell whether both sides hold it.
     first, last = rows[starts[:-1]], rows[starts[1:] - 1]

@@ -6,10 +6,11 @@ from collections import Counter
 from functools import partial
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from aeromart.llm import hashing, prefixes, queries
+from aeromart.llm import hashing, prefixes, queries, tiles
 from aeromart.llm.jaccard_join import Forest, jaccard_join, without_near_duplicates
 from aeromart.llm.line_dedup import Banding, dedup_lines
 from aeromart.llm.similarity import Verifier
@@ -142,6 +143,49 @@ def test_the_work_on_one_template_grows_in_proportion(spark, tile_rows, by_words
     assert work[0] < 3 * 4000 and work[1] < 2.5 * work[0]
 
 
+def with_own_tail(number, words):
+    """One made-up passage of 79 words, followed by some that no other text has."""
+    return " ".join([prose(8, 79), *[f"w{number}x{at}" for at in range(words)]])
+
+
+def test_a_flood_with_no_central_text_is_counted_from_its_core(spark, tile_rows):
+    count = 8000
+    docs = documents(spark, [(n, with_own_tail(n, 7)) for n in range(count)])
+    links = jaccard_join(docs).groupBy("class_id", "n_links").count()
+    assert rows_of(links) == [(0, count - 1, count)]
+    assert sum(tile_rows) < 1.1 * count
+
+
+def test_a_crowd_at_all_distances_from_its_core_keeps_exact_counts(spark):
+    texts = [edited(with_own_tail(n, n % 14), n, n % 5 // 3) for n in range(280)]
+    rows = list(enumerate(texts + texts[::9]))
+    assert rows_of(jaccard_join(documents(spark, rows), Forest(texts_per_side=20))) == joined(rows)
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.8, 1.0])
+def test_texts_near_a_core_are_similar_to_each_other_and_to_the_anchor(threshold):
+    chance, matches = random.Random(3), 0
+    for _ in range(200):
+        noise, hosts = chance.choice([0, 2, 6, 15]), chance.randint(1, 7)
+        edits = [chance.sample(range(60), chance.randint(0, noise)) for _ in range(30)]
+        sets = [set(range(40)) ^ set(each) for each in edits]
+        seats = [(tile, key) for tile in (0, 1) for key in range(hosts)]
+        seats += [(key % 2, key) for key in range(hosts, 30)]
+        rows = [
+            {"tile": tile, "side": tiles.HOST if key < hosts else tiles.GUEST, "key": key}
+            | {"party": 0, "text": " ".join(map(str, sets[key]))}
+            for tile, key in sorted(seats)
+        ]
+        shingler, batch = partial(hashing.word_shingles, length=1), pa.RecordBatch.from_pylist(rows)
+        found = tiles.match_cores(iter([batch]), shingler, threshold)
+        party = {key for part in found for key in part["key"].to_pylist()}
+        assert not party or 0 in party
+        for a, b in combinations(party, 2):
+            assert len(sets[a] & sets[b]) / len(sets[a] | sets[b]) >= threshold
+        matches += len(party)
+    assert 1000 < matches < 5500
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.8])
 def test_the_prefix_index_loses_no_link_and_counts_none_twice(spark, monkeypatch, threshold):
     monkeypatch.setattr(prefixes, "BLOCK_BYTES", 2000)
