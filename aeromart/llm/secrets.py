@@ -29,20 +29,22 @@ class Rule:
     """A ``kind`` of secret: ``group`` of each leftmost, non-overlapping match of ``pattern``.
 
     The pattern is Python's, with ``re.ASCII``. A match whose secret is shorter than ``min_length``
-    is dropped, but still takes up its text.
+    is dropped, but still takes up its text. With ``whole_match``, the span covers all of the match,
+    such as a name with its value, while the length that counts is still the secret's.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
     def spans(self, text: str) -> Iterator[tuple[int, int]]:
         """The start and end of each secret of this kind."""
         for match in re.finditer(self.pattern, text, re.ASCII):
             start, end = match.span(self.group)
             if end - start >= self.min_length:
-                yield start, end
+                yield match.span() if self.whole_match else (start, end)
 
 
 # Values assigned to a telling name, access key ids, and long hexadecimal strings.
