@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from aeromart.operators.sizing import spread_by
 from aeromart.plans.delivery import INPUTS, Delivery
 from aeromart.plans.fact import booking_with_flight, summed
 from aeromart.plans.refresh import FACT_TABLE, TABLES
@@ -142,7 +143,8 @@ def _audit(outputs: dict[tuple[str, str], DataFrame]) -> DataFrame:
             rows.selectExpr(f"{number} AS output", f"{KEYS[name]} AS {slot}", f"{nulls} AS nulls")
         )
     stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
-    per_key = stacked.groupBy("output", "id", "code").agg(
+    key = ["output", "id", "code"]
+    per_key = spread_by(stacked, key).groupBy(*key).agg(
         F.count("nulls").alias("row_count"), F.sum("nulls").alias("null_cells")
     )
     layers, names = (F.get(F.lit(list(labels)), "output") for labels in zip(*outputs))

@@ -6,6 +6,7 @@ import pytest
 
 from aeromart import schemas
 from aeromart.inputs.prepare import Sizes, prepare_delivery
+from aeromart.operators import sizing
 from aeromart.plans import export, refresh, staging
 from aeromart.plans.cleaning import clean_airports
 from aeromart.plans.delivery import INPUTS, Delivery
@@ -215,6 +216,19 @@ def test_staged_refresh_equals_direct(spark, delivery, warehouse, tmp_path):
     assert {("staged", "booking", 14, 14, 1), ("table", "country", 4, 3, 1)} <= set(audit)
 
 
+def test_an_audit_of_many_rows_takes_more_tasks(delivery, warehouse, tmp_path, monkeypatch, capsys):
+    area = staged(delivery, tmp_path)
+    staging.refresh_staged(area, warehouse)
+    expected = rows_of(staging.audit_refresh(area, warehouse))
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 2)
+    audit = staging.audit_refresh(area, warehouse)
+    audit.explain()
+    # The audit adds one row of its own for each output.
+    tasks = (sum(row_count + 1 for _, _, row_count, _, _ in expected) + 1) // 2
+    assert f", {tasks}), REPARTITION_BY_NUM" in capsys.readouterr().out
+    assert rows_of(audit) == expected
+
+
 def test_no_table_is_loaded_when_staging_fails(spark, delivery, warehouse, tmp_path):
     write_files(tmp_path / "in", {"booking.csv": DELIVERY["booking.csv"] + "15,never,1,1,1\n"})
     with pytest.raises(StepsFailed, match="booking"):
