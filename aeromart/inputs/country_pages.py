@@ -12,6 +12,7 @@ from aeromart.operators.ranking import latest_per_key
 from aeromart.sources.csv_files import read_short_csv
 from aeromart.sources.html import extract_html_table
 from aeromart.storage.datasets import write_csv_indexed
+from aeromart.storage.scratch import materialize
 
 CELLS = dict(zip(schemas.COUNTRY_HEADERS, ["country", "dial_prefix", "iso_codes", "population"]))
 
@@ -41,6 +42,7 @@ def country_list(pages: DataFrame) -> DataFrame:
     rows = rows.withColumn("has_code", two_character_code(F.col("iso_codes")).isNotNull())
     chosen = latest_per_key(rows, ["country"], ["has_code", *_RECENCY])
     named = chosen.where(F.col("country").isNotNull()).select(*CELLS.values())
+    named = materialize(named, "countries")
     return number_rows(named, ["country"], "row_index").select(*schemas.RAW_COUNTRY.names)
 
 

@@ -12,6 +12,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from aeromart.operators.sizing import tasks_for
 from aeromart.storage.scratch import materialize, materialize_partitions
 
 _RANGE = "_range"
@@ -128,8 +129,12 @@ def order_within(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     Rows that tie get an arbitrary order. A flood of ties is cut too, between the input partitions
     that it came from. The sort is the only shuffle of the rows. They are then written to the shared
     folder, so the ranges stay the same for every later step, whichever executors are lost.
+
+    The rows are counted first, so that more of them make more ranges and not larger ones.
     """
-    ranged = materialize_partitions(_sorted_ranges(rows, [*keys, *order]), "ordered", _RANGE)
+    ranges = tasks_for(rows)
+    ranged = _sorted_ranges(rows, [*keys, *order], ranges)
+    ranged = materialize_partitions(ranged, "ordered", _RANGE, ranges)
     keys = list(keys) or [_WHOLE]
     # A group that continues from one range into the next is the first group of that next range.
     cut_groups = ranged.where(F.col(_OFFSET) == 0).select(*keys)
@@ -138,17 +143,18 @@ def order_within(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Add the column ``name``, which counts the rows of the whole table from 0 in ``order``."""
-    ranged = materialize(_sorted_ranges(rows, order), "ordered")
+    ranged = materialize(_sorted_ranges(rows, order, tasks_for(rows)), "ordered")
     rows_before = F.coalesce(F.sum("count").over(_before([_WHOLE], F.col(_RANGE))), F.lit(0))
     one_per_range = ranged.groupBy(_WHOLE, _RANGE).count().select(_RANGE, rows_before.alias(name))
     numbered = ranged.join(F.broadcast(one_per_range), _RANGE)
     return numbered.select(*rows.columns, (F.col(name) + F.col(_OFFSET)).alias(name))
 
 
-def _sorted_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+def _sorted_ranges(rows: DataFrame, order: Sequence[Column | str], ranges: int | None) -> DataFrame:
+    number = [ranges] if ranges else []
     return (
         rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*order, "_origin")
+        .repartitionByRange(*number, *order, "_origin")
         .sortWithinPartitions(*order)
         .select(
             *rows.columns,

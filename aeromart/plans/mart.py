@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from aeromart.operators.sizing import spread_by
 from aeromart.plans import cleaning
 from aeromart.plans.fact import booking_with_flight, once_each
 from aeromart.plans.wide import booking_wide
@@ -42,8 +43,9 @@ class Mart:
         return booking_with_flight(self.flights(), self.raw("bookings"))
 
     def distinct_sales(self) -> DataFrame:
-        """The fact table with each booking once."""
-        return booking_with_flight(self.flights(), once_each(self.raw("bookings")))
+        """The fact table with each booking once. Only this view counts its input right away."""
+        bookings = once_each(spread_by(self.raw("bookings"), ["booking_id"]))
+        return booking_with_flight(self.flights(), bookings)
 
     def wide(self) -> DataFrame:
         """The 25-column reporting result."""

@@ -63,14 +63,17 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(int(spark.conf.get(setting) or 0) for setting in _WIDTH_SETTINGS)
 
 
-def materialize_partitions(rows: DataFrame, label: str, marker: str) -> DataFrame:
+def materialize_partitions(
+    rows: DataFrame, label: str, marker: str, width: int | None = None
+) -> DataFrame:
     """As :func:`materialize`, with a column ``marker`` that rises from partition to partition.
 
     The rows come back in the same partitions, and Spark knows it, so a window or an aggregate by
-    the marker needs no shuffle. Rows in more partitions than :func:`shuffle_width` fail the job.
+    the marker needs no shuffle. Rows in more partitions than ``width``, which by default is
+    :func:`shuffle_width`, fail the job.
     """
     spark, name = rows.sparkSession, unique_name(label)
-    width = shuffle_width(spark)
+    width = width or shuffle_width(spark)
     # For each bucket, a number that falls into it. Among this many, none is without.
     numbers = spark.range(0, 64 * width, 1, 1).groupBy(F.pmod(F.hash("id"), F.lit(width)))
     markers = sorted(numbers.agg(F.min("id").alias("id")).toArrow()["id"].to_pylist())

@@ -41,6 +41,7 @@ def double_booked(sales: DataFrame) -> DataFrame:
     trips = with_landing(identified(sales)).select(
         "booking_id", "customer_id", "flight_id", "departing_timestamp", "landing"
     )
+    trips = materialize(trips, "trips")
     counted = count_overlaps(trips, ["customer_id"], "departing_timestamp", "landing")
     return counted.where(F.col("overlap_count") > 0)
 

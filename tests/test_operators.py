@@ -9,6 +9,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from aeromart.operators import sizing
 from aeromart.operators.asof import asof_join
 from aeromart.operators.components import connected_components
 from aeromart.operators.cooccurrence import count_common_owners
@@ -60,6 +61,16 @@ def test_one_key_of_identical_rows_is_shared_among_tasks(large):
     assert max(Counter(task for _, task in tasks).values()) <= 2000
 
 
+def test_more_rows_make_more_ranges_and_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 200)
+    for size in (2000, 6000):
+        rows = spark.range(size).select(F.lit("hot").alias("key"), F.col("id").alias("time"))
+        counted = order_within(rows, ["key"], ["time"]).with_running(n=total(F.lit(1))).rows
+        tasks = rows_of(counted.select("time", "n", F.spark_partition_id()))
+        assert sorted(row[:2] for row in tasks) == [(n, n) for n in range(size)]
+        assert max(Counter(task for *_, task in tasks).values()) <= 400
+
+
 def test_sorted_rows_are_not_shuffled_again(large):
     rows = large.range(1000).select((F.col("id") % 7).alias("key"), F.col("id").alias("time"))
     counted = order_within(rows, ["key"], ["time"]).with_running(n=total(F.lit(1))).rows

@@ -7,12 +7,13 @@ from io import StringIO
 import pytest
 
 from aeromart.catalog import all_queries
+from aeromart.operators import sizing
 from aeromart.operators.joins import with_keys_in, without_keys_in
 from aeromart.plans.mart import Mart
 from aeromart.sources.tables import RAW_SCHEMAS
 from aeromart.streaming.facts import maintain_report
 from aeromart.streaming.feeds import Progress, read_feed
-from tests.support import AS_IF_LARGE, session_like
+from tests.support import AS_IF_LARGE, assert_same_rows, expected_rows, rows_of, session_like
 
 QUERIES = all_queries()
 
@@ -115,3 +116,11 @@ def test_a_hot_key_is_split_in_a_stream(splitting, in_many_files, tmp_path, caps
 @pytest.mark.parametrize("name", ["top_routes_per_year", "top_customers_per_country"])
 def test_top_lists_are_cut_before_the_shuffle(spark, sample, name):
     assert re.search("WindowGroupLimit.*Partial", plan_of(QUERIES[name](spark, sample)))
+
+
+def test_many_bookings_are_dealt_out_before_copies_are_dropped(spark, sample, monkeypatch):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 2000)
+    plan = plan_of(Mart(spark, sample).distinct_sales())
+    assert re.search(r"hashpartitioning\(booking_id#\d+L, 15\), REPARTITION_BY_NUM", plan)
+    overlaps = QUERIES["overlapping_trips"](spark, sample)
+    assert_same_rows(rows_of(overlaps), expected_rows(sample, "overlapping_trips"))
